@@ -1,6 +1,7 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -48,3 +49,21 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def stop_at(monkeypatch):
+    """A context in which the job is killed when it calls a method, after ``first`` has run."""
+
+    @contextmanager
+    def stopping(owner, method, first=None):
+        def stop(*args, **kwargs):
+            if first:
+                first(*args, **kwargs)
+            raise RuntimeError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, method, stop)
+            yield
+
+    return stopping

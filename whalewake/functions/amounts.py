@@ -1,8 +1,8 @@
 """Exact token amounts: from big-endian hex to decimals, and from there to dollar totals.
 
 Spark's ``conv`` handles 64 bits and reads malformed text leniently, whereas an event's amount is
-a 256-bit word from an untrusted node. So text is checked with :func:`is_hex`, and wide values are
-converted in limbs that each fit a long.
+a 256-bit word from an untrusted node. So the text is first turned into bytes, which checks it and
+is cheap to compare and cut, and only limbs that fit a long are converted.
 """
 
 from decimal import Decimal
@@ -10,81 +10,68 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from whalewake.functions.identifiers import hex_prefix_length
 from whalewake.schemas import RAW_AMOUNT, USD
 from whalewake.settings import WHALE_THRESHOLD_USD
 
-_HALF_DIGITS = 14
+RAW_AMOUNT_LIMIT = 10**RAW_AMOUNT.precision
+WORD_LIMIT = 2**256
 
-_WORD_DIGITS = 64
-_LIMB_DIGITS = 7
-_LIMB_COUNT = 10
-_GROUP_DIGITS = 9
-_GROUP_COUNT = 9
+_LIMB_BYTES = 7
+# A word's 78 decimal digits are held in three groups, so that a group times 2**32 fits a decimal.
+_GROUP_DIGITS = 26
+_GROUPS = "struct<high: decimal(26,0), middle: decimal(26,0), low: decimal(26,0)>"
 
 
-def is_hex(text: Column | str) -> Column:
-    """Whether the text is an optional ``0x`` or ``0X`` and any number of hex digits. Never null."""
-    return F.coalesce(F.rlike(text, F.lit(r"\A(?:0[xX])?+0*+\p{XDigit}*+\z")), F.lit(False))
+def amount_bytes(data: Column | str) -> Column:
+    """The bytes of hex text of any length, with or without ``0x``; null for any other text."""
+    return F.unhex(F.substr(data, hex_prefix_length(data) + 1))
 
 
-def significant_digits(text: Column | str) -> Column:
-    """Hex text without its prefix and leading zeros. Zero has no digits."""
-    return F.regexp_replace(text, r"\A(?:0[xX])?+0*+", "")
+def is_below(amount: Column | str, limit: int) -> Column:
+    """Whether big-endian bytes stand for less than ``limit``, without converting them."""
+    bound = limit.to_bytes((limit.bit_length() + 7) // 8)
+    width, zero = F.greatest(F.length(amount), F.lit(len(bound))), F.lit(bytes(1))
+    return F.lpad(amount, width, zero) < F.lpad(F.lit(bound), width, zero)
 
 
-def hex_below(digits: Column, limit: int) -> Column:
-    """Whether significant hex digits stand for less than ``limit``, without converting them."""
-    bound = format(limit, "x")
-    length = F.length(digits)
-    return (length < len(bound)) | ((length == len(bound)) & (F.lower(digits) < bound))
+def raw_amount(amount: Column | str) -> Column:
+    """Big-endian bytes that stand for less than ``RAW_AMOUNT_LIMIT``, as a ``decimal(30,0)``."""
 
+    def number(limb: Column) -> Column:
+        return F.conv(F.hex(limb), 16, 10).cast("long").cast("decimal(17,0)")
 
-def raw_amount(digits: Column | str) -> Column:
-    """Significant hex digits as a ``decimal(30,0)``, or null if the value does not fit."""
-
-    def convert(text: Column) -> Column:
-        return F.conv(text, 16, 10).try_cast("long").try_cast("decimal(17,0)")
-
-    length = F.length(digits)
-    low = convert(F.lpad(F.substring(digits, -_HALF_DIGITS, _HALF_DIGITS), _HALF_DIGITS, "0"))
-    high = convert(F.left(digits, length - _HALF_DIGITS))
-    wide = high * F.lit(Decimal(16**_HALF_DIGITS)) + low
-    value = F.when(length <= _HALF_DIGITS, low).when(length <= 2 * _HALF_DIGITS, wide)
-    return value.try_cast(RAW_AMOUNT)
+    tail = _last_bytes(amount, 2 * _LIMB_BYTES)
+    high, low = (F.substring(tail, start, _LIMB_BYTES) for start in (1, _LIMB_BYTES + 1))
+    wide = number(high) * Decimal(256**_LIMB_BYTES) + number(low)
+    return F.when(high == bytes(_LIMB_BYTES), number(low)).otherwise(wide).try_cast(RAW_AMOUNT)
 
 
 def scaled_amount(raw: Column, decimals: int) -> Column:
     """A raw amount in whole tokens, exactly, or null if that exceeds ``decimal(20,6)``."""
-    return (raw * F.lit(Decimal(1).scaleb(-decimals))).try_cast(USD)
+    return (raw * Decimal(1).scaleb(-decimals)).try_cast(USD)
 
 
-def word_limbs(digits: str) -> Column:
-    """The named column of significant hex digits as 28-bit limbs, least significant first.
+def decimal_text(amount: Column | str) -> Column:
+    """Big-endian bytes that stand for less than ``WORD_LIMIT``, as decimal digits.
 
-    The array is null for a value of 2**256 or more.
+    No Spark number holds such a value, so this is Horner's rule with carries, 32 bits at a time.
     """
-    limbs = ", ".join(
-        f"bigint(conv('0' || substring({digits}, {-_LIMB_DIGITS * (i + 1)}, {_LIMB_DIGITS}), 16, 10))"
-        for i in range(_LIMB_COUNT)
-    )
-    return F.expr(f"if(length({digits}) <= {_WORD_DIGITS}, array({limbs}), null)")
+    base = F.lit(Decimal(10**_GROUP_DIGITS))
 
+    def shift_in(total: Column, limb: Column) -> Column:
+        low = total["low"] * Decimal(2**32) + F.conv(limb, 16, 10).cast("long")
+        middle = total["middle"] * Decimal(2**32) + F.call_function("div", low, base)
+        high = total["high"] * Decimal(2**32) + F.call_function("div", middle, base)
+        return F.struct(high, middle % base, low % base).cast(_GROUPS)
 
-def word_decimal_text(limbs: str) -> Column:
-    """The named column of :func:`word_limbs` in decimal digits, which no Spark number can hold.
+    def spell(total: Column) -> Column:
+        groups = [total[name].cast("string") for name in ("high", "middle", "low")]
+        return F.concat(*[F.lpad(group, _GROUP_DIGITS, "0") for group in groups])
 
-    This is long multiplication in base 10**9. Each limb's weight is a constant, so each group of
-    nine digits is a sum of ten products below 2**58 plus the carry, and fits a long.
-    """
-    base = 10**_GROUP_DIGITS
-    groups, carry = [], "0"
-    for place in range(_GROUP_COUNT):
-        weights = [16 ** (_LIMB_DIGITS * i) // base**place % base for i in range(_LIMB_COUNT)]
-        products = [f"{limbs}[{i}] * {weight}" for i, weight in enumerate(weights) if weight]
-        total = f"({' + '.join([*products, carry])})"
-        groups.insert(0, f"lpad(string({total} % {base}), {_GROUP_DIGITS}, '0')")
-        carry = f"{total} div {base}"
-    return F.regexp_replace(F.expr(" || ".join(groups)), r"\A0+(?=\d)", "")
+    limbs = F.regexp_extract_all(F.hex(_last_bytes(amount, 32)), F.lit(".{8}"), 0)
+    padded = F.aggregate(limbs, F.expr("struct(0, 0, 0)").cast(_GROUPS), shift_in, spell)
+    return F.regexp_replace(padded, r"\A0+(?=\d)", "")
 
 
 def usd_sum(amount: Column | str) -> Column:
@@ -102,3 +89,7 @@ def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, free of decimal rounding; null where ``whole`` is 0."""
     part, whole = (F.col(c) if isinstance(c, str) else c for c in (part, whole))
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def _last_bytes(amount: Column | str, count: int) -> Column:
+    return F.substring(F.concat(F.lit(bytes(count)), amount), -count, count)

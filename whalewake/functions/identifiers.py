@@ -9,10 +9,15 @@ def hex_text(binary: Column | str) -> Column:
     return F.concat(F.lit("0x"), F.lower(F.hex(binary)))
 
 
+def hex_prefix_length(text: Column | str) -> Column:
+    """2 if the text starts with ``0x`` or ``0X``, else 0."""
+    return F.when(F.substring(text, 1, 2).isin("0x", "0X"), 2).otherwise(0)
+
+
 def normalized_hash(transaction_hash: Column | str) -> Column:
     """The one spelling of a hash that keys a transaction: lower case, starting with ``0x``."""
-    lowered = F.lower(transaction_hash)
-    return F.when(lowered.startswith("0x"), lowered).otherwise(F.concat(F.lit("0x"), lowered))
+    missing_prefix = F.substr(F.lit("0x"), hex_prefix_length(transaction_hash) + 1)
+    return F.lower(F.concat(missing_prefix, transaction_hash))
 
 
 def topic_address(topic: Column | str) -> Column:

@@ -1,18 +1,23 @@
 """Following money downstream: from flagged wallets, and from whale transfers."""
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import is_whale
 from whalewake.graph.edges import payments
-from whalewake.operators.joins import ReusedKeyedRows, join_lookup
-from whalewake.runtime import CountedFrame, materialize, materialize_measured
+from whalewake.operators.joins import KeyedRows, ReusedKeyedRows, join_lookup
+from whalewake.runtime import CountedFrame, cached, materialize, materialize_measured
 from whalewake.settings import ZERO_ADDRESS
 
 # Payment graphs are shallow. A search that outlasts this many steps is following long chains.
 PLAIN_STEPS = 20
+# Shortening would go on for ever in a ring of wallets. The search itself has no such limit.
+_MAX_DOUBLINGS = 20
 
 Rule = Callable[[Column, Column], Column]
 
@@ -77,51 +82,60 @@ def whale_fund_trace(transfers: DataFrame, plain_steps: int = PLAIN_STEPS) -> Da
 def _least_labels(
     seeds: DataFrame, edges: DataFrame, extend: Rule, chain: Rule, plain_steps: int
 ) -> DataFrame:
-    """The least ``label`` that can reach each wallet along edges of any number.
+    """The least ``label`` that can reach each wallet along any number of edges.
 
     ``extend(label, leg)`` is the label that an edge passes on, and ``chain(leg, leg)`` is the leg
     of two edges in a row; either is null where there is no way through. In each step only the
-    wallets whose label has just improved make offers. After ``plain_steps`` steps the edges are
-    also shortened in every step, so a chain of n wallets takes about log2(n) further steps.
+    wallets whose label has just improved make offers. After ``plain_steps`` steps, chains are also
+    shortened between steps, so that one of n wallets takes about log2(n) further steps.
     """
     offer = extend(F.col("label"), F.col("leg"))
-    state, changed = _checkpoint(seeds.withColumn("changed", F.lit(True)))
-    if not changed:
-        return state
+    search = _Search.of(seeds.withColumn("changed", F.lit(True)))
     edges = materialize(edges)
-    with ReusedKeyedRows(edges, "source") as outgoing:
-        for _ in range(plain_steps):
-            state, changed = _step(state, outgoing.join(_frontier(state, changed), "inner"), offer)
-            if not changed:
-                return state
-    while changed:
-        edges = _skip_relays(edges, state, chain)
-        reached = join_lookup(edges, _frontier(state, changed), "source", "inner")
-        state, changed = _step(state, reached, offer)
-    return state
-
-
-def _frontier(state: DataFrame, changed: int) -> CountedFrame:
-    improved = state.where("changed").selectExpr("wallet_address as source", "label")
-    return CountedFrame(improved, changed)
-
-
-def _step(state: DataFrame, frontier_edges: DataFrame, offer: Column) -> tuple[DataFrame, int]:
-    offers = frontier_edges.select("target", offer).toDF("wallet_address", "label").dropna()
-    return _checkpoint(
-        state.selectExpr("wallet_address", "label", "label as held")
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy("wallet_address")
-        .agg(F.expr("min(label) as label"), F.expr("not min(label) <=> min(held) as changed"))
-    )
-
-
-def _checkpoint(state: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_measured(state, F.count_if("changed"))
+    search = search.advance(edges, offer, range(plain_steps))
+    for _ in range(_MAX_DOUBLINGS):
+        if not search.changed:
+            break
+        edges, shortened = _skip_relays(edges, search.labels, chain)
+        if not shortened:
+            break
+        search = search.advance(edges, offer, range(1))
+    return search.advance(edges, offer, itertools.count()).labels
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The best label of each wallet reached so far, and how many the last step has changed."""
+
+    labels: DataFrame
+    changed: int
+
+    @classmethod
+    def of(cls, labels: DataFrame) -> Self:
+        return cls(*materialize_measured(labels, F.count_if("changed")))
+
+    def advance(self, edges: DataFrame, offer: Column, steps: Iterable[int]) -> Self:
+        search = self
+        with ReusedKeyedRows(edges, "source") as outgoing:
+            for _ in steps:
+                if not search.changed:
+                    break
+                search = search.step(outgoing, offer)
+        return search
+
+    def step(self, outgoing: KeyedRows, offer: Column) -> Self:
+        frontier = self.labels.where("changed").selectExpr("wallet_address as source", "label")
+        offers = outgoing.join(CountedFrame(frontier, self.changed), "inner").select("target", offer)
+        return self.of(
+            self.labels.selectExpr("wallet_address", "label", "label as held")
+            .unionByName(offers.toDF("wallet_address", "label").dropna(), allowMissingColumns=True)
+            .groupBy("wallet_address")
+            .agg(F.expr("min(label) as label"), F.expr("not min(label) <=> min(held) as changed"))
+        )
 
 
-def _skip_relays(edges: DataFrame, state: DataFrame, chain: Rule) -> DataFrame:
-    """Let the edges that leave a relay start at the wallet that feeds it instead.
+def _skip_relays(edges: DataFrame, labels: DataFrame, chain: Rule) -> tuple[DataFrame, int]:
+    """Let the edges that leave a relay start at the wallet that feeds it; count those edges.
 
     A relay has a single incoming edge and no label yet, so whatever it will ever pass on comes
     through that edge. The number of edges does not grow, and their reach along a chain doubles.
@@ -130,16 +144,17 @@ def _skip_relays(edges: DataFrame, state: DataFrame, chain: Rule) -> DataFrame:
         edges.groupBy(F.col("target").alias("wallet_address"))
         .agg(F.min(F.struct("source", "leg")).alias("feed"), F.count("*").alias("feeds"))
         .where("feeds = 1")
-        .join(state, "wallet_address", "left_anti")
+        .join(labels, "wallet_address", "left_anti")
         .selectExpr("wallet_address as source", "feed")
     )
     feed, leg = F.col("feed"), F.col("leg")
-    return materialize(
-        join_lookup(edges, CountedFrame.of(relays), "source")
-        .select(
+    # A checkpoint would inherit Spark's size estimate, which each such self-join squares.
+    with cached(relays):
+        rerouted = join_lookup(edges, CountedFrame(relays, relays.count()), "source").select(
             F.coalesce(feed["source"], "source").alias("source"),
             "target",
             F.when(feed.isNull(), leg).otherwise(chain(feed["leg"], leg)).alias("leg"),
+            feed.isNotNull().alias("rerouted"),
         )
-        .dropna()
-    )
+        passable = rerouted.where("leg is not null and source != target")
+        return materialize_measured(passable, F.count_if("rerouted"))

@@ -100,7 +100,7 @@ def _activity_as_of(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     )
     totals = {"sent_count": "transfers", "sent_usd": "usd"}
     order = ["time", "is_request", "id"]
-    return running_totals(sent.unionByName(asked), ["wallet"], order, totals).where("is_request")
+    return running_totals(sent.unionByName(asked), "wallet", order, totals).where("is_request")
 
 
 def _status(has_model: Column, is_valid: Column, has_sent: Column) -> Column:

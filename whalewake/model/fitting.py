@@ -51,12 +51,10 @@ def fit_model(
     trees = grow_trees(_scaled_points(wallets, scaler, features), settings)
     forest = Forest(trees.toArrow(), min(settings.sample_size, wallets.size))
     score = forest.score(scaler.scale([feature_value(name) for name in features]))
-    scored = materialize(wallets.frame.withColumn("risk_score", score))
-    (threshold,) = exact_quantiles(
-        scored, [], "risk_score", {"threshold": settings.contamination}, row_count=wallets.size
-    ).first()
+    scored = CountedFrame.of(wallets.frame.withColumn("risk_score", score))
+    (threshold,) = exact_quantiles(scored, [], "risk_score", {"low": settings.contamination}).first()
     model = RiskModel(scaler, forest, threshold)
-    return Fit(wallets.size, model, summary, with_alerts(scored, threshold))
+    return Fit(wallets.size, model, summary, with_alerts(scored.frame, threshold))
 
 
 def isolation_forest_nodes(

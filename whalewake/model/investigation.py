@@ -54,8 +54,8 @@ def whale_sender_risk(transfers: DataFrame, model: RiskModel | None) -> DataFram
     )
     for party in ("sender", "receiver"):
         key, score, alert = f"{party}_address", f"{party}_score", f"{party}_alert"
-        lookup = CountedFrame(scores.frame.toDF(key, score, alert), scores.size)
-        whales = join_lookup(whales, lookup, key).select(*whales.columns, score, alert)
+        joined = join_lookup(whales, scores.renamed(key, score, alert), key)
+        whales = joined.select(*whales.columns, score, alert)
     return whales
 
 

@@ -99,12 +99,11 @@ def feature_drift(transfers: DataFrame, scaler: Scaler | None) -> DataFrame:
     totals = sender_totals(transfers, within=[block_era()]).where(is_eligible())
     wallets = CountedFrame.of(totals_as_features(totals).drop("wallet_address"))
     eras = exact_quantiles(
-        feature_rows(wallets.frame, keep=["block_era"]),
+        CountedFrame(feature_rows(wallets.frame, keep=["block_era"]), wallets.size * len(FEATURES)),
         ["block_era", "feature"],
         "value",
         QUARTILES,
         F.count("*").alias("wallet_count"),
-        row_count=wallets.size,
     )
     center = scale = F.lit(None).cast("double")
     if scaler:
@@ -133,4 +132,4 @@ def _score_quantiles(scored: CountedFrame, probabilities: Sequence[float]) -> Se
     if not scored.size:
         return [0.0] * len(probabilities)
     named = {f"q{index}": probability for index, probability in enumerate(probabilities)}
-    return exact_quantiles(scored.frame, [], "risk_score", named, row_count=scored.size).first()
+    return exact_quantiles(scored, [], "risk_score", named).first()

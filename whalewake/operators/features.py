@@ -96,7 +96,7 @@ def feature_rows(
 def feature_summary(wallets: CountedFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row per feature: count, mean, sample deviation, extremes and exact quartiles."""
     summary = exact_quantiles(
-        feature_rows(wallets.frame, features),
+        CountedFrame(feature_rows(wallets.frame, features), wallets.size * len(features)),
         ["feature"],
         "value",
         QUARTILES,
@@ -105,7 +105,6 @@ def feature_summary(wallets: CountedFrame, features: Sequence[str] = FEATURES) -
         F.stddev_samp("value").alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        row_count=wallets.size,
     ).select(
         "feature", "wallet_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
     )

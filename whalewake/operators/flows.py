@@ -72,7 +72,7 @@ def wallet_statement(transfers: DataFrame) -> DataFrame:
     )
     order = ["block_number", "transfer_id", "incoming"]
     totals = {"running_net_usd": "change_usd"}
-    return running_totals(entries, ["wallet_address"], order, totals).drop("incoming")
+    return running_totals(entries, "wallet_address", order, totals).drop("incoming")
 
 
 def pair_totals(transfers: DataFrame) -> DataFrame:

@@ -1,16 +1,19 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
+from collections import Counter
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whalewake.runtime import CountedFrame, shuffle_partitions
+from whalewake.operators.balance import balancing_sample
+from whalewake.runtime import CountedFrame, parallelism
 
 # Lookup rows are a key and a few numbers, so this many stay below about 50 MB.
 BROADCAST_ROW_LIMIT = 300_000
-_MAX_HOT_KEYS = 10_000
+# A key that the sample hits this often would fill about a quarter of a task by itself.
+_HOT_HITS = 4
 
 
 def can_broadcast(lookup: CountedFrame) -> bool:
@@ -18,11 +21,17 @@ def can_broadcast(lookup: CountedFrame) -> bool:
     return lookup.size <= BROADCAST_ROW_LIMIT
 
 
+def join_lookup(rows: DataFrame, lookup: CountedFrame, key: str, how: str = "left") -> DataFrame:
+    """Join possibly skewed rows to a lookup once; see :class:`KeyedRows`."""
+    return KeyedRows(rows, key).join(lookup, how)
+
+
 class KeyedRows:
     """The large side of a join with a lookup table, which has one row per key.
 
-    A small lookup is broadcast. Against a large one the rows are split: those of the most frequent
-    keys stay where they are and meet a broadcast of just these keys, and only the rest is shuffled.
+    A small lookup is broadcast. Against a large one the rows are split: those of the hot keys stay
+    where they are and meet a broadcast of just these keys, and only the rest is shuffled. The hot
+    keys come from a sample of fixed size, so there are never more than a few thousand.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -33,45 +42,39 @@ class KeyedRows:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join on the key."""
         if can_broadcast(lookup):
             return self.rows.join(F.broadcast(lookup.frame), self.key, how)
-        hot_lookup = F.broadcast(lookup.frame.where(self._is_hot))
-        hot = self.rows.where(self._is_hot).join(hot_lookup, self.key, how)
-        return hot.unionByName(self._ordinary_rows().join(lookup.frame, self.key, how))
+        hot, ordinary = self._split()
+        hot = hot.join(F.broadcast(lookup.frame.where(self._is_hot)), self.key, how)
+        return hot.unionByName(ordinary.join(lookup.frame, self.key, how))
 
     @cached_property
     def _is_hot(self) -> Column:
-        """Null keys, and those frequent enough to fill half of an average shuffle partition."""
-        key_limit = min(2 * shuffle_partitions(self.rows.sparkSession), _MAX_HOT_KEYS)
-        (frequent,) = self.rows.stat.freqItems([self.key], 1 / key_limit).first()
-        key = F.col(self.key)
-        return key.isNull() | key.isin([value for value in frequent if value is not None])
+        """Keys are told apart by their hash here, which treats null like any other key."""
+        key_hash = F.xxhash64(self.key)
+        hits = Counter(value for (value,) in balancing_sample(self.rows.select(key_hash)).collect())
+        return key_hash.isin([value for value, count in hits.items() if count >= _HOT_HITS])
 
-    def _ordinary_rows(self) -> DataFrame:
-        return self.rows.where(~self._is_hot)
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        return self.rows.where(self._is_hot), self.rows.where(~self._is_hot)
 
 
 class ReusedKeyedRows(KeyedRows):
-    """Rows that an iterative job joins many times: they are shuffled once, on first need.
+    """Rows that an iterative job joins many times: they are split and shuffled once, on first need.
 
     Use it as a context manager, and materialize the results before leaving the block.
     """
 
-    _partitioned: DataFrame | None = None
+    _kept: tuple[DataFrame, DataFrame] | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        if self._partitioned is not None:
-            self._partitioned.unpersist()
-
-    def _ordinary_rows(self) -> DataFrame:
-        if self._partitioned is None:
-            width = shuffle_partitions(self.rows.sparkSession)
-            rows = super()._ordinary_rows().repartition(width, self.key)
-            self._partitioned = rows.sortWithinPartitions(self.key).persist()
-        return self._partitioned
-
-
-def join_lookup(rows: DataFrame, lookup: CountedFrame, key: str, how: str = "left") -> DataFrame:
-    """Join possibly skewed rows to a lookup once; see :class:`KeyedRows`."""
-    return KeyedRows(rows, key).join(lookup, how)
+        for part in self._kept or ():
+            part.unpersist()
+
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        if self._kept is None:
+            hot, ordinary = super()._split()
+            ordinary = ordinary.repartition(parallelism(self.rows.sparkSession), self.key)
+            self._kept = hot.persist(), ordinary.sortWithinPartitions(self.key).persist()
+        return self._kept

@@ -148,7 +148,7 @@ def block_gaps(transfers: DataFrame, fetches: DataFrame, token: Token = USDC) ->
         .groupBy("block_number")
         .agg(F.max("covered").alias("covered"))
     )
-    counted = running_totals(known, [], ["block_number"], {"open_gap": "covered"})
+    counted = running_totals(known, None, ["block_number"], {"open_gap": "covered"})
     block, covered, open_gap = F.col("block_number"), F.col("covered"), F.col("open_gap")
     closes = F.col("gap") < open_gap
     first_block = F.max(F.when((covered == 1) & ~closes, block + 1))
@@ -185,7 +185,5 @@ def ingest_lag(fetches: DataFrame, interval_seconds: int = CADENCE_SECONDS) -> D
         F.count_distinct("fetched_block").alias("blocks_fetched"),
         F.max("lag").alias("max_lag_blocks"),
     )
-    medians = exact_quantiles(
-        attempts.frame, ["window_start"], "lag", {"median_lag_blocks": 0.5}, row_count=attempts.size
-    )
+    medians = exact_quantiles(attempts, ["window_start"], "lag", {"median_lag_blocks": 0.5})
     return counts.join(medians, "window_start")

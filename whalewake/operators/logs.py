@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions import amounts
-from whalewake.functions.identifiers import hex_text, normalized_hash, topic_address
+from whalewake.functions.identifiers import (
+    hex_prefix_length,
+    hex_text,
+    normalized_hash,
+    topic_address,
+)
 from whalewake.schemas import REJECTED_LOGS
 from whalewake.settings import MAX_HASH_LENGTH, USDC, Token
 
@@ -48,25 +53,19 @@ def decode_addresses(logs: DataFrame) -> DataFrame:
 
 def scale_amounts(logs: DataFrame, token: Token = USDC) -> DataFrame:
     """Every log's raw and dollar amount; null where the data is not hex or does not fit."""
-    return _with_amounts(_with_checked_digits(logs), token).select(
-        *_POSITION, "raw_amount", "adjusted_amount"
-    )
+    return _with_checked_amounts(logs, token).select(*_POSITION, "raw_amount", "adjusted_amount")
 
 
 def decode_amounts(logs: DataFrame, token: Token = USDC) -> DataFrame:
     """Like :func:`scale_amounts`, with the full 256-bit value as text in ``amount_digits``."""
-    return (
-        _with_amounts(_with_checked_digits(logs), token)
-        .withColumn("_limbs", amounts.word_limbs("_digits"))
-        .select(
-            *_POSITION,
-            F.isnotnull("_digits").alias("is_hex"),
-            F.coalesce(
-                F.col("raw_amount").cast("string"), amounts.word_decimal_text("_limbs")
-            ).alias("amount_digits"),
-            "raw_amount",
-            "adjusted_amount",
-        )
+    is_word = amounts.is_below("_bytes", amounts.WORD_LIMIT)
+    wide_text = F.when(is_word, amounts.decimal_text("_bytes"))
+    return _with_checked_amounts(logs, token).select(
+        *_POSITION,
+        F.isnotnull("_bytes").alias("is_hex"),
+        F.coalesce(F.col("raw_amount").cast("string"), wide_text).alias("amount_digits"),
+        "raw_amount",
+        "adjusted_amount",
     )
 
 
@@ -76,14 +75,15 @@ def split_logs(logs: DataFrame, token: Token = USDC) -> tuple[DataFrame, DataFra
     Zero amounts, self-transfers and the zero address are usable. Columns beyond those of a log
     are carried over to the decoded part.
     """
-    judged = filter_transfer_logs(logs, token).withColumn("reason", _fault(token))
-    usable = judged.where(F.isnull("reason"))
-    decoded = _with_amounts(usable.withColumn("_digits", amounts.significant_digits("data")), token)
+    amount = amounts.amount_bytes("data")
+    judged = filter_transfer_logs(logs, token).withColumn("reason", _fault(amount, token))
     carried = [name for name in logs.columns if name not in REJECTED_LOGS.names]
-    return (
-        decoded.select(*_POSITION, *_identifiers(), "raw_amount", "adjusted_amount", *carried),
-        judged.where(F.isnotnull("reason")).select(REJECTED_LOGS.names),
+    decoded = (
+        judged.where("reason is null")
+        .select(*_POSITION, *_identifiers(), amounts.raw_amount(amount).alias("raw_amount"), *carried)
+        .withColumn("adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals))
     )
+    return decoded, judged.where("reason is not null").drop(*carried)
 
 
 def decode_transfers(logs: DataFrame, token: Token = USDC) -> DataFrame:
@@ -96,16 +96,15 @@ def rejected_logs(logs: DataFrame, token: Token = USDC) -> DataFrame:
     return split_logs(logs, token)[1]
 
 
-def _fault(token: Token) -> Column:
-    """The first reason why a Transfer log is unusable, or null."""
-    topic_missing = F.get("topics", 1).isNull() | F.get("topics", 2).isNull()
-    hash_too_long = F.length(normalized_hash("transaction_hash")) > MAX_HASH_LENGTH
-    amount_fits = amounts.hex_below(amounts.significant_digits("data"), token.amount_limit)
+def _fault(amount: Column, token: Token) -> Column:
+    """The first reason why a Transfer log with these bytes of data is unusable, or null."""
+    topic_missing = F.isnull(F.get("topics", 1)) | F.isnull(F.get("topics", 2))
+    hash_length = F.length("transaction_hash") - hex_prefix_length("transaction_hash") + 2
     return (
         F.when(topic_missing, "missing_topic")
-        .when(~amounts.is_hex("data"), "bad_data")
-        .when(F.isnull("transaction_hash") | hash_too_long, "bad_hash")
-        .when(~amount_fits, "amount_too_large")
+        .when(F.isnull(amount), "bad_data")
+        .when(F.isnull("transaction_hash") | (hash_length > MAX_HASH_LENGTH), "bad_hash")
+        .when(~amounts.is_below(amount, token.amount_limit), "amount_too_large")
     )
 
 
@@ -117,13 +116,10 @@ def _identifiers() -> list[Column]:
     ]
 
 
-def _with_checked_digits(logs: DataFrame) -> DataFrame:
-    digits = F.when(amounts.is_hex("data"), amounts.significant_digits("data"))
-    return logs.withColumn("_digits", digits)
-
-
-def _with_amounts(logs: DataFrame, token: Token) -> DataFrame:
-    """Add both amounts to logs that have their significant hex digits in ``_digits``."""
-    return logs.withColumn("raw_amount", amounts.raw_amount("_digits")).withColumn(
-        "adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals)
+def _with_checked_amounts(logs: DataFrame, token: Token) -> DataFrame:
+    fits = amounts.is_below("_bytes", amounts.RAW_AMOUNT_LIMIT)
+    return (
+        logs.withColumn("_bytes", amounts.amount_bytes("data"))
+        .withColumn("raw_amount", F.when(fits, amounts.raw_amount("_bytes")))
+        .withColumn("adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals))
     )

@@ -1,16 +1,15 @@
 """Row numbers and running totals that never sort a whole table or group in one task."""
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from whalewake.runtime import CountedFrame, materialize, shuffle_partitions
-
-_SLICES_PER_PARTITION = 16
-_MAX_SLICES = 2**15
+from whalewake.operators.balance import balancing_sample
+from whalewake.runtime import CountedFrame, materialize
 
 
 def number_rows(
@@ -37,64 +36,61 @@ def number_rows(
 
 
 def running_totals(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+    frame: DataFrame, key: str | None, order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
-    """Add cumulative sums per group; ``totals`` maps each new column to the column it sums.
+    """Add cumulative sums per key, or overall; ``totals`` maps each new column to the one it sums.
 
-    A plain window would hand a busy wallet's whole history to one task. Here the sort order is cut
-    at sampled rows into slices of similar size, and the window runs within each slice. A group
-    that spans several slices gets the sum of its earlier ones added; that table has at most two
-    rows per slice, so it is broadcast. The rows themselves are shuffled once.
+    A plain window would hand a busy wallet's whole history to one task. Here the history of each
+    busy key is cut at sampled rows into slices of similar size, and the window runs within each
+    slice. The sum of the earlier slices is then added from a table that has about one row per cut,
+    and is broadcast. The rows themselves are shuffled once.
 
-    Keys, order and summed columns must not be null, and the order must have no ties in a group.
+    Key, order and summed columns must not be null, and the order must have no ties within a key.
     """
-    sliced = _with_slices(frame, keys, order)
+    keys = [key] if key else []
+    # A key's hash stands in for it while slicing, since numbers compare faster than addresses.
+    group = F.xxhash64(key or F.lit(0)).alias("group")
+    placed = frame.withColumn("_position", F.struct(group, *order))
+    cuts, busy_groups = _sample_cuts(placed.select("_position"))
+    sliced = _with_slice(placed, cuts)
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where("_at_cut")
+        sliced.where(F.col("_position.group").isin(busy_groups))
         .groupBy("_slice", *keys)
         .agg(*[F.sum(source).alias(name) for name, source in totals.items()])
         .select("_slice", *keys, *[F.sum(n).over(earlier).alias(f"_carried_{n}") for n in totals])
     )
+    # Spark sorts fastest by its first column, so a number that tells the partitions apart leads.
     so_far = (
-        Window.partitionBy("_slice", *keys)
+        Window.partitionBy(F.xxhash64("_position.group", "_slice"), "_slice", *keys)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         sliced.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
         .join(F.broadcast(carried), ["_slice", *keys], "left")
-        .select(
-            *frame.columns,
-            *[F.coalesce(F.col(n) + F.col(f"_carried_{n}"), n).alias(n) for n in totals],
-        )
+        .selectExpr(*frame.columns, *[f"coalesce({n} + _carried_{n}, {n}) as {n}" for n in totals])
     )
 
 
-def _with_slices(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``_slice``, and ``_at_cut``: whether its group may reach into a neighbour."""
-    position = F.struct(*keys, *order)
-    cuts, cut_count = _sample_cuts(frame.select(*keys, *order))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-    halving_steps = F.lit([2**bit for bit in range(cut_count.bit_length(), -1, -1)])
-    sliced = frame.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), advance))
-    if not keys:
-        return sliced.withColumn("_at_cut", F.lit(True))
-    neighbours = (F.get(cuts, F.col("_slice") - back) for back in (0, 1))
-    groups = [F.struct(*[cut[key].alias(key) for key in keys]) for cut in neighbours]
-    return sliced.withColumn("_at_cut", F.struct(*keys).isin(groups))
+def _sample_cuts(positions: DataFrame) -> tuple[list[str], list[int]]:
+    """Random positions within the busy groups, as JSON, and those groups: the ones sampled twice."""
+    drawn = balancing_sample(positions)
+    sample = drawn.selectExpr("_position.group", "to_json(_position)").collect()
+    hits = Counter(group for group, _ in sample)
+    cuts = [cut for group, cut in sample if hits[group] > 1]
+    return cuts, [group for group, count in hits.items() if count > 1]
 
 
-def _sample_cuts(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted array literal of randomly chosen rows, and its length.
+def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
+    """Add ``_slice``, the number of cuts before each row's position.
 
-    Any choice gives the same totals; the sample only keeps the slices even.
+    The binary search is unrolled into one projection per step, which keeps it in generated code.
     """
-    wanted = min(_SLICES_PER_PARTITION * shuffle_partitions(positions.sparkSession), _MAX_SLICES)
-    fraction = wanted / max(positions.count(), wanted)
-    sample = positions.sample(fraction, seed=0).select(F.to_json(F.struct("*"))).collect()
-    text = "[" + ",".join(row[0] for row in sample) + "]"
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema))), len(sample)
+    cut_type = ArrayType(placed.schema["_position"].dataType)
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
+    sliced = placed.withColumns({"_cuts": sorted_cuts, "_slice": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        step = f"if(get(_cuts, _slice + {2**bit - 1}) < _position, _slice + {2**bit}, _slice)"
+        sliced = sliced.withColumn("_slice", F.expr(step))
+    return sliced.drop("_cuts")

@@ -10,64 +10,77 @@ from whalewake.operators.joins import join_lookup
 from whalewake.runtime import CountedFrame
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+MAX_VALUES = 100_000
 
-_MIN_ACCURACY = 1_000
-# Half a bracket's width, in units of the sketch's error. One unit covers that error and two the
-# neighbouring ranks that a quantile is interpolated between; one is spare.
-_MARGIN = 4
+# A pass cuts a bracket into this many cells of equal count, and keeps the quantile's cell and its
+# two neighbours. The sketch misplaces a cut by less than a third of a cell, so the quantile stays
+# inside, and at most 3/300 + 2/1000 of the values remain.
+_CELLS = 300
+_ACCURACY = 1_000
+_SHRINK_FACTOR = 80
+# In a smaller bracket, a cell would be too short to make up for the rounding of ranks.
+_MIN_VALUES = 10 * _CELLS
 
 
 def exact_quantiles(
-    frame: DataFrame,
+    rows: CountedFrame,
     keys: Sequence[str],
     value: str,
     quantiles: Mapping[str, float],
     *aggregates: Column,
-    row_count: int | None = None,
+    max_values: int = MAX_VALUES,
 ) -> DataFrame:
     """Per group, the named, linearly interpolated quantiles of a column, and any other aggregates.
 
-    Spark's exact ``percentile`` keeps all distinct values of a group in one buffer. So a first
-    pass uses a sketch, whose rank error is guaranteed, to put a narrow bracket around each
-    quantile. The second pass moves every value outside the brackets onto a bracket's edge. That
-    changes no rank inside a bracket, hence no result, and leaves ``percentile`` about
-    ``10 * sqrt(row_count)`` distinct values per quantile. The rows are not sorted.
-
-    ``row_count`` is an upper bound on the size of a group; the frame is counted if it is left out.
+    Spark's exact ``percentile`` keeps all distinct values of a group in one buffer, so it is given
+    no more than ``max_values`` of them per quantile. If there may be more, sketching passes first
+    tighten a bracket around each quantile, 80-fold per pass, and every value outside the brackets
+    is moved onto an edge. That changes no rank inside a bracket, and hence no result. Only partial
+    aggregates are shuffled, and nothing is sorted.
     """
-    accuracy = max(_MIN_ACCURACY, math.isqrt(frame.count() if row_count is None else row_count))
-    probabilities = list(quantiles.values())
-    margin = _MARGIN / accuracy
-    edge_ranks = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-margin, margin)]
-    number = F.col(value).cast("double")
-    sketch = F.percentile_approx(number, edge_ranks, accuracy)
-    brackets = (
-        frame.groupBy(*keys)
-        .agg(sketch.alias("_edges"), F.count(value).alias("_size"))
-        .where(F.col("_size") > accuracy)
-        .drop("_size")
-    )
-    bracketed = _attach_brackets(frame, brackets, keys)
-    exact = F.percentile(_onto_brackets(number, len(probabilities)), probabilities)
+    probabilities, number = list(quantiles.values()), F.col(value).cast("double")
+    frame, candidates, remaining = rows.frame, number, rows.size
+    brackets = [(F.lit(-math.inf), F.lit(math.inf))] * len(probabilities)
+    while remaining > max(max_values, _MIN_VALUES):
+        tightened = [
+            edge
+            for probability, (low, high) in zip(probabilities, brackets, strict=True)
+            for edge in _tighten(number, probability, low, high)
+        ]
+        edges = frame.groupBy(*keys).agg(F.array(*tightened).alias("_edges"))
+        frame = _with_edges(rows.frame, edges, keys)
+        stored = [F.col("_edges")[index] for index in range(len(tightened))]
+        brackets = list(zip(stored[::2], stored[1::2], strict=True))
+        candidates, remaining = _onto_brackets(number, brackets), remaining // _SHRINK_FACTOR
+    exact = F.percentile(candidates, probabilities)
     named = [exact[index].alias(name) for index, name in enumerate(quantiles)]
-    return bracketed.groupBy(*keys).agg(*named, *aggregates)
+    return frame.groupBy(*keys).agg(*named, *aggregates)
+
 
+def _tighten(number: Column, probability: float, low: Column, high: Column) -> list[Column]:
+    """Aggregates that give the edges of the next, narrower bracket around a quantile."""
+    inside = F.when((number > low) & (number < high), number)
+    rank = probability * (F.count(number) - 1) - F.count_if(number <= low)
+    share = F.least(F.greatest(F.try_divide(rank, F.count(inside)), F.lit(0.0)), F.lit(1.0))
+    cell = F.when(F.count(inside) > _MIN_VALUES, (share * _CELLS).cast("int"))
+    shares = F.expr(f"array({', '.join(f'{cut / _CELLS}D' for cut in range(_CELLS + 1))})")
+    cuts = F.percentile_approx(inside, shares, _ACCURACY)
+    return [
+        F.coalesce(F.get(cuts, cell - 1), F.first(low)),
+        F.coalesce(F.get(cuts, cell + 2), F.first(high)),
+    ]
 
-def _attach_brackets(frame: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row its group's ``_edges``, which are null for a group too small to need them."""
+
+def _with_edges(frame: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each row the ``_edges`` of its group."""
     if not keys:
-        return frame.withColumn("_edges", brackets.scalar())
+        return frame.withColumn("_edges", F.lit(edges.first()[0]).cast("array<double>"))
     group = F.struct(*keys).alias("_group")
-    lookup = CountedFrame.of(brackets.select(group, "_edges"))
+    lookup = CountedFrame.of(edges.select(group, "_edges"))
     return join_lookup(frame.select("*", group), lookup, "_group")
 
 
-def _onto_brackets(number: Column, bracket_count: int) -> Column:
+def _onto_brackets(number: Column, brackets: Sequence[tuple[Column, Column]]) -> Column:
     """A non-decreasing function of ``number`` that is the identity within each bracket."""
-    edges = [F.col("_edges")[index] for index in range(2 * bracket_count)]
-    reached = [
-        F.when(number >= low, F.least(number, high))
-        for low, high in zip(edges[::2], edges[1::2], strict=True)
-    ]
-    moved = F.greatest(F.array_min("_edges"), *reached)
-    return F.when(number.isNotNull(), F.coalesce(moved, number))
+    reached = [F.when(number >= low, F.least(number, high)) for low, high in brackets]
+    return F.when(number.isNotNull(), F.greatest(F.array_min("_edges"), *reached))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.blocks import block_era
 from whalewake.functions.clock import ingest_date
+from whalewake.runtime import parallelism
 
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_BITS = 15
 # With this many counters, a sender's count is off by less than 0.04% of its era's rows.
@@ -24,7 +25,7 @@ def approx_active_wallets(transfers: DataFrame) -> DataFrame:
     """
     senders = F.hll_sketch_agg("sender_address", _HLL_BITS)
     receivers = F.hll_sketch_agg("receiver_address", _HLL_BITS)
-    days = transfers.groupBy(ingest_date()).agg(
+    days = _in_few_tasks(transfers).groupBy(ingest_date()).agg(
         F.count("*").alias("transfer_count"), F.hll_union(senders, receivers).alias("wallets")
     )
     calendar = Window.orderBy(F.unix_date("ingest_date"))
@@ -43,7 +44,7 @@ def approx_amount_quantiles(transfers: DataFrame) -> DataFrame:
     amount = F.col("adjusted_amount").cast("double")
     percents = (50, 90, 99)
     sketch = F.percentile_approx(amount, [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return transfers.groupBy(ingest_date()).agg(
+    return _in_few_tasks(transfers).groupBy(ingest_date()).agg(
         F.count("*").alias("transfer_count"),
         *[sketch[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)],
     )
@@ -57,7 +58,8 @@ def approx_heavy_senders(transfers: DataFrame) -> DataFrame:
     most_that_fit = math.ceil(1 / _HEAVY_SHARE) * 2
     leaders = F.expr(f"approx_top_k(sender_address, {most_that_fit}, {_TRACKED_SENDERS})")
     return (
-        transfers.groupBy(block_era())
+        _in_few_tasks(transfers)
+        .groupBy(block_era())
         .agg(F.count("*").alias("era_transfers"), leaders.alias("leaders"))
         .select(
             "block_era",
@@ -66,3 +68,8 @@ def approx_heavy_senders(transfers: DataFrame) -> DataFrame:
         )
         .where(F.col("estimated_count") >= _HEAVY_SHARE * F.col("era_transfers"))
     )
+
+
+def _in_few_tasks(transfers: DataFrame) -> DataFrame:
+    """Let a task read many files, so that the sketches to merge do not multiply with the input."""
+    return transfers.coalesce(parallelism(transfers.sparkSession))

@@ -98,12 +98,12 @@ from (
 
 MODEL_COMPARISON = f"""
 with recursive {SCORED_SENDERS},
-previous_points as (
+rescored as (
     select
         (select model_id from risk_models order by model_id desc limit 1 offset 1) as model_id, point
     from scored
 ),
-{scoring("previous", "from previous_points")}
+{scoring("previous", "from rescored")}
 select
     wallet_address, previous.risk_score as previous_score, scored.risk_score as current_score,
     case

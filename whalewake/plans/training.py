@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from whalewake.jobs import training
 from whalewake.jobs.ingest import ingest_logs
@@ -85,7 +86,8 @@ def logs_to_wallet_risk(spark: SparkSession, data_dir: str, now: datetime = AS_O
     training.train_risk_model(store.scan(), models, now=now)
     model = models.load()
     answers = wallet_risk(read_table(spark, data_dir, "risk_requests"), store.scan(), model, now)
-    return answers.drop("evaluated_at").select("*", threshold_of(model))
+    threshold = F.when(F.col("status") == "ok", threshold_of(model))
+    return answers.drop("evaluated_at").withColumn("threshold", threshold)
 
 
 def risk_model_backtest(

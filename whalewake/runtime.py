@@ -33,9 +33,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How wide the cluster wants a shuffle to be."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a stage should have: the session's shuffle width, or its cores if more."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(width, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -88,6 +89,10 @@ class CountedFrame:
         """The same rows with other columns."""
         return type(self)(self.frame.select(*columns), self.size)
 
+    def renamed(self, *names: str) -> Self:
+        """The same rows with new names for all columns."""
+        return type(self)(self.frame.toDF(*names), self.size)
+
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:

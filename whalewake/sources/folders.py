@@ -20,6 +20,11 @@ class Folder:
         file_system, path = self._locate(self.path)
         return file_system.exists(path)
 
+    def create(self) -> None:
+        """Make the folder, and any parents, unless it exists."""
+        file_system, path = self._locate(self.path)
+        file_system.mkdirs(path)
+
     def has(self, name: str) -> bool:
         """Whether the folder holds a file or folder of that name."""
         return (self / name).exists()

@@ -74,6 +74,7 @@ class TransferStore:
                 "key": EVENT_KEY if every_event else TRANSACTION_KEY,
                 "schema": schemas.struct(schemas.TRANSFERS, **extra_columns).jsonValue(),
             }
+            (folder / "transfers").create()
             folder.write_text(_DEFINITION, json.dumps(definition, indent=2))
         return cls(spark, path)
 

@@ -20,14 +20,16 @@ def read_stream(
     file_format: str = "parquet",
     files_per_batch: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The files that arrive in a folder, or a single file, as a stream of bounded batches.
+    """The files that arrive anywhere under a folder, or one file, as a stream of bounded batches.
 
-    With ``files_per_batch=None`` a batch takes all files that have arrived.
+    The folder may be a store's ``transfers``. With ``files_per_batch=None`` a batch takes all
+    files that have arrived.
     """
     source = Folder(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
-    reader = spark.readStream.schema(schema).format(file_format).option("mode", "FAILFAST")
+    reader = spark.readStream.schema(schema).format(file_format)
+    reader = reader.options(mode="FAILFAST", recursiveFileLookup=True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless it is given a pattern; this one matches only path.
