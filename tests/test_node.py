@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.error
+import urllib.parse
 import urllib.request
 
 import pytest
@@ -65,6 +66,15 @@ def test_a_failing_block_is_skipped_and_fetched_again_later(spark, tmp_path):
     assert store.ledger.read().where("status = 'failed'").isEmpty()
 
 
+def test_the_json_rpc_client_runs_on_the_executors(spark):
+    # A data URL answers every request with its own content, without any network.
+    node = JsonRpcNode("data:application/json," + urllib.parse.quote(reply_body(log(), log())))
+    blocks = spark.range(FIRST, FIRST + 2).toDF("block_number")
+    delivery = NodeLogs(spark, node).deliver_blocks(blocks)
+    expected = [(block, index) for block in (FIRST, FIRST + 1) for index in (0, 1)]
+    assert values(delivery.logs, "block_number", "log_index") == expected
+
+
 def test_an_unreachable_node_fails_the_run_and_moves_no_checkpoint(spark, tmp_path, answer_with):
     answer_with(*[urllib.error.URLError(NODE.url)] * 3)
     store = TransferStore.create(spark, tmp_path)

@@ -13,9 +13,9 @@ from whalewake.operators import ledger
 from whalewake.operators.joins import join_lookup
 from whalewake.operators.logs import logs_as_text, split_logs
 from whalewake.operators.transactions import EVENT_KEY, distinct_events, first_logs
-from whalewake.runtime import CountedFrame
+from whalewake.runtime import CountedFrame, concurrently, materialize
 from whalewake.settings import BLOCKS_PER_RUN, ERA_BLOCKS
-from whalewake.sources.block_table import touched_blocks
+from whalewake.sources.block_table import BlockTable, touched_blocks
 from whalewake.sources.logs import Delivery, LandedLogs, LogSource
 from whalewake.sources.node import NodeLogs
 from whalewake.sources.store import TransferStore
@@ -32,31 +32,58 @@ class IngestRun:
 
 
 def ingest_logs(
-    logs: DataFrame, store: TransferStore, *aggregates: Column, now: datetime | None = None
+    logs: DataFrame,
+    store: TransferStore,
+    *aggregates: Column,
+    within: BlockRange | None = None,
+    now: datetime | None = None,
 ) -> CountedFrame:
     """Quarantine the unusable Transfer logs, store the new transfers, and return those.
 
-    The logs must be whole blocks, or a later log could be taken for a transaction's first.
-    ``aggregates`` over a transaction's logs fill the store's extra columns.
+    The logs must be whole blocks, or a later log could be taken for a transaction's first. A caller
+    that knows a narrow range ``within`` which they lie saves a pass over them. ``aggregates`` over
+    a transaction's logs fill the store's extra columns.
     """
-    blocks = touched_blocks(logs)
+    blocks = _blocks_to_compare(logs, within, store.transfers, store.quarantine)
     decoded, rejected = split_logs(logs, store.token)
-    store.quarantine.append_unseen(rejected, blocks)
     batch = distinct_events(decoded) if store.key == EVENT_KEY else first_logs(decoded, *aggregates)
-    return store.append(batch, blocks, now)
+    added, _ = concurrently(
+        logs.sparkSession,
+        lambda: store.append(batch, blocks, now),
+        lambda: store.quarantine.append_unseen(rejected, blocks),
+    )
+    return added
 
 
-def ingest_delivery(delivery: Delivery, store: TransferStore, now: datetime | None = None) -> int:
-    """Store the blocks that did not fail, then note every block's outcome in the ledger.
+def ingest_delivery(
+    delivery: Delivery,
+    store: TransferStore,
+    now: datetime | None = None,
+    within: BlockRange | None = None,
+) -> int:
+    """Store the blocks that did not fail, and return the number of transfers written.
 
-    Returns the number of transfers written.
+    The ledger shows every block's outcome only once the transfers are safely stored.
     """
-    if delivery.bad_replies is not None:
-        store.bad_replies.append_unseen(delivery.bad_replies, touched_blocks(delivery.bad_replies))
-    sound = ledger.without_failed_blocks(delivery.logs, delivery.fetches)
-    added = ingest_logs(sound, store, now=now)
-    store.ledger.upsert(ledger.block_ledger(delivery.fetches, delivery.logs, store.token))
-    return added.size
+    logs, fetches, bad_replies = delivery.logs, delivery.fetches, delivery.bad_replies
+
+    def store_sound_blocks() -> int:
+        sound = ledger.without_failed_blocks(logs, fetches)
+        return ingest_logs(sound, store, within=within, now=now).size
+
+    def keep_bad_replies() -> None:
+        if bad_replies is not None:
+            blocks = _blocks_to_compare(bad_replies, within, store.bad_replies)
+            store.bad_replies.append_unseen(bad_replies, blocks)
+
+    written, publish_ledger, _ = concurrently(
+        logs.sparkSession,
+        store_sound_blocks,
+        lambda: store.ledger.stage(ledger.block_ledger(fetches, logs, store.token)),
+        keep_bad_replies,
+    )
+    publish_ledger()
+    return written
 
 
 def ingest_next_blocks(
@@ -133,15 +160,18 @@ def replay_skipped_blocks(
 ) -> DataFrame:
     """Load the blocks whose first fetch failed but a later one did not; report on each of them."""
     skipped = CountedFrame.of(ledger.skipped_blocks(source.fetches))
-    numbers = skipped.select("block_number")
-    logs = join_lookup(source.logs, skipped.select("block_number", "status"), "block_number", "inner")
-    fetches = join_lookup(source.fetches, numbers, "block_number", "left_semi")
-    recovered = CountedFrame.of(logs.where("status = 'recovered'").drop("status")).frame
-    added = ingest_logs(recovered, store, now=now).frame
-
+    statuses = skipped.select("block_number", "status")
+    logs = join_lookup(source.logs, statuses, "block_number", "inner")
+    fetches = join_lookup(source.fetches, statuses, "block_number", "left_semi")
+    recovered = materialize(logs.where("status = 'recovered'").drop("status"))
     outcome = F.when(F.col("status") == "failed", "failed").otherwise("recovered")
-    entries = ledger.block_ledger(fetches, recovered, store.token)
-    store.ledger.upsert(entries.withColumn("status", outcome))
+    entries = ledger.block_ledger(fetches, recovered, store.token).withColumn("status", outcome)
+    added, publish_ledger = concurrently(
+        logs.sparkSession,
+        lambda: ingest_logs(recovered, store, now=now).frame,
+        lambda: store.ledger.stage(entries),
+    )
+    publish_ledger()
 
     gains = added.groupBy("block_number").agg(
         F.count("*").alias("transfers_added"), usd_sum("adjusted_amount").alias("volume_usd")
@@ -163,9 +193,18 @@ def _run(
 ) -> IngestRun:
     if not store.runs:
         store.runs.record({"checkpoint": blocks.first - 1})
-    written = ingest_delivery(source.deliver(blocks), store, now)
+    written = ingest_delivery(source.deliver(blocks), store, now, within=blocks)
     store.runs.record(
         {"first_block": blocks.first, "checkpoint": blocks.last, "rows_written": written}
     )
     logger.info("blocks %d to %d: %d transfers written", blocks.first, blocks.last, written)
     return IngestRun(blocks, written)
+
+
+def _blocks_to_compare(
+    batch: DataFrame, within: BlockRange | None, *tables: BlockTable
+) -> list[BlockRange]:
+    """The block ranges in which the tables might already hold rows of the batch."""
+    if within:
+        return [within]
+    return touched_blocks(batch) if any(table.eras() for table in tables) else []

@@ -32,7 +32,8 @@ class FeatureTable:
     """Every sender's features, kept current without going through all transfers again.
 
     The table remembers the highest transfer id that it has counted. The store hands out ids in
-    rising order, so the rows above it are exactly the new ones, late blocks included.
+    rising order, so the rows above it are exactly the newly ingested ones, late blocks included.
+    Merge between ingest runs, not during one, whose files do not all appear at the same instant.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

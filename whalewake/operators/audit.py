@@ -99,8 +99,9 @@ def reconcile_store(logs: DataFrame, transfers: DataFrame, token: Token = USDC)
         *TRANSACTION_KEY, payment.alias("logged")
     )
     landed_blocks = CountedFrame.of(logs.select("block_number").distinct())
+    nearby = _within_span_of(transfers, landed_blocks.frame)
     stored = (
-        normalize_hashes(join_lookup(transfers, landed_blocks, "block_number", "left_semi"))
+        normalize_hashes(join_lookup(nearby, landed_blocks, "block_number", "left_semi"))
         .groupBy(*TRANSACTION_KEY)
         .agg(F.min_by(payment, "transfer_id").alias("stored"))
     )

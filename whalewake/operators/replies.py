@@ -2,12 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from whalewake.functions.clock import timestamp_of
 from whalewake.functions.documents import parse_document, parsed_object
+from whalewake.operators.joins import join_lookup
+from whalewake.runtime import CountedFrame
 from whalewake.schemas import REJECTED_REPLIES, STRING, struct
 
 _ENTRY = struct(address=STRING, transactionHash=STRING, topics=T.ArrayType(STRING), data=STRING)
@@ -41,10 +43,16 @@ def rejected_replies(judged: DataFrame) -> DataFrame:
 
 
 def first_good_replies(judged: DataFrame) -> DataFrame:
-    """Each block's good reply with the lowest id. Tasks drop later ones before the shuffle."""
-    turn = F.row_number().over(Window.partitionBy("block_number").orderBy("reply_id"))
-    good = judged.where(F.isnull("reason"))
-    return good.withColumn("_turn", turn).where("_turn = 1").drop("_turn")
+    """Each block's good reply with the lowest id. Only ids are shuffled to find it, not logs."""
+    good = judged.where("reason is null")
+    contested = (
+        good.groupBy("block_number")
+        .agg(F.min("reply_id").alias("first_id"), F.count("*").alias("replies"))
+        .where("replies > 1")
+        .drop("replies")
+    )
+    ranked = join_lookup(good, CountedFrame.of(contested), "block_number")
+    return ranked.where("first_id is null or reply_id = first_id").drop("first_id")
 
 
 def reply_logs(judged: DataFrame) -> DataFrame:

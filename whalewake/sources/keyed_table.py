@@ -1,6 +1,7 @@
 """A table with one row per key that takes upserts, on plain Parquet."""
 
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -46,12 +47,19 @@ class KeyedTable:
 
         The rows and the note become visible together, or not at all.
         """
+        self.stage(rows, removed, note)()
+
+    def stage(
+        self, rows: DataFrame, removed: Column | None = None, note: dict[str, Any] | None = None
+    ) -> Callable[[], None]:
+        """Write an upsert's files, and return the function that makes them visible."""
         state = self._state()
         parts, version = state["parts"], state["version"]
         if len(parts) >= self._max_parts:
             parts = [self._write_part(self._merged(parts), version, None)]
         parts = [*parts, self._write_part(rows, version + 1, removed)]
-        self._journal.record({"version": version + 1, "parts": parts, "note": note or {}})
+        entry = {"version": version + 1, "parts": parts, "note": note or {}}
+        return lambda: self._journal.record(entry)
 
     def superseded_parts(self) -> list[str]:
         """The paths of parts that are no longer in force, for the cluster's retention job."""

@@ -28,7 +28,7 @@ class Delivery:
         bad_body = F.when(F.isnotnull("reason"), F.col("body"))
         judged = materialize(replies.judge_replies(node_replies).withColumn("body", bad_body))
         return cls(
-            replies.reply_logs(materialize(replies.first_good_replies(judged))).drop("reply_id"),
+            replies.reply_logs(replies.first_good_replies(judged)).drop("reply_id"),
             replies.reply_fetches(judged, now),
             replies.rejected_replies(judged),
         )
