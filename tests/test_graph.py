@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from tests.rows import transfer, transfers_frame, values, wallet
-from whalewake.graph import clusters, rank, reach
+from whalewake.graph import clusters, rank, reach, search
+from whalewake.graph.search import Pacing
 
 
 def payments(spark, edges):
@@ -67,7 +68,7 @@ def test_hops_match_brute_force_while_chains_are_shortened(spark):
         {n: (0, n) for n in sources if n}, moving(edges), lambda label, _: (label[0] + 1, label[1])
     )
     flagged = spark.createDataFrame([(wallet(n),) for n in sources], "wallet_address string")
-    found = reach.hops_from(flagged, payments(spark, edges), plain_steps=2)
+    found = reach.hops_from(flagged, payments(spark, edges), Pacing(wide_steps=2, narrow_steps=1))
     assert values(found, *found.columns) == [
         (wallet(n), hops, wallet(source)) for n, (hops, source) in sorted(expected.items())
     ]
@@ -79,17 +80,17 @@ def test_a_trace_matches_brute_force_while_chains_are_shortened(spark):
         if usd == "50000":
             seeds[receiver] = min(seeds.get(receiver, (block, False)), (block, False))
     expected = relax(seeds, moving(edges), lambda label, block: label[0] < block and (block, True))
-    found = reach.whale_fund_trace(payments(spark, edges), plain_steps=2)
+    found = reach.whale_fund_trace(payments(spark, edges), Pacing(wide_steps=2, narrow_steps=1))
     assert values(found, *found.columns) == [
         (wallet(n), block, not relayed) for n, (block, relayed) in sorted(expected.items())
     ]
 
 
 def test_a_chain_of_a_thousand_wallets_takes_about_ten_steps(spark, monkeypatch):
-    steps, step = [], reach._Search.step
-    monkeypatch.setattr(reach._Search, "step", lambda *args: steps.append(1) or step(*args))
+    steps, step = [], search._Search.step
+    monkeypatch.setattr(search._Search, "step", lambda *args: steps.append(1) or step(*args))
     chain = [(1, 2, "50000", 1), *[(n, n + 1, "1", n) for n in range(2, 1_001)]]
-    found = reach.whale_fund_trace(payments(spark, chain), plain_steps=1)
+    found = reach.whale_fund_trace(payments(spark, chain), Pacing(wide_steps=1, narrow_steps=0))
     assert values(found, "earliest_block") == list(range(1, 1_001))
     assert len(steps) <= 12
 
@@ -98,7 +99,7 @@ def test_the_search_outlasts_chains_that_cannot_be_shortened(spark):
     both_ways = [edge for n in range(1, 25) for edge in [(n, n + 1), (n + 1, n)]]
     ring_out_of_reach = [(101, 102), (102, 103), (103, 101)]
     flagged = spark.createDataFrame([(wallet(1),)], "wallet_address string")
-    found = reach.hops_from(flagged, payments(spark, both_ways + ring_out_of_reach), plain_steps=0)
+    found = reach.hops_from(flagged, payments(spark, both_ways + ring_out_of_reach), Pacing(0, 0))
     assert values(found, "hops") == list(range(25))
 
 

@@ -94,6 +94,15 @@ def test_a_batch_keeps_its_repeats_but_is_not_appended_twice(spark, tmp_path):
     assert table.read().count() == 2
 
 
+def test_the_leftovers_of_a_killed_write_never_become_visible(spark, tmp_path):
+    batch = logs_frame(spark, [log()])
+    # What a finished task leaves behind when its application is killed before the job's commit.
+    batch.write.parquet(str(tmp_path / "_temporary" / "0" / "task_0001_m_000000" / "block_era=50"))
+    table = BlockTable(Folder(spark, tmp_path), RAW_LOGS)
+    table.append_unseen(batch)
+    assert table.read().count() == 1
+
+
 def test_a_late_block_does_not_widen_the_range_of_the_others(spark):
     spans = touched_blocks(logs_frame(spark, [log(7), log(BLOCK), log(BLOCK + 4)]))
     assert set(spans) == {BlockRange(7, 7), BlockRange(BLOCK, BLOCK + 4)}

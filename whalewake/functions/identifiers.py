@@ -28,7 +28,7 @@ def topic_address(topic: Column | str) -> Column:
 
 def is_wallet_address(text: Column | str) -> Column:
     """Whether the whole text is ``0x`` and 40 hex digits of either case. Never null."""
-    return F.coalesce(F.rlike(text, F.lit(r"\A0x[0-9a-fA-F]{40}\z")), F.lit(False))
+    return _is_prefixed_hex(text, 40)
 
 
 def lookup_address(text: Column | str) -> Column:
@@ -38,4 +38,10 @@ def lookup_address(text: Column | str) -> Column:
 
 def is_canonical_hex(text: Column | str, digits: int) -> Column:
     """Whether the text is ``0x`` and exactly that many lower-case hex digits."""
-    return F.rlike(text, F.lit(rf"\A0x[0-9a-f]{{{digits}}}\z"))
+    return _is_prefixed_hex(text, digits) & F.equal_null(text, F.lower(text))
+
+
+def _is_prefixed_hex(text: Column | str, digits: int) -> Column:
+    """Decoding the digits checks them several times faster than a regular expression does."""
+    shaped = (F.octet_length(text) == 2 + digits) & F.startswith(text, F.lit("0x"))
+    return shaped & F.isnotnull(F.unhex(F.substring(text, 3, digits)))

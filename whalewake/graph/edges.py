@@ -12,14 +12,12 @@ def all_wallets(transfers: DataFrame) -> DataFrame:
     return transfers.select(parties.alias("wallet_address")).distinct()
 
 
-def movements(transfers: DataFrame) -> DataFrame:
-    """The transfers that move money from one address, ``source``, to another, ``target``."""
-    edges = transfers.withColumnsRenamed({"sender_address": "source", "receiver_address": "target"})
-    return edges.where("adjusted_amount > 0 and source != target")
-
-
 def payments(transfers: DataFrame) -> DataFrame:
-    """The movements without mints and burns, which would link everyone via the zero address."""
-    return movements(transfers).where(
-        (F.col("source") != ZERO_ADDRESS) & (F.col("target") != ZERO_ADDRESS)
-    )
+    """The transfers that move money from one wallet, ``source``, to another, ``target``.
+
+    Mints and burns are left out, or the zero address would link everyone.
+    """
+    source, target = F.col("source"), F.col("target")
+    between_wallets = (source != target) & (source != ZERO_ADDRESS) & (target != ZERO_ADDRESS)
+    edges = transfers.withColumnsRenamed({"sender_address": "source", "receiver_address": "target"})
+    return edges.where(between_wallets & (F.col("adjusted_amount") > 0))

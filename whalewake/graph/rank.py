@@ -4,50 +4,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import share, usd_sum
-from whalewake.graph.edges import all_wallets, movements
+from whalewake.operators.flows import pair_totals, transfer_sides
 from whalewake.operators.joins import ReusedKeyedRows, join_lookup
 from whalewake.runtime import CountedFrame, materialize, materialize_measured
 
 
-def wallet_flow_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def wallet_flow_rank(
+    transfers: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """PageRank weighted by dollars sent. Exchanges and protocols come out on top; ranks sum to 1.
 
-    A wallet's rank is its damped inflow plus a ``base`` that is the same for everyone. As the
-    ranks sum to 1, the base follows from the total inflow, which is measured while it is stored.
-    So wallets that send nothing need no pass of their own, and an iteration is one join and one
-    aggregation.
+    A wallet's rank is its damped inflow plus a base that is the same for everyone. As the ranks
+    sum to 1, the base follows from the total inflow, which is measured while it is stored. So
+    wallets that send nothing need no pass of their own, and an iteration is one join and one
+    aggregation, both on numeric ids.
     """
-    wallets = CountedFrame.of(all_wallets(transfers))
-    inflow = CountedFrame(wallets.frame.toDF("source").withColumn("inflow", F.lit(0.0)).limit(0), 0)
-    total_inflow = 0.0
+    wallets, edges = _weighted_graph(transfers)
 
-    def rank() -> Column:
+    def rank(total_inflow: float) -> Column:
         base = (1 - damping * total_inflow) / max(wallets.size, 1)
         return F.expr(f"{base!r}D + {damping!r}D * coalesce(inflow, 0D)")
 
-    with ReusedKeyedRows(_weighted_edges(transfers), "source") as edges:
+    inflow = CountedFrame(wallets.frame.selectExpr("id", "0D as inflow").limit(0), 0)
+    total_inflow = 0.0
+    with ReusedKeyedRows(edges, "id") as outgoing:
         for _ in range(iterations):
             passed, (receivers, total_inflow) = materialize_measured(
-                edges.join(inflow, "left")
-                .groupBy("target")
-                .agg(F.sum(rank() * F.col("weight")))
-                .toDF("source", "inflow"),
+                outgoing.join(inflow, "left")
+                .groupBy("receiver_id")
+                .agg(F.sum(rank(total_inflow) * F.col("weight")))
+                .toDF("id", "inflow"),
                 F.expr("array(count(*), coalesce(sum(inflow), 0D))"),
             )
             inflow = CountedFrame(passed, int(receivers))
-    return join_lookup(wallets.frame.toDF("source"), inflow, "source").select(
-        F.col("source").alias("wallet_address"), rank().alias("flow_rank")
-    )
-
-
-def _weighted_edges(transfers: DataFrame) -> DataFrame:
-    """One edge per paying pair. Its ``weight`` is its share of all that the source paid out."""
-    pairs = materialize(
-        movements(transfers).groupBy("source", "target").agg(usd_sum("adjusted_amount").alias("usd"))
+    ranked = join_lookup(wallets.frame, inflow, "id")
+    return ranked.select("wallet_address", rank(total_inflow).alias("flow_rank"))
+
+
+def _weighted_graph(transfers: DataFrame) -> tuple[CountedFrame, DataFrame]:
+    """All wallets with an ``id``, and per paying pair its share of what the sender paid out."""
+    pairs = materialize(pair_totals(transfers).drop("transfer_count"))
+    pays = F.expr("volume_usd > 0 and sender_address != receiver_address")
+    paid_out = usd_sum(F.when(pays & (F.col("direction") == "out"), F.col("volume_usd")))
+    wallets = CountedFrame.of(
+        transfer_sides(pairs)
+        .groupBy("wallet_address")
+        .agg(paid_out.alias("paid_out"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    paid_out = CountedFrame.of(pairs.groupBy("source").agg(F.sum("usd").alias("paid_out")))
-    return materialize(
-        join_lookup(pairs, paid_out, "source").select(
-            "source", "target", share("usd", "paid_out").alias("weight")
+    senders = wallets.renamed("sender_address", "paid_out", "id")
+    receivers = wallets.select("wallet_address", "id").renamed("receiver_address", "receiver_id")
+    weighted = materialize(
+        join_lookup(pairs.where(pays), senders, "sender_address").select(
+            "id", "receiver_address", share("volume_usd", "paid_out").alias("weight")
         )
     )
+    edges = join_lookup(weighted, receivers, "receiver_address").drop("receiver_address")
+    return wallets, materialize(edges)

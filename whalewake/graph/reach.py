@@ -1,51 +1,34 @@
 """Following money downstream: from flagged wallets, and from whale transfers."""
 
-import itertools
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from typing import Self
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import is_whale
 from whalewake.graph.edges import payments
-from whalewake.operators.joins import KeyedRows, ReusedKeyedRows, join_lookup
-from whalewake.runtime import CountedFrame, cached, materialize, materialize_measured
+from whalewake.graph.search import DEFAULT_PACING, Pacing, PathRules, least_labels
 from whalewake.settings import ZERO_ADDRESS
 
-# Payment graphs are shallow. A search that outlasts this many steps is following long chains.
-PLAIN_STEPS = 20
-# Shortening would go on for ever in a ring of wallets. The search itself has no such limit.
-_MAX_DOUBLINGS = 20
-
-Rule = Callable[[Column, Column], Column]
-
 
-def hops_from(
-    sources: DataFrame, transfers: DataFrame, plain_steps: int = PLAIN_STEPS
-) -> DataFrame:
+def hops_from(sources: DataFrame, transfers: DataFrame, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
     """Every wallet downstream of the source wallets, with the nearest of them and its distance."""
 
     def label(hops: Column, nearest: Column) -> Column:
         return F.struct(hops.alias("hops"), nearest.alias("nearest_flagged"))
 
+    rules = PathRules(
+        extend=lambda held, hops: label(held["hops"] + hops, held["nearest_flagged"]),
+        chain=lambda first, second: first + second,
+        may_improve=lambda held, hops: F.lit(False),
+    )
     wallet = F.col("wallet_address")
     seeds = sources.where(wallet != ZERO_ADDRESS).select(
         wallet, label(F.lit(0), wallet).alias("label")
     )
-    edges = payments(transfers).select("source", "target", F.lit(1).alias("leg")).distinct()
-    reached = _least_labels(
-        seeds,
-        edges,
-        extend=lambda held, leg: label(held["hops"] + leg, held["nearest_flagged"]),
-        chain=lambda first, second: first + second,
-        plain_steps=plain_steps,
-    )
-    return reached.select("wallet_address", "label.*")
+    edges = payments(transfers).select("source", "target").distinct().withColumn("leg", F.lit(1))
+    return least_labels(seeds, edges, rules, pacing).select("wallet_address", "label.*")
 
 
-def whale_fund_trace(transfers: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
+def whale_fund_trace(transfers: DataFrame, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
     """The earliest block at which money from a whale transfer could have reached each wallet.
 
     Money can only be passed on in a later block than the one it arrived in. ``direct`` marks the
@@ -65,6 +48,9 @@ def whale_fund_trace(transfers: DataFrame, plain_steps: int = PLAIN_STEPS) -> Da
         in_time = first["arrives"] < second["departs"]
         return F.when(in_time, leg(first["departs"], second["arrives"]))
 
+    def may_improve(held: Column, incoming: Column) -> Column:
+        return incoming["arrives"] < held["block"]
+
     paid, block = payments(transfers), F.col("block_number")
     seeds = (
         paid.where(is_whale())
@@ -72,89 +58,8 @@ def whale_fund_trace(transfers: DataFrame, plain_steps: int = PLAIN_STEPS) -> Da
         .agg(label(F.min(block), relayed=False).alias("label"))
     )
     edges = paid.select("source", "target", leg(block, block).alias("leg"))
-    return _least_labels(seeds, edges, extend, chain, plain_steps).select(
+    return least_labels(seeds, edges, PathRules(extend, chain, may_improve), pacing).select(
         "wallet_address",
         F.col("label.block").alias("earliest_block"),
         (~F.col("label.relayed")).alias("direct"),
     )
-
-
-def _least_labels(
-    seeds: DataFrame, edges: DataFrame, extend: Rule, chain: Rule, plain_steps: int
-) -> DataFrame:
-    """The least ``label`` that can reach each wallet along any number of edges.
-
-    ``extend(label, leg)`` is the label that an edge passes on, and ``chain(leg, leg)`` is the leg
-    of two edges in a row; either is null where there is no way through. In each step only the
-    wallets whose label has just improved make offers. After ``plain_steps`` steps, chains are also
-    shortened between steps, so that one of n wallets takes about log2(n) further steps.
-    """
-    offer = extend(F.col("label"), F.col("leg"))
-    search = _Search.of(seeds.withColumn("changed", F.lit(True)))
-    edges = materialize(edges)
-    search = search.advance(edges, offer, range(plain_steps))
-    for _ in range(_MAX_DOUBLINGS):
-        if not search.changed:
-            break
-        edges, shortened = _skip_relays(edges, search.labels, chain)
-        if not shortened:
-            break
-        search = search.advance(edges, offer, range(1))
-    return search.advance(edges, offer, itertools.count()).labels
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The best label of each wallet reached so far, and how many the last step has changed."""
-
-    labels: DataFrame
-    changed: int
-
-    @classmethod
-    def of(cls, labels: DataFrame) -> Self:
-        return cls(*materialize_measured(labels, F.count_if("changed")))
-
-    def advance(self, edges: DataFrame, offer: Column, steps: Iterable[int]) -> Self:
-        search = self
-        with ReusedKeyedRows(edges, "source") as outgoing:
-            for _ in steps:
-                if not search.changed:
-                    break
-                search = search.step(outgoing, offer)
-        return search
-
-    def step(self, outgoing: KeyedRows, offer: Column) -> Self:
-        frontier = self.labels.where("changed").selectExpr("wallet_address as source", "label")
-        offers = outgoing.join(CountedFrame(frontier, self.changed), "inner").select("target", offer)
-        return self.of(
-            self.labels.selectExpr("wallet_address", "label", "label as held")
-            .unionByName(offers.toDF("wallet_address", "label").dropna(), allowMissingColumns=True)
-            .groupBy("wallet_address")
-            .agg(F.expr("min(label) as label"), F.expr("not min(label) <=> min(held) as changed"))
-        )
-
-
-def _skip_relays(edges: DataFrame, labels: DataFrame, chain: Rule) -> tuple[DataFrame, int]:
-    """Let the edges that leave a relay start at the wallet that feeds it; count those edges.
-
-    A relay has a single incoming edge and no label yet, so whatever it will ever pass on comes
-    through that edge. The number of edges does not grow, and their reach along a chain doubles.
-    """
-    relays = (
-        edges.groupBy(F.col("target").alias("wallet_address"))
-        .agg(F.min(F.struct("source", "leg")).alias("feed"), F.count("*").alias("feeds"))
-        .where("feeds = 1")
-        .join(labels, "wallet_address", "left_anti")
-        .selectExpr("wallet_address as source", "feed")
-    )
-    feed, leg = F.col("feed"), F.col("leg")
-    # A checkpoint would inherit Spark's size estimate, which each such self-join squares.
-    with cached(relays):
-        rerouted = join_lookup(edges, CountedFrame(relays, relays.count()), "source").select(
-            F.coalesce(feed["source"], "source").alias("source"),
-            "target",
-            F.when(feed.isNull(), leg).otherwise(chain(feed["leg"], leg)).alias("leg"),
-            feed.isNotNull().alias("rerouted"),
-        )
-        passable = rerouted.where("leg is not null and source != target")
-        return materialize_measured(passable, F.count_if("rerouted"))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era
 from whalewake.runtime import empty_frame
 from whalewake.schemas import LONG, struct
-from whalewake.sources.folders import Folder
+from whalewake.sources.folders import Folder, appending
 
 _ERA_PREFIX = "block_era="
 _MAX_RANGES = 64
@@ -57,13 +57,9 @@ class BlockTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, in block order so that file statistics can prune."""
-        (
-            rows.select(*self.schema.names, block_era())
-            .sortWithinPartitions("block_era", "block_number")
-            .write.mode("append")
-            .partitionBy("block_era")
-            .parquet(self.folder.path)
-        )
+        laid_out = rows.select(*self.schema.names, block_era())
+        in_order = laid_out.sortWithinPartitions("block_era", "block_number")
+        appending(in_order).partitionBy("block_era").parquet(self.folder.path)
 
     def append_unseen(
         self,

@@ -1,9 +1,20 @@
-"""Small files and listings on any file system that the Spark session can reach."""
+"""Appends, small files and listings on any file system that the Spark session can reach."""
 
+import secrets
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds these rows to a folder, and only these.
+
+    Hadoop commits every finished task that it finds under the job's attempt id, which Spark leaves
+    at 0. Without an id of its own, a write would also publish what a killed one has left behind.
+    """
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
 class Folder:

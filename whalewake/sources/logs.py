@@ -12,6 +12,7 @@ from whalewake.operators import replies
 from whalewake.operators.ledger import chain_tip
 from whalewake.runtime import materialize
 from whalewake.schemas import RAW_LOGS
+from whalewake.sources.folders import appending
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ class LandedLogs:
 
 def land_logs(logs: DataFrame, path: str, file_format: str = "json") -> None:
     """Add logs to a landing folder; as JSON, one log per line."""
-    logs.select(RAW_LOGS.names).write.mode("append").format(file_format).save(path)
+    appending(logs.select(RAW_LOGS.names)).format(file_format).save(path)
 
 
 def scan_logs(

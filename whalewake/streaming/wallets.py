@@ -9,7 +9,7 @@ from whalewake.model.scoring import RiskModel, score_wallets
 from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
 from whalewake.runtime import cached, empty_frame
 from whalewake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
-from whalewake.sources.folders import Folder
+from whalewake.sources.folders import Folder, appending
 from whalewake.sources.keyed_table import KeyedTable
 from whalewake.streaming.runner import Schedule
 
@@ -98,8 +98,8 @@ def stream_wallet_risk(
             if lowest is None:
                 return
             answered = read_answers(answers).where(F.col("request_id").between(lowest, highest))
-            still_open = batch.join(answered, "request_id", "left_anti")
+            still_open = batch.distinct().join(answered, "request_id", "left_anti")
             new_answers = answer_requests(still_open, profiles, model_online=model is not None)
-            new_answers.write.mode("append").parquet(answers.path)
+            appending(new_answers).parquet(answers.path)
 
     return schedule.start(requests, answer)
