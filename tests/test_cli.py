@@ -36,8 +36,8 @@ def test_ingest_train_and_score(spark, small_dir, tmp_path, capsys):
 def test_a_plan_and_a_stream_run_by_name(spark, small_dir, tmp_path, capsys):
     main(["plan", "total_records", small_dir])
     assert f"|{len(run_sql('from transfers', small_dir))} " in capsys.readouterr().out
-    paths = [table_path(small_dir, "block_fetches"), str(tmp_path / "sink"), str(tmp_path / "state")]
-    main(["stream", "ledger", *paths, "--once"])
+    fetches = table_path(small_dir, "block_fetches")
+    main(["stream", "ledger", fetches, str(tmp_path / "sink"), str(tmp_path / "state"), "--once"])
     assert list((tmp_path / "sink").rglob("*.parquet"))
 
 

@@ -10,7 +10,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_same
-from tests.rows import BLOCK, log, logs_frame, topic, transfer, transfers_frame, tx_hash, values, wallet
+from tests.rows import (
+    BLOCK,
+    log,
+    logs_frame,
+    topic,
+    transfer,
+    transfers_frame,
+    tx_hash,
+    values,
+    wallet,
+)
 from whalewake.operators import logs, transactions
 from whalewake.runtime import small_frame
 from whalewake.schemas import BINARY_LOGS
@@ -109,7 +119,8 @@ def test_bytes_decode_like_their_hex_text(spark):
         "topics": [bytes.fromhex(entry[2:]) for entry in text["topics"]],
         "data": bytes.fromhex("746a528800"),
     }
-    converted = logs.logs_as_text(small_frame(spark, [binary, {**binary, "data": b""}], BINARY_LOGS))
+    binary_logs = small_frame(spark, [binary, {**binary, "data": b""}], BINARY_LOGS)
+    converted = logs.logs_as_text(binary_logs)
     expected = logs_frame(spark, [text, log(units=0)])
     assert_same(logs.decode_transfers(converted), logs.decode_transfers(expected))
 

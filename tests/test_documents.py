@@ -32,21 +32,21 @@ def test_only_an_object_with_a_result_array_is_a_good_reply(spark):
         f"{GOOD_REPLY} trailing": "malformed",
         f"{GOOD_REPLY},{GOOD_REPLY}": "malformed",
     }
-    judged = replies.judge_replies(replies_frame(spark, [(BLOCK, body) for body in reasons]))
-    assert values(judged, "reply_id", "reason") == list(enumerate(reasons.values()))
-    assert values(replies.reply_logs(judged), "reply_id", "log_index") == [(0, 0), (0, 1)]
+    checked = replies.parse_replies(replies_frame(spark, [(BLOCK, body) for body in reasons]))
+    assert values(checked, "reply_id", "reason") == list(enumerate(reasons.values()))
+    assert values(replies.reply_logs(checked), "reply_id", "log_index") == [(0, 0), (0, 1)]
 
 
 def test_nothing_is_salvaged_wherever_a_body_is_cut_off(spark):
     cut_off = [(BLOCK, GOOD_REPLY[:length]) for length in range(len(GOOD_REPLY))]
-    judged = replies.judge_replies(replies_frame(spark, cut_off))
-    assert replies.reply_logs(judged).isEmpty()
-    assert replies.rejected_replies(judged).count() == len(cut_off)
+    checked = replies.parse_replies(replies_frame(spark, cut_off))
+    assert replies.reply_logs(checked).isEmpty()
+    assert replies.rejected_replies(checked).count() == len(cut_off)
 
 
 def test_entries_come_back_unchanged_and_numbered_by_their_place(spark):
     body = '{"result": [{"logIndex": "0x9", "topics": ["0xA", null], "data": " \\u00e9"}, {}]}'
-    entries = replies.reply_logs(replies.judge_replies(replies_frame(spark, [(BLOCK, body)])))
+    entries = replies.reply_logs(replies.parse_replies(replies_frame(spark, [(BLOCK, body)])))
     assert values(entries, "log_index", "address", "topics", "data") == [
         (0, None, ["0xA", None], " é"),
         (1, None, None, None),
@@ -55,7 +55,7 @@ def test_entries_come_back_unchanged_and_numbered_by_their_place(spark):
 
 def test_the_first_good_reply_counts_even_if_it_is_empty(spark):
     bodies = [(BLOCK, "{"), (BLOCK, reply_body()), (BLOCK, GOOD_REPLY), (BLOCK + 1, GOOD_REPLY)]
-    first = replies.first_good_replies(replies.judge_replies(replies_frame(spark, bodies)))
+    first = replies.first_good_replies(replies.parse_replies(replies_frame(spark, bodies)))
     assert values(first, "reply_id") == [1, 3]
 
 

@@ -19,8 +19,8 @@ from whalewake.settings import ModelSettings
 from whalewake.sources.tables import read_table
 
 
-def node(node_id, n_samples, feature=None, split_value=None):
-    return {"node_id": node_id, "feature": feature, "split_value": split_value, "n_samples": n_samples}
+def node(node_id, size, feature=None, split=None):
+    return {"node_id": node_id, "feature": feature, "split_value": split, "n_samples": size}
 
 
 def test_expected_path_lengths():

@@ -42,7 +42,7 @@ def stored_offsets(store):
 
 def test_a_run_takes_five_blocks_and_leaves_a_failed_one_out_whole(spark, store):
     logs = [log(BLOCK + offset) for offset in range(-1, 8)] + [log(BLOCK + 3, index=1, data="zz")]
-    fetches = [fetch(1, BLOCK + 1, error=""), fetch(2, BLOCK + 2), fetch(3, BLOCK + 2, error="late")]
+    fetches = [fetch(1, BLOCK + 1, error=""), fetch(2, BLOCK + 2), fetch(3, BLOCK + 2, error="503")]
     run = ingest.ingest_next_blocks(landed(spark, logs, fetches), store, now=START)
 
     assert run == ingest.IngestRun(BlockRange(BLOCK + 1, BLOCK + 5), rows_written=4)

@@ -1,4 +1,4 @@
-"""Every plan that SQL can state gives DuckDB's result, on the sample tables and on empty ones."""
+"""Every plan that SQL can state gives DuckDB's result, on sample, hostile and empty tables."""
 
 import importlib
 
@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same, physical_plan, run_sql
+from tests.odd_tables import write_odd_tables
 from whalewake.plans.catalogue import PLANS
 from whalewake.sources.tables import SCHEMAS, table_path
 
@@ -25,6 +26,11 @@ def copy_tables(source: str, target, emptied) -> str:
     return str(target)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(small_dir, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), small_dir, seed=1)
+
+
 @pytest.fixture(scope="module")
 def empty_dir(small_dir, tmp_path_factory):
     return copy_tables(small_dir, tmp_path_factory.mktemp("empty"), SCHEMAS)
@@ -44,6 +50,11 @@ def test_plan_matches_sql(spark, small_dir, name):
     assert_same(result, run_sql(statement_for(name), small_dir))
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_sql_on_hostile_tables(spark, odd_dir, name):
+    assert_same(PLANS[name](spark, odd_dir), run_sql(statement_for(name), odd_dir))
+
+
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_survives_empty_tables(spark, empty_dir, name):
     result = PLANS[name](spark, empty_dir)

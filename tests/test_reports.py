@@ -147,7 +147,7 @@ def test_a_failure_after_a_success_does_not_fail_a_block(spark):
         ("top_counterparties", "row_number(), 3, Partial", 3),
     ],
 )
-def test_work_is_pruned_and_reduced_before_it_is_shuffled(spark, small_dir, name, expected, shuffles):
+def test_rows_are_reduced_before_they_are_shuffled(spark, small_dir, name, expected, shuffles):
     plan = physical_plan(PLANS[name](spark, small_dir))
     assert expected in plan
     assert plan.count("- Exchange") == shuffles

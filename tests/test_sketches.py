@@ -18,7 +18,7 @@ def transfers(spark):
     return spark.range(150_000, numPartitions=8).selectExpr(
         "47000000 + id * 13 as block_number",
         "timestamp_seconds(1772323200 + 86400 * array(0, 1, 6, 7, 20)[id % 5]) as ingested_at",
-        "string(if(id % 3 = 0, floor(100 * pow(rand(1), 2)), floor(60000 * rand(2)))) sender_address",
+        "string(floor(if(id % 3 = 0, 100 * pow(rand(1), 2), 60000 * rand(2)))) as sender_address",
         "string(floor(90000 * rand(3))) as receiver_address",
         "cast(exp(12 * rand(4)) as decimal(20, 6)) as adjusted_amount",
     )
@@ -44,7 +44,8 @@ def test_active_wallets_are_within_five_percent(transfers, exact):
     rows = sketches.approx_active_wallets(transfers).collect()
     assert {row.ingest_date: row.transfer_count for row in rows} == dict(exact.day.value_counts())
     for row in rows:
-        for estimate, days in [(row.day_wallets, 0), (row.week_wallets, 6), (row.total_wallets, 99)]:
+        estimates = {0: row.day_wallets, 6: row.week_wallets, 99: row.total_wallets}
+        for days, estimate in estimates.items():
             period = exact[exact.day.between(row.ingest_date - timedelta(days), row.ingest_date)]
             wallets = {*period.sender_address, *period.receiver_address}
             assert estimate == pytest.approx(len(wallets), rel=0.05)

@@ -122,6 +122,7 @@ def test_a_large_group_is_narrowed_to_few_values_and_nulls_are_ignored(spark):
     frame = spark.range(2_000_001).selectExpr("if(id % 2 = 0, id * id, null) as value")
     bracketed = F.count_if(F.col("value").between(F.col("_edges")[0], F.col("_edges")[1]))
     rows = CountedFrame(frame, 2_000_001)
-    low, held = exact_quantiles(rows, [], "value", {"low": 0.05}, bracketed, max_values=3_000).first()
+    result = exact_quantiles(rows, [], "value", {"low": 0.05}, bracketed, max_values=3_000)
+    low, held = result.first()
     assert low == 100_000**2
     assert held <= 3_000

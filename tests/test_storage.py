@@ -65,7 +65,8 @@ def test_values_that_do_not_fit_stop_the_load_before_it_writes(spark, tmp_path):
     store = TransferStore.create(spark, tmp_path)
     rows = [transfer(1), transfer(2, sender_address=None), transfer(3, transaction_hash="a" * 67)]
     too_fine = transfers_frame(spark, rows).withColumn("amount_usd", F.lit(Decimal("0.0000001")))
-    with pytest.raises(ValueError, match="'transaction_hash': 1, 'sender_address': 1, 'amount_usd': 3"):
+    counts = "'transaction_hash': 1, 'sender_address': 1, 'amount_usd': 3"
+    with pytest.raises(ValueError, match=counts):
         store.load(too_fine)
     assert store.scan().collect() == []
     assert store.highest_block() == 47_025_285

@@ -44,7 +44,8 @@ def run_roughly(spark, small_dir, tmp_path):
         source, progress = tmp_path / "source", str(tmp_path / "progress")
         source.mkdir()
         for number, half in enumerate([1, 0, 1] if redeliver else [1, 0]):
-            pq.write_table(table.filter([k % 2 == half for k in keys]), source / f"{number}.parquet")
+            arriving = table.filter([key % 2 == half for key in keys])
+            pq.write_table(arriving, source / f"{number}.parquet")
         stream = read_stream(spark, str(source), SCHEMAS[table_name], files_per_batch=1)
         with pytest.raises(Exception, match="stopped by the test"):
             start(stream, CrashingSchedule(progress, None)).awaitTermination()
@@ -64,7 +65,8 @@ def test_ingest(spark, small_dir, sink, run_roughly):
         redeliver=True,
     )
     stored = store.scan()
-    assert_same(stored.select(*ON_CHAIN_COLUMNS, "block_era"), run_sql(sql.STREAM_INGEST, small_dir))
+    on_chain = stored.select(*ON_CHAIN_COLUMNS, "block_era")
+    assert_same(on_chain, run_sql(sql.STREAM_INGEST, small_dir))
     assert values(stored, "transfer_id") == list(range(1, stored.count() + 1))
     quarantined = store.quarantine.read().drop("block_era")
     assert_same(quarantined, run_sql(decoding_sql.REJECTED_LOGS, small_dir))

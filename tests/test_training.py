@@ -200,8 +200,8 @@ def test_a_stop_while_saving_leaves_the_old_model_in_force(models, first_fit, st
     [(60, "kept", "v20260301_0000", 1), (61, "retrained", "v20260401_0000", 2)],
 )
 def test_only_an_outgrown_model_is_replaced(spark, models, wallets, action, version, model_id):
-    april = datetime(2026, 4, 1, tzinfo=UTC)
-    result = training.retrain_if_stale(population(spark, wallets), models, settings=SMALL, now=april)
+    april, grown = datetime(2026, 4, 1, tzinfo=UTC), population(spark, wallets)
+    result = training.retrain_if_stale(grown, models, settings=SMALL, now=april)
     assert values(result, "action", "model_version") == [(action, version)] * wallets
     assert models.load().model_id == model_id
     assert len(models.tables(versions=5).newest()) == model_id

@@ -17,7 +17,7 @@ def parse_document(body: Column | str, schema: T.StructType) -> Column:
     """Parse a JSON object; keep the result in a column and pass that to :func:`parsed_object`.
 
     ``from_json`` stops at the end of the first value and so accepts trailing garbage. Parsing the
-    body as the first of two array elements makes it read, and judge, the text to its end.
+    body as the first of two array elements makes it check the text to its end.
     """
     wrapped = F.concat(F.lit('{"values":['), body, F.lit(",null]}"))
     return F.from_json(wrapped, struct(values=T.ArrayType(schema), corrupt=STRING), _STRICT)

@@ -42,6 +42,6 @@ def is_canonical_hex(text: Column | str, digits: int) -> Column:
 
 
 def _is_prefixed_hex(text: Column | str, digits: int) -> Column:
-    """Decoding the digits checks them several times faster than a regular expression does."""
+    """Decoding the digits checks them, and is faster than a regular expression."""
     shaped = (F.octet_length(text) == 2 + digits) & F.startswith(text, F.lit("0x"))
     return shaped & F.isnotnull(F.unhex(F.substring(text, 3, digits)))

@@ -95,7 +95,7 @@ def _merge_links(links: pa.Table) -> pa.RecordBatch:
     """Every wallet of a chunk with its root: the wallet with the least draw that it reaches."""
 
     def both_ends(suffix: str) -> pa.Array:
-        return pa.concat_arrays([*links[f"source{suffix}"].chunks, *links[f"target{suffix}"].chunks])
+        return pa.concat_arrays(links[f"source{suffix}"].chunks + links[f"target{suffix}"].chunks)
 
     ends = both_ends("").dictionary_encode()
     codes = ends.indices.to_numpy()

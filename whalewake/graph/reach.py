@@ -9,7 +9,9 @@ from whalewake.graph.search import DEFAULT_PACING, Pacing, PathRules, least_labe
 from whalewake.settings import ZERO_ADDRESS
 
 
-def hops_from(sources: DataFrame, transfers: DataFrame, pacing: Pacing = DEFAULT_PACING) -> DataFrame:
+def hops_from(
+    sources: DataFrame, transfers: DataFrame, pacing: Pacing = DEFAULT_PACING
+) -> DataFrame:
     """Every wallet downstream of the source wallets, with the nearest of them and its distance."""
 
     def label(hops: Column, nearest: Column) -> Column:

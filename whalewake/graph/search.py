@@ -64,7 +64,8 @@ def least_labels(
         return wide.labels.frame
 
     edges = _promising_edges(edges, wide.labels, rules)
-    search = _Search(wide.frontier(), wide.changed).advance(edges, offer, range(pacing.narrow_steps))
+    search = _Search(wide.frontier(), wide.changed)
+    search = search.advance(edges, offer, range(pacing.narrow_steps))
     for _ in range(_MAX_DOUBLINGS):
         if not search.changed:
             break
@@ -115,8 +116,8 @@ class _Search:
 
 def _promising_edges(edges: DataFrame, labels: CountedFrame, rules: PathRules) -> DataFrame:
     held = F.col("label")
-    judged = join_lookup(edges, labels.renamed("target", "label", "changed"), "target")
-    promising = judged.where(held.isNull() | rules.may_improve(held, F.col("leg")))
+    checked = join_lookup(edges, labels.renamed("target", "label", "changed"), "target")
+    promising = checked.where(held.isNull() | rules.may_improve(held, F.col("leg")))
     return materialize(promising.select("source", "target", "leg"))
 
 

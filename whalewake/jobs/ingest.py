@@ -132,7 +132,7 @@ def backfill(
     blocks: BlockRange = ALL_BLOCKS,
     now: datetime | None = None,
 ) -> int:
-    """Replay any block range, whatever the checkpoint, and return the number of missed transfers."""
+    """Replay any block range, whatever the checkpoint; return the number of transfers added."""
     return ingest_delivery(source.deliver(blocks), store, now)
 
 

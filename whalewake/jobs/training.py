@@ -93,7 +93,7 @@ def retrain_if_stale(
         retrained = _train(wallets, models, settings, now).model is not None
         model = models.load()
 
-    unscored = {"risk_score": F.lit(None).cast("double"), "threat_alert": F.lit(None).cast("boolean")}
+    unscored = {"risk_score": F.expr("double(null)"), "threat_alert": F.expr("boolean(null)")}
     scored = score_wallets(wallets.frame, model) if model else wallets.frame.withColumns(unscored)
     return scored.select(
         "wallet_address",

@@ -25,7 +25,7 @@ def wallet_profiles(transfers: DataFrame, model: RiskModel | None) -> CountedFra
 
 
 def answer_requests(requests: DataFrame, profiles: CountedFrame, model_online: bool) -> DataFrame:
-    """One answer per request, with the address echoed as typed. Only ``ok`` answers have figures."""
+    """One answer per request, with the address echoed as typed. Only ``ok`` ones have figures."""
     keyed = requests.withColumn("lookup_address", lookup_address("wallet_address"))
     status = _status(F.lit(model_online), F.isnotnull("lookup_address"), F.isnotnull("risk_score"))
     return join_lookup(keyed, profiles, "lookup_address").select(

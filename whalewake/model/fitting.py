@@ -52,7 +52,8 @@ def fit_model(
     forest = Forest(trees.toArrow(), min(settings.sample_size, wallets.size))
     score = forest.score(scaler.scale([feature_value(name) for name in features]))
     scored = CountedFrame.of(wallets.frame.withColumn("risk_score", score))
-    (threshold,) = exact_quantiles(scored, [], "risk_score", {"low": settings.contamination}).first()
+    cut = {"threshold": settings.contamination}
+    (threshold,) = exact_quantiles(scored, [], "risk_score", cut).first()
     model = RiskModel(scaler, forest, threshold)
     return Fit(wallets.size, model, summary, with_alerts(scored.frame, threshold))
 

@@ -17,7 +17,7 @@ def flagged_wallets(transfers: DataFrame, model: RiskModel | None) -> DataFrame:
 
 
 def explain_threat_alerts(transfers: DataFrame, model: RiskModel | None) -> DataFrame:
-    """Per flagged wallet and feature, the score it would have if that feature alone were typical."""
+    """Per flagged wallet and feature, its score if that feature alone were typical."""
     values = F.array(*[feature_value(name) for name in FEATURES])
     centers = model.scaler.centers if model else [0.0] * len(FEATURES)
     typical = {

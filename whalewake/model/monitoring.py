@@ -68,7 +68,7 @@ def recalibrated_classes(
     """Classify the eligible wallets by a threshold set on them rather than by the saved one."""
     scored = _eligible_scores(transfers, model)
     (threshold,) = _score_quantiles(scored, [contamination])
-    scores = scored.frame.select("wallet_address", "risk_score", F.lit(threshold).alias("threshold"))
+    scores = scored.frame.drop("exact_usd").withColumn("threshold", F.lit(threshold))
     return classify_wallets(with_alerts(scores, threshold))
 
 

@@ -24,7 +24,7 @@ def schema_violations() -> list[Column]:
     """Per column of the store, an aggregate that counts the values it cannot hold.
 
     Those are nulls, overlong text, negative blocks and amounts, and numbers that the column's type
-    would overflow or round.
+    would not keep exactly.
     """
     counts = []
     for field in TRANSFERS:

@@ -76,14 +76,15 @@ def split_logs(logs: DataFrame, token: Token = USDC) -> tuple[DataFrame, DataFra
     are carried over to the decoded part.
     """
     amount = amounts.amount_bytes("data")
-    judged = filter_transfer_logs(logs, token).withColumn("reason", _fault(amount, token))
+    checked = filter_transfer_logs(logs, token).withColumn("reason", _fault(amount, token))
     carried = [name for name in logs.columns if name not in REJECTED_LOGS.names]
     decoded = (
-        judged.where("reason is null")
-        .select(*_POSITION, *_identifiers(), amounts.raw_amount(amount).alias("raw_amount"), *carried)
+        checked.where("reason is null")
+        .withColumn("raw_amount", amounts.raw_amount(amount))
+        .select(*_POSITION, *_identifiers(), "raw_amount", *carried)
         .withColumn("adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals))
     )
-    return decoded, judged.where("reason is not null").drop(*carried)
+    return decoded, checked.where("reason is not null").drop(*carried)
 
 
 def decode_transfers(logs: DataFrame, token: Token = USDC) -> DataFrame:

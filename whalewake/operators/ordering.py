@@ -74,7 +74,7 @@ def running_totals(
 
 
 def _sample_cuts(positions: DataFrame) -> tuple[list[str], list[int]]:
-    """Random positions within the busy groups, as JSON, and those groups: the ones sampled twice."""
+    """Random positions, as JSON, within the groups that a sample hits twice; and those groups."""
     drawn = balancing_sample(positions)
     sample = drawn.selectExpr("_position.group", "to_json(_position)").collect()
     hits = Counter(group for group, _ in sample)

@@ -16,7 +16,7 @@ _ENTRY = struct(address=STRING, transactionHash=STRING, topics=T.ArrayType(STRIN
 _REPLY = struct(result=T.ArrayType(_ENTRY), error=STRING)
 
 
-def judge_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame) -> DataFrame:
     """Add the ``entries`` of each good reply, and to every other reply a ``reason``.
 
     A good reply is a JSON object whose ``result`` is an array of logs, even an empty one. Nothing
@@ -37,14 +37,14 @@ def judge_replies(replies: DataFrame) -> DataFrame:
     )
 
 
-def rejected_replies(judged: DataFrame) -> DataFrame:
+def rejected_replies(checked: DataFrame) -> DataFrame:
     """The replies that are not good, verbatim, with their reason."""
-    return judged.where(F.isnotnull("reason")).select(REJECTED_REPLIES.names)
+    return checked.where(F.isnotnull("reason")).select(REJECTED_REPLIES.names)
 
 
-def first_good_replies(judged: DataFrame) -> DataFrame:
+def first_good_replies(checked: DataFrame) -> DataFrame:
     """Each block's good reply with the lowest id. Only ids are shuffled to find it, not logs."""
-    good = judged.where("reason is null")
+    good = checked.where("reason is null")
     contested = (
         good.groupBy("block_number")
         .agg(F.min("reply_id").alias("first_id"), F.count("*").alias("replies"))
@@ -55,9 +55,9 @@ def first_good_replies(judged: DataFrame) -> DataFrame:
     return ranked.where("first_id is null or reply_id = first_id").drop("first_id")
 
 
-def reply_logs(judged: DataFrame) -> DataFrame:
+def reply_logs(checked: DataFrame) -> DataFrame:
     """One raw log per entry of every good reply. Its ``log_index`` is its place in the reply."""
-    entries = judged.select(
+    entries = checked.select(
         "reply_id", "block_number", F.posexplode("entries").alias("log_index", "entry")
     )
     return entries.select(
@@ -71,10 +71,10 @@ def reply_logs(judged: DataFrame) -> DataFrame:
     )
 
 
-def reply_fetches(judged: DataFrame, now: datetime | None = None) -> DataFrame:
+def reply_fetches(checked: DataFrame, now: datetime | None = None) -> DataFrame:
     """Each reply as a fetch attempt for the block ledger. A reply that is not good is a failure."""
     error_text = F.when(F.isnotnull("reason"), F.concat_ws(": ", "reason", "error"))
-    return judged.select(
+    return checked.select(
         F.col("reply_id").alias("fetch_id"),
         "block_number",
         timestamp_of(now).alias("fetched_at"),

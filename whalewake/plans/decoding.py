@@ -24,9 +24,9 @@ def scan_logs(spark: SparkSession, data_dir: str, blocks: BlockRange = SCANNED_L
 
 def parse_node_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every good node reply into raw logs, and quarantine the other replies."""
-    judged = replies.judge_replies(read_table(spark, data_dir, "node_replies"))
-    new_store(spark).bad_replies.append_unseen(replies.rejected_replies(judged))
-    return replies.reply_logs(judged)
+    checked = replies.parse_replies(read_table(spark, data_dir, "node_replies"))
+    new_store(spark).bad_replies.append_unseen(replies.rejected_replies(checked))
+    return replies.reply_logs(checked)
 
 
 def filter_transfer_logs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ select block_number, log_index, '0x' || lower(hex(transaction_hash)) from binary
 
 DECODE_ADDRESSES = f"""
 with {decoding()}
-select block_number, log_index, normalized_hash as transaction_hash, sender_address, receiver_address
+select
+    block_number, log_index, normalized_hash as transaction_hash, sender_address, receiver_address
 from decoded
 """
 
@@ -37,7 +38,7 @@ words as (
         *,
         ('1' || repeat('0', 30))::hugeint as base,
         case when length(digits) <= 65 then list_reduce(
-            [[0, 0, (strpos('0123456789abcdef', digit) - 1)::hugeint] for digit in split(digits, '')],
+            [[0, 0, (strpos('0123456789abcdef', d) - 1)::hugeint] for d in split(digits, '')],
             lambda total, digit: [
                 16 * total[1] + (16 * total[2] + (16 * total[3] + digit[3]) // base) // base,
                 (16 * total[2] + (16 * total[3] + digit[3]) // base) % base,
@@ -57,7 +58,7 @@ from words
 """
 
 SCALE_AMOUNTS = f"""
-with {decoding()} select block_number, log_index, raw_amount, adjusted_amount from judged
+with {decoding()} select block_number, log_index, raw_amount, adjusted_amount from checked
 """
 
 DECODE_TRANSFERS = f"with {decoding()} from usable"
@@ -65,7 +66,7 @@ DECODE_TRANSFERS = f"with {decoding()} from usable"
 REJECTED_LOGS = f"""
 with {decoding()}
 select block_number, log_index, address, transaction_hash, topics, data, reason
-from judged
+from checked
 where reason is not null
 """
 

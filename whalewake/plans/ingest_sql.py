@@ -60,7 +60,7 @@ forms as (
     select
         block_number, normalized_hash as transaction_hash,
         if(count(distinct form) = 2, 'both', any_value(form)) as seen_in
-    from judged
+    from checked
     where reason is null
     group by block_number, normalized_hash
 )

@@ -36,7 +36,8 @@ landed as (
 )
 select
     block_number,
-    case when tries = failures then 'failed' when positions > 0 then 'ok' else 'empty' end as status,
+    case when tries = failures then 'failed' when positions > 0 then 'ok' else 'empty' end
+        as status,
     coalesce(tries, 0) as attempts,
     coalesce(failures, 0) as failed_attempts,
     if(status = 'ok', positions, 0) as events,
@@ -80,7 +81,7 @@ group by all
 
 INGEST_REPORT = f"""
 with {decoding()},
-seen as (select block_number, count(*) as logs, count(reason) as faults from judged group by all),
+seen as (select block_number, count(*) as logs, count(reason) as faults from checked group by all),
 added as (select block_number, count(*) as new_rows from ({NEW_TRANSFERS}) group by all)
 select
     block_number,

@@ -100,7 +100,8 @@ MODEL_COMPARISON = f"""
 with recursive {SCORED_SENDERS},
 rescored as (
     select
-        (select model_id from risk_models order by model_id desc limit 1 offset 1) as model_id, point
+        (select model_id from risk_models order by model_id desc limit 1 offset 1) as model_id,
+        point
     from scored
 ),
 {scoring("previous", "from rescored")}

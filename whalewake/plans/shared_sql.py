@@ -87,7 +87,7 @@ checked_requests as (
 
 
 def decoding(logs: str = "raw_logs") -> str:
-    """``decoded`` (all logs), ``judged`` (Transfer logs), ``usable``, ``events``, ``first_logs``."""
+    """Ever fewer logs: ``decoded``, ``checked``, ``usable``, ``events`` and ``first_logs``."""
     address = "'0x' || lower(right(replace(replace(topics[{}], '0x', ''), '0X', ''), 40))"
     tie_break = "sender_address, receiver_address, raw_amount"
     return f"""
@@ -107,7 +107,7 @@ decoded as (
         try_cast(raw_amount * 0.000001 as decimal(20, 6)) as adjusted_amount
     from {logs}
 ),
-judged as (
+checked as (
     select
         *,
         case
@@ -123,7 +123,7 @@ usable as (
     select
         block_number, log_index, normalized_hash as transaction_hash,
         sender_address, receiver_address, raw_amount, adjusted_amount
-    from judged
+    from checked
     where reason is null
 ),
 events as (

@@ -60,9 +60,9 @@ def stream_threat_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_service_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the headline counts and the retraining signal current as the transfers arrive."""
-    transfers, model = _stream(spark, data_dir, "transfers"), model_info(spark, data_dir)
+    transfers, info = _stream(spark, data_dir, "transfers"), model_info(spark, data_dir)
     journal = Journal(new_folder(spark, "stats"))
-    metrics.stream_service_stats(transfers, lambda: model, journal, _drain(spark)).awaitTermination()
+    metrics.stream_service_stats(transfers, lambda: info, journal, _drain(spark)).awaitTermination()
     return metrics.published_stats(journal)
 
 

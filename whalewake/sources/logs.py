@@ -27,11 +27,11 @@ class Delivery:
     def from_replies(cls, node_replies: DataFrame, now: datetime | None = None) -> Self:
         """Each block's logs from its first good reply. The replies are read and parsed once."""
         bad_body = F.when(F.isnotnull("reason"), F.col("body"))
-        judged = materialize(replies.judge_replies(node_replies).withColumn("body", bad_body))
+        checked = materialize(replies.parse_replies(node_replies).withColumn("body", bad_body))
         return cls(
-            replies.reply_logs(replies.first_good_replies(judged)).drop("reply_id"),
-            replies.reply_fetches(judged, now),
-            replies.rejected_replies(judged),
+            replies.reply_logs(replies.first_good_replies(checked)).drop("reply_id"),
+            replies.reply_fetches(checked, now),
+            replies.rejected_replies(checked),
         )
 
 

@@ -116,7 +116,8 @@ class NodeLogs:
                     yield pa.RecordBatch.from_pylist(rows, _REPLIES)
 
         answers = blocks.mapInArrow(fetch, "block_number long, body string")
-        return Delivery.from_replies(answers.withColumn("reply_id", F.monotonically_increasing_id()))
+        numbered = answers.withColumn("reply_id", F.monotonically_increasing_id())
+        return Delivery.from_replies(numbered)
 
 
 def _result(body: str) -> Any:

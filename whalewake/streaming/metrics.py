@@ -95,5 +95,5 @@ def stream_block_ledger(
     ledger: KeyedTable,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Upsert the status of each block as its fetches arrive; a successful retry clears a failure."""
+    """Upsert each block's status as its fetches arrive; a successful retry clears a failure."""
     return schedule.start(fetch_status(fetches), ledger.upsert, "update")
