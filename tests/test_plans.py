@@ -84,3 +84,11 @@ def test_plan_matches_sql_without_a_saved_model(spark, modelless_dir, name):
 )
 def test_plan_matches_sql_when_no_lookup_can_be_broadcast(spark, small_dir, no_broadcast, name):
     assert_same(PLANS[name](spark, small_dir), run_sql(statement_for(name), small_dir))
+
+
+def test_the_service_answers_without_any_model_or_metadata_files(spark, small_dir, tmp_path):
+    for name in ("transfers", "risk_requests"):
+        pq.write_table(pq.read_table(table_path(small_dir, name)), table_path(tmp_path, name))
+    answers = PLANS["wallet_risk"](spark, str(tmp_path))
+    assert answers.select("status").distinct().collect() == [("model_offline",)]
+    assert PLANS["service_stats"](spark, str(tmp_path)).first().model_version == "unknown"

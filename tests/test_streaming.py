@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import assert_same, run_sql
 from tests.rows import BLOCK, log, logs_frame, transfer, transfers_frame, values, wallet
 from whalewake.jobs.ingest import ingest_logs
-from whalewake.plans import decoding_sql
+from whalewake.plans import decoding_sql, streams
 from whalewake.plans import streams_sql as sql
 from whalewake.plans.workspace import ON_CHAIN_COLUMNS, current_model, model_info
 from whalewake.schemas import TRANSFERS
@@ -83,6 +83,13 @@ def test_whale_feed(small_dir, sink, run_roughly):
     assert_same(feed.read().drop("block_era"), run_sql(sql.STREAM_WHALE_FEED, small_dir))
 
 
+def test_a_table_that_spreads_blocks_over_files_arrives_in_whole_blocks(spark, small_dir, tmp_path):
+    scattered = read_table(spark, small_dir, "raw_logs").repartition(3)
+    scattered.write.parquet(table_path(tmp_path, "raw_logs"))
+    stored = streams.stream_ingest(spark, str(tmp_path), files_per_batch=2)
+    assert_same(stored, run_sql(sql.STREAM_INGEST, small_dir))
+
+
 def test_wallet_features(small_dir, sink, run_roughly):
     table = wallets.live_features_table(sink)
     run_roughly("transfers", lambda rows, when: wallets.stream_wallet_features(rows, table, when))

@@ -214,10 +214,12 @@ def test_without_a_model_or_enough_wallets_the_scores_are_null(spark, tmp_path):
 
 
 @pytest.mark.parametrize("damaged", ["model_trees.parquet/*.parquet", "journal/*.json"])
-def test_an_unreadable_model_is_no_model(models, tmp_path, damaged):
+def test_an_unreadable_model_is_no_model_until_the_next_save(models, first_fit, tmp_path, damaged):
     for path in tmp_path.rglob(damaged):
         path.write_text("damage that is made up for the test")
     assert models.load() is None
+    models.save(first_fit[0].model)
+    assert models.load().model_id == 2
 
 
 def test_an_answer_names_the_first_obstacle(spark, first_fit):

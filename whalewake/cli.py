@@ -15,6 +15,7 @@ from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
 from whalewake.jobs import ingest, maintenance, training
 from whalewake.model.answers import wallet_risk
 from whalewake.operators.stats import service_stats
+from whalewake.operators.transactions import TRANSACTION_KEY
 from whalewake.operators.whales import whale_alerts
 from whalewake.plans.catalogue import PLANS
 from whalewake.runtime import build_session, small_frame
@@ -101,6 +102,8 @@ def _replies(spark: SparkSession, args: Args) -> None:
 def _repair(spark: SparkSession, args: Args) -> None:
     """Rewrite a store into a new one, with normalised and merged hashes."""
     store = TransferStore(spark, args.store)
+    if store.key != TRANSACTION_KEY:
+        raise SystemExit("a repair keeps one row per transaction, but this store holds every event")
     maintenance.repair_transfer_keys(store.scan(), args.target, store.token)
 
 

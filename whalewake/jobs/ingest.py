@@ -94,7 +94,7 @@ def ingest_next_blocks(
 ) -> IngestRun | None:
     """One incremental run over the blocks after the checkpoint; None if the store is at the tip."""
     blocks = ledger.next_blocks(current_checkpoint(store), source.tip(), max_blocks)
-    return blocks and _run(source, store, blocks, now)
+    return _run(source, store, blocks, now) if blocks else None
 
 
 def catch_up(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewake.model.trees import PackedForest, grow_tree
-from whalewake.runtime import CountedFrame, parallelism
+from whalewake.runtime import CountedFrame
 from whalewake.schemas import FOREST
 from whalewake.settings import ModelSettings
 
@@ -70,7 +70,7 @@ def grow_trees(points: CountedFrame, settings: ModelSettings) -> DataFrame:
             {"tree_id": [tree_id], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)}
         )
 
-    tasks = min(settings.trees, parallelism(points.frame.sparkSession))
+    tasks = min(settings.trees, points.frame.sparkSession.sparkContext.defaultParallelism)
     tree_ids = F.sequence(F.lit(0), F.lit(settings.trees - 1))
     return (
         points.frame.select(F.xxhash64(F.lit(seed), "wallet_address").alias("wallet"), *features)

@@ -55,4 +55,4 @@ def classify_wallets(scored: DataFrame) -> DataFrame:
 
 def threshold_of(model: RiskModel | None) -> Column:
     """The model's threshold as a column named ``threshold``; null without a model."""
-    return F.lit(model and model.threshold).cast("double").alias("threshold")
+    return F.lit(model.threshold if model else None).cast("double").alias("threshold")

@@ -14,22 +14,31 @@ from whalewake.plans.workspace import (
 )
 from whalewake.runtime import scratch_path
 from whalewake.sources.journal import Journal
+from whalewake.sources.logs import land_logs
 from whalewake.sources.tables import SCHEMAS, read_table, table_path
 from whalewake.streaming import logs, metrics, wallets
 from whalewake.streaming.runner import FILES_PER_BATCH, Schedule, read_stream
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    now: datetime = AS_OF,
+) -> DataFrame:
     """Stream the logs into an empty store, each transaction once."""
-    store = new_store(spark)
-    logs.stream_ingest(_log_stream(spark, data_dir), store, _drain(spark), now).awaitTermination()
+    arriving, store = _log_stream(spark, data_dir, files_per_batch), new_store(spark)
+    logs.stream_ingest(arriving, store, _drain(spark), now).awaitTermination()
     return store.scan().select(*ON_CHAIN_COLUMNS, "block_era")
 
 
-def stream_whale_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_whale_feed(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """A live feed of whale alerts from the logs, one per transaction."""
+    arriving = _log_stream(spark, data_dir, files_per_batch)
     feed = logs.whale_feed_table(new_folder(spark, "whale-feed"))
-    logs.stream_whale_feed(_log_stream(spark, data_dir), feed, _drain(spark)).awaitTermination()
+    logs.stream_whale_feed(arriving, feed, _drain(spark)).awaitTermination()
     return feed.read().drop("block_era")
 
 
@@ -82,16 +91,20 @@ def stream_block_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    path = table_path(data_dir, name)
-    return read_stream(spark, path, SCHEMAS[name], files_per_batch=files_per_batch)
+def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])
+
 
+def _log_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    """The log table in bounded batches of whole blocks.
 
-def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log table as one arrival: unlike a landing folder, it may spread a block over files."""
-    return _stream(spark, data_dir, "raw_logs", files_per_batch=None)
+    A table may spread a block over any of its files, so one that exceeds a batch is landed anew.
+    """
+    path, table = table_path(data_dir, "raw_logs"), read_table(spark, data_dir, "raw_logs")
+    if len(table.inputFiles()) > files_per_batch:
+        path = scratch_path(spark, "landing")
+        land_logs(table, path, "parquet", whole_blocks=True)
+    return read_stream(spark, path, table.schema, files_per_batch=files_per_batch)
 
 
 def _drain(spark: SparkSession) -> Schedule:

@@ -75,7 +75,7 @@ def retrain_if_stale(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     """Starting from the current model and metadata, retrain if due and score with the result."""
     document = metadata.current_metadata(read_table(spark, data_dir, "metadata_files")).first()
     models = new_model_folder(spark)
-    models.save(current_model(spark, data_dir), document and document.body)
+    models.save(current_model(spark, data_dir), document.body if document else None)
     return training.retrain_if_stale(read_table(spark, data_dir, "transfers"), models, now=now)
 
 

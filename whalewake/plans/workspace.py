@@ -10,7 +10,7 @@ from whalewake.operators.metadata import ModelInfo, current_model_info
 from whalewake.operators.transactions import PAYMENT, TRANSACTION_KEY, first_logs
 from whalewake.runtime import scratch_path
 from whalewake.sources.folders import Folder
-from whalewake.sources.models import ModelFolder, ModelTables
+from whalewake.sources.models import ModelFolder, ModelTables, unless_unreadable
 from whalewake.sources.store import TransferStore
 from whalewake.sources.tables import read_table
 
@@ -49,10 +49,14 @@ def logged_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
-    """The newest of the saved models."""
-    return ModelTables.read(spark, data_dir).current()
+    """The newest of the saved models; None if there is none that can be read."""
+    return unless_unreadable("a model", lambda: ModelTables.read(spark, data_dir).current())
 
 
 def model_info(spark: SparkSession, data_dir: str) -> ModelInfo:
-    """What the newest of the metadata documents says."""
-    return current_model_info(read_table(spark, data_dir, "metadata_files"))
+    """What the newest of the metadata documents says; the defaults if there is none."""
+
+    def read() -> ModelInfo:
+        return current_model_info(read_table(spark, data_dir, "metadata_files"))
+
+    return unless_unreadable("model metadata", read) or ModelInfo()

@@ -66,8 +66,15 @@ class LandedLogs:
         return Delivery(self.logs.where(blocks.contains()), self.fetches.where(blocks.contains()))
 
 
-def land_logs(logs: DataFrame, path: str, file_format: str = "json") -> None:
-    """Add logs to a landing folder; as JSON, one log per line."""
+def land_logs(
+    logs: DataFrame, path: str, file_format: str = "json", whole_blocks: bool = False
+) -> None:
+    """Add logs to a landing folder; as JSON, one log per line.
+
+    A folder that feeds a stream needs ``whole_blocks``, so that no block is spread over two files.
+    """
+    if whole_blocks:
+        logs = logs.repartitionByRange("block_number")
     appending(logs.select(RAW_LOGS.names)).format(file_format).save(path)
 
 

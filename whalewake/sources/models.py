@@ -1,10 +1,11 @@
 """Saved models: as a pair of tables, and as the folder that training publishes to."""
 
-import dataclasses
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
@@ -19,15 +20,26 @@ from whalewake.model.forest import Forest, forest_nodes
 from whalewake.model.scaler import Scaler
 from whalewake.model.scoring import RiskModel
 from whalewake.operators.metadata import ModelInfo, current_model_info
-from whalewake.runtime import empty_frame, small_frame
+from whalewake.runtime import concurrently, empty_frame, small_frame
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
-from whalewake.sources.tables import read_table, table_path
+from whalewake.sources.tables import read_tables, table_path
 
 logger = logging.getLogger(__name__)
 
 _METADATA = "metadata.json"
-_UNREADABLE = (PySparkException, Py4JJavaError, ValueError, KeyError)
+
+
+def unless_unreadable[T](what: str, read: Callable[[], T]) -> T | None:
+    """What ``read`` returns, or None and a warning if its files are missing or damaged.
+
+    The service keeps running without a model or its metadata, and says so in its answers.
+    """
+    try:
+        return read()
+    except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as error:
+        logger.warning("carrying on without %s: %s", what, error)
+        return None
 
 
 @dataclass(frozen=True)
@@ -38,9 +50,9 @@ class ModelTables:
     trees: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, path: str) -> "ModelTables":
+    def read(cls, spark: SparkSession, path: str) -> Self:
         """The tables ``risk_models`` and ``model_trees`` of a folder."""
-        return cls(read_table(spark, path, "risk_models"), read_table(spark, path, "model_trees"))
+        return cls(*read_tables(spark, path, "risk_models", "model_trees"))
 
     def current(self) -> RiskModel | None:
         """The model with the highest id, if there is one."""
@@ -49,14 +61,13 @@ class ModelTables:
     def current_scaler(self) -> Scaler | None:
         """The current model's scaler, without reading any tree."""
         row = self._newest_first().first()
-        return row and Scaler(tuple(row.centers), tuple(row.scales))
+        return Scaler(tuple(row.centers), tuple(row.scales)) if row else None
 
     def newest(self, count: int | None = None) -> list[RiskModel]:
         """That many models, or all, the highest id first. One that has no trees is left out."""
         chosen = self._newest_first() if count is None else self._newest_first().limit(count)
         rows = chosen.toArrow().to_pylist()
-        ids = [row["model_id"] for row in rows]
-        trees = self.trees.where(F.col("model_id").isin(ids)).toArrow()
+        trees = self.trees.where(F.col("model_id").isin([r["model_id"] for r in rows])).toArrow()
         models = []
         for row in rows:
             own = trees.filter(pc.field("model_id") == row["model_id"]).select(schemas.FOREST.names)
@@ -102,26 +113,22 @@ class ModelFolder:
     def save(
         self, model: RiskModel | None, metadata: str | None = None, now: datetime | None = None
     ) -> None:
-        """Put a model and its metadata document in force. Saving None takes the model offline."""
-        name = uuid.uuid4().hex
-        version = self._versions / name
-        last_id = (self._journal.latest() or {}).get("last_model_id", 0)
+        """Put a model and its metadata document in force. Saving None takes the model offline.
+
+        A newly fitted model gets the next id and the time ``now``; a loaded one keeps its own.
+        """
+        name, last_id = uuid.uuid4().hex, self._last_model_id()
         if model:
             model_id = last_id + 1 if model.model_id is None else model.model_id
-            saved_at = model.saved_at or utc_time(now)
-            self._write(dataclasses.replace(model, model_id=model_id, saved_at=saved_at), version)
+            self._write(model, model_id, model.saved_at or utc_time(now), self._versions / name)
             last_id = max(last_id, model_id)
         if metadata is not None:
-            version.write_text(_METADATA, metadata)
+            (self._versions / name).write_text(_METADATA, metadata)
         self._journal.record({"version": name, "has_model": bool(model), "last_model_id": last_id})
 
     def load(self) -> RiskModel | None:
-        """The model in force. A missing or unreadable one is None, so that callers can say so."""
-        try:
-            return self.tables().current()
-        except _UNREADABLE as error:
-            logger.warning("the model in %s is unreadable: %s", self._versions.path, error)
-            return None
+        """The model in force; None if it is missing or unreadable."""
+        return unless_unreadable("a model", lambda: self.tables().current())
 
     def tables(self, versions: int = 1) -> ModelTables:
         """The tables of the version in force, or of that many of the latest versions."""
@@ -141,34 +148,41 @@ class ModelFolder:
 
     def metadata(self) -> str | None:
         """The metadata document in force, verbatim; None if it is missing or unreadable."""
-        try:
-            entry = self._journal.latest()
-            version = entry and self._versions / entry["version"]
-            return version.read_text(_METADATA) if version and version.has(_METADATA) else None
-        except _UNREADABLE as error:
-            logger.warning("the metadata in %s is unreadable: %s", self._versions.path, error)
-            return None
+
+        def read() -> str | None:
+            version = self._versions / self._journal.latest()["version"]
+            return version.read_text(_METADATA) if version.has(_METADATA) else None
+
+        return unless_unreadable("model metadata", read) if self._journal else None
 
     def info(self) -> ModelInfo:
         """What the metadata in force says."""
         document = {"file_id": 1, "body": self.metadata()}
         return current_model_info(small_frame(self.spark, [document], schemas.METADATA_FILES))
 
-    def _write(self, model: RiskModel, version: Folder) -> None:
+    def _last_model_id(self) -> int:
+        """The highest id so far. A damaged journal entry must not keep a new model out."""
+        entry = unless_unreadable("the last model id", self._journal.latest)
+        return entry["last_model_id"] if entry else len(self._journal)
+
+    def _write(self, model: RiskModel, model_id: int, saved_at: datetime, version: Folder) -> None:
         row = {
-            "model_id": model.model_id,
-            "saved_at": model.saved_at,
+            "model_id": model_id,
+            "saved_at": saved_at,
             "centers": model.scaler.centers,
             "scales": model.scaler.scales,
             "sample_size": model.forest.sample_size,
             "threshold": model.threshold,
         }
         trees = self.spark.createDataFrame(model.forest.trees, schemas.FOREST).select(
-            "tree_id", F.lit(model.model_id).cast("long").alias("model_id"), "nodes"
+            "tree_id", F.lit(model_id).cast("long").alias("model_id"), "nodes"
         )
-        tables = {
-            "risk_models": small_frame(self.spark, [row], schemas.RISK_MODELS),
-            "model_trees": trees,
-        }
-        for name, table in tables.items():
+
+        def write(name: str, table: DataFrame) -> None:
             table.coalesce(1).write.parquet(table_path(version.path, name))
+
+        concurrently(
+            self.spark,
+            lambda: write("risk_models", small_frame(self.spark, [row], schemas.RISK_MODELS)),
+            lambda: write("model_trees", trees),
+        )

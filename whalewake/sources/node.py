@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewake.functions.blocks import BlockRange
+from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
 from whalewake.settings import USDC, Token
 from whalewake.sources.logs import Delivery
 
@@ -96,7 +96,9 @@ class NodeLogs:
         return after + 1
 
     def deliver(self, blocks: BlockRange) -> Delivery:
-        first, last = blocks.first or self.token.first_block, min(blocks.last, self.node.tip())
+        """Fetch a range; one without bounds runs from the token's first block to the tip."""
+        first = self.token.first_block if blocks.first == ALL_BLOCKS.first else blocks.first
+        last = self.node.tip() if blocks.last == ALL_BLOCKS.last else blocks.last
         tasks = max(1, min(self.connections, last - first + 1))
         return self._fetch(self.spark.range(first, last + 1, numPartitions=tasks))
 
