@@ -20,6 +20,7 @@ from tests.rows import (
 from whalewake.functions.blocks import BlockRange
 from whalewake.jobs import ingest, maintenance
 from whalewake.sources.block_table import BlockTable
+from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.logs import LandedLogs
 from whalewake.sources.store import TransferStore
 
@@ -148,7 +149,7 @@ def test_a_stopped_repair_is_completed_by_running_it_again(spark, tmp_path, stop
 
 
 def test_the_feature_table_counts_every_stored_transfer_once(spark, store, tmp_path):
-    table = maintenance.FeatureTable(spark, tmp_path / "features")
+    table = FeatureTable(spark, tmp_path / "features")
     table.merge(store.scan())
     ingest.ingest_logs(logs_frame(spark, [log(BLOCK - 7, units=2_000_000), log(sender=3)]), store)
     columns = "wallet_address", "tx_count", "avg_tx_size", "merge_action"

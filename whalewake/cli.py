@@ -12,13 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from whalewake import schemas, settings
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
-from whalewake.jobs import ingest, maintenance, training
-from whalewake.model.answers import wallet_risk
-from whalewake.operators.stats import service_stats
+from whalewake.jobs import ingest, maintenance, serving, training
 from whalewake.operators.transactions import TRANSACTION_KEY
-from whalewake.operators.whales import whale_alerts
 from whalewake.plans.catalogue import PLANS
 from whalewake.runtime import build_session, small_frame
+from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 from whalewake.sources.logs import LandedLogs, scan_logs
@@ -109,7 +107,7 @@ def _repair(spark: SparkSession, args: Args) -> None:
 
 def _features(spark: SparkSession, args: Args) -> DataFrame:
     """Merge the newly stored transfers into a wallet feature table."""
-    return maintenance.FeatureTable(spark, args.table).merge(_transfers(spark, args))
+    return FeatureTable(spark, args.features).merge(_transfers(spark, args))
 
 
 def _scan(spark: SparkSession, args: Args) -> DataFrame:
@@ -119,12 +117,13 @@ def _scan(spark: SparkSession, args: Args) -> DataFrame:
 
 def _whales(spark: SparkSession, args: Args) -> DataFrame:
     """List the newest high-value transfers."""
-    return whale_alerts(_transfers(spark, args), args.threshold, args.limit)
+    return serving.whale_alerts(TransferStore(spark, args.store), args.threshold, args.limit)
 
 
 def _stats(spark: SparkSession, args: Args) -> DataFrame:
     """Report the store's size and the model's version."""
-    return service_stats(_transfers(spark, args), ModelFolder(spark, args.model).info(), args.now)
+    store, models = TransferStore(spark, args.store), ModelFolder(spark, args.model)
+    return serving.service_stats(store, models, args.now, _feature_table(spark, args))
 
 
 def _train(spark: SparkSession, args: Args) -> DataFrame | None:
@@ -144,8 +143,8 @@ def _risk(spark: SparkSession, args: Args) -> DataFrame:
     else:
         rows = [{"request_id": n, "wallet_address": w} for n, w in enumerate(args.wallets, 1)]
         requests = small_frame(spark, rows, schemas.RISK_REQUESTS)
-    model = ModelFolder(spark, args.model).load()
-    return wallet_risk(requests, _transfers(spark, args), model, args.now)
+    store, models = TransferStore(spark, args.store), ModelFolder(spark, args.model)
+    return serving.wallet_risk(requests, store, models, args.now, _feature_table(spark, args))
 
 
 def _stream(spark: SparkSession, args: Args) -> None:
@@ -191,6 +190,10 @@ def _transfers(spark: SparkSession, args: Args) -> DataFrame:
     return TransferStore(spark, args.store).scan()
 
 
+def _feature_table(spark: SparkSession, args: Args) -> FeatureTable | None:
+    return FeatureTable(spark, args.features) if args.features else None
+
+
 def _source_and_store(
     spark: SparkSession, args: Args
 ) -> tuple[LandedLogs | NodeLogs, TransferStore]:
@@ -236,8 +239,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_replies, "store", "replies")
     add(_repair, "store", "target")
-    add(_features, "store", "table")
-    add(_stats, "store", "model")
+    add(_features, "store", "features")
 
     whales = add(_whales, "store")
     whales.add_argument("--threshold", type=Decimal, default=settings.WHALE_THRESHOLD_USD)
@@ -257,7 +259,10 @@ def _parser() -> argparse.ArgumentParser:
         help="only if the eligible wallets have grown by more than this share (0.2)",
     )
 
-    asked = add(_risk, "store", "model").add_mutually_exclusive_group(required=True)
+    risk = add(_risk, "store", "model")
+    for served in (risk, add(_stats, "store", "model")):
+        served.add_argument("--features", help="a feature table to read instead of the store")
+    asked = risk.add_mutually_exclusive_group(required=True)
     asked.add_argument("--requests", help="a Parquet table of requests")
     asked.add_argument("--wallets", nargs="+", metavar="ADDRESS")
 

@@ -29,14 +29,15 @@ def wallet_flow_rank(
     total_inflow = 0.0
     with ReusedKeyedRows(edges, "id") as outgoing:
         for _ in range(iterations):
-            passed, (receivers, total_inflow) = materialize_measured(
+            passed, receivers, total_inflow = materialize_measured(
                 outgoing.join(inflow, "left")
                 .groupBy("receiver_id")
                 .agg(F.sum(rank(total_inflow) * F.col("weight")))
                 .toDF("id", "inflow"),
-                F.expr("array(count(*), coalesce(sum(inflow), 0D))"),
+                F.count("*"),
+                F.expr("coalesce(sum(inflow), 0D)"),
             )
-            inflow = CountedFrame(passed, int(receivers))
+            inflow = CountedFrame(passed, receivers)
     ranked = join_lookup(wallets.frame, inflow, "id")
     return ranked.select("wallet_address", rank(total_inflow).alias("flow_rank"))
 

@@ -87,8 +87,7 @@ class _Search:
 
     @classmethod
     def of(cls, labels: DataFrame) -> Self:
-        counts = F.expr("array(count(*), count_if(changed))")
-        stored, (size, changed) = materialize_measured(labels, counts)
+        stored, size, changed = materialize_measured(labels, F.count("*"), F.count_if("changed"))
         return cls(CountedFrame(stored, size), changed)
 
     def frontier(self) -> CountedFrame:

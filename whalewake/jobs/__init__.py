@@ -1 +1 @@
-"""Batch jobs that change the store, its side tables or the model. Each is safe to run again."""
+"""Batch jobs on the store and the model. Each is safe to stop and to run again."""

@@ -1,22 +1,13 @@
-"""Upkeep of the store and of the feature table that is derived from it."""
+"""Upkeep of the transfer store."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
-from whalewake.operators.joins import join_lookup
 from whalewake.operators.transactions import merge_spellings
-from whalewake.runtime import CountedFrame, materialize
-from whalewake.schemas import LONG, STRING, USD_TOTAL, struct
-from whalewake.settings import FEATURES, USDC, Token
-from whalewake.sources.folders import Folder
-from whalewake.sources.keyed_table import KeyedTable
+from whalewake.runtime import materialize
+from whalewake.schemas import LONG
+from whalewake.settings import USDC, Token
 from whalewake.sources.store import TransferStore
 
-_WALLET_TOTALS = struct(
-    wallet_address=STRING, tx_count=LONG, volume_usd=USD_TOTAL, added=LONG, merge=LONG
-)
-
 
 def repair_transfer_keys(transfers: DataFrame, path: str, token: Token = USDC) -> TransferStore:
     """Write the transfers to a new store with normalised hashes, merging double spellings.
@@ -26,64 +17,3 @@ def repair_transfer_keys(transfers: DataFrame, path: str, token: Token = USDC) -
     store = TransferStore.create(transfers.sparkSession, path, token, copies=LONG)
     store.load(materialize(merge_spellings(transfers)))
     return store
-
-
-class FeatureTable:
-    """Every sender's features, kept current without going through all transfers again.
-
-    The table remembers the highest transfer id that it has counted. The store hands out ids in
-    rising order, so the rows above it are exactly the newly ingested ones, late blocks included.
-    Merge between ingest runs, not during one, whose files do not all appear at the same instant.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(Folder(spark, path), _WALLET_TOTALS, "wallet_address")
-
-    def merge(self, transfers: DataFrame) -> DataFrame:
-        """Add the stored transfers that are not counted yet, and rewrite only their senders.
-
-        Returns the whole table, with what this merge did to each wallet.
-        """
-        progress = self._table.note()
-        merge = progress.get("merge", 0) + 1
-        if progress:
-            transfers = transfers.where(F.col("transfer_id") > progress["last_id"])
-        batch = CountedFrame.of(sender_totals(transfers, F.max("transfer_id").alias("last_id")))
-        if batch.size:
-            (last_id,) = batch.frame.agg(F.max("last_id")).first()
-            senders = batch.select("wallet_address")
-            known = join_lookup(self._table.read(), senders, "wallet_address", "left_semi")
-            self._table.upsert(
-                _add_totals(batch.frame, known).withColumn("merge", F.lit(merge).cast("long")),
-                note={"merge": merge, "last_id": last_id},
-            )
-        added = F.when(F.col("merge") == merge, F.col("added")).otherwise(0)
-        action = (
-            F.when(added == 0, "unchanged")
-            .when(added == F.col("tx_count"), "inserted")
-            .otherwise("updated")
-        )
-        return self._features(added.alias("added_transfers"), action.alias("merge_action"))
-
-    def read(self) -> DataFrame:
-        """Every sender with its features, and whether it is eligible for training."""
-        return self._features()
-
-    def last_id(self) -> int | None:
-        """The highest transfer id counted so far."""
-        return self._table.note().get("last_id")
-
-    def _features(self, *columns: Column) -> DataFrame:
-        return totals_as_features(self._table.read()).select(
-            "wallet_address", *FEATURES, is_eligible().alias("eligible"), *columns
-        )
-
-
-def _add_totals(batch: DataFrame, known: DataFrame) -> DataFrame:
-    before = known.selectExpr("wallet_address", "tx_count as old_count", "volume_usd as old_usd")
-    return batch.join(before, "wallet_address", "left").selectExpr(
-        "wallet_address",
-        "tx_count + coalesce(old_count, 0) as tx_count",
-        "volume_usd + coalesce(old_usd, 0) as volume_usd",
-        "tx_count as added",
-    )

@@ -18,9 +18,9 @@ from whalewake.runtime import CountedFrame
 _VERDICT = ("ai_classification", "risk_score", "threat_alert")
 
 
-def wallet_profiles(transfers: DataFrame, model: RiskModel | None) -> CountedFrame:
+def wallet_profiles(senders: DataFrame, model: RiskModel | None) -> CountedFrame:
     """Every sender's activity and verdict, each scored once however often it is asked about."""
-    scored = classify_wallets(score_wallets(sender_features(transfers), model))
+    scored = classify_wallets(score_wallets(senders, model))
     return CountedFrame.of(scored.select(*activity_columns(), *_VERDICT))
 
 
@@ -37,7 +37,15 @@ def wallet_risk(
     requests: DataFrame, transfers: DataFrame, model: RiskModel | None, now: datetime | None = None
 ) -> DataFrame:
     """Answer a table of requests from the current transfers."""
-    profiles = wallet_profiles(transfers_for_requests(requests, transfers), model)
+    senders = sender_features(transfers_for_requests(requests, transfers))
+    return risk_of_senders(requests, senders, model, now)
+
+
+def risk_of_senders(
+    requests: DataFrame, senders: DataFrame, model: RiskModel | None, now: datetime | None = None
+) -> DataFrame:
+    """Answer a table of requests from the features of at least the requested senders."""
+    profiles = wallet_profiles(senders, model)
     answers = answer_requests(requests, profiles, model_online=model is not None)
     return answers.withColumn("evaluated_at", timestamp_of(now))
 

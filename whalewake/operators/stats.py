@@ -52,9 +52,9 @@ def training_readiness(
     )
 
 
-def service_stats(transfers: DataFrame, model: ModelInfo, now: datetime | None = None) -> DataFrame:
-    """One row, from one scan: the store's size, its eligible wallets, and the model's version."""
-    return headline_counts(sender_totals(transfers)).withColumns(
+def service_stats(totals: DataFrame, model: ModelInfo, now: datetime | None = None) -> DataFrame:
+    """One row from per-sender totals: the headline counts and the model's version."""
+    return headline_counts(totals).withColumns(
         {
             "model_version": F.lit(model.model_version),
             "model_trained_at": F.lit(model.model_trained_at),

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from whalewake.operators import sketches, stats, timeline, whales
+from whalewake.operators.features import sender_totals
 from whalewake.operators.transactions import LOG_ORDER
 from whalewake.plans.workspace import AS_OF, logged_transfers, model_info
 from whalewake.sources.tables import read_table
@@ -37,8 +38,8 @@ def eligible_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_stats(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """The size of the store, the wallets eligible for training, and the model's version."""
-    transfers = read_table(spark, data_dir, "transfers")
-    return stats.service_stats(transfers, model_info(spark, data_dir), now)
+    totals = sender_totals(read_table(spark, data_dir, "transfers"))
+    return stats.service_stats(totals, model_info(spark, data_dir), now)
 
 
 def daily_transfer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

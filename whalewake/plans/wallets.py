@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whalewake.jobs.maintenance import FeatureTable
 from whalewake.operators import features, flows, lookups
 from whalewake.operators.transactions import conform_transfers, new_transfers
 from whalewake.plans.workspace import AS_OF, logged_transfers
 from whalewake.runtime import CountedFrame, scratch_path
+from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.tables import read_table, read_tables
 
 

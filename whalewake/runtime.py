@@ -67,14 +67,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Without fresh column identities, Spark can fail to join the result to its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
-def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """Like :func:`materialize`, and evaluate the aggregate ``measure`` in the same pass."""
+def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like :func:`materialize`, followed by the values of some aggregates from the same pass."""
     observation = Observation()
-    stored = materialize(frame.observe(observation, measure.alias("measure")))
-    return stored, observation.get["measure"]
+    named = [measure.alias(str(place)) for place, measure in enumerate(measures)]
+    stored = materialize(frame.observe(observation, *named))
+    values = observation.get
+    return stored, *(values[str(place)] for place in range(len(measures)))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from whalewake.model.answers import answer_requests, wallet_profiles
 from whalewake.model.scoring import RiskModel, score_wallets
-from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
+from whalewake.operators.features import (
+    is_eligible,
+    sender_features,
+    sender_totals,
+    totals_as_features,
+)
 from whalewake.runtime import cached, empty_frame
 from whalewake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
 from whalewake.sources.folders import Folder, appending
@@ -90,7 +95,7 @@ def stream_wallet_risk(
 
     All senders are scored up front, so a batch is a lookup and does not go back to the transfers.
     """
-    profiles = wallet_profiles(transfers, model)
+    profiles = wallet_profiles(sender_features(transfers), model)
 
     def answer(batch: DataFrame) -> None:
         with cached(batch):
