@@ -20,10 +20,16 @@ def normalized_hash(transaction_hash: Column | str) -> Column:
     return F.lower(F.concat(missing_prefix, transaction_hash))
 
 
-def topic_address(topic: Column | str) -> Column:
-    """The address in the last 20 bytes of an event topic. A short topic is not padded."""
+def topic_address(topic: Column) -> Column:
+    """The address in an event topic: its last 40 characters, once every hex prefix is removed.
+
+    A short topic is not padded. Nearly all topics end in plain hex digits and so skip the search
+    for prefixes, which is the costliest part of decoding a log.
+    """
+    tail = F.substring(topic.cast("binary"), -40, 40).cast("string")
     bare = F.replace(F.replace(topic, F.lit("0x")), F.lit("0X"))
-    return F.concat(F.lit("0x"), F.lower(F.substring(bare, -40, 40)))
+    digits = F.when(F.isnotnull(F.unhex(tail)), tail).otherwise(F.substring(bare, -40, 40))
+    return F.concat(F.lit("0x"), F.lower(digits))
 
 
 def is_wallet_address(text: Column | str) -> Column:

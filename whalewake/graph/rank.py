@@ -1,6 +1,6 @@
 """Wallets ranked by their weight in the flow of money."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import share, usd_sum
@@ -14,32 +14,31 @@ def wallet_flow_rank(
 ) -> DataFrame:
     """PageRank weighted by dollars sent. Exchanges and protocols come out on top; ranks sum to 1.
 
-    A wallet's rank is its damped inflow plus a base that is the same for everyone. As the ranks
-    sum to 1, the base follows from the total inflow, which is measured while it is stored. So
-    wallets that send nothing need no pass of their own, and an iteration is one join and one
-    aggregation, both on numeric ids.
+    Every wallet has the same ``base`` rank, and on top of it a ``boost`` from its inflow, in units
+    of that base. As the ranks sum to 1, the next base follows from the total inflow, which is
+    measured while it is stored. So wallets that send nothing need no pass of their own, and an
+    iteration is one join and one aggregation, both on numeric ids.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     wallets, edges = _weighted_graph(transfers)
-
-    def rank(total_inflow: float) -> Column:
-        base = (1 - damping * total_inflow) / max(wallets.size, 1)
-        return F.expr(f"{base!r}D + {damping!r}D * coalesce(inflow, 0D)")
-
-    inflow = CountedFrame(wallets.frame.selectExpr("id", "0D as inflow").limit(0), 0)
-    total_inflow = 0.0
+    even_share = 1 / max(wallets.size, 1)
+    base = even_share
+    boosts = CountedFrame(wallets.frame.selectExpr("id", "0D as boost").limit(0), 0)
+    rank_in_bases = F.expr("1 + coalesce(boost, 0)")
+    inflow = F.sum(rank_in_bases * F.col("weight")).alias("inflow")
+    measures = F.count("*"), F.expr("coalesce(sum(inflow), 0)")
     with ReusedKeyedRows(edges, "id") as outgoing:
         for _ in range(iterations):
-            passed, receivers, total_inflow = materialize_measured(
-                outgoing.join(inflow, "left")
-                .groupBy("receiver_id")
-                .agg(F.sum(rank(total_inflow) * F.col("weight")))
-                .toDF("id", "inflow"),
-                F.count("*"),
-                F.expr("coalesce(sum(inflow), 0D)"),
-            )
-            inflow = CountedFrame(passed, receivers)
-    ranked = join_lookup(wallets.frame, inflow, "id")
-    return ranked.select("wallet_address", rank(total_inflow).alias("flow_rank"))
+            received = outgoing.join(boosts, "left").groupBy("receiver_id").agg(inflow)
+            received, receivers, total_inflow = materialize_measured(received, *measures)
+            passed_on = damping * base
+            base = (1 - passed_on * total_inflow) * even_share
+            boost = F.col("inflow") * (passed_on / base)
+            boosts = CountedFrame(received.select("receiver_id", boost), receivers)
+            boosts = boosts.renamed("id", "boost")
+    ranked = join_lookup(wallets.frame, boosts, "id")
+    return ranked.select("wallet_address", (base * rank_in_bases).alias("flow_rank"))
 
 
 def _weighted_graph(transfers: DataFrame) -> tuple[CountedFrame, DataFrame]:
