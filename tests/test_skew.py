@@ -65,6 +65,12 @@ def test_running_totals_equal_a_plain_window_without_a_hot_task(skewed, uncoales
     assert largest_task_share(totals) < 0.3
 
 
+def test_rows_that_share_one_microsecond_are_still_spread(skewed, uncoalesced):
+    batch = skewed.withColumn("time", F.timestamp_micros(F.lit(1_772_323_200_123_456)))
+    totals = running_totals(batch, "key", ["time", "id"], {"total": "amount"})
+    assert largest_task_share(totals) < 0.3
+
+
 def test_rows_are_numbered_consecutively_across_tasks(skewed, uncoalesced):
     order = [F.desc("step"), F.col("id")]
     numbered = number_rows(skewed, order, "number", start=10)

@@ -26,7 +26,8 @@ def hops_from(
     seeds = sources.where(wallet != ZERO_ADDRESS).select(
         wallet, label(F.lit(0), wallet).alias("label")
     )
-    edges = payments(transfers).select("source", "target").distinct().withColumn("leg", F.lit(1))
+    pairs = materialize(payments(transfers).select("source", "target").distinct())
+    edges = pairs.withColumn("leg", F.lit(1))
     return least_labels(seeds, edges, rules, pacing).select("wallet_address", "label.*")
 
 

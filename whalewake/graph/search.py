@@ -55,9 +55,10 @@ def least_labels(
     the edges that cannot improve anything are dropped and the labels so far are put aside, so the
     many later steps handle a small remainder. After the narrow steps, chains are shortened as well,
     so that one of n wallets takes about log2(n) further steps.
+
+    ``edges`` is read several times, so it should be a table or a checkpoint.
     """
     offer = rules.extend(F.col("label"), F.col("leg"))
-    edges = materialize(edges)
     start = _Search.of(seeds.withColumn("changed", F.lit(True)))
     wide = start.advance(edges, offer, range(pacing.wide_steps))
     if not wide.changed:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import usd_sum
 from whalewake.functions.blocks import block_era
+from whalewake.functions.estimates import approx_quantiles
 from whalewake.model.scaler import Scaler
 from whalewake.model.scoring import RiskModel, classify_wallets, score_wallets, with_alerts
 from whalewake.operators.features import (
@@ -17,7 +18,6 @@ from whalewake.operators.features import (
     totals_as_features,
 )
 from whalewake.operators.quantiles import QUARTILES, exact_quantiles
-from whalewake.operators.sketches import QUANTILE_ACCURACY
 from whalewake.runtime import CountedFrame
 from whalewake.settings import DEFAULT_MODEL, FEATURES
 
@@ -51,7 +51,7 @@ def approx_anomaly_threshold(
 ) -> DataFrame:
     """One row: a threshold estimated from a sketch, and the exact number of wallets it flags."""
     scored = _eligible_scores(transfers, model).frame
-    estimate = scored.agg(F.percentile_approx("risk_score", contamination, QUANTILE_ACCURACY))
+    estimate = scored.agg(approx_quantiles(F.col("risk_score"), [contamination])[0])
     threshold = F.lit(estimate.first()[0]).cast("double")
     return scored.agg(
         F.count("*").alias("wallet_count"),

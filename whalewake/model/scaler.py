@@ -11,6 +11,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from whalewake.functions.estimates import approx_quantiles
 from whalewake.operators.features import (
     feature_rows,
     feature_summary,
@@ -19,7 +20,6 @@ from whalewake.operators.features import (
     sender_features,
 )
 from whalewake.operators.quantiles import QUARTILES
-from whalewake.operators.sketches import QUANTILE_ACCURACY
 from whalewake.runtime import CountedFrame, materialize_measured
 from whalewake.settings import FEATURES
 
@@ -53,7 +53,7 @@ def scaler_statistics(wallets: CountedFrame, features: Sequence[str] = FEATURES)
 
 def approx_scaler_statistics(wallets: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Each feature's estimated quartiles and scale, from a single pass over the wallets."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
+    sketch = approx_quantiles(F.col("value"), list(QUARTILES.values()))
     quartiles = [sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
     return (
         feature_rows(wallets, features)

@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType
 from whalewake.operators.balance import balancing_sample
 from whalewake.runtime import CountedFrame, materialize
 
+# A whole batch can share one timestamp, and only a cut with all of its digits falls inside it.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def number_rows(
     frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
@@ -76,7 +79,7 @@ def running_totals(
 def _sample_cuts(positions: DataFrame) -> tuple[list[str], list[int]]:
     """Random positions, as JSON, within the groups that a sample hits twice; and those groups."""
     drawn = balancing_sample(positions)
-    sample = drawn.selectExpr("_position.group", "to_json(_position)").collect()
+    sample = drawn.select("_position.group", F.to_json("_position", _EXACT_TIMES)).collect()
     hits = Counter(group for group, _ in sample)
     cuts = [cut for group, cut in sample if hits[group] > 1]
     return cuts, [group for group, count in hits.items() if count > 1]
@@ -88,7 +91,7 @@ def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
     The binary search is unrolled into one projection per step, which keeps it in generated code.
     """
     cut_type = ArrayType(placed.schema["_position"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type))
+    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES))
     sliced = placed.withColumns({"_cuts": sorted_cuts, "_slice": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         step = f"if(get(_cuts, _slice + {2**bit - 1}) < _position, _slice + {2**bit}, _slice)"

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from whalewake.functions.estimates import approx_quantiles
 from whalewake.operators.joins import join_lookup
 from whalewake.runtime import CountedFrame
 
@@ -13,10 +14,10 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 MAX_VALUES = 100_000
 
 # A pass cuts a bracket into this many cells of equal count, and keeps the quantile's cell and its
-# two neighbours. The sketch misplaces a cut by less than a third of a cell, so the quantile stays
-# inside, and at most 3/300 + 2/1000 of the values remain.
+# two neighbours. A cell is more than ten of the sketch's standard errors wide, so the quantile
+# stays inside, and little more than 3/300 of the values remain.
 _CELLS = 300
-_ACCURACY = 1_000
+_SKETCH_SIZE = 4_000
 _SHRINK_FACTOR = 80
 # In a smaller bracket, a cell would be too short to make up for the rounding of ranks.
 _MIN_VALUES = 10 * _CELLS
@@ -63,8 +64,7 @@ def _tighten(number: Column, probability: float, low: Column, high: Column) -> l
     rank = probability * (F.count(number) - 1) - F.count_if(number <= low)
     share = F.least(F.greatest(F.try_divide(rank, F.count(inside)), F.lit(0.0)), F.lit(1.0))
     cell = F.when(F.count(inside) > _MIN_VALUES, (share * _CELLS).cast("int"))
-    shares = F.expr(f"array({', '.join(f'{cut / _CELLS}D' for cut in range(_CELLS + 1))})")
-    cuts = F.percentile_approx(inside, shares, _ACCURACY)
+    cuts = approx_quantiles(inside, [cut / _CELLS for cut in range(_CELLS + 1)], _SKETCH_SIZE)
     return [
         F.coalesce(F.get(cuts, cell - 1), F.first(low)),
         F.coalesce(F.get(cuts, cell + 2), F.first(high)),

@@ -42,17 +42,21 @@ def rejected_replies(checked: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("reason")).select(REJECTED_REPLIES.names)
 
 
-def first_good_replies(checked: DataFrame) -> DataFrame:
-    """Each block's good reply with the lowest id. Only ids are shuffled to find it, not logs."""
-    good = checked.where("reason is null")
+def first_good_replies(checked: DataFrame, outcomes: DataFrame | None = None) -> DataFrame:
+    """Each block's good reply with the lowest id. Only ids are shuffled to find it, not logs.
+
+    ``outcomes`` may hold the same replies without their entries, which are cheaper to read.
+    """
     contested = (
-        good.groupBy("block_number")
+        (checked if outcomes is None else outcomes)
+        .where("reason is null")
+        .groupBy("block_number")
         .agg(F.min("reply_id").alias("first_id"), F.count("*").alias("replies"))
         .where("replies > 1")
         .drop("replies")
     )
-    ranked = join_lookup(good, CountedFrame.of(contested), "block_number")
-    return ranked.where("first_id is null or reply_id = first_id").drop("first_id")
+    good = join_lookup(checked.where("reason is null"), CountedFrame.of(contested), "block_number")
+    return good.where("first_id is null or reply_id = first_id").drop("first_id")
 
 
 def reply_logs(checked: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.blocks import block_era
 from whalewake.functions.clock import ingest_date
+from whalewake.functions.estimates import approx_quantiles
 from whalewake.runtime import parallelism
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_BITS = 15
 # With this many counters, a sender's count is off by less than 0.04% of its era's rows.
@@ -41,9 +40,8 @@ def approx_active_wallets(transfers: DataFrame) -> DataFrame:
 
 def approx_amount_quantiles(transfers: DataFrame) -> DataFrame:
     """Per day, the median and the 90th and 99th percentile of the transfer sizes."""
-    amount = F.col("adjusted_amount").cast("double")
     percents = (50, 90, 99)
-    sketch = F.percentile_approx(amount, [p / 100 for p in percents], QUANTILE_ACCURACY)
+    sketch = approx_quantiles(F.col("adjusted_amount"), [percent / 100 for percent in percents])
     return _in_few_tasks(transfers).groupBy(ingest_date()).agg(
         F.count("*").alias("transfer_count"),
         *[sketch[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)],

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era
-from whalewake.runtime import empty_frame
+from whalewake.operators.joins import join_lookup
+from whalewake.runtime import CountedFrame, empty_frame
 from whalewake.schemas import LONG, struct
 from whalewake.sources.folders import Folder, appending
 
@@ -45,7 +46,7 @@ class BlockTable:
     def read(self, blocks: Sequence[BlockRange] = (ALL_BLOCKS,)) -> DataFrame:
         """The rows in any of the ranges. Other eras are neither read nor listed."""
         spark, schema = self.folder.spark, struct(self.schema, block_era=LONG)
-        eras = [era for era in self.eras() if any(span.touches_era(era) for span in blocks)]
+        eras = self._eras_in(blocks)
         if not eras:
             return empty_frame(spark, schema)
         paths = [f"{self.folder.path}/{_ERA_PREFIX}{era}" for era in eras]
@@ -71,7 +72,12 @@ class BlockTable:
 
         ``blocks`` must cover the rows. The default key is the whole row, nulls included.
         """
-        identity = F.struct(*(key or self.schema.names)).alias("_identity")
-        seen = self.read(blocks).select(identity)
-        unseen = rows.select("*", identity).join(seen, "_identity", "left_anti")
-        self.append(unseen.select(*self.schema.names, block_era()).hint("rebalance", "block_era"))
+        if self._eras_in(blocks):
+            # Rejected input can be of any size; its digest is narrow enough to broadcast.
+            digest = F.sha2(F.to_json(F.struct(*(key or self.schema.names))), 256).alias("_key")
+            seen = CountedFrame.of(self.read(blocks).select(digest).distinct())
+            rows = join_lookup(rows.select("*", digest), seen, "_key", "left_anti")
+        self.append(rows.select(*self.schema.names, block_era()).hint("rebalance", "block_era"))
+
+    def _eras_in(self, blocks: Sequence[BlockRange]) -> list[int]:
+        return [era for era in self.eras() if any(span.touches_era(era) for span in blocks)]

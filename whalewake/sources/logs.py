@@ -28,10 +28,11 @@ class Delivery:
         """Each block's logs from its first good reply. The replies are read and parsed once."""
         bad_body = F.when(F.isnotnull("reason"), F.col("body"))
         checked = materialize(replies.parse_replies(node_replies).withColumn("body", bad_body))
+        outcomes = materialize(checked.drop("entries"))
         return cls(
-            replies.reply_logs(replies.first_good_replies(checked)).drop("reply_id"),
-            replies.reply_fetches(checked, now),
-            replies.rejected_replies(checked),
+            replies.reply_logs(replies.first_good_replies(checked, outcomes)).drop("reply_id"),
+            replies.reply_fetches(outcomes, now),
+            replies.rejected_replies(outcomes),
         )
 
 
