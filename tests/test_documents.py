@@ -1,10 +1,12 @@
 """Node replies and model metadata. The broken documents are made up for the tests."""
 
+from tests.comparing import physical_plan
 from tests.rows import BLOCK, log, replies_frame, reply_body, values
 from whalewake.operators import replies
 from whalewake.operators.metadata import ModelInfo, current_model_info, read_model_metadata
 from whalewake.runtime import small_frame
 from whalewake.schemas import METADATA_FILES
+from whalewake.sources.tables import read_table
 
 GOOD_REPLY = reply_body(log(), log(index=1))
 UNKNOWN = ("unknown", "unknown", 0)
@@ -53,6 +55,12 @@ def test_entries_come_back_unchanged_and_numbered_by_their_place(spark):
     ]
 
 
+def test_a_body_is_parsed_once(spark, small_dir):
+    checked = replies.parse_replies(read_table(spark, small_dir, "node_replies"))
+    for part in (replies.reply_logs(checked), replies.rejected_replies(checked)):
+        assert physical_plan(part).count("from_json") == 1
+
+
 def test_the_first_good_reply_counts_even_if_it_is_empty(spark):
     bodies = [(BLOCK, "{"), (BLOCK, reply_body()), (BLOCK, GOOD_REPLY), (BLOCK + 1, GOOD_REPLY)]
     first = replies.first_good_replies(replies.parse_replies(replies_frame(spark, bodies)))

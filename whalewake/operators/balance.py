@@ -1,17 +1,27 @@
-"""Finding out how rows are distributed, so that work can be spread evenly over tasks."""
+"""Finding the keys that hold too many rows for one task."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from whalewake.runtime import parallelism
 
 _SAMPLED_PER_TASK = 16
 _MAX_SAMPLED = 2**15
+_HOT_HITS = 4
 
 
-def balancing_sample(frame: DataFrame) -> DataFrame:
-    """About 16 random rows per task of a shuffle, and never many more than 32,768.
+def is_hot_key(rows: DataFrame, key: str) -> Column:
+    """A test for the keys that would fill about a quarter of a shuffle task by themselves.
 
-    Such a sample only decides which task handles which rows. No result depends on it.
+    They come from a sample of bounded size, so there are never more than a few thousand. The test
+    only decides which task handles which rows; no result depends on it. Keys are told apart by
+    their hash, which works for any type and treats null like any other key.
     """
-    wanted = min(_SAMPLED_PER_TASK * parallelism(frame.sparkSession), _MAX_SAMPLED)
-    return frame.sample(wanted / max(frame.count(), wanted), seed=0)
+    key_hash = f"xxhash64(`{key}`)"
+    wanted = min(_SAMPLED_PER_TASK * parallelism(rows.sparkSession), _MAX_SAMPLED)
+    sample = rows.selectExpr(key_hash).sample(wanted / max(rows.count(), wanted), seed=0)
+    hits = Counter(value for (value,) in sample.collect())
+    hot = [f"{value}L" for value, count in hits.items() if count >= _HOT_HITS]
+    return F.expr(f"{key_hash} in ({', '.join(hot)})") if hot else F.lit(False)

@@ -1,19 +1,16 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
-from collections import Counter
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from whalewake.operators.balance import balancing_sample
+from whalewake.operators.balance import is_hot_key
 from whalewake.runtime import CountedFrame, parallelism
 
 # Lookup rows are a key and a few numbers, so this many stay below about 50 MB.
 BROADCAST_ROW_LIMIT = 300_000
-# A key that the sample hits this often would fill about a quarter of a task by itself.
-_HOT_HITS = 4
 
 
 def can_broadcast(lookup: CountedFrame) -> bool:
@@ -30,8 +27,7 @@ class KeyedRows:
     """The large side of a join with a lookup table, which has one row per key.
 
     A small lookup is broadcast. Against a large one the rows are split: those of the hot keys stay
-    where they are and meet a broadcast of just these keys, and only the rest is shuffled. The hot
-    keys come from a sample of fixed size, so there are never more than a few thousand.
+    where they are and meet a broadcast of just these keys, and only the rest is shuffled.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -48,10 +44,7 @@ class KeyedRows:
 
     @cached_property
     def _is_hot(self) -> Column:
-        """Keys are told apart by their hash here, which treats null like any other key."""
-        key_hash = F.xxhash64(self.key)
-        hits = Counter(value for (value,) in balancing_sample(self.rows.select(key_hash)).collect())
-        return key_hash.isin([value for value, count in hits.items() if count >= _HOT_HITS])
+        return is_hot_key(self.rows, self.key)
 
     def _split(self) -> tuple[DataFrame, DataFrame]:
         return self.rows.where(self._is_hot), self.rows.where(~self._is_hot)

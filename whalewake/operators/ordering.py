@@ -1,18 +1,13 @@
 """Row numbers and running totals that never sort a whole table or group in one task."""
 
 import json
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from whalewake.operators.balance import balancing_sample
-from whalewake.runtime import CountedFrame, materialize
-
-# A whole batch can share one timestamp, and only a cut with all of its digits falls inside it.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+from whalewake.operators.balance import is_hot_key
+from whalewake.runtime import CountedFrame, materialize, parallelism
 
 
 def number_rows(
@@ -43,57 +38,42 @@ def running_totals(
 ) -> DataFrame:
     """Add cumulative sums per key, or overall; ``totals`` maps each new column to the one it sums.
 
-    A plain window would hand a busy wallet's whole history to one task. Here the history of each
-    busy key is cut at sampled rows into slices of similar size, and the window runs within each
-    slice. The sum of the earlier slices is then added from a table that has about one row per cut,
-    and is broadcast. The rows themselves are shuffled once.
+    A plain window would hand a busy wallet's whole history to one task, so only ordinary keys get
+    one. The rows of hot keys are range-partitioned into slices, and the window runs within each
+    slice. The sum of the earlier slices is then added from a table with no more rows than there are
+    slices and hot keys together, which is broadcast.
 
     Key, order and summed columns must not be null, and the order must have no ties within a key.
     """
-    keys = [key] if key else []
-    # A key's hash stands in for it while slicing, since numbers compare faster than addresses.
-    group = F.xxhash64(key or F.lit(0)).alias("group")
-    placed = frame.withColumn("_position", F.struct(group, *order))
-    cuts, busy_groups = _sample_cuts(placed.select("_position"))
-    sliced = _with_slice(placed, cuts)
+    if key is None:
+        return _sliced_totals(frame, [], order, totals)
+    is_hot = is_hot_key(frame, key)
+    ordinary = _window_totals(frame.where(~is_hot), [key], order, totals)
+    return ordinary.unionByName(_sliced_totals(frame.where(is_hot), [key], order, totals))
+
+
+def _window_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return frame.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
+
+
+def _sliced_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, str]
+) -> DataFrame:
+    # Range bounds are sampled, so the checkpoint is what makes both uses below see the same slices.
+    ranges = frame.repartitionByRange(*keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.where(F.col("_position.group").isin(busy_groups))
-        .groupBy("_slice", *keys)
+        sliced.groupBy("_slice", *keys)
         .agg(*[F.sum(source).alias(name) for name, source in totals.items()])
         .select("_slice", *keys, *[F.sum(n).over(earlier).alias(f"_carried_{n}") for n in totals])
     )
-    # Spark sorts fastest by its first column, so a number that tells the partitions apart leads.
-    so_far = (
-        Window.partitionBy(F.xxhash64("_position.group", "_slice"), "_slice", *keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    one_per_task = sliced.repartitionById(parallelism(frame.sparkSession), "_slice")
     return (
-        sliced.withColumns({name: F.sum(source).over(so_far) for name, source in totals.items()})
+        _window_totals(one_per_task, ["_slice", *keys], order, totals)
         .join(F.broadcast(carried), ["_slice", *keys], "left")
         .selectExpr(*frame.columns, *[f"coalesce({n} + _carried_{n}, {n}) as {n}" for n in totals])
     )
-
-
-def _sample_cuts(positions: DataFrame) -> tuple[list[str], list[int]]:
-    """Random positions, as JSON, within the groups that a sample hits twice; and those groups."""
-    drawn = balancing_sample(positions)
-    sample = drawn.select("_position.group", F.to_json("_position", _EXACT_TIMES)).collect()
-    hits = Counter(group for group, _ in sample)
-    cuts = [cut for group, cut in sample if hits[group] > 1]
-    return cuts, [group for group, count in hits.items() if count > 1]
-
-
-def _with_slice(placed: DataFrame, cuts: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, the number of cuts before each row's position.
-
-    The binary search is unrolled into one projection per step, which keeps it in generated code.
-    """
-    cut_type = ArrayType(placed.schema["_position"].dataType)
-    sorted_cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES))
-    sliced = placed.withColumns({"_cuts": sorted_cuts, "_slice": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = f"if(get(_cuts, _slice + {2**bit - 1}) < _position, _slice + {2**bit}, _slice)"
-        sliced = sliced.withColumn("_slice", F.expr(step))
-    return sliced.drop("_cuts")

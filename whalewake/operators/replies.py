@@ -30,8 +30,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         .when(reply["error"].isNotNull(), "node_error")
         .otherwise("no_result")
     )
+    # Filters cannot pass an explode. Each that did would take its own copy of the parser along.
     return (
-        replies.withColumn("_parsed", parse_document("body", _REPLY))
+        replies.withColumn("_parsed", F.explode(F.array(parse_document("body", _REPLY))))
         .withColumns({"entries": reply["result"], "error": reply["error"], "reason": reason})
         .drop("_parsed")
     )
