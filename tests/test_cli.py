@@ -41,6 +41,23 @@ def test_a_plan_and_a_stream_run_by_name(spark, small_dir, tmp_path, capsys):
     assert list((tmp_path / "sink").rglob("*.parquet"))
 
 
+def test_upkeep_commands_lead_to_a_repaired_store_and_its_features(spark, small_dir, tmp_path):
+    store, repaired, features, model, stats = (
+        str(tmp_path / name) for name in ("store", "repaired", "features", "model", "stats")
+    )
+    logs, fetches = table_path(small_dir, "raw_logs"), table_path(small_dir, "block_fetches")
+    main(["init", store])
+    main(["replay", store, "--logs", logs, "--fetches", fetches])
+    main(["backfill", store, "--logs", logs, "--fetches", fetches, "--last", "49999999"])
+    main(["replies", store, table_path(small_dir, "node_replies")])
+    main(["repair", store, repaired])
+    main(["features", repaired, features])
+    main(["stats", repaired, model, "--features", features, "--output", stats])
+    stored = pq.read_table(f"{store}/transfers").num_rows
+    assert stored > 0
+    assert pq.read_table(stats)["total_records"].to_pylist() == [stored]
+
+
 def test_ingest_needs_a_source(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(NODE_URL_VARIABLE, raising=False)
     main(["init", str(tmp_path)])
