@@ -1,10 +1,12 @@
 """The Spark session and the input tables that the tests share."""
 
 import os
+from collections.abc import Callable
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from whalewake.operators import joins
 from whalewake.runtime import build_session
@@ -29,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +55,23 @@ def no_broadcast(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def watched(spark):
+    """Wrap a frame; the function returned with it tells how many times its rows have been read."""
+
+    def watch(frame: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+        read, size = spark.sparkContext.accumulator(0), frame.count()
+
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return frame.mapInArrow(count, frame.schema), lambda: read.value / size
+
+    return watch
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """A context in which the job is killed when it calls a method, after ``first`` has run."""

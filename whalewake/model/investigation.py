@@ -7,7 +7,7 @@ from whalewake.functions.amounts import is_whale, share, usd_sum
 from whalewake.model.scoring import RiskModel, score_wallets
 from whalewake.operators.features import feature_value, sender_features
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame
+from whalewake.runtime import CountedFrame, materialize, materialize_measured
 from whalewake.settings import FEATURES
 
 
@@ -44,31 +44,39 @@ def whale_sender_risk(transfers: DataFrame, model: RiskModel | None) -> DataFram
     """Every whale transfer with the score and alert of both parties, where they have one."""
     scored = score_wallets(sender_features(transfers), model)
     scores = CountedFrame.of(scored.select("wallet_address", "risk_score", "threat_alert"))
-    whales = transfers.where(is_whale()).select(
-        "transfer_id",
-        "block_number",
-        "transaction_hash",
-        "sender_address",
-        "receiver_address",
-        F.col("adjusted_amount").cast("double").alias("amount_usd"),
+    whales = materialize(
+        transfers.where(is_whale()).select(
+            "transfer_id",
+            "block_number",
+            "transaction_hash",
+            "sender_address",
+            "receiver_address",
+            F.col("adjusted_amount").cast("double").alias("amount_usd"),
+        )
     )
+    rated = whales
     for party in ("sender", "receiver"):
         key, score, alert = f"{party}_address", f"{party}_score", f"{party}_alert"
-        joined = join_lookup(whales, scores.renamed(key, score, alert), key)
-        whales = joined.select(*whales.columns, score, alert)
-    return whales
+        sizes = whales.groupBy(key).count()
+        joined = join_lookup(rated, scores.renamed(key, score, alert), key, sizes=sizes)
+        rated = joined.select(*rated.columns, score, alert)
+    return rated
 
 
 def flagged_exposure(transfers: DataFrame, model: RiskModel | None) -> DataFrame:
     """How much of each wallet's income from others came straight from flagged senders."""
     sender = F.col("wallet_address")
-    flagged = CountedFrame.of(flagged_wallets(transfers, model).select(sender)).select(
+    scored = score_wallets(sender_features(transfers), model)
+    senders, alerts = materialize_measured(
+        scored.select(sender, "tx_count", "threat_alert"), F.count_if("threat_alert")
+    )
+    flagged = CountedFrame(senders.where("threat_alert"), alerts).select(
         sender.alias("sender_address"), sender.alias("flagged_sender")
     )
     income = transfers.where("sender_address != receiver_address")
     tainted = F.when(F.isnotnull("flagged_sender"), F.col("adjusted_amount"))
     return (
-        join_lookup(income, flagged, "sender_address")
+        join_lookup(income, flagged, "sender_address", sizes=senders.select(sender, "tx_count"))
         .groupBy(F.col("receiver_address").alias("wallet_address"))
         .agg(
             usd_sum("adjusted_amount").alias("received_usd"),

@@ -1,27 +1,56 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections import Counter
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.runtime import parallelism
 
-_SAMPLED_PER_TASK = 16
-_MAX_SAMPLED = 2**15
-_HOT_HITS = 4
+# A key is hot once it would fill half of an average shuffle task by itself.
+_SHARES_PER_TASK = 2
+# Salts reach tasks by their hash, which only many small pieces make even.
+_SALTS_PER_SHARE = 16
 
 
-def is_hot_key(rows: DataFrame, key: str) -> Column:
-    """A test for the keys that would fill about a quarter of a shuffle task by themselves.
+@dataclass(frozen=True)
+class HotKeys:
+    """Into how many pieces each hot key should be split.
 
-    They come from a sample of bounded size, so there are never more than a few thousand. The test
-    only decides which task handles which rows; no result depends on it. Keys are told apart by
-    their hash, which works for any type and treats null like any other key.
+    There are fewer than two hot keys per shuffle task, however large the table. They only decide
+    which task handles which rows; no result depends on them. Keys are told apart by their hash,
+    which works for any type and treats null like any other key.
     """
-    key_hash = f"xxhash64(`{key}`)"
-    wanted = min(_SAMPLED_PER_TASK * parallelism(rows.sparkSession), _MAX_SAMPLED)
-    sample = rows.selectExpr(key_hash).sample(wanted / max(rows.count(), wanted), seed=0)
-    hits = Counter(value for (value,) in sample.collect())
-    hot = [f"{value}L" for value, count in hits.items() if count >= _HOT_HITS]
-    return F.expr(f"{key_hash} in ({', '.join(hot)})") if hot else F.lit(False)
+
+    salts_by_hash: Mapping[int, int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Self:
+        """Count the rows of each key, in one pass that reads no other column."""
+        return cls.from_sizes(rows.groupBy(key).agg(F.count("*")))
+
+    @classmethod
+    def from_sizes(cls, sizes: DataFrame) -> Self:
+        """From counts that are at hand: a frame of two columns, a key and its number of rows."""
+        sizes = sizes.toDF("key", "size")
+        shares = _SHARES_PER_TASK * parallelism(sizes.sparkSession)
+        share = sizes.agg(F.greatest(F.sum("size") / shares, F.lit(1))).scalar()
+        salts = F.ceil(F.col("size") * _SALTS_PER_SHARE / share).alias("salts")
+        hot = sizes.select(F.xxhash64("key"), salts).where(F.col("salts") > _SALTS_PER_SHARE)
+        return cls(dict(hot.collect()))
+
+    def is_hot(self, key: str) -> Column:
+        hashes = ", ".join(f"{value}L" for value in self.salts_by_hash)
+        return F.expr(f"xxhash64(`{key}`) in ({hashes})") if hashes else F.lit(False)
+
+    def salts(self, key: str) -> Column:
+        """The number of pieces for a row's key: 1 unless it is hot."""
+        hashes, salts = (
+            F.from_json(F.lit(json.dumps(list(values))), "array<bigint>")
+            for values in (self.salts_by_hash, self.salts_by_hash.values())
+        )
+        spread = F.try_element_at(F.map_from_arrays(hashes, salts), F.xxhash64(key))
+        return F.when(self.is_hot(key), spread).otherwise(1)

@@ -1,73 +1,104 @@
-"""Many-to-one joins that hold up when one key owns a large share of the rows."""
+"""Joins with a lookup table that hold up when one key owns a large share of the rows."""
 
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, NumericType, StringType
 
-from whalewake.operators.balance import is_hot_key
-from whalewake.runtime import CountedFrame, parallelism
+from whalewake.operators.balance import HotKeys
+from whalewake.runtime import CountedFrame, parallelism, unused_name
 
 # Lookup rows are a key and a few numbers, so this many stay below about 50 MB.
 BROADCAST_ROW_LIMIT = 300_000
+# What the arrays and long texts of a lookup may add to that.
+BROADCAST_PAYLOAD_LIMIT = 32 << 20
 
 
 def can_broadcast(lookup: CountedFrame) -> bool:
-    """Whether a table of narrow rows is known to be small enough for every executor to hold."""
-    return lookup.size <= BROADCAST_ROW_LIMIT
+    """Whether a table is known to be small enough for every executor to hold."""
+    return lookup.size <= BROADCAST_ROW_LIMIT and lookup.payload_bytes <= BROADCAST_PAYLOAD_LIMIT
 
 
-def join_lookup(rows: DataFrame, lookup: CountedFrame, key: str, how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: CountedFrame,
+    key: str,
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Join possibly skewed rows to a lookup once; see :class:`KeyedRows`."""
-    return KeyedRows(rows, key).join(lookup, how)
+    return KeyedRows(rows, key, sizes).join(lookup, how)
 
 
 class KeyedRows:
-    """The large side of a join with a lookup table, which has one row per key.
+    """The large side of a join with a lookup table, which has one row or a few per key.
 
-    A small lookup is broadcast. Against a large one the rows are split: those of the hot keys stay
-    where they are and meet a broadcast of just these keys, and only the rest is shuffled.
+    A small lookup is broadcast. Against a large one the join is salted: the rows of a hot key are
+    dealt over several tasks, each of which gets a copy of that key's lookup rows. Finding the hot
+    keys takes one more pass over the key column, unless ``sizes`` has each key with its row count.
     """
 
-    def __init__(self, rows: DataFrame, key: str) -> None:
+    def __init__(self, rows: DataFrame, key: str, sizes: DataFrame | None = None) -> None:
         self.rows = rows
         self.key = key
+        self._sizes = sizes
 
     def join(self, lookup: CountedFrame, how: str) -> DataFrame:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join on the key."""
         if can_broadcast(lookup):
             return self.rows.join(F.broadcast(lookup.frame), self.key, how)
-        hot, ordinary = self._split()
-        hot = hot.join(F.broadcast(lookup.frame.where(self._is_hot)), self.key, how)
-        return hot.unionByName(ordinary.join(lookup.frame, self.key, how))
+        salts = F.explode(F.sequence(F.lit(0), self._salts - 1))
+        copies = lookup.frame.withColumn(self._salt, salts)
+        return self._salted().join(copies, [self.key, self._salt], how).drop(self._salt)
 
     @cached_property
-    def _is_hot(self) -> Column:
-        return is_hot_key(self.rows, self.key)
+    def _salt(self) -> str:
+        return unused_name(self.rows, "_salt")
 
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        return self.rows.where(self._is_hot), self.rows.where(~self._is_hot)
+    @cached_property
+    def _salts(self) -> Column:
+        if self._sizes is None:
+            return HotKeys.of(self.rows, self.key).salts(self.key)
+        return HotKeys.from_sizes(self._sizes).salts(self.key)
+
+    def _salted(self) -> DataFrame:
+        # The partition that a row comes from also tells exact copies apart.
+        draw = F.xxhash64(F.spark_partition_id(), *_plain_columns(self.rows))
+        salt = F.when(self._salts > 1, F.pmod(draw, self._salts)).otherwise(0)
+        return self.rows.withColumn(self._salt, salt)
 
 
 class ReusedKeyedRows(KeyedRows):
-    """Rows that an iterative job joins many times: they are split and shuffled once, on first need.
+    """Rows that an iterative job joins many times. They are salted and shuffled only once.
 
     Use it as a context manager, and materialize the results before leaving the block.
     """
 
-    _kept: tuple[DataFrame, DataFrame] | None = None
+    _kept: DataFrame | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        for part in self._kept or ():
-            part.unpersist()
+        if self._kept is not None:
+            self._kept.unpersist()
 
-    def _split(self) -> tuple[DataFrame, DataFrame]:
+    def _salted(self) -> DataFrame:
         if self._kept is None:
-            hot, ordinary = super()._split()
-            ordinary = ordinary.repartition(parallelism(self.rows.sparkSession), self.key)
-            self._kept = hot.persist(), ordinary.sortWithinPartitions(self.key).persist()
+            keys = self.key, self._salt
+            dealt = super()._salted().repartition(parallelism(self.rows.sparkSession), *keys)
+            self._kept = dealt.sortWithinPartitions(*keys).persist()
         return self._kept
+
+
+def _plain_columns(rows: DataFrame) -> list[Column]:
+    """The numbers, texts and bytes among a frame's columns, if their names are unambiguous."""
+    names = [name.lower() for name in rows.columns]
+    return [
+        F.col(f"`{column.name.replace('`', '``')}`")
+        for column in rows.schema
+        if isinstance(column.dataType, NumericType | StringType | BinaryType)
+        and names.count(column.name.lower()) == 1
+    ]

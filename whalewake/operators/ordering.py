@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from whalewake.operators.balance import is_hot_key
+from whalewake.operators.balance import HotKeys
 from whalewake.runtime import CountedFrame, materialize, parallelism
 
 
@@ -41,13 +41,14 @@ def running_totals(
     A plain window would hand a busy wallet's whole history to one task, so only ordinary keys get
     one. The rows of hot keys are range-partitioned into slices, and the window runs within each
     slice. The sum of the earlier slices is then added from a table with no more rows than there are
-    slices and hot keys together, which is broadcast.
+    slices and hot keys together, which is broadcast. With a key, ``frame`` is computed once.
 
     Key, order and summed columns must not be null, and the order must have no ties within a key.
     """
     if key is None:
         return _sliced_totals(frame, [], order, totals)
-    is_hot = is_hot_key(frame, key)
+    frame = materialize(frame)
+    is_hot = HotKeys.of(frame, key).is_hot(key)
     ordinary = _window_totals(frame.where(~is_hot), [key], order, totals)
     return ordinary.unionByName(_sliced_totals(frame.where(is_hot), [key], order, totals))
 

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 import pyarrow as pa
@@ -82,23 +82,36 @@ def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame
 
 @dataclass(frozen=True)
 class CountedFrame:
-    """Rows that are cheap to read again, together with their number."""
+    """Rows that are cheap to read again, with their number and the bytes in their wide columns."""
 
     frame: DataFrame
     size: int
+    payload_bytes: int = 0
 
     @classmethod
-    def of(cls, frame: DataFrame) -> Self:
-        """Materialize and count ``frame`` in one pass."""
-        return cls(*materialize_measured(frame, F.count("*")))
+    def of(cls, frame: DataFrame, payload_bytes: Column | None = None) -> Self:
+        """Materialize and count ``frame`` in one pass.
+
+        If it has columns without a small fixed width, ``payload_bytes`` is their size in a row.
+        """
+        payload = [] if payload_bytes is None else [F.coalesce(F.sum(payload_bytes), F.lit(0))]
+        return cls(*materialize_measured(frame, F.count("*"), *payload))
 
     def select(self, *columns: Column | str) -> Self:
         """The same rows with other columns."""
-        return type(self)(self.frame.select(*columns), self.size)
+        return replace(self, frame=self.frame.select(*columns))
 
     def renamed(self, *names: str) -> Self:
         """The same rows with new names for all columns."""
-        return type(self)(self.frame.toDF(*names), self.size)
+        return replace(self, frame=self.frame.toDF(*names))
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that hides none of the caller's columns."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 @contextmanager
