@@ -1,27 +1,14 @@
-"""Clusters of wallets that are linked by any chain of payments.
+"""Clusters of wallets that are linked by any chain of payments."""
 
-The graph is contracted level by level. Each task merges the links it happens to hold into groups,
-each named after one member, its root. A wallet that turns up under several roots links these
-roots, and those links are the next, smaller graph. Roots are drawn afresh on every level, so even
-a long chain shrinks geometrically: the number of levels does not grow with its length as it would
-if labels were passed from neighbour to neighbour.
-"""
-
-import itertools
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from whalewake.graph.components import LINKS_PER_CHUNK, connected_components
 from whalewake.graph.edges import all_wallets, payments
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame, materialize, materialize_measured
+from whalewake.runtime import CountedFrame, materialize
 from whalewake.settings import ZERO_ADDRESS
 
-LINKS_PER_CHUNK = 1_000_000
-
 
 def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
     """Every wallet with its cluster's least address and size.
@@ -29,7 +16,8 @@ def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK
     A task holds at most ``links_per_chunk`` links in memory at once, whatever its partition's size.
     """
     wallets = all_wallets(transfers).where(F.col("wallet_address") != ZERO_ADDRESS)
-    linked = _components(payments(transfers).select("source", "target"), links_per_chunk)
+    links = payments(transfers).select("source", "target")
+    linked = connected_components(links, links_per_chunk).toDF("wallet_address", "label")
     members = materialize(
         wallets.join(linked, "wallet_address", "left").select(
             "wallet_address", F.coalesce("label", "wallet_address").alias("label")
@@ -39,78 +27,3 @@ def wallet_clusters(transfers: DataFrame, links_per_chunk: int = LINKS_PER_CHUNK
         F.min("wallet_address").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
     return join_lookup(members, CountedFrame.of(clusters), "label").drop("label")
-
-
-def _components(links: DataFrame, links_per_chunk: int) -> DataFrame:
-    """Each linked wallet with a ``label`` that it shares with exactly the rest of its cluster."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_merge_links, _chunks(batches, links_per_chunk))
-
-    # A wallet has one row per chunk that it is in, however many links it has.
-    by_draw = Window.partitionBy("wallet_address").orderBy("root_draw", "root")
-    levels = []
-    for level in itertools.count():
-        draws = [F.xxhash64(end, F.lit(level)).alias(f"{end}_draw") for end in ("source", "target")]
-        roots, open_links = materialize_measured(
-            links.select("source", "target", *draws)
-            .mapInArrow(merge, "wallet_address string, root string, root_draw long")
-            .select(
-                "wallet_address",
-                "root",
-                F.first("root").over(by_draw).alias("label"),
-                F.row_number().over(by_draw).alias("turn"),
-            ),
-            F.count_if(F.col("root") != F.col("label")),
-        )
-        levels.append(roots.where("turn = 1").select("wallet_address", "label"))
-        if not open_links:
-            break
-        links = roots.where("root != label").select("root", "label").distinct()
-        links = links.toDF("source", "target")
-
-    labels = levels.pop()
-    for finer in reversed(levels):
-        coarser = CountedFrame.of(labels.toDF("label", "final_label"))
-        labels = join_lookup(finer, coarser, "label").select(
-            "wallet_address", F.coalesce("final_label", "label").alias("label")
-        )
-    return labels
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Regroup a task's batches into tables of ``size`` rows; the last may be shorter."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        while held.num_rows >= size:
-            yield held.slice(0, size)
-            held = held.slice(size)
-    if held is not None and held.num_rows:
-        yield held
-
-
-def _merge_links(links: pa.Table) -> pa.RecordBatch:
-    """Every wallet of a chunk with its root: the wallet with the least draw that it reaches."""
-
-    def both_ends(suffix: str) -> pa.Array:
-        return pa.concat_arrays(links[f"source{suffix}"].chunks + links[f"target{suffix}"].chunks)
-
-    ends = both_ends("").dictionary_encode()
-    codes = ends.indices.to_numpy()
-    draws = np.empty(len(ends.dictionary), np.int64)
-    draws[codes] = both_ends("_draw").to_numpy()
-    by_draw = np.argsort(draws)
-    wallets = ends.dictionary.take(by_draw)
-    source, target = np.argsort(by_draw)[codes].reshape(2, -1)
-
-    root = np.arange(len(wallets))
-    while len(source):
-        np.minimum.at(root, np.maximum(source, target), np.minimum(source, target))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[source] != root[target]
-        source, target = root[source[apart]], root[target[apart]]
-    columns = [wallets, wallets.take(root), draws[by_draw][root]]
-    return pa.record_batch(columns, names=["wallet_address", "root", "root_draw"])
