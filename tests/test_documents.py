@@ -33,6 +33,7 @@ def test_only_an_object_with_a_result_array_is_a_good_reply(spark):
         f"[{GOOD_REPLY}]": "malformed",
         f"{GOOD_REPLY} trailing": "malformed",
         f"{GOOD_REPLY},{GOOD_REPLY}": "malformed",
+        GOOD_REPLY + ",null]} junk": "malformed",
     }
     checked = replies.parse_replies(replies_frame(spark, [(BLOCK, body) for body in reasons]))
     assert values(checked, "reply_id", "reason") == list(enumerate(reasons.values()))
@@ -80,6 +81,9 @@ def test_metadata_keys_default_one_by_one_and_all_for_an_unreadable_body(spark):
         '{"row_count": 7': (False, *UNKNOWN),
         '{"row_count": 7,}': (False, *UNKNOWN),
         '{"row_count": 7} x': (False, *UNKNOWN),
+        '{"row_count": 7},null]} junk': (False, *UNKNOWN),
+        '{"row_count": 7},{"_seal": ""}],"more":[1': (False, *UNKNOWN),
+        '{}],"values":[{},{"row_count": 7}': (False, *UNKNOWN),
         '{"row_count": 7, "loss": NaN}': (False, *UNKNOWN),
         "{'row_count': 7}": (False, *UNKNOWN),
         '[{"row_count": 7}]': (False, *UNKNOWN),

@@ -1,5 +1,8 @@
 """Strict parsing of JSON documents held in a text column."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,22 +14,28 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Drawn anew in every process, so no document can contain it.
+_SEAL = secrets.token_hex(16)
 
 
 def parse_document(body: Column | str, schema: T.StructType) -> Column:
     """Parse a JSON object; keep the result in a column and pass that to :func:`parsed_object`.
 
-    ``from_json`` stops at the end of the first value and so accepts trailing garbage. Parsing the
-    body as the first of two array elements makes it check the text to its end.
+    ``from_json`` stops at the end of the first value and so accepts trailing garbage. The body is
+    therefore parsed as the middle one of three array elements, between two seals. A body that
+    closes the array, or opens another, cannot end up between both.
     """
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit(",null]}"))
-    return F.from_json(wrapped, struct(values=T.ArrayType(schema), corrupt=STRING), _STRICT)
+    seal = json.dumps({"_seal": _SEAL})
+    wrapped = F.concat(F.lit(f'{{"values":[{seal},'), body, F.lit(f",{seal}]}}"))
+    values = T.ArrayType(struct(schema, _seal=STRING))
+    return F.from_json(wrapped, struct(values=values, corrupt=STRING), _STRICT)
 
 
 def parsed_object(parsed: Column) -> Column:
     """The object's fields, or null unless the body was exactly one object that fits the schema."""
-    whole = parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 2)
-    return F.when(whole, F.get(parsed["values"], 0))
+    before, document, after = (F.get(parsed["values"], place) for place in range(3))
+    sealed = (before["_seal"] == _SEAL) & (after["_seal"] == _SEAL)
+    return F.when(parsed["corrupt"].isNull() & sealed, document)
 
 
 def typed_value(value: Column, kind: str) -> Column:
