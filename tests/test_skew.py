@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same, physical_plan
+from whalewake.functions.estimates import approx_quantiles
 from whalewake.operators.joins import ReusedKeyedRows, join_lookup
 from whalewake.operators.ordering import number_rows, running_totals
 from whalewake.operators.quantiles import exact_quantiles
@@ -132,3 +133,22 @@ def test_a_large_group_is_narrowed_to_few_values_and_nulls_are_ignored(spark):
     low, held = result.first()
     assert low == 100_000**2
     assert held <= 3_000
+
+
+@pytest.mark.parametrize("error", [-5_000, 5_000])
+def test_a_bracket_that_misses_its_quantile_is_widened(spark, monkeypatch, error):
+    errors = [error]
+
+    def wrong_once(number, *settings):
+        return approx_quantiles(number + (errors.pop() if errors else 0), *settings)
+
+    monkeypatch.setattr("whalewake.operators.quantiles.approx_quantiles", wrong_once)
+    rows = CountedFrame(spark.range(20_000), 20_000)
+    assert exact_quantiles(rows, [], "id", {"median": 0.5}, max_values=3_000).first() == (9_999.5,)
+
+
+def test_many_small_groups_need_no_sketch(spark, monkeypatch):
+    monkeypatch.setattr("whalewake.operators.quantiles.approx_quantiles", None)
+    rows = CountedFrame(spark.range(200_000).selectExpr("id div 50 key", "id % 50 n"), 200_000)
+    medians = exact_quantiles(rows, ["key"], "n", {"median": 0.5})
+    assert medians.select("median").distinct().collect() == [(24.5,)]

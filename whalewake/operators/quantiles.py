@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.estimates import approx_quantiles
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame
+from whalewake.runtime import CountedFrame, materialize_measured
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 MAX_VALUES = 100_000
 
 # A pass cuts a bracket into this many cells of equal count, and keeps the quantile's cell and its
 # two neighbours. A cell is more than ten of the sketch's standard errors wide, so the quantile
-# stays inside, and little more than 3/300 of the values remain.
+# all but always stays inside, and little more than 3/300 of the values remain.
 _CELLS = 300
 _SKETCH_SIZE = 4_000
-_SHRINK_FACTOR = 80
 # In a smaller bracket, a cell would be too short to make up for the rounding of ranks.
 _MIN_VALUES = 10 * _CELLS
 
@@ -34,50 +33,67 @@ def exact_quantiles(
     """Per group, the named, linearly interpolated quantiles of a column, and any other aggregates.
 
     Spark's exact ``percentile`` keeps all distinct values of a group in one buffer, so it is given
-    no more than ``max_values`` of them per quantile. If there may be more, sketching passes first
-    tighten a bracket around each quantile, 80-fold per pass, and every value outside the brackets
-    is moved onto an edge. That changes no rank inside a bracket, and hence no result. Only partial
-    aggregates are shuffled, and nothing is sorted.
+    no more than ``max_values`` of them per quantile. If a group has more, sketching passes first
+    tighten a bracket around each quantile, about 100-fold per pass, and every value outside the
+    brackets is moved onto an edge. That changes no rank inside a bracket, and hence no result. Each
+    pass also counts exactly whether the brackets hold their quantiles, and widens one that does
+    not. Only partial aggregates are shuffled, and nothing is sorted.
     """
     probabilities, number = list(quantiles.values()), F.col(value).cast("double")
-    frame, candidates, remaining = rows.frame, number, rows.size
+    frame, candidates, limit = rows.frame, number, max(max_values, _MIN_VALUES)
     brackets = [(F.lit(-math.inf), F.lit(math.inf))] * len(probabilities)
-    while remaining > max(max_values, _MIN_VALUES):
-        tightened = [
-            edge
-            for probability, (low, high) in zip(probabilities, brackets, strict=True)
-            for edge in _tighten(number, probability, low, high)
-        ]
-        edges = frame.groupBy(*keys).agg(F.array(*tightened).alias("_edges"))
-        frame = _with_edges(rows.frame, edges, keys)
-        stored = [F.col("_edges")[index] for index in range(len(tightened))]
-        brackets = list(zip(stored[::2], stored[1::2], strict=True))
-        candidates, remaining = _onto_brackets(number, brackets), remaining // _SHRINK_FACTOR
+    too_wide = rows.size > limit and _has_group_above(rows.frame, keys, limit)
+    while too_wide:
+        steps = [_refine(number, p, *ends) for p, ends in zip(probabilities, brackets, strict=True)]
+        edges, groups, widest = materialize_measured(
+            frame.groupBy(*keys).agg(
+                F.concat(*[ends for ends, _ in steps]).alias("_edges"),
+                F.array_max(F.array([width for _, width in steps])).alias("_width"),
+            ),
+            F.count("*"),
+            F.max("_width"),
+        )
+        if too_wide := widest > limit:
+            frame = _with_edges(rows.frame, CountedFrame(edges, groups), keys)
+            stored = [F.col("_edges")[index] for index in range(2 * len(steps))]
+            brackets = list(zip(stored[::2], stored[1::2], strict=True))
+            candidates = _onto_brackets(number, brackets)
     exact = F.percentile(candidates, probabilities)
     named = [exact[index].alias(name) for index, name in enumerate(quantiles)]
     return frame.groupBy(*keys).agg(*named, *aggregates)
 
 
-def _tighten(number: Column, probability: float, low: Column, high: Column) -> list[Column]:
-    """Aggregates that give the edges of the next, narrower bracket around a quantile."""
+def _has_group_above(frame: DataFrame, keys: Sequence[str], limit: int) -> bool:
+    return not keys or not frame.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
+def _refine(number: Column, probability: float, low: Column, high: Column) -> tuple[Column, Column]:
+    """Two aggregates: the edges of the next bracket, and the number of values inside this one.
+
+    A bracket that has missed its quantile counts as infinitely wide, and is opened on that side.
+    """
+    position = probability * (F.count(number) - 1)
+    lies_below = F.count_if(number < low) > F.greatest(F.floor(position), F.lit(0))
+    lies_above = (F.count_if(number <= high) <= F.ceil(position)) & (F.first(high) < math.inf)
+
     inside = F.when((number > low) & (number < high), number)
-    rank = probability * (F.count(number) - 1) - F.count_if(number <= low)
+    rank = position - F.count_if(number <= low)
     share = F.least(F.greatest(F.try_divide(rank, F.count(inside)), F.lit(0.0)), F.lit(1.0))
     cell = F.when(F.count(inside) > _MIN_VALUES, (share * _CELLS).cast("int"))
     cuts = approx_quantiles(inside, [cut / _CELLS for cut in range(_CELLS + 1)], _SKETCH_SIZE)
-    return [
-        F.coalesce(F.get(cuts, cell - 1), F.first(low)),
-        F.coalesce(F.get(cuts, cell + 2), F.first(high)),
-    ]
+    edges = F.array(
+        F.coalesce(F.when(lies_below, -math.inf), F.get(cuts, cell - 1), F.first(low)),
+        F.coalesce(F.when(lies_above, math.inf), F.get(cuts, cell + 2), F.first(high)),
+    )
+    return edges, F.when(lies_below | lies_above, math.inf).otherwise(F.count(inside))
 
 
-def _with_edges(frame: DataFrame, edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_edges(frame: DataFrame, edges: CountedFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the ``_edges`` of its group."""
     if not keys:
-        return frame.withColumn("_edges", F.lit(edges.first()[0]).cast("array<double>"))
+        return frame.withColumn("_edges", F.lit(edges.frame.first()[0]).cast("array<double>"))
     group = F.struct(*keys).alias("_group")
-    lookup = CountedFrame.of(edges.select(group, "_edges"))
-    return join_lookup(frame.select("*", group), lookup, "_group")
+    return join_lookup(frame.select("*", group), edges.select(group, "_edges"), "_group")
 
 
 def _onto_brackets(number: Column, brackets: Sequence[tuple[Column, Column]]) -> Column:
