@@ -5,7 +5,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.comparing import run_sql
+from tests.comparing import physical_plan, run_sql
 from whalewake.model.scaler import approx_scaler_statistics
 from whalewake.operators import sketches
 from whalewake.operators.features import wallet_features
@@ -73,6 +73,12 @@ def test_all_heavy_senders_and_no_light_ones_are_reported(transfers, exact):
             assert abs(row.estimated_count - counts[sender]) <= 0.001 * size
 
 
+@pytest.mark.parametrize("name", ["active_wallets", "amount_quantiles", "heavy_senders"])
+def test_sketches_keep_the_splits_of_their_scan(transfers, name):
+    estimate = getattr(sketches, f"approx_{name}")
+    assert "Coalesce" not in physical_plan(estimate(transfers))
+
+
 def test_scaler_quartiles_are_within_their_rank_error(transfers, exact):
     senders = exact.groupby("sender_address").usd.agg(
         tx_count="count", total_volume_usd="sum", avg_tx_size="mean"

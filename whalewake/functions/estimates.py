@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCH_SIZE = 10_000
 
-def approx_quantiles(number: Column, probabilities: Sequence[float], size: int = 10_000) -> Column:
+
+def approx_quantiles(
+    number: Column, probabilities: Sequence[float], size: int = SKETCH_SIZE
+) -> Column:
     """An aggregate: an array with an estimate of each quantile, or null without values.
 
     An estimate is one of the values. Its rank is off by less than ``3 / size`` of their number in
@@ -14,6 +18,15 @@ def approx_quantiles(number: Column, probabilities: Sequence[float], size: int =
     size when merged, whereas the time to merge ``percentile_approx`` grows with the square of the
     number of tasks.
     """
-    sketch = F.kll_sketch_agg_double(number.cast("double"), size)
+    return F.when(F.count(number) > 0, quantiles_of(quantile_sketch(number, size), probabilities))
+
+
+def quantile_sketch(number: Column, size: int = SKETCH_SIZE) -> Column:
+    """An aggregate: the mergeable sketch behind :func:`approx_quantiles`."""
+    return F.kll_sketch_agg_double(number.cast("double"), size)
+
+
+def quantiles_of(sketch: Column, probabilities: Sequence[float]) -> Column:
+    """An array with an estimate of each quantile, from a sketch of at least one value."""
     ranks = F.expr(f"array({', '.join(f'{float(rank)}D' for rank in probabilities)})")
-    return F.when(F.count(number) > 0, F.kll_sketch_get_quantile_double(sketch, ranks))
+    return F.kll_sketch_get_quantile_double(sketch, ranks)

@@ -2,19 +2,19 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from whalewake.functions.blocks import block_era
 from whalewake.functions.clock import ingest_date
-from whalewake.functions.estimates import approx_quantiles
-from whalewake.runtime import parallelism
+from whalewake.functions.estimates import SKETCH_SIZE, quantile_sketch, quantiles_of
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_BITS = 15
 # With this many counters, a sender's count is off by less than 0.04% of its era's rows.
 _TRACKED_SENDERS = 10_000
 _HEAVY_SHARE = 0.0045
+_MERGE_GROUPS = 256
 
 
 def approx_active_wallets(transfers: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def approx_active_wallets(transfers: DataFrame) -> DataFrame:
     """
     senders = F.hll_sketch_agg("sender_address", _HLL_BITS)
     receivers = F.hll_sketch_agg("receiver_address", _HLL_BITS)
-    days = _in_few_tasks(transfers).groupBy(ingest_date()).agg(
-        F.count("*").alias("transfer_count"), F.hll_union(senders, receivers).alias("wallets")
+    days = _sketched(transfers, ingest_date(), F.hll_union(senders, receivers)).agg(
+        F.sum("rows").alias("transfer_count"), F.hll_union_agg("sketch").alias("wallets")
     )
     calendar = Window.orderBy(F.unix_date("ingest_date"))
     merged = F.hll_union_agg("wallets")
@@ -41,10 +41,11 @@ def approx_active_wallets(transfers: DataFrame) -> DataFrame:
 def approx_amount_quantiles(transfers: DataFrame) -> DataFrame:
     """Per day, the median and the 90th and 99th percentile of the transfer sizes."""
     percents = (50, 90, 99)
-    sketch = approx_quantiles(F.col("adjusted_amount"), [percent / 100 for percent in percents])
-    return _in_few_tasks(transfers).groupBy(ingest_date()).agg(
-        F.count("*").alias("transfer_count"),
-        *[sketch[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)],
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    estimates = quantiles_of(merged, [percent / 100 for percent in percents])
+    return _sketched(transfers, ingest_date(), quantile_sketch(F.col("adjusted_amount"))).agg(
+        F.sum("rows").alias("transfer_count"),
+        *[estimates[index].alias(f"p{percent}_usd") for index, percent in enumerate(percents)],
     )
 
 
@@ -54,11 +55,12 @@ def approx_heavy_senders(transfers: DataFrame) -> DataFrame:
     The cut lies midway between the two shares, further from either than the sketch can err.
     """
     most_that_fit = math.ceil(1 / _HEAVY_SHARE) * 2
-    leaders = F.expr(f"approx_top_k(sender_address, {most_that_fit}, {_TRACKED_SENDERS})")
+    counters = F.expr(f"approx_top_k_accumulate(sender_address, {_TRACKED_SENDERS})")
+    merged = f"approx_top_k_combine(sketch, {_TRACKED_SENDERS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {most_that_fit})")
     return (
-        _in_few_tasks(transfers)
-        .groupBy(block_era())
-        .agg(F.count("*").alias("era_transfers"), leaders.alias("leaders"))
+        _sketched(transfers, block_era(), counters)
+        .agg(F.sum("rows").alias("era_transfers"), leaders.alias("leaders"))
         .select(
             "block_era",
             F.inline("leaders").alias("sender_address", "estimated_count"),
@@ -68,6 +70,13 @@ def approx_heavy_senders(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _in_few_tasks(transfers: DataFrame) -> DataFrame:
-    """Let a task read many files, so that the sketches to merge do not multiply with the input."""
-    return transfers.coalesce(parallelism(transfers.sparkSession))
+def _sketched(transfers: DataFrame, key: Column, sketch: Column) -> GroupedData:
+    """The first of two levels of merging: per key, some rows with a ``sketch`` and its ``rows``.
+
+    The scan keeps its own splits. Their sketches are first merged in a fixed number of groups, so
+    the task that finishes a key gets no more of them from a large table than from a medium one.
+    """
+    group = F.spark_partition_id() % _MERGE_GROUPS
+    partial = transfers.withColumn("_group", group).groupBy(key, "_group")
+    sketches = partial.agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+    return sketches.groupBy(sketches.columns[0])
