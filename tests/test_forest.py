@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import assert_same
+from tests.comparing import assert_same, physical_plan
 from whalewake.model.fitting import isolation_forest_nodes
-from whalewake.model.forest import forest_nodes, grow_trees
+from whalewake.model.forest import candidate_trees, forest_nodes, grow_trees
 from whalewake.model.trees import PackedForest, expected_path_length, grow_tree
 from whalewake.operators.features import wallet_features
 from whalewake.plans.training import isolation_forest_fit
@@ -72,6 +72,16 @@ def test_each_tree_draws_its_own_uniform_sample(spark):
     assert early_per_tree.std() == pytest.approx(math.sqrt(256 * 3 / 16), rel=0.2)
 
 
+def test_only_the_candidates_of_some_tree_draw_for_each_tree(spark):
+    wallets = spark.range(2_000_000).selectExpr("xxhash64(id) as wallet")
+    candidates = candidate_trees(wallets, trees=200, chance=1e-4)
+    plan = physical_plan(candidates)
+    assert "Filter" in plan[plan.index("Generate") :]
+    per_tree = np.bincount(candidates.toArrow()["tree_id"])
+    assert (len(per_tree), per_tree.mean()) == (200, pytest.approx(200, abs=4))
+    assert per_tree.std() == pytest.approx(math.sqrt(200), rel=0.2)
+
+
 def test_the_forest_depends_on_the_seed_but_not_on_row_order(spark, medium_dir):
     forest = isolation_forest_fit(spark, medium_dir).toArrow()
     shuffled = read_table(spark, medium_dir, "transfers").orderBy("transaction_hash")

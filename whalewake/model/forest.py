@@ -50,16 +50,15 @@ class Forest:
 def grow_trees(points: CountedFrame, settings: ModelSettings) -> DataFrame:
     """Grow each tree on its own uniform sample of wallets; one row per tree.
 
-    ``points`` holds ``wallet_address`` and the scaled features. A tree samples the wallets with the
-    least hash of seed, address and tree, so neither row order nor partitioning changes the forest.
-    Tasks pass on only the hashes below a bound that leaves each tree a few hundred candidates: the
-    shuffle has the same size for a thousand wallets as for a billion.
+    ``points`` holds ``wallet_address`` and the scaled features. Each wallet is a candidate for each
+    tree with a chance that leaves a tree a few hundred, of which it takes those with the least
+    draw. All draws are hashes of seed, address and tree, so neither row order nor partitioning
+    changes the forest. The shuffle has the same size for a thousand wallets as for a billion.
     """
     size, seed = min(settings.sample_size, points.size), settings.seed
     features = [name for name in points.frame.columns if name != "wallet_address"]
     # By the Chernoff bound, a tree falls short of candidates with a probability below 1e-20.
     candidate_share = (size + 10 * math.sqrt(size) + 100) / max(points.size, 1)
-    draw_bound = min(int((candidate_share - 0.5) * 2**64), 2**63 - 1)
 
     def grow(candidates: pa.Table) -> pa.Table:
         tree_id = candidates["tree_id"][0].as_py()
@@ -71,18 +70,38 @@ def grow_trees(points: CountedFrame, settings: ModelSettings) -> DataFrame:
         )
 
     tasks = min(settings.trees, points.frame.sparkSession.sparkContext.defaultParallelism)
-    tree_ids = F.sequence(F.lit(0), F.lit(settings.trees - 1))
+    wallets = points.frame.withColumn("wallet", F.xxhash64(F.lit(seed), "wallet_address"))
     return (
-        points.frame.select(F.xxhash64(F.lit(seed), "wallet_address").alias("wallet"), *features)
-        .withColumn("tree_id", F.explode(tree_ids))
+        candidate_trees(wallets, settings.trees, candidate_share)
         .select("tree_id", F.xxhash64("wallet", "tree_id").alias("draw"), *features)
-        .where(F.col("draw") <= draw_bound)
         .repartition(tasks, "tree_id")
         .groupBy("tree_id")
         .applyInArrow(grow, FOREST)
     )
 
 
+def candidate_trees(wallets: DataFrame, trees: int, chance: float) -> DataFrame:
+    """Pair each hashed ``wallet`` with each ``tree_id`` independently, with the given chance.
+
+    The number of trees that a wallet skips before its first is geometric, and is drawn directly.
+    That settles nearly all wallets of a large table with one hash; only the others draw tree by
+    tree.
+    """
+
+    def uniform(*inputs: Column | str) -> Column:
+        return (F.shiftrightunsigned(F.xxhash64("wallet", *inputs), 11) + 1) / 2.0**53
+
+    log_miss = math.log1p(-chance) if chance < 1 else -math.inf
+    first, last = F.col("first_tree"), F.lit(trees - 1)
+    return (
+        wallets.withColumn("first_tree", F.floor(F.log(uniform(F.lit("first"))) / log_miss))
+        .where(first <= last)
+        .withColumn("tree_id", F.explode(F.sequence(F.least(first, last), last)))
+        .where((F.col("tree_id") == first) | (uniform("tree_id", F.lit("later")) <= chance))
+        .drop("first_tree")
+    )
+
+
 def forest_nodes(trees: DataFrame) -> DataFrame:
     """One row per node of each tree."""
     return trees.select("*", F.inline("nodes")).drop("nodes")
