@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from whalewake.model import answers
 from whalewake.operators import joins
 from whalewake.runtime import build_session
 
@@ -72,6 +73,20 @@ def watched(spark):
     return watch
 
 
+@pytest.fixture
+def scored_wallets(monkeypatch):
+    """How many wallets were scored for each table of answers."""
+    sizes, score = [], answers.wallet_profiles
+
+    def counting(*args):
+        profiles = score(*args)
+        sizes.append(profiles.size)
+        return profiles
+
+    monkeypatch.setattr(answers, "wallet_profiles", counting)
+    return sizes
+
+
 @pytest.fixture
 def stop_at(monkeypatch):
     """A context in which the job is killed when it calls a method, after ``first`` has run."""

@@ -50,6 +50,10 @@ class _OddRows(random.Random):
             "node_replies": [self.reply(number) for number in self.sample(range(99), 30)],
             "risk_requests": [self.request(number) for number in range(120)],
             "metadata_files": [{"file_id": 1, "body": metadata}],
+            "tip_polls": [
+                {"poll_id": number, "polled_at": START, "chain_tip": tip}
+                for number, tip in enumerate([None, NEW_BLOCKS[3], NEW_BLOCKS[1], None])
+            ],
         }
 
     def mostly(self, usual, *odd):

@@ -111,6 +111,14 @@ def test_each_transfer_log_is_decoded_or_rejected_for_its_first_fault(spark):
     ]
 
 
+def test_a_hash_is_measured_in_its_lower_case_spelling(spark):
+    dotted = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+    rows = [log(index=size, transaction_hash=dotted + "a" * size) for size in (62, 63)]
+    decoded, rejected = logs.split_logs(logs_frame(spark, rows))
+    assert values(decoded, "log_index") == [62]
+    assert values(rejected, "log_index", "reason") == [(63, "bad_hash")]
+
+
 def test_bytes_decode_like_their_hex_text(spark):
     text = log(units=500_000_000_000)
     binary = {

@@ -65,6 +65,36 @@ def test_empty_blocks_do_not_stall_ingest(spark, store):
     assert [ingest.ingest_next_blocks(source, store).rows_written for _ in range(2)] == [0, 1]
 
 
+def landed_at(spark, offsets, tip):
+    logs = [log(BLOCK + offset) for offset in offsets]
+    return landed(spark, logs, [fetch(n, BLOCK + n, tip=BLOCK + tip) for n in offsets])
+
+
+@pytest.mark.parametrize("job", [ingest.ingest_next_blocks, ingest.catch_up])
+@pytest.mark.parametrize("first_to_land", [[1], [1, 4]])
+def test_blocks_that_land_between_runs_behind_the_tip_are_stored(spark, store, job, first_to_land):
+    job(landed_at(spark, first_to_land, tip=5), store)
+    assert ingest.current_checkpoint(store) == BLOCK + max(first_to_land)
+    job(landed_at(spark, range(1, 7), tip=6), store)
+    assert stored_offsets(store) == list(range(7))
+
+
+def test_a_block_that_lands_very_late_stays_open_for_a_replay(spark, store):
+    far = 2 * ingest.LATE_BLOCKS
+    ingest.catch_up(landed_at(spark, [far], tip=far), store)
+    source = landed_at(spark, [-1, 1, far], tip=far)
+    assert ingest.catch_up(source, store) == []
+    assert ingest.ingest_late_blocks(source, store).rows_written == 1
+    assert ingest.ingest_late_blocks(source, store) is None
+    assert stored_offsets(store) == [0, 1, far]
+
+
+def test_a_run_reads_its_logs_once(spark, store, watched):
+    logs, passes = watched(logs_frame(spark, [log(7), log(BLOCK + 1), log(data="zz")]))
+    assert ingest.backfill(LandedLogs(logs, fetches_frame(spark, [fetch(1)])), store) == 2
+    assert (passes(), store.quarantine.read().count(), store.ledger.read().count()) == (1, 1, 3)
+
+
 def test_catching_up_jumps_long_gaps_and_ends_at_the_tip(spark, store):
     far = 10**12
     logs = [log(BLOCK + offset) for offset in (far - 2, far, far + 1)]
@@ -101,17 +131,19 @@ def test_a_backfill_adds_missed_transfers_once_and_changes_no_stored_one(spark,
     ]
 
 
-def test_a_replay_loads_recovered_blocks_once_and_updates_the_ledger(spark, store):
+def test_a_replay_loads_recovered_blocks_once_and_updates_the_ledger(spark, store, watched):
     fetches = [
         fetch(1, BLOCK - 1, error="busy"),
         fetch(2, BLOCK - 1),
         fetch(3, BLOCK - 2, error="busy"),
         fetch(4, BLOCK - 3),
     ]
-    source = landed(spark, [log(BLOCK - back) for back in (1, 2, 3)], fetches)
+    logs, passes = watched(logs_frame(spark, [log(BLOCK - back) for back in (1, 2, 3)]))
+    source = LandedLogs(logs, fetches_frame(spark, fetches))
     report = ingest.replay_skipped_blocks(source, store)
     assert values(report, "status", "transfers_added") == [("failed", 0), ("recovered", 1)]
     assert values(ingest.replay_skipped_blocks(source, store), "transfers_added") == [0, 0]
+    assert passes() == 1
     assert values(store.ledger.read(), "block_number", "status") == [
         (BLOCK - 2, "failed"),
         (BLOCK - 1, "recovered"),
@@ -161,3 +193,17 @@ def test_the_feature_table_counts_every_stored_transfer_once(spark, store, tmp_p
         (wallet(1), 2, 1.5, "unchanged"),
         (wallet(3), 1, 1.0, "unchanged"),
     ]
+
+
+def test_a_row_loaded_with_a_low_id_reaches_the_feature_table(spark, store, tmp_path):
+    table = FeatureTable(spark, tmp_path / "features")
+    table.merge(store.scan())
+    store.load(transfers_frame(spark, [transfer(5)]))
+    assert values(table.merge(store.scan()), "tx_count", "added_transfers") == [(2, 1)]
+
+
+def test_a_named_batch_is_counted_once(spark, tmp_path):
+    table, batch = FeatureTable(spark, tmp_path), transfers_frame(spark, [transfer(1)])
+    assert [values(table.merge_batch(batch, name), "tx_count") for name in "aab"] == [[1], [1], [2]]
+    with pytest.raises(ValueError, match="merge_batch"):
+        table.merge(batch)

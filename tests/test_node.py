@@ -8,9 +8,12 @@ import urllib.request
 
 import pytest
 
-from tests.rows import log, reply_body, values
+from tests.rows import START, log, replies_frame, reply_body, values
 from whalewake.jobs import ingest
+from whalewake.runtime import small_frame
+from whalewake.schemas import TIP_POLLS
 from whalewake.settings import USDC
+from whalewake.sources.logs import RecordedNode
 from whalewake.sources.node import JsonRpcNode, NodeLogs
 from whalewake.sources.store import TransferStore
 
@@ -66,7 +69,61 @@ def test_a_failing_block_is_skipped_and_fetched_again_later(spark, tmp_path):
     assert store.ledger.read().where("status = 'failed'").isEmpty()
 
 
-def test_the_json_rpc_client_runs_on_the_executors(spark):
+def test_a_failed_refetch_keeps_a_success_and_adds_its_attempt(spark, tmp_path):
+    store = TransferStore.create(spark, tmp_path)
+    for body in (reply_body(log()), None):
+        ingest.backfill(NodeLogs(spark, node_with({FIRST: body})), store)
+    assert store.ledger.read().collect() == [(FIRST, "ok", 2, 1, 1, "empty_body")]
+
+
+@pytest.mark.parametrize("raises", [False, True])
+def test_a_node_that_dies_after_telling_its_tip_fails_the_run(spark, tmp_path, raises):
+    class DyingNode:
+        tips = [FIRST + 9]
+
+        def tip(self):
+            if not self.tips:
+                raise ConnectionError("gone")
+            return self.tips.pop()
+
+        def get_logs(self, blocks, token):
+            if raises:
+                raise ConnectionError("gone")
+            return ((block, None) for block in blocks)
+
+    store = TransferStore.create(spark, tmp_path)
+    with pytest.raises(ConnectionError):
+        ingest.catch_up(NodeLogs(spark, DyingNode()), store)
+    assert ingest.current_checkpoint(store) == FIRST - 1
+    assert store.ledger.read().isEmpty()
+
+
+def test_the_client_gives_up_on_a_dead_node_but_not_on_one_slow_block(answer_with):
+    answer_with(*[TimeoutError()] * 3, '{"result": "0x11"}', '{"result": []}')
+    assert [block for block, _ in NODE.get_logs([16, 17], USDC)] == [16, 16, 16, 17]
+    sent = answer_with(*[ConnectionRefusedError()] * 6)
+    with pytest.raises(ConnectionError):
+        list(NODE.get_logs(range(1_000), USDC))
+    assert len(sent) == 6
+
+
+def test_a_recorded_node_is_unreachable_during_an_outage(spark, tmp_path):
+    tips = [FIRST + 1, None, FIRST]
+    rows = [{"poll_id": n, "polled_at": START, "chain_tip": tip} for n, tip in enumerate(tips)]
+    polls, store = small_frame(spark, rows, TIP_POLLS), TransferStore.create(spark, tmp_path)
+    bodies = ["<html>", reply_body(log()), reply_body(log())]
+    replies = replies_frame(spark, enumerate(bodies, FIRST))
+    with pytest.raises(ConnectionError):
+        ingest.catch_up(RecordedNode(replies, polls.where("poll_id < 2")), store)
+    ingest.catch_up(RecordedNode(replies, polls), store)
+    assert values(store.ledger.read(), "block_number", "status") == [
+        (FIRST, "failed"),
+        (FIRST + 1, "ok"),
+    ]
+
+
+def test_the_json_rpc_client_runs_on_the_executors(spark, answer_with):
+    answer_with('{"result": "0x1"}')
     # A data URL answers every request with its own content, without any network.
     node = JsonRpcNode("data:application/json," + urllib.parse.quote(reply_body(log(), log())))
     blocks = spark.range(FIRST, FIRST + 2).toDF("block_number")

@@ -8,6 +8,7 @@ import pytest
 from tests.comparing import assert_same, physical_plan, run_sql
 from tests.odd_tables import write_odd_tables
 from whalewake.plans.catalogue import PLANS
+from whalewake.sources.models import unless_unreadable
 from whalewake.sources.tables import SCHEMAS, table_path
 
 
@@ -92,3 +93,26 @@ def test_the_service_answers_without_any_model_or_metadata_files(spark, small_di
     answers = PLANS["wallet_risk"](spark, str(tmp_path))
     assert answers.select("status").distinct().collect() == [("model_offline",)]
     assert PLANS["service_stats"](spark, str(tmp_path)).first().model_version == "unknown"
+
+
+@pytest.mark.parametrize("damage", ["garbled", "emptied"])
+def test_a_damaged_model_is_an_error_unless_answers_say_so(spark, small_dir, tmp_path, damage):
+    folder = copy_tables(small_dir, tmp_path, ["model_trees"])
+    if damage == "garbled":
+        (tmp_path / "model_trees.parquet").write_text("damage that is made up for the test")
+    for name in ("anomaly_scores", "flagged_exposure"):
+        with pytest.raises(Exception, match="model_trees|no trees"):
+            PLANS[name](spark, folder)
+    answers = PLANS["wallet_risk"](spark, folder)
+    assert answers.select("status").distinct().collect() == [("model_offline",)]
+
+
+def test_a_passing_failure_is_not_taken_for_a_missing_model(spark):
+    lost = spark.range(1).selectExpr("raise_error('executor lost')")
+    with pytest.raises(Exception, match="executor lost"):
+        unless_unreadable("a model", lost.collect)
+
+
+def test_only_the_stored_keys_around_the_logged_blocks_are_read(spark, small_dir):
+    plan = physical_plan(PLANS["new_transfers"](spark, small_dir))
+    assert "GreaterThanOrEqual(block_number" in plan

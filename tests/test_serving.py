@@ -3,6 +3,7 @@
 import pytest
 
 from tests.comparing import assert_same, run_sql
+from tests.rows import request, requests_frame, values
 from whalewake.jobs import serving
 from whalewake.operators.whales import whale_alerts
 from whalewake.plans import dashboard_sql, risk_sql
@@ -38,3 +39,16 @@ def test_a_feature_table_answers_like_the_store(spark, small_dir, store, tmp_pat
     assert_same(answers, run_sql(risk_sql.WALLET_RISK, small_dir))
     stats = serving.service_stats(store, models, AS_OF, features)
     assert_same(stats, run_sql(dashboard_sql.SERVICE_STATS, small_dir))
+
+
+@pytest.mark.parametrize("with_features", [False, True])
+def test_one_request_scores_one_wallet(
+    spark, small_dir, store, tmp_path, no_broadcast, scored_wallets, with_features
+):
+    features, models = FeatureTable(spark, tmp_path / "features"), ModelFolder(spark, tmp_path)
+    features.merge(store.scan())
+    models.save(current_model(spark, small_dir))
+    requests = requests_frame(spark, [request(1, store.scan().first().sender_address)])
+    source = features if with_features else None
+    answers = serving.wallet_risk(requests, store, models, features=source)
+    assert (values(answers, "status"), scored_wallets) == (["ok"], [1])

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same, physical_plan
 from tests.rows import BLOCK, log, logs_frame, transfer, transfers_frame, tx_hash, values
 from whalewake.functions.blocks import BlockRange
-from whalewake.runtime import small_frame
+from whalewake.runtime import CountedFrame, small_frame
 from whalewake.schemas import LONG, RAW_LOGS, STRING, struct
 from whalewake.sources.block_table import BlockTable, touched_blocks
 from whalewake.sources.folders import Folder
@@ -128,9 +129,9 @@ def test_a_file_is_never_overwritten(spark, tmp_path):
 
 
 def test_upserts_and_removals_survive_the_merging_of_parts(spark, tmp_path):
-    table = KeyedTable(Folder(spark, tmp_path), PAIRS, "key", max_parts=2)
+    table = KeyedTable(Folder(spark, tmp_path), PAIRS, "key", buckets=2)
     expected = {}
-    for change in [{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {2: "e", 3: None}]:
+    for change in [{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {2: "e", 3: None}, {}, {}, {}]:
         rows = [{"key": key, "value": value} for key, value in change.items()]
         table.upsert(small_frame(spark, rows, PAIRS), removed=F.isnull("value"))
         expected = {key: value for key, value in (expected | change).items() if value}
@@ -140,6 +141,20 @@ def test_upserts_and_removals_survive_the_merging_of_parts(spark, tmp_path):
     assert not any(part in path for part in table.superseded_parts() for path in in_use)
 
 
+def test_no_upsert_rewrites_the_whole_table_and_a_lookup_reaches_the_scan(spark, tmp_path):
+    table = KeyedTable(Folder(spark, tmp_path), PAIRS, "key", buckets=4)
+    for version, size in enumerate([1_000, *[1] * 8]):
+        table.upsert(spark.range(size).selectExpr("id as key", f"'v{version}' as value"))
+    later_parts = sorted((tmp_path / "parts").iterdir())[1:]
+    assert max(pq.read_table(part).num_rows for part in later_parts) < 300
+    assert dict(table.read().groupBy("value").count().collect()) == {"v0": 999, "v8": 1}
+
+    found = table.lookup(CountedFrame(spark.range(1), 1))
+    assert found.collect() == [(0, "v8")]
+    assert "EqualTo(_bucket," in physical_plan(found)
+    assert table.lookup(CountedFrame(spark.range(500, 1_500), 1_000)).count() == 500
+
+
 def test_an_upsert_that_stops_before_its_journal_entry_is_invisible(spark, tmp_path, stop_at):
     table = KeyedTable(Folder(spark, tmp_path), PAIRS, "key")
     table.upsert(small_frame(spark, [{"key": 1, "value": "old"}], PAIRS), note={"batch": 1})

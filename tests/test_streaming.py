@@ -4,12 +4,24 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same, run_sql
-from tests.rows import BLOCK, log, logs_frame, transfer, transfers_frame, values, wallet
+from tests.rows import (
+    BLOCK,
+    log,
+    logs_frame,
+    request,
+    requests_frame,
+    transfer,
+    transfers_frame,
+    values,
+    wallet,
+)
 from whalewake.jobs.ingest import ingest_logs
+from whalewake.operators.metadata import ModelInfo
 from whalewake.plans import decoding_sql, streams
 from whalewake.plans import streams_sql as sql
 from whalewake.plans.workspace import ON_CHAIN_COLUMNS, current_model, model_info
-from whalewake.schemas import TRANSFERS
+from whalewake.schemas import RISK_REQUESTS, TRANSFERS
+from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 from whalewake.sources.store import TransferStore
@@ -22,6 +34,8 @@ class CrashingSchedule(Schedule):
     """Dies after the sink has taken its first batch, before Spark can note that it has."""
 
     def start(self, stream, handle_batch, output_mode="append"):
+        assert output_mode != "complete"
+
         def handle_and_die(batch):
             handle_batch(batch)
             raise RuntimeError("stopped by the test")
@@ -46,12 +60,14 @@ def run_roughly(spark, small_dir, tmp_path):
         for number, half in enumerate([1, 0, 1] if redeliver else [1, 0]):
             arriving = table.filter([key % 2 == half for key in keys])
             pq.write_table(arriving, source / f"{number}.parquet")
-        stream = read_stream(spark, str(source), SCHEMAS[table_name], files_per_batch=1)
+        stream = read_stream(spark, str(source), SCHEMAS[table_name], bytes_per_batch=1)
         with pytest.raises(Exception, match="stopped by the test"):
             start(stream, CrashingSchedule(progress, None)).awaitTermination()
         query = start(stream, Schedule(progress, None))
         query.awaitTermination()
         assert len(query.recentProgress) >= 2
+        states = query.lastProgress.stateOperators
+        assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
 
     return run
 
@@ -83,11 +99,22 @@ def test_whale_feed(small_dir, sink, run_roughly):
     assert_same(feed.read().drop("block_era"), run_sql(sql.STREAM_WHALE_FEED, small_dir))
 
 
-def test_a_table_that_spreads_blocks_over_files_arrives_in_whole_blocks(spark, small_dir, tmp_path):
-    scattered = read_table(spark, small_dir, "raw_logs").repartition(3)
-    scattered.write.parquet(table_path(tmp_path, "raw_logs"))
-    stored = streams.stream_ingest(spark, str(tmp_path), files_per_batch=2)
+@pytest.mark.parametrize("files", [1, 12])
+def test_any_log_table_arrives_in_bounded_batches_of_whole_blocks(
+    spark, small_dir, tmp_path, monkeypatch, files
+):
+    scattered, path = read_table(spark, small_dir, "raw_logs"), table_path(tmp_path, "raw_logs")
+    scattered.repartition(files).write.parquet(path)
+    batches = []
+
+    def counting(batch, *args, **kwargs):
+        batches.append(batch.count())
+        ingest_logs(batch, *args, **kwargs)
+
+    monkeypatch.setattr(logs, "ingest_logs", counting)
+    stored = streams.stream_ingest(spark, str(tmp_path), bytes_per_batch=30_000)
     assert_same(stored, run_sql(sql.STREAM_INGEST, small_dir))
+    assert max(batches) < 0.7 * sum(batches)
 
 
 def test_wallet_features(small_dir, sink, run_roughly):
@@ -96,16 +123,41 @@ def test_wallet_features(small_dir, sink, run_roughly):
     assert_same(table.read(), run_sql(sql.STREAM_WALLET_FEATURES, small_dir))
 
 
-def test_wallet_risk(spark, small_dir, sink, run_roughly):
+def test_wallet_risk(spark, small_dir, sink, run_roughly, tmp_path):
     transfers, model = read_table(spark, small_dir, "transfers"), current_model(spark, small_dir)
-    run_roughly(
-        "risk_requests",
-        lambda rows, schedule: wallets.stream_wallet_risk(rows, transfers, model, sink, schedule),
-        redeliver=True,
-    )
+    features = FeatureTable(spark, tmp_path / "features")
+
+    def start(rows, schedule):
+        return wallets.stream_wallet_risk(rows, lambda: transfers, features, model, sink, schedule)
+
+    run_roughly("risk_requests", start, redeliver=True)
     assert_same(wallets.read_answers(sink), run_sql(sql.STREAM_WALLET_RISK, small_dir))
 
 
+def test_a_new_wallet_is_found_without_a_restart_and_scored_alone(
+    spark, small_dir, sink, tmp_path, no_broadcast, scored_wallets
+):
+    store, inbox = TransferStore.create(spark, tmp_path / "store"), tmp_path / "requests"
+    inbox.mkdir()
+    query = wallets.stream_wallet_risk(
+        read_stream(spark, str(inbox), RISK_REQUESTS),
+        store.scan,
+        FeatureTable(spark, tmp_path / "features"),
+        current_model(spark, small_dir),
+        sink,
+        Schedule(str(tmp_path / "progress"), cadence_seconds=0),
+    )
+    try:
+        for number in (1, 2):
+            store.load(transfers_frame(spark, [transfer(number, sender=number)]))
+            requests_frame(spark, [request(number, wallet(2))]).write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    answers = values(wallets.read_answers(sink), "request_id", "status")
+    assert (answers, sum(scored_wallets)) == ([(1, "not_found"), (2, "ok")], 1)
+
+
 def test_threat_watchlist(spark, small_dir, sink, run_roughly):
     model, table = current_model(spark, small_dir), wallets.watchlist_table(sink)
     run_roughly(
@@ -124,6 +176,18 @@ def test_service_stats(spark, small_dir, sink, run_roughly):
     assert_same(metrics.published_stats(journal), run_sql(sql.STREAM_SERVICE_STATS, small_dir))
 
 
+def test_a_sender_becomes_eligible_once_however_its_rows_are_batched(spark, sink, tmp_path):
+    source, journal = str(tmp_path / "source"), Journal(sink)
+    schedule, published = Schedule(str(tmp_path / "progress"), None), []
+    for senders in ([1, 2, 2, 3], [1, 1, 2, 4], [1, 3]):
+        batch = transfers_frame(spark, [transfer(0, sender=sender) for sender in senders])
+        batch.write.parquet(source, "append")
+        stream = read_stream(spark, source, TRANSFERS)
+        metrics.stream_service_stats(stream, ModelInfo, journal, schedule).awaitTermination()
+        published.append(metrics.published_stats(journal).first()[:2])
+    assert published == [(4, 1), (8, 2), (10, 3)]
+
+
 def test_volume_windows(small_dir, sink, run_roughly):
     table = metrics.volume_windows_table(sink)
     run_roughly("transfers", lambda rows, when: metrics.stream_volume_windows(rows, table, when))

@@ -24,7 +24,7 @@ from whalewake.sources.models import ModelFolder
 from whalewake.sources.node import JsonRpcNode, NodeLogs
 from whalewake.sources.store import TransferStore
 from whalewake.streaming import logs, metrics, wallets
-from whalewake.streaming.runner import FILES_PER_BATCH, Schedule, read_stream
+from whalewake.streaming.runner import BYTES_PER_BATCH, Schedule, read_stream
 
 logger = logging.getLogger(__name__)
 
@@ -82,8 +82,9 @@ def _backfill(spark: SparkSession, args: Args) -> None:
 
 
 def _replay(spark: SparkSession, args: Args) -> DataFrame | None:
-    """Recover the blocks that ingest had to skip."""
+    """Recover the blocks that ingest had to skip, and those that arrived long after it passed."""
     source, store = _source_and_store(spark, args)
+    ingest.ingest_late_blocks(source, store, now=args.now)
     if isinstance(source, LandedLogs):
         return ingest.replay_skipped_blocks(source, store, args.now)
     logger.info("%d transfers written", ingest.refetch_failed_blocks(source, store, args.now))
@@ -150,7 +151,7 @@ def _risk(spark: SparkSession, args: Args) -> DataFrame:
 def _stream(spark: SparkSession, args: Args) -> None:
     """Run a streaming job from a folder of arriving files into a sink."""
     schema = _STREAM_SCHEMAS[args.job]
-    rows = read_stream(spark, args.source, schema, args.format, args.files_per_batch)
+    rows = read_stream(spark, args.source, schema, args.format, args.bytes_per_batch)
     schedule = Schedule(args.progress, None if args.once else args.cadence)
     _start_stream(rows, Folder(spark, args.sink), schedule, args).awaitTermination()
 
@@ -178,12 +179,14 @@ def _start_stream(rows: DataFrame, sink: Folder, schedule: Schedule, args: Args)
             model_info = ModelFolder(spark, args.model).info
             return metrics.stream_service_stats(rows, model_info, Journal(sink), schedule)
         case "watchlist" if args.model:
-            model, watchlist = ModelFolder(spark, args.model).load(), wallets.watchlist_table(sink)
+            model = ModelFolder(spark, args.model).tables().current()
+            watchlist = wallets.watchlist_table(sink)
             return wallets.stream_threat_watchlist(rows, model, watchlist, schedule)
-        case "risk" if args.model and args.store:
-            model = ModelFolder(spark, args.model).load()
-            return wallets.stream_wallet_risk(rows, _transfers(spark, args), model, sink, schedule)
-    raise SystemExit("the stats, watchlist and risk streams need --model, and risk also --store")
+        case "risk" if args.model and args.store and args.features:
+            model = ModelFolder(spark, args.model).tables().current()
+            store, features = TransferStore(spark, args.store), FeatureTable(spark, args.features)
+            return wallets.stream_wallet_risk(rows, store.scan, features, model, sink, schedule)
+    raise SystemExit("stats, watchlist and risk need --model; risk also --store and --features")
 
 
 def _transfers(spark: SparkSession, args: Args) -> DataFrame:
@@ -227,7 +230,7 @@ def _parser() -> argparse.ArgumentParser:
 
     incremental, backfill = add(_ingest, "store"), add(_backfill, "store")
     incremental.add_argument("--catch-up", action="store_true", help="repeat up to the chain tip")
-    incremental.add_argument("--max-blocks", type=int, help="per run: 5, or an era to catch up")
+    incremental.add_argument("--max-blocks", type=int, help="per run: 5, and more to catch up")
     for fetching in (incremental, backfill, add(_replay, "store")):
         fetching.add_argument("--logs", help=f"landed logs; else ask the node, {NODE_URL_VARIABLE}")
         fetching.add_argument("--fetches", help="the Parquet record of fetch attempts")
@@ -271,11 +274,11 @@ def _parser() -> argparse.ArgumentParser:
     for path in ("source", "sink", "progress"):
         stream.add_argument(path)
     stream.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    stream.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
     stream.add_argument("--cadence", type=int, default=settings.CADENCE_SECONDS, help="in seconds")
     stream.add_argument("--once", action="store_true", help="stop after what has arrived")
-    stream.add_argument("--model")
-    stream.add_argument("--store")
+    for option in ("--model", "--store", "--features"):
+        stream.add_argument(option)
 
     plan = add(_plan)
     plan.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")

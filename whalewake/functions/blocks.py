@@ -1,6 +1,9 @@
 """Block ranges and the eras that partition stored tables."""
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +35,8 @@ class BlockRange:
 
 
 ALL_BLOCKS = BlockRange()
+
+
+def in_any(ranges: Sequence[BlockRange]) -> Column:
+    """A filter on ``block_number`` for several ranges, or none, that reaches file scans."""
+    return reduce(operator.or_, [span.contains() for span in ranges], F.lit(False))

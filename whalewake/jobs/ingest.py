@@ -1,27 +1,42 @@
 """Getting logs into the transfer store: incrementally, as a backfill, or after failures."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import usd_sum
-from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
+from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, in_any
 from whalewake.operators import ledger
-from whalewake.operators.joins import join_lookup
-from whalewake.operators.logs import logs_as_text, split_logs
+from whalewake.operators.logs import (
+    classify_logs,
+    filter_transfer_logs,
+    logs_as_text,
+    split_classified,
+)
 from whalewake.operators.transactions import EVENT_KEY, distinct_events, first_logs
-from whalewake.runtime import CountedFrame, concurrently, materialize
+from whalewake.runtime import (
+    CountedFrame,
+    concurrently,
+    empty_frame,
+    materialize,
+    materialize_measured,
+)
+from whalewake.schemas import TRANSFERS
 from whalewake.settings import BLOCKS_PER_RUN, ERA_BLOCKS
-from whalewake.sources.block_table import BlockTable, touched_blocks
+from whalewake.sources.block_table import touched_blocks
 from whalewake.sources.logs import Delivery, LandedLogs, LogSource
-from whalewake.sources.node import NodeLogs
 from whalewake.sources.store import TransferStore
 
 logger = logging.getLogger(__name__)
 
+# Every run looks this far back for blocks that arrived out of order: about a day of the chain.
+LATE_BLOCKS = 43_200
+
 
 @dataclass(frozen=True)
 class IngestRun:
@@ -32,58 +47,45 @@ class IngestRun:
 
 
 def ingest_logs(
-    logs: DataFrame,
-    store: TransferStore,
-    *aggregates: Column,
-    within: BlockRange | None = None,
-    now: datetime | None = None,
+    logs: DataFrame, store: TransferStore, *aggregates: Column, now: datetime | None = None
 ) -> CountedFrame:
     """Quarantine the unusable Transfer logs, store the new transfers, and return those.
 
-    The logs must be whole blocks, or a later log could be taken for a transaction's first. A caller
-    that knows a narrow range ``within`` which they lie saves a pass over them. ``aggregates`` over
-    a transaction's logs fill the store's extra columns.
+    The logs must be whole blocks, or a later log could be taken for a transaction's first. They are
+    read once. ``aggregates`` over a transaction's logs fill the store's extra columns.
     """
-    blocks = _blocks_to_compare(logs, within, store.transfers, store.quarantine)
-    decoded, rejected = split_logs(logs, store.token)
-    batch = distinct_events(decoded) if store.key == EVENT_KEY else first_logs(decoded, *aggregates)
-    added, _ = concurrently(
-        logs.sparkSession,
-        lambda: store.append(batch, blocks, now),
-        lambda: store.quarantine.append_unseen(rejected, blocks),
-    )
-    return added
+    return _Batch.of(filter_transfer_logs(logs, store.token), store).write(aggregates, now)
 
 
 def ingest_delivery(
-    delivery: Delivery,
-    store: TransferStore,
-    now: datetime | None = None,
-    within: BlockRange | None = None,
-) -> int:
-    """Store the blocks that did not fail, and return the number of transfers written.
+    delivery: Delivery, store: TransferStore, now: datetime | None = None, status: str | None = None
+) -> CountedFrame:
+    """Store the blocks that did not fail, and return the transfers written.
 
-    The ledger shows every block's outcome only once the transfers are safely stored.
+    The ledger shows every block's outcome, or the given ``status``, only once the transfers are
+    safely stored.
     """
-    logs, fetches, bad_replies = delivery.logs, delivery.fetches, delivery.bad_replies
-
-    def store_sound_blocks() -> int:
-        sound = ledger.without_failed_blocks(logs, fetches)
-        return ingest_logs(sound, store, within=within, now=now).size
+    fetches, bad_replies = delivery.fetches, delivery.bad_replies
+    batch = _Batch.of(ledger.without_failed_blocks(delivery.logs, fetches), store)
+
+    def stage_ledger() -> Callable[[], None]:
+        entries = ledger.block_outcomes(fetches, batch.classified)
+        if store.ledger:
+            earlier = store.ledger.read().where(in_any([*batch.blocks, *touched_blocks(fetches)]))
+            entries = ledger.with_earlier_outcomes(entries, earlier, delivery.new_attempts)
+        if status:
+            entries = entries.withColumn("status", F.lit(status))
+        return store.ledger.stage(entries)
 
     def keep_bad_replies() -> None:
         if bad_replies is not None:
-            blocks = _blocks_to_compare(bad_replies, within, store.bad_replies)
-            store.bad_replies.append_unseen(bad_replies, blocks)
-
-    written, publish_ledger, _ = concurrently(
-        logs.sparkSession,
-        store_sound_blocks,
-        lambda: store.ledger.stage(ledger.block_ledger(fetches, logs, store.token)),
-        keep_bad_replies,
+            store.bad_replies.append_unseen(bad_replies, touched_blocks(bad_replies))
+
+    added, publish_ledger, _ = concurrently(
+        fetches.sparkSession, lambda: batch.write((), now), stage_ledger, keep_bad_replies
     )
     publish_ledger()
-    return written
+    return added
 
 
 def ingest_next_blocks(
@@ -92,20 +94,32 @@ def ingest_next_blocks(
     max_blocks: int = BLOCKS_PER_RUN,
     now: datetime | None = None,
 ) -> IngestRun | None:
-    """One incremental run over the blocks after the checkpoint; None if the store is at the tip."""
-    blocks = ledger.next_blocks(current_checkpoint(store), source.tip(), max_blocks)
-    return _run(source, store, blocks, now) if blocks else None
+    """One incremental run over the blocks after the checkpoint; None if there is nothing to do.
+
+    The checkpoint never passes the last block that the source has. Recent blocks that arrived out
+    of order, behind it, are picked up as well and count towards the rows written.
+    """
+    checkpoint = current_checkpoint(store)
+    blocks = ledger.next_blocks(checkpoint, source.tip(after=checkpoint), max_blocks)
+    late = ingest_late_blocks(source, store, LATE_BLOCKS, now)
+    if not blocks:
+        return late
+    run = _run(source, store, blocks, now)
+    return IngestRun(blocks, run.rows_written + late.rows_written) if late else run
 
 
 def catch_up(
     source: LogSource,
     store: TransferStore,
-    max_blocks: int = ERA_BLOCKS,
+    max_blocks: int | None = None,
     now: datetime | None = None,
 ) -> list[IngestRun]:
-    """Run after run, up to the tip as it was at the start."""
-    checkpoint, tip = current_checkpoint(store), source.tip()
-    runs = []
+    """Run after run, up to the tip as it was at the start; by default of the source's own size."""
+    max_blocks = source.catch_up_blocks if max_blocks is None else max_blocks
+    checkpoint = current_checkpoint(store)
+    tip = source.tip(after=checkpoint)
+    late = ingest_late_blocks(source, store, LATE_BLOCKS, now)
+    runs = [late] if late else []
     while blocks := ledger.next_blocks(checkpoint, tip, max_blocks):
         runs.append(_run(source, store, blocks, now))
         checkpoint = blocks.last
@@ -115,6 +129,33 @@ def catch_up(
     return runs
 
 
+def ingest_late_blocks(
+    source: LogSource,
+    store: TransferStore,
+    look_back: int | None = None,
+    now: datetime | None = None,
+) -> IngestRun | None:
+    """Ingest the open blocks that the source has by now; None if there are none.
+
+    A block is open if incremental ingest has passed it and the ledger has no entry for it. Only the
+    last ``look_back`` blocks are examined, or all since the first run.
+    """
+    if not store.runs:
+        return None
+    start, checkpoint = store.runs.entry(1)["checkpoint"], current_checkpoint(store)
+    first = start if look_back is None else max(start, checkpoint - look_back)
+    passed = BlockRange(first + 1, checkpoint)
+    seen = store.ledger.read().where(passed.contains())
+    late, count = materialize_measured(
+        source.available(passed).distinct().join(seen, "block_number", "left_anti"), F.count("*")
+    )
+    if not count:
+        return None
+    written = ingest_delivery(source.deliver_blocks(late), store, now).size
+    logger.info("%d late blocks: %d transfers written", count, written)
+    return IngestRun(passed, written)
+
+
 def current_checkpoint(store: TransferStore) -> int:
     """The last block that incremental ingest has dealt with.
 
@@ -133,12 +174,12 @@ def backfill(
     now: datetime | None = None,
 ) -> int:
     """Replay any block range, whatever the checkpoint; return the number of transfers added."""
-    return ingest_delivery(source.deliver(blocks), store, now)
+    return ingest_delivery(source.deliver(blocks), store, now).size
 
 
 def ingest_replies(replies: DataFrame, store: TransferStore, now: datetime | None = None) -> int:
     """Store the logs of a node's recorded replies, and return the number of transfers written."""
-    return ingest_delivery(Delivery.from_replies(replies, now), store, now)
+    return ingest_delivery(Delivery.from_replies(replies, now), store, now).size
 
 
 def ingest_mixed_forms(
@@ -158,34 +199,38 @@ def ingest_mixed_forms(
 def replay_skipped_blocks(
     source: LandedLogs, store: TransferStore, now: datetime | None = None
 ) -> DataFrame:
-    """Load the blocks whose first fetch failed but a later one did not; report on each of them."""
-    skipped = CountedFrame.of(ledger.skipped_blocks(source.fetches))
-    statuses = skipped.select("block_number", "status")
-    logs = join_lookup(source.logs, statuses, "block_number", "inner")
-    fetches = join_lookup(source.fetches, statuses, "block_number", "left_semi")
-    recovered = materialize(logs.where("status = 'recovered'").drop("status"))
-    outcome = F.when(F.col("status") == "failed", "failed").otherwise("recovered")
-    entries = ledger.block_ledger(fetches, recovered, store.token).withColumn("status", outcome)
-    added, publish_ledger = concurrently(
-        logs.sparkSession,
-        lambda: ingest_logs(recovered, store, now=now).frame,
-        lambda: store.ledger.stage(entries),
+    """Load the blocks whose first fetch failed but a later one did not; report on each of them.
+
+    Logs are read only around the recovered blocks that the ledger does not show as loaded.
+    """
+    skipped = materialize(ledger.skipped_blocks(source.fetches))
+    loaded = store.ledger.read().where("status != 'failed'")
+    pending, recovered, failed = materialize_measured(
+        skipped.join(loaded, "block_number", "left_anti"),
+        F.count_if(F.col("status") == "recovered"),
+        F.count_if(F.col("status") == "failed"),
     )
-    publish_ledger()
+    added = empty_frame(skipped.sparkSession, TRANSFERS)
+    if recovered:
+        delivery = source.deliver_blocks(pending.where("status = 'recovered'"))
+        added = ingest_delivery(delivery, store, now, "recovered").frame
+    if failed:
+        without_logs = LandedLogs(source.logs.limit(0), source.fetches)
+        ingest_delivery(without_logs.deliver_blocks(pending.where("status = 'failed'")), store, now)
 
     gains = added.groupBy("block_number").agg(
         F.count("*").alias("transfers_added"), usd_sum("adjusted_amount").alias("volume_usd")
     )
-    report = skipped.frame.join(gains, "block_number", "left")
+    report = skipped.join(gains, "block_number", "left")
     return report.fillna(0, ["transfers_added", "volume_usd"])
 
 
 def refetch_failed_blocks(
-    source: NodeLogs, store: TransferStore, now: datetime | None = None
+    source: LogSource, store: TransferStore, now: datetime | None = None
 ) -> int:
-    """Ask the node again for every block that the ledger lists as failed."""
+    """Ask the source again for every block that the ledger lists as failed."""
     failed = store.ledger.read().where("status = 'failed'")
-    return ingest_delivery(source.deliver_blocks(failed), store, now)
+    return ingest_delivery(source.deliver_blocks(failed), store, now).size
 
 
 def _run(
@@ -193,7 +238,7 @@ def _run(
 ) -> IngestRun:
     if not store.runs:
         store.runs.record({"checkpoint": blocks.first - 1})
-    written = ingest_delivery(source.deliver(blocks), store, now, within=blocks)
+    written = ingest_delivery(source.deliver(blocks), store, now).size
     store.runs.record(
         {"first_block": blocks.first, "checkpoint": blocks.last, "rows_written": written}
     )
@@ -201,10 +246,43 @@ def _run(
     return IngestRun(blocks, written)
 
 
-def _blocks_to_compare(
-    batch: DataFrame, within: BlockRange | None, *tables: BlockTable
-) -> list[BlockRange]:
-    """The block ranges in which the tables might already hold rows of the batch."""
-    if within:
-        return [within]
-    return touched_blocks(batch) if any(table.eras() for table in tables) else []
+@dataclass(frozen=True)
+class _Batch:
+    """Some logs, decoded once and stored, with the block ranges in which they lie."""
+
+    classified: DataFrame
+    blocks: list[BlockRange]
+    n_usable: int
+    n_rejected: int
+    store: TransferStore
+
+    @classmethod
+    def of(cls, logs: DataFrame, store: TransferStore) -> Self:
+        classified, first, last, *counts = materialize_measured(
+            classify_logs(logs, store.token),
+            F.min("block_number"),
+            F.max("block_number"),
+            F.count("decoded"),
+            F.count("rejected"),
+        )
+        is_narrow = first is not None and last - first < ERA_BLOCKS
+        blocks = [BlockRange(first, last)] if is_narrow else touched_blocks(classified)
+        return cls(classified, blocks, *counts, store)
+
+    def write(self, aggregates: Sequence[Column], now: datetime | None) -> CountedFrame:
+        """Add to the store and to its quarantine, and return the transfers written."""
+        store, spark = self.store, self.classified.sparkSession
+        decoded, rejected = split_classified(self.classified, store.token)
+
+        def append() -> CountedFrame:
+            if not self.n_usable:
+                return CountedFrame(empty_frame(spark, store.transfers.schema), 0)
+            if store.key == EVENT_KEY:
+                return store.append(distinct_events(decoded), self.blocks, now)
+            return store.append(first_logs(decoded, *aggregates), self.blocks, now)
+
+        def quarantine() -> None:
+            if self.n_rejected:
+                store.quarantine.append_unseen(rejected, self.blocks)
+
+        return concurrently(spark, append, quarantine)[0]

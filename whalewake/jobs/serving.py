@@ -12,6 +12,7 @@ from whalewake.functions.blocks import BlockRange
 from whalewake.model import answers
 from whalewake.operators import stats, whales
 from whalewake.operators.features import sender_totals
+from whalewake.operators.lookups import requested_wallets
 from whalewake.settings import DEFAULT_ALERT_LIMIT, MAX_ALERT_LIMIT, WHALE_THRESHOLD_USD
 from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.models import ModelFolder
@@ -56,5 +57,6 @@ def wallet_risk(
 ) -> DataFrame:
     """Answer requests with the model in force; as of its last merge if ``features`` is given."""
     if features:
-        return answers.risk_of_senders(requests, features.read(), models.load(), now)
+        senders = features.lookup(requested_wallets(requests))
+        return answers.risk_of_senders(requests, senders, models.load(), now)
     return answers.wallet_risk(requests, store.scan(), models.load(), now)

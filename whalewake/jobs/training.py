@@ -21,10 +21,10 @@ from whalewake.sources.models import ModelFolder
 logger = logging.getLogger(__name__)
 
 KNOWN_LIMITATIONS = (
-    "The features cover outgoing transfers, so a wallet that only receives is never scored.",
-    "Blocks that were not ingested make their senders look less active than they are.",
-    "The share of flagged wallets is a setting, not an estimate from confirmed cases.",
-    "Exchanges, bridges and other services are unusual by nature and tend to be flagged.",
+    "A store keeps one transfer per transaction by default, so batched payments are undercounted.",
+    "A transaction that was loaded under two spellings of its hash counts twice until a repair.",
+    "Counts and volumes are lifetime totals, so alerts grow with a model's age.",
+    "Each tree sees a few hundred wallets, so all beyond their extremes get much the same score.",
 )
 
 
@@ -91,7 +91,7 @@ def retrain_if_stale(
     retrained = False
     if model is None:
         retrained = _train(wallets, models, settings, now).model is not None
-        model = models.load()
+        model = models.tables().current()
 
     unscored = {"risk_score": F.expr("double(null)"), "threat_alert": F.expr("boolean(null)")}
     scored = score_wallets(wallets.frame, model) if model else wallets.frame.withColumns(unscored)

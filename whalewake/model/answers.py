@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from whalewake.functions.clock import timestamp_of
 from whalewake.functions.identifiers import lookup_address
 from whalewake.model.scoring import RiskModel, classify_wallets, score_wallets
-from whalewake.operators.features import sender_features
 from whalewake.operators.joins import join_lookup
-from whalewake.operators.lookups import ANSWER_NAMES, activity_columns, transfers_for_requests
+from whalewake.operators.lookups import (
+    ANSWER_NAMES,
+    activity_columns,
+    requested_senders,
+    transfers_for_requests,
+)
 from whalewake.operators.ordering import running_totals
 from whalewake.runtime import CountedFrame
 
@@ -37,14 +41,13 @@ def wallet_risk(
     requests: DataFrame, transfers: DataFrame, model: RiskModel | None, now: datetime | None = None
 ) -> DataFrame:
     """Answer a table of requests from the current transfers."""
-    senders = sender_features(transfers_for_requests(requests, transfers))
-    return risk_of_senders(requests, senders, model, now)
+    return risk_of_senders(requests, requested_senders(requests, transfers), model, now)
 
 
 def risk_of_senders(
     requests: DataFrame, senders: DataFrame, model: RiskModel | None, now: datetime | None = None
 ) -> DataFrame:
-    """Answer a table of requests from the features of at least the requested senders."""
+    """Answer a table of requests from the features of the requested senders."""
     profiles = wallet_profiles(senders, model)
     answers = answer_requests(requests, profiles, model_online=model is not None)
     return answers.withColumn("evaluated_at", timestamp_of(now))

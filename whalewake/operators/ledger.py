@@ -94,9 +94,14 @@ def without_failed_blocks(logs: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def block_ledger(fetches: DataFrame, logs: DataFrame, token: Token = USDC) -> DataFrame:
     """One row per block that was fetched or has logs: ``ok``, ``empty`` or ``failed``."""
+    return block_outcomes(fetches, logs.withColumn("is_transfer", is_transfer_log(token)))
+
+
+def block_outcomes(fetches: DataFrame, logs: DataFrame) -> DataFrame:
+    """The :func:`block_ledger` of logs that are already marked with ``is_transfer``."""
     failure_order = F.when(F.isnotnull("error_text"), F.struct("fetched_at", "fetch_id"))
     fetched = fetch_status(fetches, F.max_by("error_text", failure_order).alias("last_error"))
-    transfer_position = F.when(is_transfer_log(token), F.col("log_index"))
+    transfer_position = F.when(F.col("is_transfer"), F.col("log_index"))
     landed = logs.groupBy("block_number").agg(F.count_distinct(transfer_position).alias("events"))
     failed = F.col("status") == "failed"
     status = F.when(failed, "failed").when(F.col("events") > 0, "ok").otherwise("empty")
@@ -114,6 +119,23 @@ def block_ledger(fetches: DataFrame, logs: DataFrame, token: Token = USDC) -> Da
     )
 
 
+def with_earlier_outcomes(entries: DataFrame, earlier: DataFrame, new_attempts: bool) -> DataFrame:
+    """Ledger entries merged with the stored ones of their blocks. No failure undoes a success.
+
+    With ``new_attempts`` the attempts add up. Otherwise the entries count a block's whole history.
+    """
+    total = "{0} + coalesce(old.{0}, 0) as {0}" if new_attempts else "greatest({0}, old.{0}) as {0}"
+    stored = earlier.selectExpr("block_number", "struct(*) as old")
+    return entries.join(stored, "block_number", "left").selectExpr(
+        "block_number",
+        "if(status != 'ok' and old.status != 'failed', old.status, status) as status",
+        total.format("attempts"),
+        total.format("failed_attempts"),
+        "greatest(events, old.events) as events",
+        "coalesce(last_error, old.last_error) as last_error",
+    )
+
+
 def skipped_blocks(fetches: DataFrame) -> DataFrame:
     """The blocks whose first fetch failed, as ``recovered`` if a later one succeeded."""
     first_failed = F.min_by(F.isnotnull("error_text"), F.struct("fetched_at", "fetch_id"))

@@ -72,19 +72,49 @@ def decode_amounts(logs: DataFrame, token: Token = USDC) -> DataFrame:
 def split_logs(logs: DataFrame, token: Token = USDC) -> tuple[DataFrame, DataFrame]:
     """The token's Transfer logs in two parts: the usable ones decoded, the others with a reason.
 
-    Zero amounts, self-transfers and the zero address are usable. Columns beyond those of a log
-    are carried over to the decoded part.
+    Zero amounts, self-transfers and the zero address are usable.
     """
     amount = amounts.amount_bytes("data")
     checked = filter_transfer_logs(logs, token).withColumn("reason", _fault(amount, token))
-    carried = [name for name in logs.columns if name not in REJECTED_LOGS.names]
     decoded = (
         checked.where("reason is null")
         .withColumn("raw_amount", amounts.raw_amount(amount))
-        .select(*_POSITION, *_identifiers(), "raw_amount", *carried)
+        .select(*_POSITION, *_identifiers(), "raw_amount")
         .withColumn("adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals))
     )
-    return decoded, checked.where("reason is not null").drop(*carried)
+    return decoded, checked.where("reason is not null")
+
+
+def classify_logs(logs: DataFrame, token: Token = USDC) -> DataFrame:
+    """Every log in the narrow form that ingest stores once, for all its outputs to read.
+
+    ``is_transfer`` marks the token's Transfer logs. A usable one is ``decoded``, any other is kept
+    as ``rejected``, with its reason. Columns beyond those of a log are carried over.
+    """
+    amount, is_transfer = amounts.amount_bytes("data"), F.col("is_transfer")
+    decoded = F.struct(*_identifiers(), amounts.raw_amount(amount).alias("raw_amount"))
+    return (
+        logs.withColumn("is_transfer", is_transfer_log(token))
+        .withColumn("reason", F.when(is_transfer, _fault(amount, token)))
+        .select(
+            *_POSITION,
+            is_transfer,
+            F.when(is_transfer & F.isnull("reason"), decoded).alias("decoded"),
+            F.when(F.isnotnull("reason"), F.struct(*REJECTED_LOGS.names)).alias("rejected"),
+            *[name for name in logs.columns if name not in REJECTED_LOGS.names],
+        )
+    )
+
+
+def split_classified(classified: DataFrame, token: Token = USDC) -> tuple[DataFrame, DataFrame]:
+    """The two parts of :func:`split_logs`, from a result of :func:`classify_logs`."""
+    decoded = (
+        classified.where("decoded is not null")
+        .select("*", "decoded.*")
+        .drop("is_transfer", "decoded", "rejected")
+        .withColumn("adjusted_amount", amounts.scaled_amount(F.col("raw_amount"), token.decimals))
+    )
+    return decoded, classified.where("rejected is not null").select("rejected.*")
 
 
 def decode_transfers(logs: DataFrame, token: Token = USDC) -> DataFrame:
@@ -100,7 +130,7 @@ def rejected_logs(logs: DataFrame, token: Token = USDC) -> DataFrame:
 def _fault(amount: Column, token: Token) -> Column:
     """The first reason why a Transfer log with these bytes of data is unusable, or null."""
     topic_missing = F.isnull(F.get("topics", 1)) | F.isnull(F.get("topics", 2))
-    hash_length = F.length("transaction_hash") - hex_prefix_length("transaction_hash") + 2
+    hash_length = F.length(F.lower("transaction_hash")) - hex_prefix_length("transaction_hash") + 2
     return (
         F.when(topic_missing, "missing_topic")
         .when(F.isnull(amount), "bad_data")

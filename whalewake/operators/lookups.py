@@ -26,20 +26,32 @@ def validate_addresses(requests: DataFrame) -> DataFrame:
     )
 
 
+def requested_wallets(requests: DataFrame) -> CountedFrame:
+    """The distinct valid addresses among some requests, as ``sender_address``."""
+    addresses = requests.select(lookup_address("wallet_address").alias("sender_address"))
+    return CountedFrame.of(addresses.dropna().distinct())
+
+
 def transfers_for_requests(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     """At least all transfers sent by the requested wallets.
 
     If few wallets are requested, the others' transfers are dropped at the scan. Otherwise that
     would take a shuffle of its own, and it is cheaper to aggregate them along.
     """
-    wanted = CountedFrame.of(
-        requests.select(lookup_address("wallet_address").alias("sender_address")).distinct()
-    )
+    wanted = requested_wallets(requests)
     if not can_broadcast(wanted):
         return transfers
     return join_lookup(transfers, wanted, "sender_address", "left_semi")
 
 
+def requested_senders(requests: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The features of exactly those requested wallets that have sent anything."""
+    wanted = requested_wallets(requests)
+    if can_broadcast(wanted):
+        return sender_features(join_lookup(transfers, wanted, "sender_address", "left_semi"))
+    return sender_features(transfers).join(wanted.frame.toDF("wallet_address"), "wallet_address")
+
+
 def activity_columns() -> list[Column]:
     """A wallet's key and features under the names they have in an answer."""
     features = [F.col(feature).alias(name) for feature, name in ANSWER_NAMES.items()]
@@ -48,7 +60,7 @@ def activity_columns() -> list[Column]:
 
 def wallet_lookup(requests: DataFrame, transfers: DataFrame) -> DataFrame:
     """The outgoing activity behind each valid request; zeros for a wallet that sent nothing."""
-    senders = sender_features(transfers_for_requests(requests, transfers))
+    senders = requested_senders(requests, transfers)
     valid = validate_addresses(requests).where("is_valid")
     return (
         join_lookup(valid, CountedFrame.of(senders.select(activity_columns())), "lookup_address")

@@ -4,12 +4,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from whalewake.functions.blocks import BlockRange, block_era
+from whalewake.functions.blocks import BlockRange, block_era, in_any
 from whalewake.operators import logs, replies, transactions
 from whalewake.plans.workspace import AS_OF, logged_transfers, new_store
-from whalewake.runtime import scratch_path
+from whalewake.runtime import materialize, scratch_path
 from whalewake.schemas import TRANSFERS
 from whalewake.sources import logs as landing
+from whalewake.sources.block_table import touched_blocks
 from whalewake.sources.tables import read_table
 
 SCANNED_LOGS = BlockRange(49_999_991, 51_999_994)
@@ -24,7 +25,7 @@ def scan_logs(spark: SparkSession, data_dir: str, blocks: BlockRange = SCANNED_L
 
 def parse_node_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every good node reply into raw logs, and quarantine the other replies."""
-    checked = replies.parse_replies(read_table(spark, data_dir, "node_replies"))
+    checked = materialize(replies.parse_replies(read_table(spark, data_dir, "node_replies")))
     new_store(spark).bad_replies.append_unseen(replies.rejected_replies(checked))
     return replies.reply_logs(checked)
 
@@ -76,7 +77,8 @@ def dedup_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged transactions that are not stored yet, under any spelling of their hash."""
-    stored = read_table(spark, data_dir, "transfers")
+    logged_blocks = touched_blocks(read_table(spark, data_dir, "raw_logs"))
+    stored = read_table(spark, data_dir, "transfers").where(in_any(logged_blocks))
     return transactions.new_transfers(logged_transfers(spark, data_dir), stored)
 
 

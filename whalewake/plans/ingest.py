@@ -10,7 +10,7 @@ from whalewake.jobs import ingest, maintenance
 from whalewake.plans.workspace import AS_OF, ON_CHAIN_COLUMNS, loaded_store, new_store
 from whalewake.runtime import scratch_path
 from whalewake.schemas import STRING
-from whalewake.sources.logs import LandedLogs
+from whalewake.sources.logs import LandedLogs, RecordedNode
 from whalewake.sources.tables import read_table, read_tables
 
 SCANNED_TRANSFERS = BlockRange(47_500_000, 48_999_999)
@@ -43,6 +43,19 @@ def incremental_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF
     return store.scan().select(*ON_CHAIN_COLUMNS, "block_era")
 
 
+def live_node_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Catch the store up with a recorded node, skipping the blocks that it had no good reply for.
+
+    A run fails while the node is unreachable, and changes nothing. So the store is what a run at
+    the last answered poll makes of it; if no poll was answered, it stays as it is.
+    """
+    replies, polls = read_tables(spark, data_dir, "node_replies", "tip_polls")
+    store, answered = loaded_store(spark, data_dir), polls.where("chain_tip is not null")
+    if not answered.isEmpty():
+        ingest.catch_up(RecordedNode(replies, answered), store, now=now)
+    return store.scan().select(*ON_CHAIN_COLUMNS, "block_era")
+
+
 def backfill_ingest(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Replay all landed blocks into the store; ``is_new`` marks the transfers that were missing."""
     store = loaded_store(spark, data_dir)

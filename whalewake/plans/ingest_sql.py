@@ -1,6 +1,7 @@
 """The results of :mod:`whalewake.plans.ingest`, stated in DuckDB SQL."""
 
 from whalewake.plans.decoding_sql import NEW_TRANSFERS
+from whalewake.plans.operations_sql import INGEST_CHECKPOINT
 from whalewake.plans.shared_sql import (
     BLOCK_ERA,
     CLOCK,
@@ -34,6 +35,15 @@ where block_number > (select coalesce(nullif(max(block_number), 0), 47025285) fr
     and block_number <= (select max(chain_tip) from block_fetches)
 """
 
+LIVE_NODE_INGEST = f"""
+with {REPLY_LOGS}, {decoding("first_reply_logs")}
+select {ON_CHAIN_COLUMNS}, {BLOCK_ERA} as block_era from transfers
+union all
+select {ON_CHAIN_COLUMNS}, {BLOCK_ERA}
+from first_logs
+where block_number between ({INGEST_CHECKPOINT}) + 1 and (select max(chain_tip) from tip_polls)
+"""
+
 BACKFILL_INGEST = f"""
 with {FAILED_BLOCKS}
 select {ON_CHAIN_COLUMNS}, false as is_new from transfers

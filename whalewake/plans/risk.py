@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whalewake.model import answers, investigation, monitoring, scoring
 from whalewake.operators.features import sender_features
-from whalewake.plans.workspace import AS_OF, current_model
+from whalewake.plans.workspace import AS_OF, current_model, model_if_readable
 from whalewake.sources.models import ModelTables
 from whalewake.sources.tables import read_table, read_tables
 
@@ -20,7 +20,7 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def wallet_risk(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Answer every risk request with the current model and the current transfers."""
     requests, transfers = read_tables(spark, data_dir, "risk_requests", "transfers")
-    return answers.wallet_risk(requests, transfers, current_model(spark, data_dir), now)
+    return answers.wallet_risk(requests, transfers, model_if_readable(spark, data_dir), now)
 
 
 def point_in_time_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ ON_CHAIN_COLUMNS = (
     "block_number, transaction_hash, sender_address, receiver_address, raw_amount, adjusted_amount"
 )
 
-NORMALIZED_HASH = "'0x' || regexp_replace(lower(transaction_hash), '^0x', '')"
+# DuckDB would lower-case U+0130 to one character, where Unicode has two.
+_LOWER_HASH = "lower(replace(transaction_hash, chr(304), 'i' || chr(775)))"
+NORMALIZED_HASH = f"'0x' || regexp_replace({_LOWER_HASH}, '^0x', '')"
 
 IS_TRANSFER_LOG = """(
     lower(address) = '0x833589fcd6edb6e08f4c7c32d4f71b54bda02913'

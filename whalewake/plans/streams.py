@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from whalewake.operators.logs import filter_transfer_logs
 from whalewake.plans.workspace import (
     AS_OF,
     ON_CHAIN_COLUMNS,
@@ -13,30 +14,34 @@ from whalewake.plans.workspace import (
     new_store,
 )
 from whalewake.runtime import scratch_path
+from whalewake.sources.feature_table import FeatureTable
+from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 from whalewake.sources.logs import land_logs
 from whalewake.sources.tables import SCHEMAS, read_table, table_path
 from whalewake.streaming import logs, metrics, wallets
-from whalewake.streaming.runner import FILES_PER_BATCH, Schedule, read_stream
+from whalewake.streaming.runner import BYTES_PER_BATCH, Schedule, read_stream
+
+_LANDED_FILE_BYTES = 128 << 20
 
 
 def stream_ingest(
     spark: SparkSession,
     data_dir: str,
-    files_per_batch: int = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
     now: datetime = AS_OF,
 ) -> DataFrame:
     """Stream the logs into an empty store, each transaction once."""
-    arriving, store = _log_stream(spark, data_dir, files_per_batch), new_store(spark)
+    arriving, store = _log_stream(spark, data_dir, bytes_per_batch), new_store(spark)
     logs.stream_ingest(arriving, store, _drain(spark), now).awaitTermination()
     return store.scan().select(*ON_CHAIN_COLUMNS, "block_era")
 
 
 def stream_whale_feed(
-    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """A live feed of whale alerts from the logs, one per transaction."""
-    arriving = _log_stream(spark, data_dir, files_per_batch)
+    arriving = _log_stream(spark, data_dir, bytes_per_batch)
     feed = logs.whale_feed_table(new_folder(spark, "whale-feed"))
     logs.stream_whale_feed(arriving, feed, _drain(spark)).awaitTermination()
     return feed.read().drop("block_era")
@@ -54,8 +59,11 @@ def stream_wallet_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the risk requests as they arrive."""
     requests = _stream(spark, data_dir, "risk_requests")
     transfers, model = read_table(spark, data_dir, "transfers"), current_model(spark, data_dir)
+    features = FeatureTable(spark, scratch_path(spark, "features"))
     folder = new_folder(spark, "answers")
-    wallets.stream_wallet_risk(requests, transfers, model, folder, _drain(spark)).awaitTermination()
+    wallets.stream_wallet_risk(
+        requests, lambda: transfers, features, model, folder, _drain(spark)
+    ).awaitTermination()
     return wallets.read_answers(folder)
 
 
@@ -95,16 +103,17 @@ def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def _log_stream(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """The log table in bounded batches of whole blocks.
+def _log_stream(spark: SparkSession, data_dir: str, bytes_per_batch: int) -> DataFrame:
+    """The token's logs in bounded batches of whole blocks.
 
-    A table may spread a block over any of its files, so one that exceeds a batch is landed anew.
+    A table may spread a block over any of its files, so the logs are first landed as a fetcher
+    would land them: in files of whole blocks, each a small part of a batch.
     """
-    path, table = table_path(data_dir, "raw_logs"), read_table(spark, data_dir, "raw_logs")
-    if len(table.inputFiles()) > files_per_batch:
-        path = scratch_path(spark, "landing")
-        land_logs(table, path, "parquet", whole_blocks=True)
-    return read_stream(spark, path, table.schema, files_per_batch=files_per_batch)
+    table, path = read_table(spark, data_dir, "raw_logs"), scratch_path(spark, "landing")
+    table_bytes = Folder(spark, table_path(data_dir, "raw_logs")).size()
+    files = 1 + int(table_bytes / min(bytes_per_batch / 2, _LANDED_FILE_BYTES))
+    land_logs(filter_transfer_logs(table), path, "parquet", files)
+    return read_stream(spark, path, table.schema, bytes_per_batch=bytes_per_batch)
 
 
 def _drain(spark: SparkSession) -> Schedule:

@@ -9,12 +9,13 @@ from whalewake.jobs import training
 from whalewake.jobs.ingest import ingest_logs
 from whalewake.model import fitting, scaler
 from whalewake.model.answers import wallet_risk
-from whalewake.model.scoring import score_wallets, threshold_of
+from whalewake.model.scoring import threshold_of
 from whalewake.operators import metadata, stats
 from whalewake.plans.wallets import wallet_features
 from whalewake.plans.workspace import (
     AS_OF,
     current_model,
+    model_if_readable,
     model_info,
     new_folder,
     new_model_folder,
@@ -62,12 +63,11 @@ def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
-    """Train and save a model, then score the training wallets with what was saved."""
+    """Train and save a model, and return the scores that it gives its training wallets."""
     models = new_model_folder(spark)
     fit = training.train_risk_model(read_table(spark, data_dir, "transfers"), models, now=now)
-    saved = models.load()
-    return score_wallets(fit.scored, saved).select(
-        "wallet_address", *FEATURES, "risk_score", threshold_of(saved), "threat_alert"
+    return fit.scored.select(
+        "wallet_address", *FEATURES, "risk_score", threshold_of(fit.model), "threat_alert"
     )
 
 
@@ -84,7 +84,7 @@ def logs_to_wallet_risk(spark: SparkSession, data_dir: str, now: datetime = AS_O
     store, models = new_store(spark), new_model_folder(spark)
     ingest_logs(read_table(spark, data_dir, "raw_logs"), store, now=now)
     training.train_risk_model(store.scan(), models, now=now)
-    model = models.load()
+    model = models.tables().current()
     answers = wallet_risk(read_table(spark, data_dir, "risk_requests"), store.scan(), model, now)
     threshold = F.when(F.col("status") == "ok", threshold_of(model))
     return answers.drop("evaluated_at").withColumn("threshold", threshold)
@@ -105,7 +105,7 @@ def two_sided_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the current model to a folder, and return its nodes as loaded from there."""
     models = new_model_folder(spark)
-    models.save(current_model(spark, data_dir))
+    models.save(model_if_readable(spark, data_dir))
     return models.tables().current_nodes()
 
 

@@ -1,12 +1,9 @@
 """Wallets without a model: their features, their flows, and lookups of submitted addresses."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from whalewake.operators import features, flows, lookups
-from whalewake.operators.transactions import conform_transfers, new_transfers
-from whalewake.plans.workspace import AS_OF, logged_transfers
+from whalewake.plans.decoding import new_transfers
 from whalewake.runtime import CountedFrame, scratch_path
 from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.tables import read_table, read_tables
@@ -43,13 +40,11 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_summary(CountedFrame.of(wallet_features(spark, data_dir)))
 
 
-def upsert_wallet_features(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+def upsert_wallet_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the feature table from the store, then merge the newly logged transfers into it."""
-    stored = read_table(spark, data_dir, "transfers")
     table = FeatureTable(spark, scratch_path(spark, "features"))
-    table.merge(stored)
-    batch = new_transfers(logged_transfers(spark, data_dir), stored)
-    return table.merge(conform_transfers(batch, now, first_id=(table.last_id() or 0) + 1).frame)
+    table.merge(read_table(spark, data_dir, "transfers"))
+    return table.merge_batch(new_transfers(spark, data_dir), "raw_logs")
 
 
 def wallet_flows(spark: SparkSession, data_dir: str) -> DataFrame:

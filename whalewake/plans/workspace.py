@@ -49,8 +49,13 @@ def logged_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_model(spark: SparkSession, data_dir: str) -> RiskModel | None:
-    """The newest of the saved models; None if there is none that can be read."""
-    return unless_unreadable("a model", lambda: ModelTables.read(spark, data_dir).current())
+    """The newest of the saved models; None if none was saved. An unreadable one is an error."""
+    return ModelTables.read(spark, data_dir).current()
+
+
+def model_if_readable(spark: SparkSession, data_dir: str) -> RiskModel | None:
+    """Like :func:`current_model`, for results that themselves show a model to be offline."""
+    return unless_unreadable("a model", lambda: current_model(spark, data_dir))
 
 
 def model_info(spark: SparkSession, data_dir: str) -> ModelInfo:

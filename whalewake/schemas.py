@@ -46,6 +46,8 @@ BLOCK_FETCHES = struct(
 
 NODE_REPLIES = struct(reply_id=LONG, block_number=LONG, body=STRING)
 
+TIP_POLLS = struct(poll_id=LONG, polled_at=TIMESTAMP, chain_tip=LONG)
+
 REJECTED_REPLIES = struct(NODE_REPLIES, reason=STRING)
 
 TRANSFERS = struct(

@@ -1,14 +1,12 @@
 """Append-only Parquet tables of rows that belong to a block, partitioned by era."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era
+from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era, in_any
 from whalewake.operators.joins import join_lookup
 from whalewake.runtime import CountedFrame, empty_frame
 from whalewake.schemas import LONG, struct
@@ -53,8 +51,7 @@ class BlockTable:
         rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         if ALL_BLOCKS in blocks:
             return rows
-        wanted = reduce(operator.or_, [span.contains() for span in blocks])
-        return rows.where(F.col("block_era").between(eras[0], eras[-1]) & wanted)
+        return rows.where(F.col("block_era").between(eras[0], eras[-1]) & in_any(blocks))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, in block order so that file statistics can prune."""

@@ -1,11 +1,13 @@
 """The stored table of wallet features, which stands in for an index on the sender."""
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
-from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame, materialize_measured
+from whalewake.runtime import CountedFrame
 from whalewake.schemas import LONG, STRING, USD_TOTAL, struct
 from whalewake.settings import FEATURES
 from whalewake.sources.folders import Folder
@@ -19,34 +21,59 @@ _WALLET_TOTALS = struct(
 class FeatureTable:
     """Every sender's features, kept current without going through all transfers again.
 
-    The table remembers the highest transfer id that it has counted. The store hands out ids in
-    rising order, so the rows above it are exactly the newly ingested ones, late blocks included.
-    Merge between ingest runs, not during one, whose files do not all appear at the same instant.
+    The table remembers what it has counted by name: the files of a store, which only ever gains
+    files, and the batches that it was handed. Ids and block numbers play no part, so it does not
+    matter in which order rows are loaded. The names change together with the totals.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = KeyedTable(Folder(spark, path), _WALLET_TOTALS, "wallet_address")
+        self._name_lists = Folder(spark, path) / "counted"
 
     def merge(self, transfers: DataFrame) -> DataFrame:
-        """Add the stored transfers that are not counted yet, and rewrite only their senders.
+        """Add the files of a whole store or table that are not counted yet; no others are read.
 
-        Returns the whole table, with what this merge did to each wallet.
+        Returns the whole feature table, with what this merge did to each wallet.
         """
+        # A file goes by its folder and name, which stay the same if the store is moved.
+        files = {"/".join(path.split("/")[-2:]) for path in transfers.inputFiles()}
+        if not files and not transfers.isEmpty():
+            raise ValueError("these transfers are not read from files; use merge_batch")
+        new = files - self._counted()
+        if new and new != files:
+            name = F.substring_index(transfers.metadataColumn("_metadata")["file_path"], "/", -2)
+            transfers = transfers.where(name.isin(new))
+        return self._add(transfers, new)
+
+    def merge_batch(self, transfers: DataFrame, name: str) -> DataFrame:
+        """Like :meth:`merge` for any transfers. A batch of the same name is not added again."""
+        return self._add(transfers, {name} - self._counted())
+
+    def read(self) -> DataFrame:
+        """Every sender with its features, and whether it is eligible for training."""
+        return _features(self._table.read())
+
+    def lookup(self, wallets: CountedFrame) -> DataFrame:
+        """The rows of :meth:`read` for some distinct addresses, without reading all the others."""
+        return _features(self._table.lookup(wallets))
+
+    def _counted(self) -> set[str]:
         progress = self._table.note()
-        merge = progress.get("merge", 0) + 1
-        if progress:
-            transfers = transfers.where(F.col("transfer_id") > progress["last_id"])
-        batch, size, last_id = materialize_measured(
-            sender_totals(transfers, F.max("transfer_id").alias("last_id")),
-            F.count("*"),
-            F.max("last_id"),
-        )
-        if size:
-            senders = CountedFrame(batch.select("wallet_address"), size)
-            known = join_lookup(self._table.read(), senders, "wallet_address", "left_semi")
+        return set(json.loads(self._name_lists.read_text(progress["counted"])) if progress else [])
+
+    def _add(self, transfers: DataFrame, names: set[str]) -> DataFrame:
+        merge = self._table.note().get("merge", 0) + 1
+        if names:
+            totals = sender_totals(transfers).withColumn("added", F.col("tx_count"))
+            if self._table:
+                batch = CountedFrame.of(totals)
+                known = self._table.lookup(batch.select("wallet_address"))
+                totals = _add_totals(batch.frame, known)
+            counted = f"{uuid.uuid4().hex}.json"
+            self._name_lists.write_text(counted, json.dumps(sorted(self._counted() | names)))
             self._table.upsert(
-                _add_totals(batch, known).withColumn("merge", F.lit(merge).cast("long")),
-                note={"merge": merge, "last_id": last_id},
+                totals.withColumn("merge", F.lit(merge).cast("long")),
+                note={"merge": merge, "counted": counted},
             )
         added = F.when(F.col("merge") == merge, F.col("added")).otherwise(0)
         action = (
@@ -54,20 +81,14 @@ class FeatureTable:
             .when(added == F.col("tx_count"), "inserted")
             .otherwise("updated")
         )
-        return self._features(added.alias("added_transfers"), action.alias("merge_action"))
+        report = added.alias("added_transfers"), action.alias("merge_action")
+        return _features(self._table.read(), *report)
 
-    def read(self) -> DataFrame:
-        """Every sender with its features, and whether it is eligible for training."""
-        return self._features()
 
-    def last_id(self) -> int | None:
-        """The highest transfer id counted so far."""
-        return self._table.note().get("last_id")
-
-    def _features(self, *columns: Column) -> DataFrame:
-        return totals_as_features(self._table.read()).select(
-            "wallet_address", *FEATURES, is_eligible().alias("eligible"), *columns
-        )
+def _features(totals: DataFrame, *columns: Column) -> DataFrame:
+    return totals_as_features(totals).select(
+        "wallet_address", *FEATURES, is_eligible().alias("eligible"), *columns
+    )
 
 
 def _add_totals(batch: DataFrame, known: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        file_system, path = self._locate(self.path)
+        return file_system.getContentSummary(path).getLength()
+
     def read_text(self, name: str) -> str:
         file_system, path = self._locate(f"{self.path}/{name}")
         stream = file_system.open(path)

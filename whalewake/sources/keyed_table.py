@@ -8,33 +8,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from whalewake.runtime import empty_frame
+from whalewake.operators.joins import join_lookup
+from whalewake.runtime import CountedFrame, empty_frame
 from whalewake.schemas import BOOLEAN, LONG, struct
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 
-MAX_PARTS = 32
+BUCKETS = 32
+# Up to so many wanted keys become a filter that Parquet's statistics can answer.
+_PUSHED_KEYS = 256
 
 
 class KeyedTable:
-    """An upsert writes only the changed rows, as a new part; readers take each key's newest row.
+    """An upsert writes the changed rows as a new part; readers take each key's newest row.
 
-    The journal lists the parts in force. When there are ``max_parts`` of them they are merged into
-    one, so reading stays cheap however long a stream runs.
+    Keys are hashed into buckets, and each part is laid out by bucket and key, so a lookup of a few
+    keys skips most files and pages. Once there are as many parts as buckets, every upsert also
+    takes one bucket's rows along, each bucket in turn. Older parts are thereby superseded one by
+    one, and no upsert ever rewrites the whole table. The journal lists the parts in force.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, key: str, max_parts: int = MAX_PARTS
+        self, folder: Folder, schema: StructType, key: str, buckets: int = BUCKETS
     ) -> None:
         self.schema = schema
         self.key = key
-        self._max_parts = max_parts
+        self._buckets = buckets
         self._parts = folder / "parts"
         self._journal = Journal(folder / "journal")
 
+    def __bool__(self) -> bool:
+        """Whether anything has been upserted."""
+        return bool(self._journal)
+
     def read(self) -> DataFrame:
         """The table as of now. Later upserts do not change the returned frame."""
-        return self._merged(self._state()["parts"])
+        return self._current(lambda rows: rows).select(self.schema.names)
+
+    def lookup(self, keys: CountedFrame) -> DataFrame:
+        """The rows of some distinct keys. Other rows are dropped at the scan, or not even read."""
+        wanted = keys.renamed(self.key)
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if wanted.size > _PUSHED_KEYS:
+                return join_lookup(rows, wanted, self.key, "left_semi")
+            found = wanted.frame.select(self.key, self._bucket()).collect()
+            in_buckets = F.col("_bucket").isin({bucket for _, bucket in found})
+            return rows.where(in_buckets & F.col(self.key).isin([key for key, _ in found]))
+
+        return self._current(narrow).select(self.schema.names)
 
     def note(self) -> dict[str, Any]:
         """What the last upsert recorded together with its rows."""
@@ -54,11 +76,25 @@ class KeyedTable:
     ) -> Callable[[], None]:
         """Write an upsert's files, and return the function that makes them visible."""
         state = self._state()
-        parts, version = state["parts"], state["version"]
-        if len(parts) >= self._max_parts:
-            parts = [self._write_part(self._merged(parts), version, None)]
-        parts = [*parts, self._write_part(rows, version + 1, removed)]
-        entry = {"version": version + 1, "parts": parts, "note": note or {}}
+        version = state["version"] + 1
+        part = rows.select(
+            *self.schema.names,
+            self._bucket().alias("_bucket"),
+            F.lit(version).cast("long").alias("_version"),
+            (F.lit(False) if removed is None else removed).alias("_removed"),
+        )
+        if version > self._buckets:
+            # These rows keep their old version, so a changed row of the same key still wins.
+            in_turn = F.col("_bucket") == version % self._buckets
+            part = part.unionByName(self._current(lambda stored: stored.where(in_turn)))
+        name = f"{version:010d}-{uuid.uuid4().hex}"
+        laid_out = part.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", self.key)
+        laid_out.write.parquet((self._parts / name).path)
+
+        parts = [*state["parts"], name]
+        if version >= 2 * self._buckets:
+            parts = parts[-self._buckets :]
+        entry = {"version": version, "buckets": self._buckets, "parts": parts, "note": note or {}}
         return lambda: self._journal.record(entry)
 
     def superseded_parts(self) -> list[str]:
@@ -68,25 +104,24 @@ class KeyedTable:
         return [(self._parts / name).path for name in self._parts.names() if name < oldest]
 
     def _state(self) -> dict[str, Any]:
-        return self._journal.latest() or {"version": 0, "parts": [], "note": {}}
-
-    def _write_part(self, rows: DataFrame, version: int, removed: Column | None) -> str:
-        name = f"{version:010d}-{uuid.uuid4().hex}"
-        rows.select(
-            *self.schema.names,
-            F.lit(version).cast("long").alias("_version"),
-            (F.lit(False) if removed is None else removed).alias("_removed"),
-        ).write.parquet((self._parts / name).path)
-        return name
-
-    def _merged(self, parts: list[str]) -> DataFrame:
-        spark = self._parts.spark
+        state = self._journal.latest()
+        if state and state.get("buckets") != self._buckets:
+            raise ValueError(f"{self._parts.path} is not laid out in {self._buckets} buckets")
+        return state or {"version": 0, "parts": [], "note": {}}
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self._buckets))
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The newest stored row of each key that ``narrow`` keeps, unless it is a removal."""
+        spark, parts = self._parts.spark, self._state()["parts"]
+        stored = struct(self.schema, _bucket=LONG, _version=LONG, _removed=BOOLEAN)
         if not parts:
-            return empty_frame(spark, self.schema)
-        stored = struct(self.schema, _version=LONG, _removed=BOOLEAN)
-        rows = spark.read.schema(stored).parquet(*[(self._parts / name).path for name in parts])
+            return empty_frame(spark, stored)
+        paths = [(self._parts / name).path for name in parts]
+        rows = narrow(spark.read.schema(stored).parquet(*paths))
         if len(parts) > 1:
             values = F.struct(*[name for name in stored.names if name != self.key])
             newest = rows.groupBy(self.key).agg(F.max_by(values, "_version").alias("newest"))
             rows = newest.select(self.key, "newest.*")
-        return rows.where("not _removed").select(self.schema.names)
+        return rows.where("not _removed")

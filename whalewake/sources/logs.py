@@ -1,4 +1,4 @@
-"""What ingest needs from a source of logs, and the source that reads landed files."""
+"""What ingest needs from a source of logs, and the sources that read tables."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,24 +7,32 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
+from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, in_any
 from whalewake.operators import replies
-from whalewake.operators.ledger import chain_tip
-from whalewake.runtime import materialize
+from whalewake.operators.joins import join_lookup
+from whalewake.runtime import CountedFrame, materialize
 from whalewake.schemas import RAW_LOGS
+from whalewake.settings import ERA_BLOCKS
+from whalewake.sources.block_table import touched_blocks
 from whalewake.sources.folders import appending
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The logs of some whole blocks, with the attempts that were made to fetch them."""
+    """The logs of some whole blocks, with the attempts that were made to fetch them.
+
+    The fetches are the blocks' whole history, unless they are ``new_attempts`` made just now.
+    """
 
     logs: DataFrame
     fetches: DataFrame
     bad_replies: DataFrame | None = None
+    new_attempts: bool = False
 
     @classmethod
-    def from_replies(cls, node_replies: DataFrame, now: datetime | None = None) -> Self:
+    def from_replies(
+        cls, node_replies: DataFrame, now: datetime | None = None, new_attempts: bool = False
+    ) -> Self:
         """Each block's logs from its first good reply. The replies are read and parsed once."""
         bad_body = F.when(F.isnotnull("reason"), F.col("body"))
         checked = materialize(replies.parse_replies(node_replies).withColumn("body", bad_body))
@@ -33,49 +41,105 @@ class Delivery:
             replies.reply_logs(replies.first_good_replies(checked, outcomes)).drop("reply_id"),
             replies.reply_fetches(outcomes, now),
             replies.rejected_replies(outcomes),
+            new_attempts,
         )
 
 
 class LogSource(Protocol):
-    """Somewhere to get logs from, by block range."""
+    """Somewhere to get logs from. Any method raises if the source cannot be reached."""
+
+    # How many blocks a run should take when catching up: a stop repeats at most that many.
+    catch_up_blocks: int
 
-    def tip(self) -> int | None:
-        """The chain's newest block, if known. Raises if the source cannot be reached."""
+    def tip(self, after: int) -> int | None:
+        """The newest block that can be delivered; it may be None if none lies above ``after``."""
 
     def next_block(self, after: int) -> int | None:
         """The first block above ``after`` that the source may have anything for."""
 
+    def available(self, blocks: BlockRange) -> DataFrame:
+        """The ``block_number``, at least once, of each block in a range that the source has."""
+
     def deliver(self, blocks: BlockRange) -> Delivery:
-        """Everything that the source has for these blocks."""
+        """Everything that the source has for a range of blocks."""
+
+    def deliver_blocks(self, blocks: DataFrame) -> Delivery:
+        """Everything that it has for scattered blocks, given as a ``block_number`` column."""
 
 
 @dataclass(frozen=True)
 class LandedLogs:
-    """Logs that a fetcher has landed in a table, and its record of fetch attempts."""
+    """Logs that a fetcher has landed in a table, and its record of fetch attempts.
+
+    The fetcher must land a block's logs at once, and before it records the successful fetch.
+    """
 
     logs: DataFrame
     fetches: DataFrame
+    catch_up_blocks: int = ERA_BLOCKS
 
-    def tip(self) -> int | None:
-        return chain_tip(self.fetches)
+    def tip(self, after: int) -> int | None:
+        """The last landed block up to the chain's tip, which a fetcher usually trails."""
+        chain_tip = self.fetches.agg(F.max("chain_tip")).scalar()
+        landed = self.available(BlockRange(after + 1)).where(F.col("block_number") <= chain_tip)
+        return landed.agg(F.max("block_number")).first()[0]
 
     def next_block(self, after: int) -> int | None:
-        blocks = self.logs.select("block_number").union(self.fetches.select("block_number"))
-        return blocks.where(F.col("block_number") > after).agg(F.min("block_number")).first()[0]
+        return self.available(BlockRange(after + 1)).agg(F.min("block_number")).first()[0]
+
+    def available(self, blocks: BlockRange) -> DataFrame:
+        numbers = self.logs.select("block_number").union(self.fetches.select("block_number"))
+        return numbers.where(blocks.contains())
 
     def deliver(self, blocks: BlockRange) -> Delivery:
         return Delivery(self.logs.where(blocks.contains()), self.fetches.where(blocks.contains()))
 
+    def deliver_blocks(self, blocks: DataFrame) -> Delivery:
+        return Delivery(*_rows_of_blocks(blocks, self.logs, self.fetches))
+
+
+@dataclass(frozen=True)
+class RecordedNode:
+    """A node's recorded ``replies`` for blocks, and its answers to the ``polls`` for its tip.
+
+    It behaves as the node did at the last poll: if that got no answer, it cannot be reached.
+    """
+
+    replies: DataFrame
+    polls: DataFrame
+    catch_up_blocks: int = ERA_BLOCKS
+
+    def tip(self, after: int) -> int | None:
+        """The highest tip reported so far, since a tip can step back."""
+        last_answer = F.max_by("chain_tip", F.struct("polled_at", "poll_id"))
+        last, highest = self.polls.agg(last_answer, F.max("chain_tip")).first()
+        if last is None:
+            raise ConnectionError("the node did not report its newest block")
+        return highest
+
+    def next_block(self, after: int) -> int | None:
+        return self.available(BlockRange(after + 1)).agg(F.min("block_number")).first()[0]
+
+    def available(self, blocks: BlockRange) -> DataFrame:
+        return self.replies.select("block_number").where(blocks.contains())
+
+    def deliver(self, blocks: BlockRange) -> Delivery:
+        return Delivery.from_replies(self.replies.where(blocks.contains()))
+
+    def deliver_blocks(self, blocks: DataFrame) -> Delivery:
+        return Delivery.from_replies(*_rows_of_blocks(blocks, self.replies))
+
 
 def land_logs(
-    logs: DataFrame, path: str, file_format: str = "json", whole_blocks: bool = False
+    logs: DataFrame, path: str, file_format: str = "json", files: int | None = None
 ) -> None:
     """Add logs to a landing folder; as JSON, one log per line.
 
-    A folder that feeds a stream needs ``whole_blocks``, so that no block is spread over two files.
+    For a folder that feeds a stream, give the number of ``files``. They get about equal shares of
+    the logs, each a narrow range of whole blocks.
     """
-    if whole_blocks:
-        logs = logs.repartitionByRange("block_number")
+    if files:
+        logs = logs.repartitionByRange(files, "block_number")
     appending(logs.select(RAW_LOGS.names)).format(file_format).save(path)
 
 
@@ -85,3 +149,10 @@ def scan_logs(
     """The landed logs of a block range. A missing folder or a broken line is an error."""
     reader = spark.read.schema(RAW_LOGS).format(file_format).option("mode", "FAILFAST")
     return reader.load(path).where(blocks.contains())
+
+
+def _rows_of_blocks(blocks: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of some distinct blocks. Only the ranges around those are scanned."""
+    wanted = CountedFrame.of(blocks.select("block_number"))
+    nearby = in_any(touched_blocks(wanted.frame))
+    return [join_lookup(rows.where(nearby), wanted, "block_number", "left_semi") for rows in tables]

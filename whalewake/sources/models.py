@@ -1,10 +1,12 @@
 """Saved models: as a pair of tables, and as the folder that training publishes to."""
 
 import logging
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from json import JSONDecodeError
 from typing import Self
 
 import pyarrow.compute as pc
@@ -29,15 +31,32 @@ logger = logging.getLogger(__name__)
 
 _METADATA = "metadata.json"
 
+# How Spark, Hadoop and Parquet report a file that is missing or corrupt.
+_BAD_FILE = re.compile(
+    "PATH_NOT_FOUND|FILE_NOT_EXIST|FileNotFoundException|ChecksumException|EOFException"
+    "|is not a Parquet file|CANNOT_READ_FILE_FOOTER|corrupted file|can not read class"
+    "|ParquetDecodingException|FAILED_TO_UNCOMPRESS|PARQUET_COLUMN_DATA_TYPE_MISMATCH"
+)
+
+
+class IncompleteModelError(ValueError):
+    """A saved model has no trees."""
+
+
+_BAD_CONTENT = (JSONDecodeError, UnicodeDecodeError, IncompleteModelError)
+
 
 def unless_unreadable[T](what: str, read: Callable[[], T]) -> T | None:
     """What ``read`` returns, or None and a warning if its files are missing or damaged.
 
-    The service keeps running without a model or its metadata, and says so in its answers.
+    This is only for answers that say when they lack the model or its metadata. Any other error,
+    such as a passing failure of the cluster, is raised.
     """
     try:
         return read()
-    except (PySparkException, Py4JJavaError, ValueError, KeyError, TypeError) as error:
+    except (PySparkException, Py4JJavaError, *_BAD_CONTENT) as error:
+        if not isinstance(error, _BAD_CONTENT) and not _BAD_FILE.search(str(error)):
+            raise
         logger.warning("carrying on without %s: %s", what, error)
         return None
 
@@ -64,19 +83,20 @@ class ModelTables:
         return Scaler(tuple(row.centers), tuple(row.scales)) if row else None
 
     def newest(self, count: int | None = None) -> list[RiskModel]:
-        """That many models, or all, the highest id first. One that has no trees is left out."""
+        """That many models, or all, the highest id first."""
         chosen = self._newest_first() if count is None else self._newest_first().limit(count)
         rows = chosen.toArrow().to_pylist()
         trees = self.trees.where(F.col("model_id").isin([r["model_id"] for r in rows])).toArrow()
         models = []
         for row in rows:
             own = trees.filter(pc.field("model_id") == row["model_id"]).select(schemas.FOREST.names)
-            if own.num_rows:
-                scaler = Scaler(tuple(row["centers"]), tuple(row["scales"]))
-                forest = Forest(own, row["sample_size"])
-                models.append(
-                    RiskModel(scaler, forest, row["threshold"], row["model_id"], row["saved_at"])
-                )
+            if not own.num_rows:
+                raise IncompleteModelError(f"model {row['model_id']} has no trees")
+            scaler = Scaler(tuple(row["centers"]), tuple(row["scales"]))
+            forest = Forest(own, row["sample_size"])
+            models.append(
+                RiskModel(scaler, forest, row["threshold"], row["model_id"], row["saved_at"])
+            )
         return models
 
     def current_nodes(self) -> DataFrame:
@@ -127,7 +147,7 @@ class ModelFolder:
         self._journal.record({"version": name, "has_model": bool(model), "last_model_id": last_id})
 
     def load(self) -> RiskModel | None:
-        """The model in force; None if it is missing or unreadable."""
+        """The model in force; None if it is missing or unreadable. ``tables`` raises instead."""
         return unless_unreadable("a model", lambda: self.tables().current())
 
     def tables(self, versions: int = 1) -> ModelTables:

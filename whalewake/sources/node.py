@@ -29,7 +29,10 @@ class Node(Protocol):
         """The newest block. Raises ``ConnectionError`` if the node does not tell."""
 
     def get_logs(self, blocks: Sequence[int], token: Token) -> Iterator[tuple[int, str | None]]:
-        """Ask for each block's Transfer logs; yield the block and the reply of every attempt."""
+        """Ask for each block's Transfer logs; yield the block and the reply of every attempt.
+
+        Raises ``ConnectionError`` as soon as the node itself, not just one block, is found to fail.
+        """
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class JsonRpcNode:
     pause_seconds: float = 1.0
 
     def tip(self) -> int:
-        *_, body = self._call("eth_blockNumber", [])
+        *_, (body, _) = self._call("eth_blockNumber", [])
         result = _result(body)
         if not isinstance(result, str):
             raise ConnectionError("the node did not report its newest block")
@@ -55,55 +58,66 @@ class JsonRpcNode:
         events = {"address": token.contract, "topics": [token.transfer_topic]}
         for block in blocks:
             wanted = {**events, "fromBlock": hex(block), "toBlock": hex(block)}
-            for body in self._call("eth_getLogs", [wanted]):
+            for body, answered in self._call("eth_getLogs", [wanted]):
                 yield block, body
+            if not answered:
+                # One block can time out on a healthy node; this raises if the node is gone.
+                self.tip()
 
-    def _call(self, method: str, params: list) -> Iterator[str]:
-        """The reply to each attempt, until one has a result. Pauses double between attempts."""
+    def _call(self, method: str, params: list) -> Iterator[tuple[str, bool]]:
+        """The outcome of each attempt, until one has a result. Pauses double between attempts."""
         payload = json.dumps({"jsonrpc": "2.0", "id": 1, "method": method, "params": params})
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            body = self._post(payload)
-            yield body
+            body, answered = self._post(payload)
+            yield body, answered
             if _result(body) is not None:
                 return
 
-    def _post(self, payload: str) -> str:
+    def _post(self, payload: str) -> tuple[str, bool]:
+        """The node's reply and True, or a description of the transport failure and False."""
         headers = {"Content-Type": "application/json"}
         request = urllib.request.Request(self.url, payload.encode(), headers)
         try:
             with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
-                return response.read().decode(errors="replace")
+                return response.read().decode(errors="replace"), True
         except _NETWORK_ERRORS as error:
             failure = {"code": getattr(error, "code", None), "message": type(error).__name__}
-            return json.dumps({"error": failure})
+            return json.dumps({"error": failure}), False
 
 
 @dataclass(frozen=True)
 class NodeLogs:
-    """A node as a source of logs. ``connections`` bounds the requests that are open at once."""
+    """A node as a source of logs. ``connections`` bounds the requests that are open at once.
+
+    A block that the node cannot serve is a failed block. But if the node no longer answers at all
+    once the blocks are fetched, the whole delivery fails with ``ConnectionError``.
+    """
 
     spark: SparkSession
     node: Node
     token: Token = USDC
     connections: int = 8
+    catch_up_blocks: int = 2_000
 
-    def tip(self) -> int | None:
+    def tip(self, after: int) -> int | None:
         return self.node.tip()
 
     def next_block(self, after: int) -> int | None:
         return after + 1
 
-    def deliver(self, blocks: BlockRange) -> Delivery:
-        """Fetch a range; one without bounds runs from the token's first block to the tip."""
+    def available(self, blocks: BlockRange) -> DataFrame:
+        """A range without bounds runs from the token's first block to the tip."""
         first = self.token.first_block if blocks.first == ALL_BLOCKS.first else blocks.first
         last = self.node.tip() if blocks.last == ALL_BLOCKS.last else blocks.last
         tasks = max(1, min(self.connections, last - first + 1))
-        return self._fetch(self.spark.range(first, last + 1, numPartitions=tasks))
+        return self.spark.range(first, last + 1, numPartitions=tasks).toDF("block_number")
+
+    def deliver(self, blocks: BlockRange) -> Delivery:
+        return self._fetch(self.available(blocks))
 
     def deliver_blocks(self, blocks: DataFrame) -> Delivery:
-        """Fetch scattered blocks, given as a ``block_number`` column."""
         numbers = blocks.select("block_number")
         return self._fetch(numbers.repartition(self.connections, "block_number"))
 
@@ -119,7 +133,11 @@ class NodeLogs:
 
         answers = blocks.mapInArrow(fetch, "block_number long, body string")
         numbered = answers.withColumn("reply_id", F.monotonically_increasing_id())
-        return Delivery.from_replies(numbered)
+        try:
+            return Delivery.from_replies(numbered, new_attempts=True)
+        finally:
+            # Whether the fetch ended well or not, a node that has died is the error to report.
+            node.tip()
 
 
 def _result(body: str) -> Any:

@@ -10,6 +10,7 @@ SCHEMAS = {
     "binary_logs": schemas.BINARY_LOGS,
     "block_fetches": schemas.BLOCK_FETCHES,
     "node_replies": schemas.NODE_REPLIES,
+    "tip_polls": schemas.TIP_POLLS,
     "risk_requests": schemas.RISK_REQUESTS,
     "risk_models": schemas.RISK_MODELS,
     "model_trees": schemas.MODEL_TREES,

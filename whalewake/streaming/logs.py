@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from whalewake.jobs.ingest import ingest_logs
-from whalewake.operators.logs import decode_transfers, filter_transfer_logs
+from whalewake.operators.logs import decode_transfers
 from whalewake.operators.transactions import TRANSACTION_KEY, first_logs
 from whalewake.operators.whales import whale_transfers
 from whalewake.runtime import cached
@@ -39,12 +39,7 @@ def stream_ingest(
     now: datetime | None = None,
 ) -> StreamingQuery:
     """Ingest arriving logs exactly as the batch job does."""
-
-    def ingest(batch: DataFrame) -> None:
-        with cached(batch):
-            ingest_logs(batch, store, now=now)
-
-    return schedule.start(filter_transfer_logs(logs, store.token), ingest)
+    return schedule.start(logs, lambda batch: ingest_logs(batch, store, now=now))
 
 
 def whale_feed_table(folder: Folder) -> BlockTable:

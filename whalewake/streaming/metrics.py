@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewake.operators.features import sender_totals
 from whalewake.operators.ledger import fetch_status
 from whalewake.operators.metadata import ModelInfo
-from whalewake.operators.stats import headline_counts, with_retrain_flag
+from whalewake.operators.stats import with_retrain_flag
 from whalewake.operators.timeline import volume_windows
 from whalewake.runtime import empty_frame
 from whalewake.schemas import BOOLEAN, LONG, STRING, TIMESTAMP, USD_TOTAL, struct
@@ -56,19 +55,48 @@ def stream_service_stats(
 ) -> StreamingQuery:
     """After each batch, publish the headline counts and the retraining signal.
 
-    Spark's state holds a count per sender. The tasks that own it add it up where it lies, so only
-    the one resulting row travels. ``model_info`` is asked anew each time, so the signal clears
-    once the model has been retrained.
+    Spark's state holds a count per sender and one overall, and a batch touches only those that it
+    changes. The senders that it makes eligible are added to the published number. ``model_info`` is
+    asked anew each time, so the signal clears once the model has been retrained.
     """
 
-    def publish(totals: DataFrame) -> None:
-        counts = headline_counts(totals, F.max("last_block").alias("highest_block"))
-        journal.record(with_retrain_flag(counts, model_info()).first().asDict())
-
-    totals = sender_totals(transfers, F.max("block_number").alias("last_block")).drop("volume_usd")
+    def publish(changed: DataFrame) -> None:
+        before = journal.latest() or {"total_records": -1, "eligible_wallets": 0}
+        counts = changed.agg(
+            F.coalesce(F.max("tx_count"), F.lit(0)).alias("total_records"),
+            (F.count_if("newly_eligible") + before["eligible_wallets"]).alias("eligible_wallets"),
+            F.max("last_block").alias("highest_block"),
+        )
+        after = with_retrain_flag(counts, model_info()).first().asDict()
+        # A batch that is handed over again brings no records beyond the published ones.
+        if after["total_records"] > before["total_records"]:
+            journal.record(after)
+
+    counts = _running_counts(transfers)
     if not journal:
-        publish(empty_frame(transfers.sparkSession, totals.schema))
-    return schedule.start(totals, publish, "complete")
+        publish(empty_frame(transfers.sparkSession, counts.schema))
+    return schedule.start(counts, publish, "update")
+
+
+def _running_counts(transfers: DataFrame) -> DataFrame:
+    """Per sender, and overall, the rows so far and whether this batch brought the sender's second.
+
+    Each row is stamped with its batch's time, which a repeated batch keeps. A sender had at most
+    one row before this batch exactly if all its stamps but the earliest or latest are the current
+    one.
+    """
+    stamp = F.unix_millis(F.current_timestamp()).cast("decimal(15, 0)")
+    low, high, count = F.min("stamp"), F.max("stamp"), F.count("*")
+    had_at_most_one = stamp.isin(low, high) & (F.sum("stamp") == low + high + (count - 2) * stamp)
+    return (
+        transfers.withColumn("stamp", stamp)
+        .rollup("sender_address")
+        .agg(
+            count.alias("tx_count"),
+            F.max("block_number").alias("last_block"),
+            ((F.grouping_id() == 0) & (count >= 2) & had_at_most_one).alias("newly_eligible"),
+        )
+    )
 
 
 def volume_windows_table(folder: Folder) -> KeyedTable:

@@ -10,7 +10,15 @@ from pyspark.sql.types import StructType
 from whalewake.settings import CADENCE_SECONDS
 from whalewake.sources.folders import Folder
 
-FILES_PER_BATCH = 1_000
+BYTES_PER_BATCH = 16 << 30
+
+# State is kept for ever, so it belongs on disk, and a batch should save only what it changed.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_stream(
@@ -18,20 +26,18 @@ def read_stream(
     path: str,
     schema: StructType,
     file_format: str = "parquet",
-    files_per_batch: int | None = FILES_PER_BATCH,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The files that arrive anywhere under a folder, or one file, as a stream of bounded batches.
 
-    The folder may be a store's ``transfers``. With ``files_per_batch=None`` a batch takes all
-    files that have arrived.
+    The folder may be a store's ``transfers``. A batch takes whole files, and at least one.
     """
     source = Folder(spark, path)
     if not source.exists():
         raise FileNotFoundError(f"there is nothing to stream at {path}")
     reader = spark.readStream.schema(schema).format(file_format)
     reader = reader.options(mode="FAILFAST", recursiveFileLookup=True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # The file source insists on a folder unless it is given a pattern; this one matches only path.
     parent, slash, name = source.path.rpartition("/")
     return reader.load(f"{parent}{slash}{{{name}}}")
@@ -54,7 +60,13 @@ class Schedule:
         handle_batch: Callable[[DataFrame], object],
         output_mode: str = "append",
     ) -> StreamingQuery:
-        """Run ``handle_batch`` on one batch at a time."""
+        """Run ``handle_batch`` on one batch at a time.
+
+        State goes to RocksDB with changelog checkpoints, unless the session has chosen otherwise.
+        """
+        for setting, value in _STATE_DEFAULTS.items():
+            if stream.sparkSession.conf.get(setting, None) is None:
+                stream.sparkSession.conf.set(setting, value)
         writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.progress_dir)

@@ -1,19 +1,19 @@
 """Streams about wallets: their features, the watchlist, and answers to risk requests."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from whalewake.model.answers import answer_requests, wallet_profiles
+from whalewake.model.answers import risk_of_senders
 from whalewake.model.scoring import RiskModel, score_wallets
-from whalewake.operators.features import (
-    is_eligible,
-    sender_features,
-    sender_totals,
-    totals_as_features,
-)
-from whalewake.runtime import cached, empty_frame
+from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
+from whalewake.operators.lookups import requested_wallets
+from whalewake.runtime import CountedFrame, cached, empty_frame
 from whalewake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
+from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder, appending
 from whalewake.sources.keyed_table import KeyedTable
 from whalewake.streaming.runner import Schedule
@@ -65,13 +65,14 @@ def stream_threat_watchlist(
     """Rescore the senders of each batch: list those now flagged, and drop those no longer so."""
 
     def update(changed: DataFrame) -> None:
-        if model is None:
-            # Spark saves the state of a batch only when all its rows are consumed.
-            changed.count()
-            return
-        listed = watchlist.read().select("wallet_address", F.lit(True).alias("listed"))
-        scored = score_wallets(changed, model).join(listed, "wallet_address", "left")
-        watchlist.upsert(scored.where("threat_alert or listed"), removed=~F.col("threat_alert"))
+        with cached(changed):
+            # Counting also consumes all rows, without which Spark would not save the batch's state.
+            senders = CountedFrame(changed.select("wallet_address"), changed.count())
+            if model is None:
+                return
+            listed = watchlist.lookup(senders).selectExpr("wallet_address", "true as listed")
+            scored = score_wallets(changed, model).join(listed, "wallet_address", "left")
+            watchlist.upsert(scored.where("threat_alert or listed"), ~F.col("threat_alert"))
 
     features = totals_as_features(sender_totals(transfers))
     return schedule.start(features, update, "update")
@@ -81,30 +82,48 @@ def read_answers(folder: Folder) -> DataFrame:
     """The answers that :func:`stream_wallet_risk` has appended to a folder."""
     if not folder.exists():
         return empty_frame(folder.spark, _ANSWERS)
-    return folder.spark.read.schema(_ANSWERS).parquet(folder.path)
+    return folder.spark.read.schema(_ANSWERS).parquet(folder.path).select(_ANSWERS.names)
 
 
 def stream_wallet_risk(
     requests: DataFrame,
-    transfers: DataFrame,
+    stored_transfers: Callable[[], DataFrame],
+    features: FeatureTable,
     model: RiskModel | None,
     answers: Folder,
     schedule: Schedule,
 ) -> StreamingQuery:
-    """Answer each arriving request once, from the transfers and the model as of the start.
+    """Answer each arriving request once, from the transfers that are stored by then.
 
-    All senders are scored up front, so a batch is a lookup and does not go back to the transfers.
+    Before each batch, the files that ``stored_transfers`` has gained are merged into the feature
+    table. Only the batch's own wallets are then looked up there and scored.
     """
-    profiles = wallet_profiles(sender_features(transfers), model)
 
     def answer(batch: DataFrame) -> None:
-        with cached(batch):
-            lowest, highest = batch.agg(F.min("request_id"), F.max("request_id")).first()
-            if lowest is None:
-                return
-            answered = read_answers(answers).where(F.col("request_id").between(lowest, highest))
-            still_open = batch.distinct().join(answered, "request_id", "left_anti")
-            new_answers = answer_requests(still_open, profiles, model_online=model is not None)
-            appending(new_answers).parquet(answers.path)
+        features.merge(stored_transfers())
+        with cached(batch), cached(_unanswered(batch, answers)) as still_open:
+            senders = features.lookup(requested_wallets(still_open))
+            new = risk_of_senders(still_open, senders, model).select(*_ANSWERS.names, _id_bucket())
+            writer = appending(new.hint("rebalance", "id_bucket")).partitionBy("id_bucket")
+            writer.parquet(answers.path)
 
     return schedule.start(requests, answer)
+
+
+def _id_bucket() -> Column:
+    """Neighbouring request ids share a bucket, and any ids together make at most 256."""
+    return F.pmod(F.shiftright("request_id", 20), F.lit(256)).alias("id_bucket")
+
+
+def _unanswered(requests: DataFrame, answers: Folder) -> DataFrame:
+    """The distinct requests without an answer. Only the answers around their ids are read."""
+    bounds = requests.groupBy(_id_bucket()).agg(F.min("request_id"), F.max("request_id"))
+    present, reader = set(answers.names()), answers.spark.read.schema("request_id long")
+    nearby = [
+        reader.parquet((answers / name).path).where(F.col("request_id").between(lowest, highest))
+        for bucket, lowest, highest in (bounds.collect() if present else [])
+        if (name := f"id_bucket={bucket}") in present
+    ]
+    if not nearby:
+        return requests.distinct()
+    return requests.distinct().join(reduce(DataFrame.union, nearby), "request_id", "left_anti")
