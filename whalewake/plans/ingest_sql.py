@@ -1,7 +1,6 @@
 """The results of :mod:`whalewake.plans.ingest`, stated in DuckDB SQL."""
 
 from whalewake.plans.decoding_sql import NEW_TRANSFERS
-from whalewake.plans.operations_sql import INGEST_CHECKPOINT
 from whalewake.plans.shared_sql import (
     BLOCK_ERA,
     CLOCK,
@@ -12,6 +11,10 @@ from whalewake.plans.shared_sql import (
     decoding,
 )
 
+CHECKPOINT = """
+select coalesce(nullif(max(block_number), 0), 47025285) as checkpoint_block from transfers
+"""
+
 WRITE_TRANSFERS = f"select *, {BLOCK_ERA} as block_era from transfers"
 
 SCAN_TRANSFERS = f"{WRITE_TRANSFERS} where block_number between 47500000 and 48999999"
@@ -41,7 +44,7 @@ select {ON_CHAIN_COLUMNS}, {BLOCK_ERA} as block_era from transfers
 union all
 select {ON_CHAIN_COLUMNS}, {BLOCK_ERA}
 from first_logs
-where block_number between ({INGEST_CHECKPOINT}) + 1 and (select max(chain_tip) from tip_polls)
+where block_number between ({CHECKPOINT}) + 1 and (select max(chain_tip) from tip_polls)
 """
 
 BACKFILL_INGEST = f"""

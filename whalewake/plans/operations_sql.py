@@ -1,12 +1,10 @@
 """The results of :mod:`whalewake.plans.operations`, stated in DuckDB SQL."""
 
 from whalewake.plans.decoding_sql import NEW_TRANSFERS
-from whalewake.plans.ingest_sql import REPAIR_TRANSFER_KEYS
+from whalewake.plans.ingest_sql import CHECKPOINT, REPAIR_TRANSFER_KEYS
 from whalewake.plans.shared_sql import BLOCK_ERA, IS_TRANSFER_LOG, NORMALIZED_HASH, decoding
 
-INGEST_CHECKPOINT = """
-select coalesce(nullif(max(block_number), 0), 47025285) as checkpoint_block from transfers
-"""
+INGEST_CHECKPOINT = CHECKPOINT
 
 NEXT_BLOCK_BATCH = f"""
 with planned as (
