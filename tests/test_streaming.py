@@ -1,5 +1,7 @@
 """Each stream ends with the batch result, despite small batches, late rows and a crash."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -21,12 +23,14 @@ from whalewake.plans import decoding_sql, streams
 from whalewake.plans import streams_sql as sql
 from whalewake.plans.workspace import ON_CHAIN_COLUMNS, current_model, model_info
 from whalewake.schemas import RISK_REQUESTS, TRANSFERS
+from whalewake.sources.answer_table import AnswerTable
 from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 from whalewake.sources.store import TransferStore
 from whalewake.sources.tables import SCHEMAS, read_table, table_path
 from whalewake.streaming import logs, metrics, wallets
+from whalewake.streaming.risk_service import RiskService
 from whalewake.streaming.runner import Schedule, read_stream
 
 
@@ -125,13 +129,13 @@ def test_wallet_features(small_dir, sink, run_roughly):
 
 def test_wallet_risk(spark, small_dir, sink, run_roughly, tmp_path):
     transfers, model = read_table(spark, small_dir, "transfers"), current_model(spark, small_dir)
-    features = FeatureTable(spark, tmp_path / "features")
+    features, answers = FeatureTable(spark, tmp_path / "features"), AnswerTable(sink)
 
-    def start(rows, schedule):
-        return wallets.stream_wallet_risk(rows, lambda: transfers, features, model, sink, schedule)
+    def start(rows, when):
+        return wallets.stream_wallet_risk(rows, lambda: transfers, features, model, answers, when)
 
     run_roughly("risk_requests", start, redeliver=True)
-    assert_same(wallets.read_answers(sink), run_sql(sql.STREAM_WALLET_RISK, small_dir))
+    assert_same(answers.read(), run_sql(sql.STREAM_WALLET_RISK, small_dir))
 
 
 def test_a_new_wallet_is_found_without_a_restart_and_scored_alone(
@@ -144,7 +148,7 @@ def test_a_new_wallet_is_found_without_a_restart_and_scored_alone(
         store.scan,
         FeatureTable(spark, tmp_path / "features"),
         current_model(spark, small_dir),
-        sink,
+        AnswerTable(sink),
         Schedule(str(tmp_path / "progress"), cadence_seconds=0),
     )
     try:
@@ -154,10 +158,46 @@ def test_a_new_wallet_is_found_without_a_restart_and_scored_alone(
             query.processAllAvailable()
     finally:
         query.stop()
-    answers = values(wallets.read_answers(sink), "request_id", "status")
+    answers = values(AnswerTable(sink).read(), "request_id", "status")
     assert (answers, sum(scored_wallets)) == ([(1, "not_found"), (2, "ok")], 1)
 
 
+def test_live_answers_hold_whichever_stream_is_ahead(spark, small_dir, sink, tmp_path, stop_at):
+    def arriving(name, frames, schema):
+        for number, frame in enumerate(frames):
+            path = tmp_path / name / f"{number}.parquet"
+            path.parent.mkdir(exist_ok=True)
+            pq.write_table(frame.toArrow(), path)
+            os.utime(path, (number + 1, number + 1))
+        return read_stream(spark, str(tmp_path / name), schema, bytes_per_batch=1)
+
+    # The minutes in each file: first the requests are ahead, then the transfers.
+    sent = [[transfer(n, minute=n) for n in file] for file in ([1, 3], [3, 4, 9])]
+    asked = [[request(n, wallet(1), minute=n) for n in file] for file in ([0, 1, 3], [5], [8, 9])]
+    transfers = arriving("sent", [transfers_frame(spark, rows) for rows in sent], TRANSFERS)
+    requests = arriving("asked", [requests_frame(spark, rows) for rows in asked], RISK_REQUESTS)
+    profiles, answers = FeatureTable(spark, tmp_path / "profiles"), AnswerTable(sink)
+    model, progress = current_model(spark, small_dir), str(tmp_path / "progress")
+    service = RiskService(model, profiles, answers, Schedule(progress, None))
+    crashing = RiskService(model, profiles, answers, CrashingSchedule(progress, None))
+
+    with stop_at(profiles, "add"):
+        service.start(transfers, requests).awaitTermination()
+    with pytest.raises(Exception, match="stopped by the test"):
+        crashing.start(transfers, requests).awaitTermination()
+    assert values(answers.read(), "request_id") == [0, 1]
+    service.start(transfers, requests).awaitTermination()
+    service.finish()
+    seen = values(answers.read(), "request_id", "transaction_count")
+    assert seen == [(0, None), (1, 1), (3, 3), (5, 4), (8, 4), (9, 5)]
+    assert values(profiles.read(), "tx_count") == [5]
+
+
+def test_live_answers_are_the_same_in_small_batches(spark, small_dir):
+    answers = streams.live_risk_service(spark, small_dir, bytes_per_batch=60_000)
+    assert_same(answers, run_sql(sql.LIVE_RISK_SERVICE, small_dir))
+
+
 def test_threat_watchlist(spark, small_dir, sink, run_roughly):
     model, table = current_model(spark, small_dir), wallets.watchlist_table(sink)
     run_roughly(

@@ -16,6 +16,7 @@ from whalewake.jobs import ingest, maintenance, serving, training
 from whalewake.operators.transactions import TRANSACTION_KEY
 from whalewake.plans.catalogue import PLANS
 from whalewake.runtime import build_session, small_frame
+from whalewake.sources.answer_table import AnswerTable
 from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
@@ -24,6 +25,7 @@ from whalewake.sources.models import ModelFolder
 from whalewake.sources.node import JsonRpcNode, NodeLogs
 from whalewake.sources.store import TransferStore
 from whalewake.streaming import logs, metrics, wallets
+from whalewake.streaming.risk_service import RiskService
 from whalewake.streaming.runner import BYTES_PER_BATCH, Schedule, read_stream
 
 logger = logging.getLogger(__name__)
@@ -106,6 +108,14 @@ def _repair(spark: SparkSession, args: Args) -> None:
     maintenance.repair_transfer_keys(store.scan(), args.target, store.token)
 
 
+def _compact(spark: SparkSession, args: Args) -> None:
+    """Merge a store's small files, and print the paths that this has made superfluous."""
+    store = TransferStore(spark, args.store)
+    logger.info("eras rewritten: %s", maintenance.compact_store(store, args.rows_per_file))
+    for path in store.transfers.superseded_paths():
+        print(path)
+
+
 def _features(spark: SparkSession, args: Args) -> DataFrame:
     """Merge the newly stored transfers into a wallet feature table."""
     return FeatureTable(spark, args.features).merge(_transfers(spark, args))
@@ -156,6 +166,21 @@ def _stream(spark: SparkSession, args: Args) -> None:
     _start_stream(rows, Folder(spark, args.sink), schedule, args).awaitTermination()
 
 
+def _serve(spark: SparkSession, args: Args) -> None:
+    """Follow arriving transfers and requests, and answer each request as of its own time."""
+    service = RiskService(
+        ModelFolder(spark, args.model).tables().current(),
+        FeatureTable(spark, args.profiles),
+        AnswerTable(Folder(spark, args.answers)),
+        Schedule(args.progress, None if args.once else args.cadence),
+    )
+    sources = (args.transfers, schemas.TRANSFERS), (args.requests, schemas.RISK_REQUESTS)
+    streams = [read_stream(spark, *source, args.format, args.bytes_per_batch) for source in sources]
+    service.start(*streams).awaitTermination()
+    if args.once:
+        service.finish()
+
+
 def _plan(spark: SparkSession, args: Args) -> DataFrame:
     """Run a ready-made plan over a folder of input tables."""
     return PLANS[args.name](spark, args.data_dir)
@@ -185,7 +210,8 @@ def _start_stream(rows: DataFrame, sink: Folder, schedule: Schedule, args: Args)
         case "risk" if args.model and args.store and args.features:
             model = ModelFolder(spark, args.model).tables().current()
             store, features = TransferStore(spark, args.store), FeatureTable(spark, args.features)
-            return wallets.stream_wallet_risk(rows, store.scan, features, model, sink, schedule)
+            answers = AnswerTable(sink)
+            return wallets.stream_wallet_risk(rows, store.scan, features, model, answers, schedule)
     raise SystemExit("stats, watchlist and risk need --model; risk also --store and --features")
 
 
@@ -243,6 +269,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_replies, "store", "replies")
     add(_repair, "store", "target")
     add(_features, "store", "features")
+    compact = add(_compact, "store")
+    compact.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
 
     whales = add(_whales, "store")
     whales.add_argument("--threshold", type=Decimal, default=settings.WHALE_THRESHOLD_USD)
@@ -273,12 +301,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=list(_STREAM_SCHEMAS))
     for path in ("source", "sink", "progress"):
         stream.add_argument(path)
-    stream.add_argument("--format", default="parquet", choices=["parquet", "json"])
-    stream.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
-    stream.add_argument("--cadence", type=int, default=settings.CADENCE_SECONDS, help="in seconds")
-    stream.add_argument("--once", action="store_true", help="stop after what has arrived")
     for option in ("--model", "--store", "--features"):
         stream.add_argument(option)
+    serve = add(_serve, "transfers", "requests", "model", "profiles", "answers", "progress")
+    for job in (stream, serve):
+        job.add_argument("--format", default="parquet", choices=["parquet", "json"])
+        job.add_argument("--bytes-per-batch", type=int, default=BYTES_PER_BATCH)
+        job.add_argument("--cadence", type=int, default=settings.CADENCE_SECONDS, help="in seconds")
+        job.add_argument("--once", action="store_true", help="stop after what has arrived")
 
     plan = add(_plan)
     plan.add_argument("name", choices=sorted(PLANS), metavar="name", help="one of %(choices)s")

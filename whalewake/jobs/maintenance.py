@@ -2,12 +2,30 @@
 
 from pyspark.sql import DataFrame
 
+from whalewake.operators.layout import fragmented_eras, with_file_numbers
 from whalewake.operators.transactions import merge_spellings
 from whalewake.runtime import materialize
 from whalewake.schemas import LONG
 from whalewake.settings import USDC, Token
 from whalewake.sources.store import TransferStore
 
+ROWS_PER_FILE = 1_000_000
+
+
+def compact_store(store: TransferStore, rows_per_file: int = ROWS_PER_FILE) -> list[int]:
+    """Rewrite each fragmented era into few files with disjoint block ranges; return those eras.
+
+    No value changes, and neither does ingest's checkpoint. Each era is switched on its own, so a
+    stop costs one era's work. Replaced files leave the store but are not deleted: give
+    ``store.transfers.superseded_paths()`` to a retention job once no reader needs them.
+    """
+    if rows_per_file < 1:
+        raise ValueError("a file needs at least one row")
+    eras = fragmented_eras(store.transfers.read(with_files=True), rows_per_file)
+    for era in eras:
+        store.transfers.rewrite(era, lambda rows: with_file_numbers(rows, rows_per_file))
+    return eras
+
 
 def repair_transfer_keys(transfers: DataFrame, path: str, token: Token = USDC) -> TransferStore:
     """Write the transfers to a new store with normalised hashes, merging double spellings.

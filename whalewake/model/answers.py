@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.clock import timestamp_of
 from whalewake.functions.identifiers import lookup_address
-from whalewake.model.scoring import RiskModel, classify_wallets, score_wallets
+from whalewake.model.scoring import RiskModel, classify_wallets, score_wallets, with_alerts
 from whalewake.operators.joins import join_lookup
 from whalewake.operators.lookups import (
     ANSWER_NAMES,
@@ -87,11 +87,37 @@ def point_in_time_risk(
     )
 
 
-def _activity_as_of(requests: DataFrame, transfers: DataFrame) -> DataFrame:
+def risk_as_of(
+    requests: DataFrame, earlier: DataFrame, transfers: DataFrame, model: RiskModel | None
+) -> DataFrame:
+    """Answer each request from its wallet's ``earlier`` totals and the transfers up to its time."""
+    count, volume = F.col("transaction_count"), F.col("total_volume_usd")
+    ok, mean = F.col("status") == "ok", F.try_divide(volume, count)
+    status = _status(F.lit(model is not None), F.col("wallet") != "", F.col("sent_count") > 0)
+    score = model.score([count, volume, mean]) if model else F.lit(None).cast("double")
+    scored = (
+        _activity_as_of(requests, transfers, earlier)
+        .withColumn("status", status)
+        .select(
+            F.col("id").alias("request_id"),
+            "status",
+            F.when(ok, F.col("sent_count")).alias("transaction_count"),
+            F.when(ok, F.col("sent_usd").cast("double")).alias("total_volume_usd"),
+        )
+        .withColumns({"average_transaction_size": mean, "risk_score": score})
+    )
+    verdicts = classify_wallets(with_alerts(scored, model.threshold if model else 0.0))
+    return requests.select("request_id", "wallet_address").join(verdicts, "request_id")
+
+
+def _activity_as_of(
+    requests: DataFrame, transfers: DataFrame, earlier: DataFrame | None = None
+) -> DataFrame:
     """Each request with the count and sum of what its wallet had sent by then.
 
     A join would pair every request for a busy wallet with each of its transfers. Instead requests
     and transfers are merged into one timeline per wallet, and requests read off its running totals.
+    A wallet's ``earlier`` totals, if any, open its timeline.
     """
     sent = transfers_for_requests(requests, transfers).selectExpr(
         "sender_address as wallet",
@@ -101,6 +127,11 @@ def _activity_as_of(requests: DataFrame, transfers: DataFrame) -> DataFrame:
         "1 as transfers",
         "adjusted_amount as usd",
     )
+    if earlier is not None:
+        opening = earlier.selectExpr(
+            "wallet_address", "timestamp '0001-01-02'", "false", "0", "tx_count", "volume_usd"
+        )
+        sent = sent.union(opening)
     asked = requests.withColumn("wallet", lookup_address("wallet_address")).selectExpr(
         "coalesce(wallet, '') as wallet",
         "requested_at as time",

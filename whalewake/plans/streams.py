@@ -14,12 +14,14 @@ from whalewake.plans.workspace import (
     new_store,
 )
 from whalewake.runtime import scratch_path
+from whalewake.sources.answer_table import AnswerTable
 from whalewake.sources.feature_table import FeatureTable
 from whalewake.sources.folders import Folder
 from whalewake.sources.journal import Journal
 from whalewake.sources.logs import land_logs
 from whalewake.sources.tables import SCHEMAS, read_table, table_path
 from whalewake.streaming import logs, metrics, wallets
+from whalewake.streaming.risk_service import RiskService
 from whalewake.streaming.runner import BYTES_PER_BATCH, Schedule, read_stream
 
 _LANDED_FILE_BYTES = 128 << 20
@@ -60,11 +62,28 @@ def stream_wallet_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _stream(spark, data_dir, "risk_requests")
     transfers, model = read_table(spark, data_dir, "transfers"), current_model(spark, data_dir)
     features = FeatureTable(spark, scratch_path(spark, "features"))
-    folder = new_folder(spark, "answers")
+    answers = AnswerTable(new_folder(spark, "answers"))
     wallets.stream_wallet_risk(
-        requests, lambda: transfers, features, model, folder, _drain(spark)
+        requests, lambda: transfers, features, model, answers, _drain(spark)
     ).awaitTermination()
-    return wallets.read_answers(folder)
+    return answers.read()
+
+
+def live_risk_service(
+    spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """Replay transfers and requests in time order, answering each from what was stored by then."""
+    service = RiskService(
+        current_model(spark, data_dir),
+        FeatureTable(spark, scratch_path(spark, "profiles")),
+        AnswerTable(new_folder(spark, "answers")),
+        _drain(spark),
+    )
+    transfers = _in_time_order(spark, data_dir, "transfers", "ingested_at", bytes_per_batch)
+    requests = _in_time_order(spark, data_dir, "risk_requests", "requested_at", bytes_per_batch)
+    service.start(transfers, requests).awaitTermination()
+    service.finish()
+    return service.answers.read()
 
 
 def stream_threat_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +129,28 @@ def _log_stream(spark: SparkSession, data_dir: str, bytes_per_batch: int) -> Dat
     would land them: in files of whole blocks, each a small part of a batch.
     """
     table, path = read_table(spark, data_dir, "raw_logs"), scratch_path(spark, "landing")
-    table_bytes = Folder(spark, table_path(data_dir, "raw_logs")).size()
-    files = 1 + int(table_bytes / min(bytes_per_batch / 2, _LANDED_FILE_BYTES))
+    files = _files_to_land(spark, data_dir, "raw_logs", bytes_per_batch)
     land_logs(filter_transfer_logs(table), path, "parquet", files)
     return read_stream(spark, path, table.schema, bytes_per_batch=bytes_per_batch)
 
 
+def _in_time_order(
+    spark: SparkSession, data_dir: str, name: str, time: str, bytes_per_batch: int
+) -> DataFrame:
+    """A table as it once arrived: in files of consecutive times, streamed in that order."""
+    table, folder = read_table(spark, data_dir, name), new_folder(spark, name)
+    files = _files_to_land(spark, data_dir, name, bytes_per_batch)
+    table.repartitionByRange(files, time, table.columns[0]).write.parquet(folder.path)
+    for part in folder.names():
+        if part.startswith("part-"):
+            folder.set_modified(part, 1_000 * (1 + int(part.split("-")[1])))
+    return read_stream(spark, folder.path, table.schema, bytes_per_batch=bytes_per_batch)
+
+
+def _files_to_land(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> int:
+    table_bytes = Folder(spark, table_path(data_dir, name)).size()
+    return 1 + int(table_bytes / min(bytes_per_batch / 2, _LANDED_FILE_BYTES))
+
+
 def _drain(spark: SparkSession) -> Schedule:
     return Schedule(scratch_path(spark, "progress"), cadence_seconds=None)

@@ -2,7 +2,14 @@
 
 from whalewake.plans.dashboard_sql import ALERT_COLUMNS, TOTAL_RECORDS
 from whalewake.plans.risk_sql import ANOMALY_SCORES, WALLET_RISK
-from whalewake.plans.shared_sql import BLOCK_ERA, ON_CHAIN_COLUMNS, decoding
+from whalewake.plans.shared_sql import (
+    BLOCK_ERA,
+    CHECKED_REQUESTS,
+    CLASSIFICATION,
+    ON_CHAIN_COLUMNS,
+    decoding,
+    scoring,
+)
 from whalewake.plans.training_sql import RETRAIN_SIGNAL
 
 STREAM_INGEST = f"""
@@ -66,3 +73,29 @@ select
 from (select distinct * from block_fetches)
 group by block_number
 """
+
+LIVE_RISK_SERVICE = f"""
+with recursive {CHECKED_REQUESTS},
+seen as (
+    select
+        request_id, wallet_address, is_valid, (select max(model_id) from risk_models) as model_id,
+        nullif(count(transfer_id), 0) as sent, sum(adjusted_amount)::double as usd
+    from checked_requests
+    left join (from transfers where exists (from risk_models))
+        on sender_address = lookup_address and ingested_at <= requested_at
+    group by request_id, wallet_address, is_valid
+),
+back_then as (select *, if(sent > 0, [sent, usd, usd / sent], null) as point from seen),
+{scoring("scores", "from back_then where sent > 0")}
+select
+    request_id, wallet_address,
+    case
+        when model_id is null then 'model_offline'
+        when not is_valid then 'invalid_address'
+        when sent is null then 'not_found'
+        else 'ok'
+    end as status,
+    sent as transaction_count, usd as total_volume_usd, usd / sent as average_transaction_size,
+    {CLASSIFICATION} as ai_classification, risk_score, threat_alert
+from back_then left join scores using (model_id, point)
+"""

@@ -1,6 +1,8 @@
 """Append-only Parquet tables of rows that belong to a block, partitioned by era."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,13 @@ from pyspark.sql.types import StructType
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era, in_any
 from whalewake.operators.joins import join_lookup
 from whalewake.runtime import CountedFrame, empty_frame
-from whalewake.schemas import LONG, struct
-from whalewake.sources.folders import Folder, appending
+from whalewake.schemas import STRING, struct
+from whalewake.settings import ERA_BLOCKS
+from whalewake.sources.folders import Folder, appending, file_names, is_file_among, with_data_file
+from whalewake.sources.journal import Journal
 
 _ERA_PREFIX = "block_era="
+_SUPERSEDED = "_superseded.json"
 _MAX_RANGES = 64
 
 
@@ -29,29 +34,44 @@ def touched_blocks(rows: DataFrame) -> list[BlockRange]:
     return [BlockRange(first, last) for first, last in spans]
 
 
+def is_rewritten(data_file: str) -> bool:
+    """Whether a file holds rows that were in other files before, rather than new ones."""
+    return data_file.startswith("file_number=")
+
+
 class BlockTable:
-    """A folder of ``block_era=N`` partitions that any Parquet reader understands."""
+    """A folder of ``block_era=N`` partitions that any Parquet reader understands.
+
+    An era can be rewritten into a folder beside it. A journal then tells :meth:`read` to take that
+    copy instead of the files which it supersedes; a stream that follows the appends never sees it.
+    """
 
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.folder = folder
         self.schema = schema
+        self._copies = Folder(folder.spark, f"{folder.path}_compacted")
+        self._journal = Journal(self._copies / "journal")
 
     def eras(self) -> list[int]:
         """The eras that have rows, in order."""
-        names = [name for name in self.folder.names() if name.startswith(_ERA_PREFIX)]
-        return sorted(int(name.removeprefix(_ERA_PREFIX)) for name in names)
-
-    def read(self, blocks: Sequence[BlockRange] = (ALL_BLOCKS,)) -> DataFrame:
-        """The rows in any of the ranges. Other eras are neither read nor listed."""
-        spark, schema = self.folder.spark, struct(self.schema, block_era=LONG)
-        eras = self._eras_in(blocks)
-        if not eras:
-            return empty_frame(spark, schema)
-        paths = [f"{self.folder.path}/{_ERA_PREFIX}{era}" for era in eras]
-        rows = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
-        if ALL_BLOCKS in blocks:
-            return rows
-        return rows.where(F.col("block_era").between(eras[0], eras[-1]) & in_any(blocks))
+        return sorted({*self._appended_eras(), *self._copies_in_force()})
+
+    def read(
+        self, blocks: Sequence[BlockRange] = (ALL_BLOCKS,), with_files: bool = False
+    ) -> DataFrame:
+        """The rows in any of the ranges, and if asked each one's ``data_file``.
+
+        Other eras are neither read nor listed.
+        """
+        eras, copies = self._eras_in(blocks), self._copies_in_force()
+        copied = [copies[era] for era in eras if era in copies]
+        appended = [self._era_folder(era) for era in self._appended_eras() if era in eras]
+        rows = self._scan(appended + copied)
+        if copied:
+            rows = rows.where(~is_file_among(set().union(*map(_superseded_by, copied))))
+        if ALL_BLOCKS not in blocks:
+            rows = rows.where(in_any(blocks))
+        return rows.select(*self.schema.names, block_era(), *["data_file"] * with_files)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, in block order so that file statistics can prune."""
@@ -76,5 +96,54 @@ class BlockTable:
             rows = join_lookup(rows.select("*", digest), seen, "_key", "left_anti")
         self.append(rows.select(*self.schema.names, block_era()).hint("rebalance", "block_era"))
 
+    def rewrite(self, era: int, number_files: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace an era's files by one for each ``file_number`` that its rows are given.
+
+        Readers see all the old files or all the new ones, whenever the rewrite is stopped.
+        """
+        old = self._scan([self._era_folder(era)] if era in self._appended_eras() else [])
+        rows = self.read([BlockRange(era * ERA_BLOCKS, (era + 1) * ERA_BLOCKS - 1)])
+        name = f"{_ERA_PREFIX}{era}-{uuid.uuid4().hex}"
+        (
+            number_files(rows)
+            .drop("block_era")
+            .repartition("file_number")
+            .sortWithinPartitions("file_number", "block_number")
+            .write.partitionBy("file_number")
+            .parquet((self._copies / name).path)
+        )
+        (self._copies / name).write_text(_SUPERSEDED, json.dumps(sorted(file_names(old))))
+        self._journal.record((self._journal.latest() or {}) | {str(era): name})
+
+    def superseded_paths(self) -> list[str]:
+        """The files and folders that rewrites have replaced, for the cluster's retention job."""
+        in_force = self._copies_in_force().values()
+        files = [self.folder / name for copy in in_force for name in _superseded_by(copy)]
+        entries = map(self._journal.entry, range(1, len(self._journal)))
+        earlier = [self._copies / name for entry in entries for name in entry.values()]
+        return sorted({old.path for old in files + earlier} - {copy.path for copy in in_force})
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        spark = self.folder.spark
+        if not folders:
+            return empty_frame(spark, struct(self.schema, data_file=STRING))
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return with_data_file(reader.parquet(*[folder.path for folder in folders]))
+
+    def _appended_eras(self) -> list[int]:
+        names = [name for name in self.folder.names() if name.startswith(_ERA_PREFIX)]
+        return [int(name.removeprefix(_ERA_PREFIX)) for name in names]
+
+    def _era_folder(self, era: int) -> Folder:
+        return self.folder / f"{_ERA_PREFIX}{era}"
+
+    def _copies_in_force(self) -> dict[int, Folder]:
+        names = self._journal.latest() or {}
+        return {int(era): self._copies / name for era, name in names.items()}
+
     def _eras_in(self, blocks: Sequence[BlockRange]) -> list[int]:
         return [era for era in self.eras() if any(span.touches_era(era) for span in blocks)]
+
+
+def _superseded_by(copy: Folder) -> list[str]:
+    return json.loads(copy.read_text(_SUPERSEDED))

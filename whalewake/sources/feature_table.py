@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from whalewake.operators.features import is_eligible, sender_totals, totals_as_f
 from whalewake.runtime import CountedFrame
 from whalewake.schemas import LONG, STRING, USD_TOTAL, struct
 from whalewake.settings import FEATURES
-from whalewake.sources.folders import Folder
+from whalewake.sources.block_table import is_rewritten
+from whalewake.sources.folders import Folder, file_names, is_file_among, with_data_file
 from whalewake.sources.keyed_table import KeyedTable
 
 _WALLET_TOTALS = struct(
@@ -21,9 +23,8 @@ _WALLET_TOTALS = struct(
 class FeatureTable:
     """Every sender's features, kept current without going through all transfers again.
 
-    The table remembers what it has counted by name: the files of a store, which only ever gains
-    files, and the batches that it was handed. Ids and block numbers play no part, so it does not
-    matter in which order rows are loaded. The names change together with the totals.
+    The table remembers what it has counted by name, so ids and the order of loading play no part.
+    It is fed with a store's files, with named batches, or by a stream that notes its own progress.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -33,21 +34,34 @@ class FeatureTable:
     def merge(self, transfers: DataFrame) -> DataFrame:
         """Add the files of a whole store or table that are not counted yet; no others are read.
 
-        Returns the whole feature table, with what this merge did to each wallet.
+        If files have been replaced, as by a compaction, everything is counted anew. Returns the
+        whole feature table, with what this merge did to each wallet.
         """
-        # A file goes by its folder and name, which stay the same if the store is moved.
-        files = {"/".join(path.split("/")[-2:]) for path in transfers.inputFiles()}
+        files, counted = file_names(transfers), self._counted()
         if not files and not transfers.isEmpty():
             raise ValueError("these transfers are not read from files; use merge_batch")
-        new = files - self._counted()
-        if new and new != files:
-            name = F.substring_index(transfers.metadataColumn("_metadata")["file_path"], "/", -2)
-            transfers = transfers.where(name.isin(new))
-        return self._add(transfers, new)
+        new = files - counted
+        replaced = not counted <= files or any(map(is_rewritten, new))
+        if new and counted and not replaced:
+            transfers = with_data_file(transfers).where(is_file_among(new))
+        if new:
+            self._upsert(transfers, self._noting(files), replaced)
+        return self._report(merged=bool(new))
 
     def merge_batch(self, transfers: DataFrame, name: str) -> DataFrame:
         """Like :meth:`merge` for any transfers. A batch of the same name is not added again."""
-        return self._add(transfers, {name} - self._counted())
+        counted = self._counted()
+        if name not in counted:
+            self.add(transfers, self._noting(counted | {name}))
+        return self._report(merged=name not in counted)
+
+    def add(self, transfers: DataFrame, note: dict[str, Any]) -> None:
+        """Count some transfers. The caller's ``note`` becomes visible together with the totals."""
+        self._upsert(transfers, note, from_scratch=False)
+
+    def note(self) -> dict[str, Any]:
+        """What was noted with the last change."""
+        return self._table.note()
 
     def read(self) -> DataFrame:
         """Every sender with its features, and whether it is eligible for training."""
@@ -55,27 +69,34 @@ class FeatureTable:
 
     def lookup(self, wallets: CountedFrame) -> DataFrame:
         """The rows of :meth:`read` for some distinct addresses, without reading all the others."""
-        return _features(self._table.lookup(wallets))
+        return _features(self.totals(wallets))
+
+    def totals(self, wallets: CountedFrame) -> DataFrame:
+        """Like :meth:`lookup`, with ``tx_count`` and the exact ``volume_usd``."""
+        return self._table.lookup(wallets).drop("added", "merge")
 
     def _counted(self) -> set[str]:
-        progress = self._table.note()
-        return set(json.loads(self._name_lists.read_text(progress["counted"])) if progress else [])
-
-    def _add(self, transfers: DataFrame, names: set[str]) -> DataFrame:
-        merge = self._table.note().get("merge", 0) + 1
-        if names:
-            totals = sender_totals(transfers).withColumn("added", F.col("tx_count"))
-            if self._table:
-                batch = CountedFrame.of(totals)
-                known = self._table.lookup(batch.select("wallet_address"))
-                totals = _add_totals(batch.frame, known)
-            counted = f"{uuid.uuid4().hex}.json"
-            self._name_lists.write_text(counted, json.dumps(sorted(self._counted() | names)))
-            self._table.upsert(
-                totals.withColumn("merge", F.lit(merge).cast("long")),
-                note={"merge": merge, "counted": counted},
-            )
-        added = F.when(F.col("merge") == merge, F.col("added")).otherwise(0)
+        name_list = self.note().get("counted")
+        return set(json.loads(self._name_lists.read_text(name_list)) if name_list else [])
+
+    def _noting(self, counted: set[str]) -> dict[str, Any]:
+        name_list = f"{uuid.uuid4().hex}.json"
+        self._name_lists.write_text(name_list, json.dumps(sorted(counted)))
+        return {"counted": name_list}
+
+    def _upsert(self, transfers: DataFrame, note: dict[str, Any], from_scratch: bool) -> None:
+        merge = self.note().get("merge", 0) + 1
+        totals = sender_totals(transfers).withColumn("added", F.col("tx_count"))
+        if self._table:
+            batch = CountedFrame.of(totals)
+            known = self.totals(batch.select("wallet_address"))
+            totals = _combined(batch.frame, known, from_scratch)
+        rows = totals.withColumn("merge", F.lit(merge).cast("long"))
+        self._table.upsert(rows, note=note | {"merge": merge})
+
+    def _report(self, merged: bool) -> DataFrame:
+        this_merge = self.note()["merge"] if merged else 0
+        added = F.when(F.col("merge") == this_merge, F.col("added")).otherwise(0)
         action = (
             F.when(added == 0, "unchanged")
             .when(added == F.col("tx_count"), "inserted")
@@ -91,11 +112,12 @@ def _features(totals: DataFrame, *columns: Column) -> DataFrame:
     )
 
 
-def _add_totals(batch: DataFrame, known: DataFrame) -> DataFrame:
-    before = known.selectExpr("wallet_address", "tx_count as old_count", "volume_usd as old_usd")
-    return batch.join(before, "wallet_address", "left").selectExpr(
-        "wallet_address",
-        "tx_count + coalesce(old_count, 0) as tx_count",
-        "volume_usd + coalesce(old_usd, 0) as volume_usd",
-        "tx_count as added",
+def _combined(batch: DataFrame, known: DataFrame, from_scratch: bool) -> DataFrame:
+    """The batch's senders with their new totals. One counted from scratch has them already."""
+    before = known.toDF("wallet_address", "old_count", "old_usd")
+    both = batch.join(before, "wallet_address", "left").fillna(0, ["old_count", "old_usd"])
+    if from_scratch:
+        return both.withColumn("added", F.expr("tx_count - old_count"))
+    return both.withColumns(
+        {"tx_count": F.expr("tx_count + old_count"), "volume_usd": F.expr("volume_usd + old_usd")}
     )

@@ -1,10 +1,13 @@
 """Appends, small files and listings on any file system that the Spark session can reach."""
 
+import json
 import secrets
 import uuid
+from collections.abc import Collection
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:
@@ -17,6 +20,23 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", attempt)
 
 
+def file_names(rows: DataFrame) -> set[str]:
+    """The files behind a scan, each by its folder and name, which survive a move of the table."""
+    return {"/".join(path.split("/")[-2:]) for path in rows.inputFiles()}
+
+
+def with_data_file(rows: DataFrame) -> DataFrame:
+    """Add ``data_file`` to a scan: the one of its :func:`file_names` that holds each row."""
+    path = rows.metadataColumn("_metadata")["file_path"]
+    return rows.withColumn("data_file", F.substring_index(path, "/", -2))
+
+
+def is_file_among(names: Collection[str]) -> Column:
+    """A filter on ``data_file``. Spark applies it to the listing, and opens no other file."""
+    quoted = ", ".join(map(json.dumps, sorted(names)))
+    return F.expr(f"data_file in ({quoted})") if names else F.lit(False)
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store, through the session's Hadoop client."""
 
@@ -52,6 +72,11 @@ class Folder:
         file_system, path = self._locate(self.path)
         return file_system.getContentSummary(path).getLength()
 
+    def set_modified(self, name: str, epoch_millis: int) -> None:
+        """Set the modification time of an entry, by which a stream orders its files."""
+        file_system, path = self._locate(f"{self.path}/{name}")
+        file_system.setTimes(path, epoch_millis, -1)
+
     def read_text(self, name: str) -> str:
         file_system, path = self._locate(f"{self.path}/{name}")
         stream = file_system.open(path)

@@ -103,10 +103,11 @@ class TransferStore:
             self.transfers.append(added.frame)
         return added
 
-    def load(self, transfers: DataFrame) -> None:
+    def load(self, transfers: DataFrame, as_partitioned: bool = False) -> None:
         """Copy complete transfers in, ids and spellings unchanged, less the keys already stored.
 
-        Nothing is written if a value does not fit its column or a new row's id is taken.
+        Nothing is written if a value does not fit its column or a new row's id is taken. The rows
+        are shuffled into block order, unless they are to be written ``as_partitioned``.
         """
         bounds = F.struct(F.min("block_number"), F.max("block_number"), F.max("transfer_id"))
         report = transfers.agg(bounds.alias("bounds"), *schema_violations()).first().asDict()
@@ -122,7 +123,9 @@ class TransferStore:
             if not self.scan().join(rows, "transfer_id", "left_semi").isEmpty():
                 raise ValueError("some new transfers have an id that is already stored")
         self._ids.record({"last_id": max(self.last_id(), highest_id)})
-        self.transfers.append(rows.repartitionByRange("block_number", "transfer_id"))
+        if not as_partitioned:
+            rows = rows.repartitionByRange("block_number", "transfer_id")
+        self.transfers.append(rows)
 
     def last_id(self) -> int:
         """The highest id handed out so far. Rows appended from now on get higher ones."""

@@ -1,9 +1,8 @@
 """Streams about wallets: their features, the watchlist, and answers to risk requests."""
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,27 +10,17 @@ from whalewake.model.answers import risk_of_senders
 from whalewake.model.scoring import RiskModel, score_wallets
 from whalewake.operators.features import is_eligible, sender_totals, totals_as_features
 from whalewake.operators.lookups import requested_wallets
-from whalewake.runtime import CountedFrame, cached, empty_frame
+from whalewake.runtime import CountedFrame, cached
 from whalewake.schemas import BOOLEAN, DOUBLE, LONG, STRING, struct
+from whalewake.sources.answer_table import AnswerTable
 from whalewake.sources.feature_table import FeatureTable
-from whalewake.sources.folders import Folder, appending
+from whalewake.sources.folders import Folder
 from whalewake.sources.keyed_table import KeyedTable
 from whalewake.streaming.runner import Schedule
 
 _FEATURES = struct(
     wallet_address=STRING, tx_count=LONG, total_volume_usd=DOUBLE, avg_tx_size=DOUBLE
 )
-_ANSWERS = struct(
-    request_id=LONG,
-    wallet_address=STRING,
-    status=STRING,
-    transaction_count=LONG,
-    total_volume_usd=DOUBLE,
-    average_transaction_size=DOUBLE,
-    ai_classification=STRING,
-    risk_score=DOUBLE,
-    threat_alert=BOOLEAN,
-)
 
 
 def live_features_table(folder: Folder) -> KeyedTable:
@@ -78,19 +67,12 @@ def stream_threat_watchlist(
     return schedule.start(features, update, "update")
 
 
-def read_answers(folder: Folder) -> DataFrame:
-    """The answers that :func:`stream_wallet_risk` has appended to a folder."""
-    if not folder.exists():
-        return empty_frame(folder.spark, _ANSWERS)
-    return folder.spark.read.schema(_ANSWERS).parquet(folder.path).select(_ANSWERS.names)
-
-
 def stream_wallet_risk(
     requests: DataFrame,
     stored_transfers: Callable[[], DataFrame],
     features: FeatureTable,
     model: RiskModel | None,
-    answers: Folder,
+    answers: AnswerTable,
     schedule: Schedule,
 ) -> StreamingQuery:
     """Answer each arriving request once, from the transfers that are stored by then.
@@ -101,29 +83,8 @@ def stream_wallet_risk(
 
     def answer(batch: DataFrame) -> None:
         features.merge(stored_transfers())
-        with cached(batch), cached(_unanswered(batch, answers)) as still_open:
+        with cached(batch), cached(answers.unanswered(batch)) as still_open:
             senders = features.lookup(requested_wallets(still_open))
-            new = risk_of_senders(still_open, senders, model).select(*_ANSWERS.names, _id_bucket())
-            writer = appending(new.hint("rebalance", "id_bucket")).partitionBy("id_bucket")
-            writer.parquet(answers.path)
+            answers.append(risk_of_senders(still_open, senders, model))
 
     return schedule.start(requests, answer)
-
-
-def _id_bucket() -> Column:
-    """Neighbouring request ids share a bucket, and any ids together make at most 256."""
-    return F.pmod(F.shiftright("request_id", 20), F.lit(256)).alias("id_bucket")
-
-
-def _unanswered(requests: DataFrame, answers: Folder) -> DataFrame:
-    """The distinct requests without an answer. Only the answers around their ids are read."""
-    bounds = requests.groupBy(_id_bucket()).agg(F.min("request_id"), F.max("request_id"))
-    present, reader = set(answers.names()), answers.spark.read.schema("request_id long")
-    nearby = [
-        reader.parquet((answers / name).path).where(F.col("request_id").between(lowest, highest))
-        for bucket, lowest, highest in (bounds.collect() if present else [])
-        if (name := f"id_bucket={bucket}") in present
-    ]
-    if not nearby:
-        return requests.distinct()
-    return requests.distinct().join(reduce(DataFrame.union, nearby), "request_id", "left_anti")
