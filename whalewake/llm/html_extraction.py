@@ -101,19 +101,27 @@ def _shares(recurring: dict | None) -> dict[int, float]:
 def _furniture(page: Page) -> set[Element]:
     """What the markup declares to be furniture, unless it is wrapped around the whole article.
 
-    An article inside another one is, by the conventions of HTML, a comment on it.
+    An article inside another one is, by the conventions of HTML, a comment on it. Of an article's
+    own header, the headline stays.
     """
     prose = _totals(page, {each: each.own_chars for each in page.elements if each.tag == "p"})
     half = prose[page.elements[0]] / 2
     wrappers = _with_ancestors(each for each in page.elements if each.role is Role.MAIN)
     wrappers |= {each for each in _around_headlines(page.elements) if prose[each] > half}
     in_article = _with_descendants(page, {e for e in page.elements if e.role is Role.ARTICLE})
-    return {
+    furniture = {
         each
         for each in page.elements
         if each.role is Role.FURNITURE or (each.role is Role.ARTICLE and each.parent in in_article)
     } - wrappers
 
+    headline = next((e for e in page.elements if e.tag == "h1" and e in in_article), None)
+    around = _with_ancestors([headline])
+    if headers := {each for each in around & furniture if each.parent.role is Role.ARTICLE}:
+        beside_headline = _with_descendants(page, headers) - around
+        return (furniture - headers) | beside_headline
+    return furniture
+
 
 def _template_parts(
     page: Page, deleted: set[Element], template: Mapping[int, float], content_share: float

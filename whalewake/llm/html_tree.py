@@ -56,6 +56,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Classes such as "has-sidebar" or "category-social" describe an element's content, not its kind.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -180,7 +182,8 @@ def _role(tag: str, attributes: str) -> Role:
     if attributes:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         declared = values.get("role", "").lower()
-        names = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
+        own_names = _DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {values.get('id', '')}")
+        names = _NAME_WORD.findall(own_names)
         if "main" in (tag, declared):
             return Role.MAIN
         if (
