@@ -65,10 +65,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each class of :func:`near_duplicate_classes`, one with the least id."""
     rows = docs.select(doc_id, text, F.struct("*")).toDF("id", "text", "row")
-    classified = _classify(rows, "id", "text", method, block_bytes, "label")
-    firsts = classified.where("class_size > 1 and id <=> class_id").groupBy("label")
-    chosen = firsts.agg(F.min_by("row", F.xxhash64("text")).alias("row")).select("row.*")
-    return classified.where("class_size = 1").select("row.*").union(chosen)
+    firsts = _classify(rows, "id", "text", method, block_bytes, "label").where("id <=> class_id")
+    if rows.groupBy("id").count().where("count > 1").isEmpty():
+        return firsts.select("row.*")
+    tied = firsts.where("class_size > 1").groupBy("label")
+    chosen = tied.agg(F.min_by("row", F.xxhash64("text")).alias("row")).select("row.*")
+    return firsts.where("class_size = 1").select("row.*").union(chosen)
 
 
 def _classify(

@@ -69,9 +69,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the least id among its exact and near copies, and their number."""
+    """Every document with the least id among its exact and near copies."""
     classified = near_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classified.select("doc_id", "class_id", "class_size")
+    return classified.select("doc_id", "class_id")
 
 
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
