@@ -69,6 +69,7 @@ def test_copies_of_a_page_or_of_an_article_are_not_a_template(spark):
         ("<form><div class=sidebar-layout><h1>T</h1><p>x</p><div class=sidebar>s", "T x"),
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>By</header><p>x", "T x"),
         ("<article><h1>T</h1><div class='body has-ads tag-social'><p>x", "T x"),
+        ("<header><h1>Site</h1><p>A long slogan</p></header><p>x", "x"),
         ("<div>Site</div><main><p>Body</p></main>", "Body"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("x</div></p>y<div class='cut", "x y"),

@@ -104,25 +104,32 @@ def _furniture(page: Page) -> set[Element]:
     An article inside another one is, by the conventions of HTML, a comment on it. Of an article's
     own header, the headline stays.
     """
-    prose = _totals(page, {each: each.own_chars for each in page.elements if each.tag == "p"})
-    half = prose[page.elements[0]] / 2
-    wrappers = _with_ancestors(each for each in page.elements if each.role is Role.MAIN)
-    wrappers |= {each for each in _around_headlines(page.elements) if prose[each] > half}
-    in_article = _with_descendants(page, {e for e in page.elements if e.role is Role.ARTICLE})
-    furniture = {
-        each
-        for each in page.elements
-        if each.role is Role.FURNITURE or (each.role is Role.ARTICLE and each.parent in in_article)
-    } - wrappers
+    articles = {each for each in page.elements if each.role is Role.ARTICLE}
+    in_article = _with_descendants(page, articles)
+    furniture = {each for each in page.elements if each.role is Role.FURNITURE}
+    furniture |= {each for each in articles if each.parent in in_article}
+    furniture -= _wrappers(page)
 
     headline = next((e for e in page.elements if e.tag == "h1" and e in in_article), None)
     around = _with_ancestors([headline])
-    if headers := {each for each in around & furniture if each.parent.role is Role.ARTICLE}:
+    if headers := {each for each in around & furniture if each.parent in articles}:
         beside_headline = _with_descendants(page, headers) - around
         return (furniture - headers) | beside_headline
     return furniture
 
 
+def _wrappers(page: Page) -> set[Element]:
+    """The elements around the main part, or around a headline, most paragraphs and any article."""
+    prose = _totals(page, {each: each.own_chars for each in page.elements if each.tag == "p"})
+    half = prose[page.elements[0]] / 2
+    found = {each for each in _around_headlines(page.elements) if prose[each] > half}
+    if around_articles := _with_ancestors(each for each in page.elements if each.tag == "article"):
+        found &= around_articles
+    else:
+        found = {each for each in found if each.tag != "header"}
+    return found | _with_ancestors(each for each in page.elements if each.role is Role.MAIN)
+
+
 def _template_parts(
     page: Page, deleted: set[Element], template: Mapping[int, float], content_share: float
 ) -> set[Element]:
