@@ -5,7 +5,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import frame
-from whalewake.llm.html_extraction import extract_main_text, main_text
+from whalewake.llm.html_article import main_text
+from whalewake.llm.html_extraction import extract_main_text
 from whalewake.llm.html_tree import Page
 
 PAGES = "page_id long, url string, html string"
@@ -33,7 +34,7 @@ def test_subtrees_go_where_they_recur_and_nowhere_else(spark, request, lookups):
     pages = [(f"https://Acme.test/{number}", unmarked(number)) for number in range(6)]
     texts = texts_of(spark, [*pages, ("https://other.test/", unmarked(6))])
     assert texts[:6] == [f"Story {number} begins. It ends {number}." for number in range(6)]
-    assert texts[6] == "Acme Daily Story 6 begins. Try our app It ends 6. Open 9 to 5"
+    assert texts[6] == "Story 6 begins. Try our app It ends 6."
 
 
 def test_a_paragraph_must_be_nearly_everywhere_to_count_as_template(spark):
@@ -70,6 +71,10 @@ def test_copies_of_a_page_or_of_an_article_are_not_a_template(spark):
         ("<header><h1>Site</h1></header><article><header><h1>T</h1><p>By</header><p>x", "T x"),
         ("<article><h1>T</h1><div class='body has-ads tag-social'><p>x", "T x"),
         ("<header><h1>Site</h1><p>A long slogan</p></header><p>x", "x"),
+        ("<table><tr><td>Site<tr><td>Side<td><h2>T</h2><p>Body</table>", "T Body"),
+        ("<div id=a>Site</div><div><h2>T</h2><div>The<br>body</div></div>", "T The body"),
+        ("<div id=a>Site</div><div><div><p>One</div><div><p>and two</div></div>", "One and two"),
+        ("<div>Site</div><h1>T</h1><div>by me</div><p>Body</p><div>End</div>", "T by me Body"),
         ("<div>Site</div><main><p>Body</p></main>", "Body"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("x</div></p>y<div class='cut", "x y"),

@@ -77,6 +77,7 @@ class Element:
     """A block, or an inline piece of furniture. Its text is ``runs[start:end]`` of its page."""
 
     tag: str
+    attributes: str
     role: Role
     parent: "Element | None"
     start: int
@@ -97,7 +98,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.runs: list[str] = []
-        self.elements = [Element("", Role.PLAIN, None, 0)]
+        self.elements = [Element("", "", Role.PLAIN, None, 0)]
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._in_link = False
@@ -136,7 +137,7 @@ class Page:
             while self._current.tag in _ENDED_BY.get(tag, ()):
                 self._close()
             self.runs.append(" ")
-            self._begin(tag, _role(tag, attributes))
+            self._begin(tag, attributes, _role(tag, attributes))
         elif tag in ("br", "hr"):
             self.runs.append(" ")
         elif tag not in _VOID_TAGS and tag not in ("html", "head", "body"):
@@ -146,7 +147,7 @@ class Page:
             # Highlighted source code is full of classes such as "comment".
             role = Role.PLAIN if self._open["pre"] else _role(tag, attributes)
             if (role is not Role.PLAIN or self._open[tag]) and not attributes.endswith("/"):
-                self._begin(tag, role)
+                self._begin(tag, attributes, role)
 
     def _end_tag(self, tag: str) -> None:
         if tag == "a" or tag in _BLOCK_TAGS:
@@ -157,8 +158,8 @@ class Page:
         elif tag in ("p", "br"):
             self.runs.append(" ")
 
-    def _begin(self, tag: str, role: Role) -> None:
-        self._current = Element(tag, role, self._current, len(self.runs))
+    def _begin(self, tag: str, attributes: str, role: Role) -> None:
+        self._current = Element(tag, attributes, role, self._current, len(self.runs))
         self.elements.append(self._current)
         self._open[tag] += 1
 
