@@ -7,16 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from whalewake.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, over views of a folder's tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"create view {name} as from '{files}'")
+        connection.execute(f"create view {path.stem} as from '{files}'")
     return pa.table(connection.sql(sql))
 
 
