@@ -75,6 +75,8 @@ def test_copies_of_a_page_or_of_an_article_are_not_a_template(spark):
         ("<div id=a>Site</div><div><h2>T</h2><div>The<br>body</div></div>", "T The body"),
         ("<div id=a>Site</div><div><div><p>One</div><div><p>and two</div></div>", "One and two"),
         ("<div>Site</div><h1>T</h1><div>by me</div><p>Body</p><div>End</div>", "T by me Body"),
+        ("<table><tr><td>Price<td>5<tr><td>Size<td>7</table>", "Price 5 Size 7"),
+        ("<p>See:</p><div>A longer block</div>", "See: A longer block"),
         ("<div>Site</div><main><p>Body</p></main>", "Body"),
         ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("x</div></p>y<div class='cut", "x y"),

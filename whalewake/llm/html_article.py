@@ -11,8 +11,10 @@ CONTENT_SHARE = 0.8
 _MENU_LINK_SHARE = 0.75
 # The least part of a page's remaining text that can be its article.
 _ARTICLE_SHARE = 0.2
-# The elements that are part of the running text around them. Table cells often lay out a page.
-_FLOWING_TAGS = PROSE_TAGS - {"td"} | {"section", "ul", "ol", "dl", "figure"}
+# The elements that are part of the running text around them. A table is too, unless it has
+# paragraphs in it: then it lays out the page.
+_TABLE_TAGS = frozenset("table thead tbody tfoot tr td".split())
+_FLOWING_TAGS = PROSE_TAGS - _TABLE_TAGS | {"section", "ul", "ol", "dl", "figure"}
 
 
 def main_text(
@@ -135,13 +137,14 @@ def _densest(elements: list[Element], enough: float) -> Element:
 
     Running text is a container's own and that of its paragraphs, lists and sections. If the best
     container is one of a series that are built alike, they are parts of one whole, their parent.
-    The parent is also taken for the sake of a heading right beside the text.
+    The parent is also taken if it has a heading, or paragraphs, and the container has none.
     """
+    with_paragraphs = {each.parent for each in elements if each.tag == "p"}
+    layout = _with_ancestors(with_paragraphs)
     running = Counter({each: each.own_chars for each in elements})
     for element in reversed(elements[1:]):
-        if element.tag in _FLOWING_TAGS:
+        if element.tag in _FLOWING_TAGS or (element.tag in _TABLE_TAGS and element not in layout):
             running[element.parent] += running[element]
-    with_paragraphs = {each.parent for each in elements if each.tag == "p"}
 
     def build(element: Element) -> tuple:
         return element.parent, element.tag, element.attributes, element in with_paragraphs
@@ -155,7 +158,8 @@ def _densest(elements: list[Element], enough: float) -> Element:
     if sum(series) < enough:
         return elements[0]
     headed = {each.parent for each in elements if each.tag in HEADINGS}
-    return densest.parent if densest not in headed and densest.parent in headed else densest
+    lacks = (densest not in kind and densest.parent in kind for kind in (headed, with_paragraphs))
+    return densest.parent if any(lacks) else densest
 
 
 def _margins(page: Page, deleted: set[Element]) -> set[Element]:
@@ -166,7 +170,7 @@ def _margins(page: Page, deleted: set[Element]) -> set[Element]:
     places = [place for place, each in enumerate(top) if each.tag != "div"]
     chars = _text_sizes(page, deleted)
     margins = {*top[: places[0]], *top[places[-1] + 1 :]}
-    return {each for each in margins if chars[each] < chars[page.elements[0]] / 2}
+    return margins if sum(chars[each] for each in margins) < chars[page.elements[0]] / 2 else set()
 
 
 def _text_sizes(page: Page, deleted: Collection[Element]) -> Counter[Element]:
