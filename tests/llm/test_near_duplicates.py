@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import edited, frame, prose
+from whalewake.llm.bucket_links import Linker
 from whalewake.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from whalewake.llm.order_minhash import OrderMinHash, aligns_in_band
 
@@ -71,6 +72,22 @@ def test_classes_equal_those_from_all_pairs(spark, request, corpus, block_bytes,
     assert [(row.class_id, row.class_size) for row in rows] == [(c, sizes[c]) for c in expected]
 
 
+def test_texts_with_only_a_passage_in_common_are_not_all_compared(spark, monkeypatch):
+    draw, met, verify = random.Random(3), [], Linker._verified
+    passage = prose(draw, 150)
+    texts = [f"{passage} {prose(draw, 50)}" for _ in range(600)]
+
+    def counting(linker, tiles, bodies):
+        met.append(tiles.count())
+        return verify(linker, tiles, bodies)
+
+    monkeypatch.setattr(Linker, "_verified", counting)
+    docs = frame(spark, DOCS, enumerate([*texts, f"{texts[7]} more"]))
+    classified = near_duplicate_classes(docs, block_bytes=16_000).where("class_size > 1")
+    assert sorted(row.doc_id for row in classified.collect()) == [7, 600]
+    assert sum(met) < 8 * len(texts)
+
+
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):
     draw = random.Random(1)
     long, short = prose(draw, 150_000), prose(draw, 30)
