@@ -20,6 +20,7 @@ from tests.rows import (
     wallet,
 )
 from whalewake.operators import flows, ledger, lookups, stats, timeline, whales
+from whalewake.operators.logs import decode_transfers
 from whalewake.operators.metadata import ModelInfo
 from whalewake.plans.catalogue import PLANS
 from whalewake.settings import USDC
@@ -40,6 +41,14 @@ def test_alerts_are_the_newest_whales_from_exactly_the_threshold_on(spark):
     ]
 
 
+@pytest.mark.parametrize(("first_units", "block"), [(10**11, BLOCK + 1), (1, BLOCK)])
+def test_older_logs_count_if_the_newest_whales_are_not_first_logs(spark, first_units, block):
+    later_logs = [log(BLOCK + 1, index, units=10**11) for index in range(1, 300)]
+    rows = [log(units=10**11), log(BLOCK + 1, units=first_units), *later_logs]
+    alerts = whales.alerts_from_logs(decode_transfers(logs_frame(spark, rows)), limit=1)
+    assert values(alerts, "block_number") == [block]
+
+
 def test_the_alert_limit_is_capped_and_never_negative(spark):
     transfers = transfers_frame(spark, [transfer(n, usd="50000") for n in range(120)])
     counts = [whales.whale_alerts(transfers, limit=limit).count() for limit in (0, 25, 101)]

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import is_whale
+from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
+from whalewake.operators.transactions import LOG_ORDER, first_logs
 from whalewake.settings import DEFAULT_ALERT_LIMIT, MAX_ALERT_LIMIT, WHALE_THRESHOLD_USD
 
 
@@ -39,6 +41,29 @@ def whale_alerts(
     )
 
 
+def alerts_from_logs(
+    decoded: DataFrame,
+    threshold: int | Decimal = WHALE_THRESHOLD_USD,
+    limit: int = DEFAULT_ALERT_LIMIT,
+) -> DataFrame:
+    """The :func:`whale_alerts` among the first logs of some decoded logs' transactions.
+
+    A pass without a shuffle finds the newest whale logs, and only the blocks from there on are
+    deduplicated. Older blocks join in if too few of those logs are the first of their transaction.
+    """
+
+    def alerts(logs: DataFrame) -> DataFrame:
+        return whale_alerts(first_logs(logs), threshold, limit, recency=LOG_ORDER)
+
+    blocks = decoded.where(is_whale(threshold)).select("block_number")
+    newest = blocks.orderBy(F.desc("block_number")).head(2 * MAX_ALERT_LIMIT)
+    since = newest[-1].block_number if newest else ALL_BLOCKS.last
+    recent = alerts(decoded.where(BlockRange(since).contains()))
+    if len(newest) < 2 * MAX_ALERT_LIMIT or recent.count() == min(limit, MAX_ALERT_LIMIT):
+        return recent
+    return alerts(decoded)
+
+
 def _alert_columns(transfers: DataFrame) -> list[Column | str]:
     """The alert layout. Transfers that are not stored yet have no ingest time."""
     return [
