@@ -79,6 +79,14 @@ def test_blocks_that_land_between_runs_behind_the_tip_are_stored(spark, store, j
     assert stored_offsets(store) == list(range(7))
 
 
+def test_logs_that_land_after_the_record_of_their_fetch_are_stored(spark, store):
+    fetches = [fetch(1, BLOCK + 1)]
+    assert ingest.ingest_next_blocks(landed(spark, [], fetches), store).rows_written == 0
+    source = landed(spark, [log(BLOCK + 1)], fetches)
+    assert ingest.ingest_next_blocks(source, store).rows_written == 1
+    assert values(store.ledger.read(), "status", "attempts", "events") == [("ok", 1, 1)]
+
+
 def test_a_block_that_lands_very_late_stays_open_for_a_replay(spark, store):
     far = 2 * ingest.LATE_BLOCKS
     ingest.catch_up(landed_at(spark, [far], tip=far), store)

@@ -146,9 +146,12 @@ def ingest_late_blocks(
     first = start if look_back is None else max(start, checkpoint - look_back)
     passed = BlockRange(first + 1, checkpoint)
     seen = store.ledger.read().where(passed.contains())
-    late, count = materialize_measured(
-        source.available(passed).distinct().join(seen, "block_number", "left_anti"), F.count("*")
-    )
+    late = source.available(passed).distinct().join(seen, "block_number", "left_anti")
+    if isinstance(source, LandedLogs):
+        # A block looks empty if the record of its fetch lands before its logs do.
+        logs = source.deliver_blocks(seen.where("status = 'empty'")).logs
+        late = late.union(filter_transfer_logs(logs, store.token).select("block_number").distinct())
+    late, count = materialize_measured(late, F.count("*"))
     if not count:
         return None
     written = ingest_delivery(source.deliver_blocks(late), store, now).size

@@ -71,7 +71,7 @@ class LogSource(Protocol):
 class LandedLogs:
     """Logs that a fetcher has landed in a table, and its record of fetch attempts.
 
-    The fetcher must land a block's logs at once, and before it records the successful fetch.
+    The fetcher must land all of a block's logs at once.
     """
 
     logs: DataFrame
