@@ -20,7 +20,6 @@ from tests.rows import (
     wallet,
 )
 from whalewake.operators import flows, ledger, lookups, stats, timeline, whales
-from whalewake.operators.logs import decode_transfers
 from whalewake.operators.metadata import ModelInfo
 from whalewake.plans.catalogue import PLANS
 from whalewake.settings import USDC
@@ -45,7 +44,7 @@ def test_alerts_are_the_newest_whales_from_exactly_the_threshold_on(spark):
 def test_older_logs_count_if_the_newest_whales_are_not_first_logs(spark, first_units, block):
     later_logs = [log(BLOCK + 1, index, units=10**11) for index in range(1, 300)]
     rows = [log(units=10**11), log(BLOCK + 1, units=first_units), *later_logs]
-    alerts = whales.alerts_from_logs(decode_transfers(logs_frame(spark, rows)), limit=1)
+    alerts = whales.alerts_from_logs(logs_frame(spark, rows), limit=1)
     assert values(alerts, "block_number") == [block]
 
 

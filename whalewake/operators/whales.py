@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 from whalewake.functions.amounts import is_whale
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange
+from whalewake.operators.logs import decode_transfers, filter_transfer_logs, scale_amounts
 from whalewake.operators.transactions import LOG_ORDER, first_logs
-from whalewake.settings import DEFAULT_ALERT_LIMIT, MAX_ALERT_LIMIT, WHALE_THRESHOLD_USD
+from whalewake.runtime import CountedFrame
+from whalewake.settings import (
+    DEFAULT_ALERT_LIMIT,
+    MAX_ALERT_LIMIT,
+    USDC,
+    WHALE_THRESHOLD_USD,
+    Token,
+)
 
 
 def whale_transfers(
@@ -42,26 +50,29 @@ def whale_alerts(
 
 
 def alerts_from_logs(
-    decoded: DataFrame,
+    logs: DataFrame,
     threshold: int | Decimal = WHALE_THRESHOLD_USD,
     limit: int = DEFAULT_ALERT_LIMIT,
+    token: Token = USDC,
 ) -> DataFrame:
-    """The :func:`whale_alerts` among the first logs of some decoded logs' transactions.
+    """The :func:`whale_alerts` among the first usable logs of some raw logs' transactions.
 
     A pass without a shuffle finds the newest whale logs, and only the blocks from there on are
     deduplicated. Older blocks join in if too few of those logs are the first of their transaction.
     """
 
-    def alerts(logs: DataFrame) -> DataFrame:
-        return whale_alerts(first_logs(logs), threshold, limit, recency=LOG_ORDER)
+    def alerts(within: BlockRange) -> DataFrame:
+        firsts = first_logs(decode_transfers(logs.where(within.contains()), token))
+        return whale_alerts(firsts, threshold, limit, recency=LOG_ORDER)
 
-    blocks = decoded.where(is_whale(threshold)).select("block_number")
+    amounts = scale_amounts(filter_transfer_logs(logs, token), token)
+    blocks = amounts.where(is_whale(threshold)).select("block_number")
     newest = blocks.orderBy(F.desc("block_number")).head(2 * MAX_ALERT_LIMIT)
-    since = newest[-1].block_number if newest else ALL_BLOCKS.last
-    recent = alerts(decoded.where(BlockRange(since).contains()))
-    if len(newest) < 2 * MAX_ALERT_LIMIT or recent.count() == min(limit, MAX_ALERT_LIMIT):
+    recent = alerts(BlockRange(newest[-1].block_number if newest else ALL_BLOCKS.last))
+    if len(newest) < 2 * MAX_ALERT_LIMIT:
         return recent
-    return alerts(decoded)
+    found = CountedFrame.of(recent)
+    return found.frame if found.size == min(limit, MAX_ALERT_LIMIT) else alerts(ALL_BLOCKS)
 
 
 def _alert_columns(transfers: DataFrame) -> list[Column | str]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from whalewake.operators import sketches, stats, timeline, whales
 from whalewake.operators.features import sender_totals
-from whalewake.operators.logs import decode_transfers
 from whalewake.plans.workspace import AS_OF, model_info
 from whalewake.sources.tables import read_table
 
@@ -23,7 +22,7 @@ def whale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logs_to_whale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 newest whale transfers, straight from the raw logs."""
-    return whales.alerts_from_logs(decode_transfers(read_table(spark, data_dir, "raw_logs")))
+    return whales.alerts_from_logs(read_table(spark, data_dir, "raw_logs"))
 
 
 def total_records(spark: SparkSession, data_dir: str) -> DataFrame:

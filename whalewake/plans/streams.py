@@ -1,5 +1,6 @@
 """The streaming jobs, each run over a table until it has seen all of it."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,8 +149,10 @@ def _in_time_order(
 
 
 def _files_to_land(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int) -> int:
+    """Enough files for each to be a small part of a batch, and for every core to have one."""
     table_bytes = Folder(spark, table_path(data_dir, name)).size()
-    return 1 + int(table_bytes / min(bytes_per_batch / 2, _LANDED_FILE_BYTES))
+    by_size = math.ceil(table_bytes / min(bytes_per_batch / 2, _LANDED_FILE_BYTES))
+    return max(by_size, spark.sparkContext.defaultParallelism)
 
 
 def _drain(spark: SparkSession) -> Schedule:
