@@ -71,6 +71,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+def materialize_as_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, whose true size the optimizer then knows.
+
+    A checkpoint inherits the size estimate of its plan, which every join multiplies. In a long
+    chain of self-joins that number gets millions of digits, and planning takes longer than the job.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def materialize_measured(frame: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
     """Like :func:`materialize`, followed by the values of some aggregates from the same pass."""
     observation = Observation()
