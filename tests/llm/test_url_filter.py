@@ -33,7 +33,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     urls = frame(spark, URLS, [(url, None) for url in [*expected, *expected]])
     clashing = urls.selectExpr("*", "1 as host", "2 as verdict", "3 as _shape", "4 as rule")
-    rows = filter_urls(clashing, "is_bad", RULES, tree=TemplateTree(max_depth=1)).collect()
+    rows = filter_urls(clashing, "is_bad", RULES).collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
     assert [row["_shape"] for row in rows] == [3] * 2 * len(expected)
 

@@ -25,7 +25,13 @@ from whalewake.graph.components import connected_components
 from whalewake.llm.order_minhash import OrderMinHash, label_occurrences
 from whalewake.llm.texts import list_array
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame, materialize, materialize_measured, parallelism
+from whalewake.runtime import (
+    CountedFrame,
+    materialize,
+    materialize_as_table,
+    materialize_measured,
+    parallelism,
+)
 
 # A bucket is crowded once the texts outside its largest class fill this many blocks.
 _CROWD_BLOCKS = 2
@@ -218,7 +224,9 @@ def _unfinished_buckets(members: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame) -> CountedFrame:
-    return CountedFrame.of(connected_components(links).toDF("key", "label"))
+    components = connected_components(links).toDF("key", "label")
+    labels = materialize_as_table(components.hint("rebalance"))
+    return CountedFrame(labels, labels.count())
 
 
 def similar_pairs(tile: pa.Table, method: OrderMinHash) -> Iterator[tuple[int, int]]:

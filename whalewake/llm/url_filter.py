@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from whalewake.llm.sites import url_host, url_path
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame, materialize, materialize_measured, unused_name
+from whalewake.runtime import CountedFrame, materialize, materialize_as_table, materialize_measured, unused_name
 
 # A run of hex digits and hyphens, such as a UUID or a digest, with both a digit and a letter.
 _ID = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{12,}+(?![0-9a-z])"
@@ -129,7 +129,7 @@ def _learn_templates(urls: DataFrame, tree: TemplateTree) -> CountedFrame:
         F.try_divide(F.sum("bad"), F.sum("labelled")),
     )
     for level in range(depth or 0):
-        shapes = materialize(_generalise_level(shapes, level, tree))
+        shapes = materialize_as_table(_generalise_level(shapes, level, tree))
 
     # Labels often come from complaints, so having mostly bad ones does not make bad the default.
     prior = min(bad_share or 0.0, 0.5)
