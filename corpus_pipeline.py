@@ -14,7 +14,7 @@ from whalewake.llm.packing import pack_batches, word_count
 from whalewake.llm.plans import quality_model
 from whalewake.llm.quality import keep_good
 from whalewake.llm.tables import read_table
-from whalewake.runtime import scratch_path, unused_name
+from whalewake.runtime import materialize_as_table, unused_name
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's ``documents``, and return the batches."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_path(spark, "corpus")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+    docs = read_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
