@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from whalewake.llm.sites import url_host, url_path
 from whalewake.operators.joins import join_lookup
-from whalewake.runtime import CountedFrame, materialize, materialize_as_table, materialize_measured, unused_name
+from whalewake.runtime import (
+    CountedFrame,
+    materialize,
+    materialize_as_table,
+    materialize_measured,
+    unused_name,
+)
 
 # A run of hex digits and hyphens, such as a UUID or a digest, with both a digit and a letter.
 _ID = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{12,}+(?![0-9a-z])"
