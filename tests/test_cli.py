@@ -5,7 +5,9 @@ import pytest
 
 from tests.comparing import assert_same, run_sql
 from whalewake.cli import NODE_URL_VARIABLE, main
-from whalewake.plans import ingest_sql
+from whalewake.plans import ingest_sql, streams_sql
+from whalewake.plans.workspace import current_model
+from whalewake.sources.models import ModelFolder
 from whalewake.sources.tables import table_path
 
 
@@ -50,6 +52,7 @@ def test_upkeep_commands_lead_to_a_repaired_store_and_its_features(spark, small_
     main(["replay", store, "--logs", logs, "--fetches", fetches])
     main(["backfill", store, "--logs", logs, "--fetches", fetches, "--last", "49999999"])
     main(["replies", store, table_path(small_dir, "node_replies")])
+    main(["compact", store])
     main(["repair", store, repaired])
     main(["features", repaired, features])
     main(["stats", repaired, model, "--features", features, "--output", stats])
@@ -58,6 +61,24 @@ def test_upkeep_commands_lead_to_a_repaired_store_and_its_features(spark, small_
     assert pq.read_table(stats)["total_records"].to_pylist() == [stored]
 
 
+def test_both_risk_streams_answer_every_request(spark, small_dir, tmp_path):
+    transfers, requests = (table_path(small_dir, name) for name in ("transfers", "risk_requests"))
+    store, model = str(tmp_path / "store"), str(tmp_path / "model")
+    ModelFolder(spark, model).save(current_model(spark, small_dir))
+    main(["init", store, "--transfers", transfers])
+
+    features, answers, progress = (str(tmp_path / "stream" / name) for name in "abc")
+    sources = "--model", model, "--store", store, "--features", features
+    main(["stream", "risk", requests, answers, progress, *sources, "--once"])
+    expected = run_sql(streams_sql.STREAM_WALLET_RISK, small_dir)
+    assert_same(pq.read_table(answers).drop("id_bucket"), expected)
+
+    profiles, answers, progress = (str(tmp_path / "serve" / name) for name in "abc")
+    main(["serve", transfers, requests, model, profiles, answers, progress, "--once"])
+    expected = run_sql(streams_sql.LIVE_RISK_SERVICE, small_dir)
+    assert_same(pq.read_table(answers).drop("id_bucket"), expected)
+
+
 def test_ingest_needs_a_source(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(NODE_URL_VARIABLE, raising=False)
     main(["init", str(tmp_path)])
