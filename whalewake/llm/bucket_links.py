@@ -162,13 +162,20 @@ class Linker:
         ).frame.withColumn("block", F.get("blocks", 0))
 
         # An outsider visits every block of its bucket, and the others every block with an outsider.
-        seats = dealt.select("key", "block", F.explode("seats").alias("seat"))
+        seats = dealt.select("key", "block", F.inline("seats"))
         hosts = CountedFrame.of(
-            seats.select("block", "seat.bucket", F.expr("explode(array(seat.outside, false))"))
-            .selectExpr("struct(bucket, not col as outside) as seat", "block as host")
-            .distinct()
+            seats.groupBy("bucket").agg(
+                F.collect_set("block").alias("all_hosts"),
+                F.collect_set(F.when(F.col("outside"), F.col("block"))).alias("outside_hosts"),
+            ),
+            payload_bytes=16 * F.size("all_hosts"),
+        )
+        visits = (
+            join_lookup(seats, hosts, "bucket", "inner", sizes)
+            .groupBy("key")
+            .agg(F.collect_list(F.expr("if(outside, all_hosts, outside_hosts)")).alias("hosts"))
+            .select("key", F.explode(F.array_distinct(F.flatten("hosts"))).alias("host"))
         )
-        visits = join_lookup(seats, hosts, "seat", "inner").select("key", "host").distinct()
         side = F.when(F.col("host") == F.col("block"), F.xxhash64("key")).otherwise(F.col("block"))
         return dealt.join(visits, "key").select(
             "key",
