@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from whalewake.functions.blocks import ALL_BLOCKS, BlockRange, block_era, in_any
 from whalewake.operators.joins import join_lookup
 from whalewake.runtime import CountedFrame, empty_frame
-from whalewake.schemas import STRING, struct
+from whalewake.schemas import LONG, STRING, struct
 from whalewake.settings import ERA_BLOCKS
 from whalewake.sources.folders import Folder, appending, file_names, is_file_among, with_data_file
 from whalewake.sources.journal import Journal
@@ -66,12 +66,12 @@ class BlockTable:
         eras, copies = self._eras_in(blocks), self._copies_in_force()
         copied = [copies[era] for era in eras if era in copies]
         appended = [self._era_folder(era) for era in self._appended_eras() if era in eras]
-        rows = self._scan(appended + copied)
+        rows = self._scan(appended, copied)
         if copied:
             rows = rows.where(~is_file_among(set().union(*map(_superseded_by, copied))))
         if ALL_BLOCKS not in blocks:
             rows = rows.where(in_any(blocks))
-        return rows.select(*self.schema.names, block_era(), *["data_file"] * with_files)
+        return rows.select(*self.schema.names, "block_era", *["data_file"] * with_files)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are partitioned, in block order so that file statistics can prune."""
@@ -123,12 +123,16 @@ class BlockTable:
         earlier = [self._copies / name for entry in entries for name in entry.values()]
         return sorted({old.path for old in files + earlier} - {copy.path for copy in in_force})
 
-    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
-        spark = self.folder.spark
-        if not folders:
-            return empty_frame(spark, struct(self.schema, data_file=STRING))
-        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return with_data_file(reader.parquet(*[folder.path for folder in folders]))
+    def _scan(self, appended: Sequence[Folder], copied: Sequence[Folder] = ()) -> DataFrame:
+        spark, schema = self.folder.spark, struct(self.schema, block_era=LONG)
+        paths = [folder.path for folder in (*appended, *copied)]
+        if not paths:
+            return empty_frame(spark, struct(schema, data_file=STRING))
+        if copied:
+            rows = spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+            return with_data_file(rows).withColumn("block_era", block_era())
+        reader = spark.read.schema(schema).option("basePath", self.folder.path)
+        return with_data_file(reader.parquet(*paths))
 
     def _appended_eras(self) -> list[int]:
         names = [name for name in self.folder.names() if name.startswith(_ERA_PREFIX)]
