@@ -72,20 +72,36 @@ def test_classes_equal_those_from_all_pairs(spark, request, corpus, block_bytes,
     assert [(row.class_id, row.class_size) for row in rows] == [(c, sizes[c]) for c in expected]
 
 
-def test_texts_with_only_a_passage_in_common_are_not_all_compared(spark, monkeypatch):
-    draw, met, verify = random.Random(3), [], Linker._verified
-    passage = prose(draw, 150)
-    texts = [f"{passage} {prose(draw, 50)}" for _ in range(600)]
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """How many texts were sent to tiles, step by step."""
+    counts, verify = [], Linker._verified
 
     def counting(linker, tiles, bodies):
-        met.append(tiles.count())
+        counts.append(tiles.count())
         return verify(linker, tiles, bodies)
 
     monkeypatch.setattr(Linker, "_verified", counting)
+    return counts
+
+
+def test_texts_with_only_a_passage_in_common_are_not_all_compared(spark, tile_rows):
+    draw = random.Random(3)
+    passage = prose(draw, 150)
+    texts = [f"{passage} {prose(draw, 50)}" for _ in range(600)]
     docs = frame(spark, DOCS, enumerate([*texts, f"{texts[7]} more"]))
     classified = near_duplicate_classes(docs, block_bytes=16_000).where("class_size > 1")
     assert sorted(row.doc_id for row in classified.collect()) == [7, 600]
-    assert sum(met) < 8 * len(texts)
+    assert sum(tile_rows) < 8 * len(texts)
+
+
+def test_copies_that_resemble_only_their_original_link_up_at_once(spark, tile_rows):
+    draw = random.Random(4)
+    original = prose(draw, 200)
+    texts = [*(edited(draw, original, 4) for _ in range(400)), original]
+    classified = near_duplicate_classes(frame(spark, DOCS, enumerate(texts)), block_bytes=16_000)
+    assert classified.select("class_id").distinct().collect() == [(0,)]
+    assert len(tile_rows) == 1
 
 
 def test_one_row_of_each_class_stays_whatever_the_rows(spark):

@@ -5,7 +5,8 @@ already. No pair is ever a row: texts meet in tiles of bounded size, where a uni
 pairs that are connected.
 
 1. Texts with overlapping buckets are dealt into the same block, and each block is solved by itself.
-   A family too large for one block is dealt twice, at random, so that its blocks link up.
+   A family too large for one block is dealt twice, at random, so that its blocks link up, and its
+   most typical texts go to every block, since many copies resemble only their original.
 2. A bucket that still has several classes in several blocks is finished in tiles of two blocks. Its
    largest class is not compared with itself again, so a huge family of copies costs no more.
 3. A bucket with many blocks of texts outside that class comes last. Such a crowd usually has just a
@@ -18,7 +19,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from whalewake.graph.components import connected_components
@@ -35,6 +37,7 @@ from whalewake.runtime import (
 
 # A bucket is crowded once the texts outside its largest class fill this many blocks.
 _CROWD_BLOCKS = 2
+_HUBS = 4
 _FIRST_TRIES = 4
 
 
@@ -60,21 +63,18 @@ class Linker:
         candidates = self._dealt(
             join_lookup(members, shared, "bucket", "inner", shared.frame.select("bucket", "size"))
             .groupBy("key", "weight")
-            .agg(F.min("family").alias("family"), F.collect_list("bucket").alias("buckets"))
+            .agg(
+                F.min("family").alias("family"),
+                F.collect_list("bucket").alias("buckets"),
+                F.sum("size").alias("collisions"),
+            )
         )
         wanted, copies = candidates.select("key"), texts.select("key", "copies")
         bodies = materialize(
             join_lookup(docs, wanted, "key", "left_semi", copies).dropDuplicates(["key"])
         )
 
-        within_blocks = candidates.frame.select(
-            "key",
-            "buckets",
-            F.col("key").alias("label"),
-            F.explode("blocks").alias("tile"),
-            F.array().cast("array<long>").alias("settled"),
-        )
-        links = self._verified(within_blocks, bodies)
+        links = self._verified(_within_blocks(candidates.frame), bodies)
         labels = _labels(links)
 
         def finish(members: DataFrame, buckets: CountedFrame) -> None:
@@ -110,7 +110,7 @@ class Linker:
         draws = [F.pmod(F.xxhash64("key", F.lit(deal)), "n_blocks") for deal in (1, 2)]
         blocks = F.array_distinct(F.array([F.xxhash64("pool", draw) for draw in draws]))
         dealt = join_lookup(pooled, pools, "pool").withColumn("blocks", blocks)
-        return CountedFrame(materialize(dealt.drop("pool", "n_blocks")), count)
+        return CountedFrame(materialize(dealt), count)
 
     def _without_loners(self, members: DataFrame, bodies: DataFrame) -> DataFrame:
         """Drop the texts that cannot be similar to a member of another class.
@@ -190,6 +190,8 @@ class Linker:
         method = self.method
 
         def verify(tile: pa.Table) -> pa.Table:
+            # With the typical texts first, most others find their class at the first try.
+            tile = tile.take(np.argsort(-pc.list_value_length(tile["buckets"]).to_numpy()))
             ends = np.array(list(similar_pairs(tile, method)), int).reshape(-1, 2).T
             return pa.table([tile["label"].take(end) for end in ends], names=["source", "target"])
 
@@ -197,6 +199,25 @@ class Linker:
         return materialize(by_tile.applyInArrow(verify, "source binary, target binary"))
 
 
+def _within_blocks(dealt: DataFrame) -> DataFrame:
+    """One tile per block, with its own texts and those of its pool that collide most often."""
+    most_typical_first = Window.partitionBy("pool").orderBy(F.desc("collisions"), "key")
+    all_blocks = F.expr("transform(sequence(0L, n_blocks - 1), draw -> xxhash64(pool, draw))")
+    hubs = (
+        dealt.where("n_blocks > 1")
+        .withColumn("rank", F.row_number().over(most_typical_first))
+        .where(F.col("rank") <= _HUBS)
+        .withColumn("blocks", F.array_except(all_blocks, "blocks"))
+    )
+    return dealt.union(hubs.drop("rank")).select(
+        "key",
+        "buckets",
+        F.col("key").alias("label"),
+        F.explode("blocks").alias("tile"),
+        F.array().cast("array<long>").alias("settled"),
+    )
+
+
 def _members(candidates: DataFrame, labels: CountedFrame) -> DataFrame:
     """One row per text and shared bucket, with its class so far and the block that it was in."""
     return join_lookup(candidates, labels, "key").select(
@@ -246,20 +267,23 @@ def similar_pairs(tile: pa.Table, method: OrderMinHash) -> Iterator[tuple[int, i
     shingles = method.shingles(tile["text"].combine_chunks())
     lengths = np.array(list(map(len, shingles)))
     coded = pa.array(np.concatenate(list(map(label_occurrences, shingles)))).dictionary_encode()
-    codes = np.split(coded.indices.to_numpy(), lengths.cumsum()[:-1])
+    all_codes = coded.indices.to_numpy()
+    recurs = np.bincount(all_codes) > 1
+    codes = [own[recurs[own]] for own in np.split(all_codes, lengths.cumsum()[:-1])]
+    sharable = np.array(list(map(len, codes)))
     is_own = np.zeros(len(coded.dictionary), bool)
     labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
     settled = np.stack(tile["settled"].to_numpy())
 
     for row, others in enumerate(_earlier_partners(tile["buckets"].to_pylist())):
         needed = method.needed_matches(lengths[row] + lengths)
-        possible = np.minimum(lengths[row], lengths[others]) >= needed[others]
+        possible = np.minimum(sharable[row], sharable[others]) >= needed[others]
         others = others[possible & (settled[others] != settled[row]).all(axis=1)]
         is_own[codes[row]], tries = True, _FIRST_TRIES
         while len(others := others[labels[others] != labels[row]]):
             tried, others, tries = others[:tries], others[tries:], 4 * tries
             theirs = np.concatenate([codes[other] for other in tried.tolist()])
-            starts = lengths[tried].cumsum() - lengths[tried]
+            starts = sharable[tried].cumsum() - sharable[tried]
             in_common = np.add.reduceat(is_own[theirs], starts, dtype=int)
             for other in tried[in_common >= needed[tried]]:
                 still_apart = labels[other] != labels[row]
