@@ -15,6 +15,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,15 +122,16 @@ def fit_quality_model(
         .groupBy("id", "good", "calibrates")
         .agg(F.min("features").alias("features"))
         .toArrow()
-        .sort_by("id")
     )
+    by_id = pc.sort_indices(sample["id"]).to_numpy()
 
-    def part(calibrates: bool) -> tuple[np.ndarray, np.ndarray]:
-        chosen = sample["calibrates"].to_numpy() == calibrates
-        return sample["features"].to_numpy()[chosen], sample["good"].to_numpy()[chosen]
+    def part(calibrates: bool) -> tuple[list[np.ndarray], np.ndarray]:
+        chosen = by_id[sample["calibrates"].to_numpy()[by_id] == calibrates]
+        views = [sample["features"][row].values.to_numpy() for row in chosen.tolist()]
+        return views, sample["good"].to_numpy()[chosen]
 
     (fitted, is_good), (held_back, held_is_good) = part(False), part(True)
-    rows = [(own, _scaled(own, ratios)) for own in fitted]
+    rows = [(own, _scaled(own, ratios).astype(np.float32)) for own in fitted]
     weights, bias = dual_coordinate_descent(rows, 2.0 * is_good - 1, N_FEATURES, training)
     model = QualityModel(ratios, weights, bias)
     slope, intercept = _calibrate(model.margins(held_back), held_is_good)
@@ -198,7 +200,7 @@ def dual_coordinate_descent(
     row's dual variable to its optimum between 0 and ``cost``, and updates the weights to match.
     """
     weights, bias, duals = np.zeros(width), 0.0, np.zeros(len(rows))
-    curvatures = [values @ values + 1 for _, values in rows]
+    curvatures = [float(values @ values) + 1 for _, values in rows]
     shuffler = np.random.default_rng(training.seed)
     for _ in range(training.max_epochs):
         largest_step = 0.0
