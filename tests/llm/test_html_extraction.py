@@ -46,6 +46,34 @@ def test_a_paragraph_must_be_nearly_everywhere_to_count_as_template(spark):
     assert texts == [f"Own {number}." + " A saying." * (number < 5) for number in range(10)]
 
 
+def test_the_template_of_a_small_section_goes_but_a_quote_amid_the_text_stays(spark):
+    def page(number):
+        section = number % 20
+        return "http://a.test", (
+            f"<div>Welcome to desk {section} of our very own daily paper</div>"
+            f"<div><p>Story {number}.</p><div>Quote {section}.</div><p>End {number}.</p></div>"
+            f"<div>Write to the editors of desk {section} on any day</div>"
+        )
+
+    texts = texts_of(spark, [page(number) for number in range(80)])
+    assert texts == [f"Story {n}. Quote {n % 20}. End {n}." for n in range(80)]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div><p>Lead</p><div><p>Own text {}</p></div></div>",
+        "<div><div class=part><p>Lead</p></div><div class=part><p>Own text {}</p></div></div>",
+        "<div><div id=title><h1>Lead</h1></div><div><p>Own text {}</p></div></div>",
+        "<div><div>Lead</div><div>Own text {}</div></div>",
+        "<article><div>Lead</div><div><p>Own text {}</p></div></article>",
+    ],
+)
+def test_an_opening_that_a_few_articles_share_stays(html):
+    shared = dict.fromkeys(Page(html.format(1)).subtree_hashes(), 0.05)
+    assert main_text(Page(html.format(2)), shared) == "Lead Own text 2"
+
+
 def test_copies_of_a_page_or_of_an_article_are_not_a_template(spark):
     same_page = [("http://a.test", "<div><p>Same</p><p>page</p></div>")] * 9
     article = "<article><h1>Same</h1><p>article</p></article>"

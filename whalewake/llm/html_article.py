@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterable, Mapping
 
 from whalewake.llm.html_tree import HEADINGS, PROSE_TAGS, Element, Page, Role
 
+TEMPLATE_SHARE = 0.2
 CONTENT_SHARE = 0.8
 
 # A container is a menu if this much of its text is in links.
@@ -18,12 +19,17 @@ _FLOWING_TAGS = PROSE_TAGS - _TABLE_TAGS | {"section", "ul", "ol", "dl", "figure
 
 
 def main_text(
-    page: Page, template: Mapping[int, float], content_share: float = CONTENT_SHARE
+    page: Page,
+    template: Mapping[int, float],
+    template_share: float = TEMPLATE_SHARE,
+    content_share: float = CONTENT_SHARE,
 ) -> str:
     """One page's article; ``template`` has each recurring hash's share of the site's pages."""
     deleted = _furniture(page)
+    if site_wide := {part: share for part, share in template.items() if share >= template_share}:
+        deleted |= _template_parts(page, deleted, site_wide, content_share)
     if template:
-        deleted |= _template_parts(page, deleted, template, content_share)
+        deleted |= _section_parts(page, deleted, template)
     deleted |= _menus(page, deleted)
     article = _article(page, deleted)
     if not article.parent:
@@ -89,6 +95,41 @@ def _template_parts(
     return set(recurring) - _with_descendants(page, spared) - _with_ancestors(copies)
 
 
+def _section_parts(page: Page, deleted: set[Element], recurring: Collection[int]) -> set[Element]:
+    """The recurring blocks that lie around the container of the page's headline and own text.
+
+    Their place speaks against them, so it is enough that one section of the site has them. What
+    could continue the article stays: running text beside it, and blocks that are built like it.
+    """
+    root, chars = page.elements[0], _text_sizes(page, deleted)
+    own = (e for e in page.elements if e.subtree_hash not in recurring or e.tag in ("h1", "h2"))
+    own_chars = _totals(page, {each: each.own_chars for each in own if chars[each]})
+    if not own_chars[root]:
+        return set()
+    running_tags = _FLOWING_TAGS | _TABLE_TAGS
+    core = next(each for each in reversed(page.elements) if own_chars[each] == own_chars[root])
+    while core.parent and (core.own_chars or core.tag in running_tags):
+        core = core.parent
+    around = _with_ancestors([core])
+    builds = {(each.parent, each.tag, each.attributes) for each in around}
+    with_paragraphs = _with_ancestors(each for each in page.elements if each.tag == "p")
+
+    def is_content(element: Element) -> bool:
+        if element in around:
+            return element is core or element.role is Role.ARTICLE
+        is_built_alike = (element.parent, element.tag, element.attributes) in builds
+        return (
+            element.role in (Role.ARTICLE, Role.MAIN)
+            or chars[element] > chars[root] / 2
+            or (element.parent in around and element.tag in running_tags)
+            or (is_built_alike and element in with_paragraphs)
+        )
+
+    content = set(filter(is_content, page.elements))
+    spared = _with_descendants(page, content) | _with_ancestors(content)
+    return {each for each in page.elements if each.subtree_hash in recurring} - spared
+
+
 def _menus(page: Page, deleted: set[Element]) -> set[Element]:
     """The innermost containers whose remaining text is mostly that of several links."""
     menus, below = set(), {}
@@ -137,7 +178,8 @@ def _densest(elements: list[Element], enough: float) -> Element:
 
     Running text is a container's own and that of its paragraphs, lists and sections. If the best
     container is one of a series that are built alike, they are parts of one whole, their parent.
-    The parent is also taken if it has a heading, or paragraphs, and the container has none.
+    The parent is also taken if it has a heading, or paragraphs, and the container has none, or if
+    all that it adds is a lead: paragraphs in front of the container.
     """
     with_paragraphs = {each.parent for each in elements if each.tag == "p"}
     layout = _with_ancestors(with_paragraphs)
@@ -159,7 +201,10 @@ def _densest(elements: list[Element], enough: float) -> Element:
         return elements[0]
     headed = {each.parent for each in elements if each.tag in HEADINGS}
     lacks = (densest not in kind and densest.parent in kind for kind in (headed, with_paragraphs))
-    return densest.parent if any(lacks) else densest
+    beside = [each for each in elements if each.parent is densest.parent and each is not densest]
+    has_lead = beside and all(each.tag == "p" and each.start < densest.start for each in beside)
+    is_part = any(lacks) or (has_lead and densest.parent is not elements[0])
+    return densest.parent if is_part else densest
 
 
 def _margins(page: Page, deleted: set[Element]) -> set[Element]:

@@ -6,17 +6,18 @@ found by counting: adverts, reader comments, and everything on a host with a pag
 recognised by their markup and their place; see :mod:`whalewake.llm.html_article`.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whalewake.llm.html_article import CONTENT_SHARE, main_text
+from whalewake.llm.html_article import CONTENT_SHARE, TEMPLATE_SHARE, main_text
 from whalewake.llm.html_tree import Page
 from whalewake.llm.sites import url_host, with_recurring_parts
 from whalewake.llm.texts import text_or_empty, use_small_batches
 from whalewake.runtime import unused_name
 
-TEMPLATE_SHARE = 0.2
+SECTION_SHARE = 0.01
 MIN_PAGES = 3
 
 
@@ -27,13 +28,16 @@ def extract_main_text(
     template_share: float = TEMPLATE_SHARE,
     content_share: float = CONTENT_SHARE,
     min_pages: int = MIN_PAGES,
+    section_share: float = SECTION_SHARE,
 ) -> DataFrame:
     """Add ``text``, each page's article as one line, and ``n_chars``, its length in code points.
 
-    A subtree belongs to the template if it is on ``min_pages`` pages and on more than
-    ``template_share`` of its host's pages. What looks like content, such as a paragraph or anything
-    inside an ``<article>``, must be on ``content_share`` of them, since articles also quote each
-    other. Copies of a page count as one page, and pages without a host form one site.
+    A subtree belongs to the template if it is on ``min_pages`` pages and on enough of its host's
+    pages. Around the page's own text that is ``section_share``, since each section of a site has
+    menus and footers of its own, and amid that text ``template_share``. What looks like content,
+    such as a paragraph or anything inside an ``<article>``, must be on ``content_share`` of them,
+    since articles also quote each other. Copies of a page count as one page, and pages without a
+    host form one site.
 
     Character references are decoded, and white space within and between blocks becomes one space.
     A page that is null, empty or all furniture gives an empty text. Every row stays.
@@ -48,24 +52,31 @@ def extract_main_text(
     @F.arrow_udf("string")
     def main_texts(markup: pa.Array, templates: pa.Array) -> pa.Array:
         texts = [
-            main_text(Page(each), _shares(template.as_py()), content_share)
-            for each, template in zip(markup.to_pylist(), templates, strict=True)
+            main_text(page, _shares(page, template), template_share, content_share)
+            for page, template in zip(map(Page, markup.to_pylist()), templates, strict=True)
         ]
         return pa.array(texts, pa.string())
 
     markup, template = text_or_empty(html), unused_name(pages, "_template")
-    hashes = subtree_hashes(markup)
+    hashes, least_share = subtree_hashes(markup), min(section_share, template_share)
     return (
-        with_recurring_parts(pages, url_host(url), hashes, template, template_share, min_pages)
+        with_recurring_parts(pages, url_host(url), hashes, template, least_share, min_pages)
         .withColumn("text", main_texts(markup, template))
         .withColumn("n_chars", F.length("text").cast("long"))
         .drop(template)
     )
 
 
-def _shares(recurring: dict | None) -> dict[int, float]:
-    """A share counts one page more than the site has, so that three of three is not yet all."""
-    if recurring is None:
+def _shares(page: Page, recurring: pa.StructScalar) -> dict[int, float]:
+    """The share of its site's pages for each subtree of a page that recurs.
+
+    A share counts one page more than the site has, so that three of three is not yet all.
+    """
+    if not recurring.is_valid:
         return {}
-    shares = (pages / (recurring["site_pages"] + 1) for pages in recurring["pages"])
-    return dict(zip(recurring["parts"], shares, strict=True))
+    parts, pages = (recurring[name].values.to_numpy() for name in ("parts", "pages"))
+    own = np.array(page.subtree_hashes(), np.int64)
+    places = np.searchsorted(parts, own).clip(max=len(parts) - 1)
+    found = places[parts[places] == own]
+    shares = pages[found] / (recurring["site_pages"].as_py() + 1)
+    return dict(zip(parts[found].tolist(), shares.tolist(), strict=True))
