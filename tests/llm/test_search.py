@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import frame
+from whalewake.llm import vector_tiles
 from whalewake.llm.approximate_search import (
     ProjectionSearch,
     chi_square_quantile,
@@ -16,6 +17,7 @@ from whalewake.llm.approximate_search import (
 )
 from whalewake.llm.exact_search import search_ball_tree, top_inner_products
 from whalewake.llm.vector_tiles import BestHits, Tiling
+from whalewake.runtime import CountedFrame
 
 VECTORS = "vec_id long, embedding array<double>"
 UNUSABLE = [(-1, None), (-2, [None, 1.0]), (-3, [math.nan, 1.0]), (-4, [-math.inf, 1.0])]
@@ -67,6 +69,41 @@ def test_exact_search_over_many_tiles_equals_brute_force(spark):
     assert sorted(found.collect()) == by_brute_force(whole @ whole.T, 5)
 
 
+def test_tiles_of_long_vectors_are_bounded_by_bytes(spark):
+    points, max_bytes = clustered(400, 512, 1.0), 100_000
+
+    def bounded_search(shard, ids, block, hits):
+        if max(shard.nbytes, block.nbytes) > 2 * max_bytes:
+            raise MemoryError("the tile is too large")
+        search_exhaustively(shard, ids, block, hits)
+
+    settings = {"search": bounded_search, "tiling": Tiling(max_bytes=max_bytes)}
+    found = search(spark, nearest_neighbours, points, **settings).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    expected = by_brute_force(unit @ unit.T, 5)
+    assert sorted(row[:3] for row in found) == [row[:3] for row in expected]
+
+
+def test_tiles_grow_with_the_data_but_keep_every_core_busy():
+    vectors, queries = (CountedFrame(None, size, 512 * size) for size in (2_500_000, 50_000))
+    assert Tiling().n_shards(vectors, tasks=8) == 43
+    assert Tiling().n_shards(vectors, tasks=100) == 100
+    assert Tiling().n_blocks(queries, tasks=8, n_shards=35) == 1
+    assert Tiling().n_blocks(queries, tasks=8, n_shards=1) == 8
+
+
+@pytest.mark.parametrize(
+    ("tile_search", "kind"), [(search_ball_tree, pa.int64()), (ProjectionSearch(), pa.float64())]
+)
+def test_a_block_gives_the_same_hits_in_groups_of_any_size(monkeypatch, tile_search, kind):
+    points = np.floor(256 * clustered(1_000, 16, 0.5)).astype(kind.to_pandas_dtype())
+    together, grouped = CountingHits(50, 5, kind), CountingHits(50, 5, kind)
+    tile_search(points, np.arange(len(points)), points[:50], together)
+    monkeypatch.setattr(vector_tiles, "_QUERIES_AT_ONCE", 7)
+    tile_search(points, np.arange(len(points)), points[:50], grouped)
+    assert grouped.found() == together.found() and together.found().num_rows == 250
+
+
 def test_the_ball_tree_prunes_and_a_shared_score_prunes_more():
     points = np.floor(256 * clustered(8_000, 16, 0.05)).astype(int)
     ids, query = np.arange(len(points)), points[:1]

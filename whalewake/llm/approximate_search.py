@@ -16,7 +16,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whalewake.llm.vector_tiles import BestHits, TileSearch, Tiling, finite_vectors, search_tiles
+from whalewake.llm.vector_tiles import (
+    BestHits,
+    TileSearch,
+    Tiling,
+    finite_vectors,
+    query_groups,
+    search_tiles,
+)
 
 # The first shell reaches about as far as the projections of vectors with a cosine of 0.99.
 _FIRST_SHELL = 0.02
@@ -47,16 +54,16 @@ class ProjectionSearch:
         critical = chi_square_quantile(self.confidence, self.projections)
         _, whole_tree = tree.distance_range(origins)
 
-        # Squared radii: a query has verified everything within `inner`, and goes on to `outer`.
-        inner = np.full(len(queries), -np.inf)
-        outer = np.full(len(queries), _FIRST_SHELL * self.projections)
-        active = np.arange(len(queries))
-        while len(active):
-            for rows, members in tree.shell(origins, active, inner, outer):
-                hits.offer(rows, ids[members], block.cosines(rows, shard, members))
-            far_enough = critical * (2 - 2 * hits.kth_scores)
-            active = active[outer[active] < np.minimum(far_enough, 2 * whole_tree)[active]]
-            inner, outer = outer, np.minimum(_SHELL_GROWTH * outer, far_enough)
+        for active in query_groups(len(queries)):
+            # Squared radii: a query has verified everything within `inner`, and goes on to `outer`.
+            inner = np.full(len(queries), -np.inf)
+            outer = np.full(len(queries), _FIRST_SHELL * self.projections)
+            while len(active):
+                for rows, members in tree.shell(origins, active, inner, outer):
+                    hits.offer(rows, ids[members], block.cosines(rows, shard, members))
+                far_enough = critical * (2 - 2 * hits.kth_scores)
+                active = active[outer[active] < np.minimum(far_enough, 2 * whole_tree)[active]]
+                inner, outer = outer, np.minimum(_SHELL_GROWTH * outer, far_enough)
 
 
 def nearest_neighbours(

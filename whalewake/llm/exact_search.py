@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from whalewake.llm.vector_tiles import BestHits, Tiling, finite_vectors, search_tiles
+from whalewake.llm.vector_tiles import BestHits, Tiling, finite_vectors, query_groups, search_tiles
 
 SCALE = 256
 LEAF_SIZE = 128
@@ -114,5 +114,5 @@ def search_ball_tree(
         visit(left, rows[~early], left_bounds[~early])
 
     root = Ball.around(real_points, np.arange(len(points)), leaf_size)
-    everyone = np.arange(len(queries))
-    visit(root, everyone, upper_bounds(root, everyone))
+    for group in query_groups(len(queries)):
+        visit(root, group, upper_bounds(root, group))

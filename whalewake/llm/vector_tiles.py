@@ -16,18 +16,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from whalewake.runtime import CountedFrame, materialize
+from whalewake.runtime import CountedFrame, materialize, parallelism
 
 _WAVE_GROWTH = 8
 _NO_ID = np.iinfo(np.int64).max
+# What a row takes besides its components: its id, its place in a tree, its hits.
+_ROW_BYTES = 64
+_QUERIES_AT_ONCE = 4_096
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """About how many vectors and queries one task holds at once."""
+    """About how many vectors and queries one task holds at once.
+
+    Every shard is shuffled once per block, and every block once per shard. So once there is a tile
+    for every core, both grow beyond these sizes, up to ``max_bytes`` each. That bound also holds
+    for long vectors, of which a tile then has fewer.
+    """
 
     shard_size: int = 16_384
     block_size: int = 4_096
+    max_bytes: int = 32 << 20
+
+    def n_shards(self, vectors: CountedFrame, tasks: int) -> int:
+        return self._n_parts(vectors, self.shard_size, tasks)
+
+    def n_blocks(self, queries: CountedFrame, tasks: int, n_shards: int) -> int:
+        return self._n_parts(queries, self.block_size, math.ceil(tasks / n_shards))
+
+    def _n_parts(self, rows: CountedFrame, size: int, enough: int) -> int:
+        fitting = math.ceil((rows.payload_bytes + _ROW_BYTES * rows.size) / self.max_bytes)
+        return max(fitting, min(math.ceil(rows.size / size), enough), 1)
 
 
 class BestHits:
@@ -76,6 +95,11 @@ class BestHits:
 TileSearch = Callable[[np.ndarray, np.ndarray, np.ndarray, BestHits], None]
 
 
+def query_groups(n_queries: int) -> list[np.ndarray]:
+    """The rows of a block, in groups that are few enough to walk a tree together."""
+    return np.array_split(np.arange(n_queries), max(math.ceil(n_queries / _QUERIES_AT_ONCE), 1))
+
+
 def finite_vectors(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     """``id`` and ``vector``, in doubles, of the rows in which neither is or holds a null or NaN."""
 
@@ -104,25 +128,26 @@ def search_tiles(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = (
-        CountedFrame.of(rows.groupBy("id").agg(F.min("vector").alias("vector")))
+        CountedFrame.of(
+            rows.groupBy("id").agg(F.min("vector").alias("vector")),
+            payload_bytes=8 * F.size("vector"),
+        )
         for rows in (queries, vectors)
     )
-    n_shards = max(math.ceil(vectors.size / tiling.shard_size), 1)
-    n_blocks = max(math.ceil(queries.size / tiling.block_size), 1)
+    tasks = parallelism(vectors.frame.sparkSession)
+    n_shards = tiling.n_shards(vectors, tasks)
     score_type = vectors.frame.schema["vector"].dataType.elementType.simpleString()
     tile = ("shard", "block", "width")
     sharded = vectors.frame.selectExpr(
         "id as vec_id",
         "vector as point",
         f"int(pmod(xxhash64(id), {n_shards})) as shard",
-        f"explode(sequence(0, {n_blocks - 1})) as block",
         "size(vector) as width",
     )
     blocked = queries.frame.selectExpr(
         "id as query_id",
         "vector",
         f"if({skip_own_id}, id, null) as skipped_id",
-        f"int(pmod(xxhash64(id), {n_blocks})) as block",
         "size(vector) as width",
     )
 
@@ -143,11 +168,15 @@ def search_tiles(
         bars = best.where(F.col("rank") == k).selectExpr(
             "query_id", "vec_id as bar_id", "score as bar_score"
         )
-        asking = blocked.join(bars, "query_id", "left").withColumn(
-            "shard", F.explode(F.sequence(F.lit(wave[0]), F.lit(wave[-1])))
+        n_blocks = tiling.n_blocks(queries, tasks, len(wave))
+        asking = blocked.join(bars, "query_id", "left").selectExpr(
+            "*",
+            f"int(pmod(xxhash64(query_id), {n_blocks})) as block",
+            f"explode(sequence({wave[0]}, {wave[-1]})) as shard",
         )
         best = (
             sharded.where(F.col("shard").between(wave[0], wave[-1]))
+            .selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) as block")
             .groupBy(*tile)
             .cogroup(asking.groupBy(*tile))
             .applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
