@@ -73,3 +73,22 @@ def test_templates_carry_labels_over_to_unlabelled_urls(spark, request, lookups)
     }
     (purity,) = {row.purity for row in judged if row.template == "/~news/{n}.html"}
     assert purity == pytest.approx((3 + 4 * 52 / 170) / (80 + 4))
+
+
+def test_siblings_that_differ_from_the_largest_one_still_merge_with_each_other(spark):
+    # Each section's bad and good labels. Five bad ones alone are too few to reject a template.
+    labels = {"news": (2, 398), "sport": (0, 50), "forum": (30, 70), "blog": (11, 29)}
+    labels |= {"casino": (6, 0), "pills": (5, 0), "loans": (5, 0), "about": (0, 0)}
+    rows = [
+        (f"http://a.test/{section}/{number}", label, section)
+        for section, (bad, good) in labels.items()
+        for number, label in enumerate([True] * bad + [False] * good + [None] * 3)
+    ]
+    judged = filter_urls(frame(spark, f"{URLS}, section string", rows), "is_bad").collect()
+    assert len(judged) == len(rows)
+    assert {(row.section, row.template, row.verdict) for row in judged} == {
+        *[(section, "/~news/{n}", "allow") for section in ("news", "sport")],
+        *[(section, "/~forum/{n}", "allow") for section in ("forum", "blog")],
+        *[(section, "/~casino/{n}", "block") for section in ("casino", "pills", "loans")],
+        ("about", "/about/{n}", "allow"),
+    }

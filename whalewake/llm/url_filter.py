@@ -3,8 +3,8 @@
 Each host's paths form a tree, which is generalised from the root down:
 
 1. Numbers and ids become ``{n}`` and ``{id}``, and a segment that few URLs share becomes ``*``.
-2. Siblings whose share of bad labels does not differ significantly from that of the most labelled
-   one are merged with it, subtrees and all. ``~news`` stands for ``news`` and those like it.
+2. Siblings whose shares of bad labels do not differ significantly are merged, subtrees and all,
+   in groups around well-labelled leaders. ``~news`` stands for ``news`` and those like it.
 3. A path from the root is a template. It is rejected if its smoothed share of bad labels is high.
 
 Every step is an aggregation or a lookup over distinct path shapes, so no task holds a host's tree.
@@ -31,6 +31,8 @@ from whalewake.runtime import (
 _ID = r"(?i)(?<![0-9a-z-])(?=[a-f-]*+[0-9])(?=[0-9-]*+[a-f])[0-9a-f-]{12,}+(?![0-9a-z])"
 _LONG_SEGMENT = r"[^/]{65,}"
 _COUNTS = ("urls", "labelled", "bad")
+# Siblings are graded by their share of bad labels, and the best labelled of each grade may lead.
+_GRADES = 20
 
 
 @dataclass(frozen=True)
@@ -171,17 +173,18 @@ def _generalise_level(shapes: DataFrame, level: int, tree: TemplateTree) -> Data
     )
 
     comparable = F.col("labelled") >= tree.min_labelled
-    leaders = (
-        branches.where(comparable)
-        .groupBy("parent")
-        .agg(F.max(F.struct("labelled", "bad", "segment")).alias("leader"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    merges = comparable & ~_differs_from_leader(tree.critical_z)
-    name = F.when(merges, F.concat(F.lit("~"), "leader.segment")).otherwise(F.col("segment"))
+    own = F.struct("labelled", "bad", "segment")
+    alike = F.filter("leaders", lambda leader: comparable & ~_differ(own, leader, tree.critical_z))
+    leader = F.get(alike, 0)["segment"]
+    # The first leader always heads a group, and any other one as soon as a sibling follows it.
+    merges = (leader != F.col("segment")) | (leader == F.get("leaders", 0)["segment"])
     names = CountedFrame.of(
-        join_lookup(branches, CountedFrame.of(leaders, F.octet_length("leader.segment")), "parent")
-        .select(F.struct("parent", "segment").alias("branch"), name.alias("name")),
+        join_lookup(branches, _leaders(branches.where(comparable), tree.critical_z), "parent")
+        .withColumn("group", F.when(merges, F.concat(F.lit("~"), leader)))
+        .withColumn("segment", F.explode(F.array_compact(F.array("segment", leader))))
+        .groupBy("parent", "segment")
+        .agg(F.coalesce(F.max("group"), "segment").alias("name"))
+        .select(F.struct("parent", "segment").alias("branch"), "name"),
         payload_bytes=F.octet_length("branch.segment") + F.octet_length("name"),
     )
 
@@ -194,10 +197,32 @@ def _generalise_level(shapes: DataFrame, level: int, tree: TemplateTree) -> Data
     return placed.withColumn("segments", F.concat(above, renamed, below)).select(shapes.columns)
 
 
-def _differs_from_leader(critical_z: float) -> Column:
+def _leaders(branches: DataFrame, critical_z: float) -> CountedFrame:
+    """Per parent of several branches, those that differ from every better labelled leader.
+
+    Only one branch per grade stands for election, so the list is short however many siblings exist.
+    """
+
+    def elect(leaders: Column, candidate: Column) -> Column:
+        is_new = F.forall(leaders, lambda leader: _differ(candidate, leader, critical_z))
+        return F.when(is_new, F.array_append(leaders, candidate)).otherwise(leaders)
+
+    elected = F.aggregate("candidates", F.array(F.get("candidates", 0)), elect)
+    return CountedFrame.of(
+        branches.groupBy("parent", F.floor(F.try_divide(_GRADES * F.col("bad"), "labelled")))
+        .agg(F.max(F.struct("labelled", "bad", "segment")).alias("best"), F.count("*").alias("n"))
+        .groupBy("parent")
+        .agg(F.sort_array(F.collect_list("best"), False).alias("candidates"), F.sum("n").alias("n"))
+        .where("n > 1")
+        .select("parent", elected.alias("leaders")),
+        payload_bytes=F.octet_length(F.to_json("leaders")),
+    )
+
+
+def _differ(branch: Column, other: Column, critical_z: float) -> Column:
     """The two-proportion z-test, squared so that two pure branches need no division by zero."""
-    n, bad = F.col("labelled"), F.col("bad")
-    other_n, other_bad = F.col("leader.labelled"), F.col("leader.bad")
+    n, bad = branch["labelled"], branch["bad"]
+    other_n, other_bad = other["labelled"], other["bad"]
     pooled = F.try_divide(bad + other_bad, n + other_n)
     gap = F.try_divide(bad, n) - F.try_divide(other_bad, other_n)
     return gap * gap * n * other_n > critical_z**2 * pooled * (1 - pooled) * (n + other_n)
