@@ -1,6 +1,7 @@
 """Joins with a lookup table that hold up when one key owns a large share of the rows."""
 
-from functools import cached_property
+import math
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,10 @@ BROADCAST_ROW_LIMIT = 300_000
 # What the arrays and long texts of a lookup may add to that.
 BROADCAST_PAYLOAD_LIMIT = 32 << 20
 
+# A sieve with so many keys per word lets under 1% and about half of the other keys through.
+_FEW_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 
 def can_broadcast(lookup: CountedFrame) -> bool:
     """Whether a table is known to be small enough for every executor to hold."""
@@ -32,12 +37,32 @@ def join_lookup(
     return KeyedRows(rows, key, sizes).join(lookup, how)
 
 
+def likely_matches(rows: DataFrame, lookup: CountedFrame, key: str) -> DataFrame:
+    """The rows whose key is in the lookup, and a few others, found without shuffling them.
+
+    The sieve is a Bloom filter in a table of 64-bit words, with no more rows than may be broadcast.
+    All rows stay if the lookup needs none, would saturate it, or has keys of another type.
+    """
+    n_words = min(math.ceil(lookup.size / _FEW_KEYS_PER_WORD), BROADCAST_ROW_LIMIT)
+    saturates = lookup.size > _MOST_KEYS_PER_WORD * n_words
+    if can_broadcast(lookup) or saturates or _key_type(rows, key) != _key_type(lookup.frame, key):
+        return rows
+    place = F.pmod(F.xxhash64(key), F.lit(n_words))
+    picks = (F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) >> {at} & 63))") for at in (46, 52, 58))
+    own = reduce(lambda left, right: left.bitwiseOR(right), picks)
+    word, bits = unused_name(rows, "_word"), unused_name(rows, "_bits")
+    sieve = lookup.frame.groupBy(place.alias(word)).agg(F.bit_or(own).alias(bits))
+    passes = (F.col(word) == place) & (F.col(bits).bitwiseAND(own) == own)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 class KeyedRows:
     """The large side of a join with a lookup table, which has one row or a few per key.
 
     A small lookup is broadcast. Against a large one the join is salted: the rows of a hot key are
     dealt over several tasks, each of which gets a copy of that key's lookup rows. Finding the hot
     keys takes one more pass over the key column, unless ``sizes`` has each key with its row count.
+    A semi-join shuffles only the :func:`likely_matches`.
     """
 
     def __init__(self, rows: DataFrame, key: str, sizes: DataFrame | None = None) -> None:
@@ -49,25 +74,31 @@ class KeyedRows:
         """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join on the key."""
         if can_broadcast(lookup):
             return self.rows.join(F.broadcast(lookup.frame), self.key, how)
-        salts = F.explode(F.sequence(F.lit(0), self._salts - 1))
-        copies = lookup.frame.withColumn(self._salt, salts)
-        return self._salted().join(copies, [self.key, self._salt], how).drop(self._salt)
+        # Hot keys are known by their hash, and equal numbers of different types hash differently.
+        kind, key = _key_type(self.rows, self.key), F.col(self.key)
+        as_in_rows = key if _key_type(lookup.frame, self.key) == kind else key.try_cast(kind)
+        salts = F.explode(F.sequence(F.lit(0), self._hot_keys.salts(self._salt) - 1))
+        copies = lookup.frame.withColumn(self._salt, as_in_rows).withColumn(self._salt, salts)
+        rows = self._salted()
+        if how == "left_semi":
+            rows = likely_matches(rows, lookup, self.key)
+        return rows.join(copies, [self.key, self._salt], how).drop(self._salt)
 
     @cached_property
     def _salt(self) -> str:
         return unused_name(self.rows, "_salt")
 
     @cached_property
-    def _salts(self) -> Column:
+    def _hot_keys(self) -> HotKeys:
         if self._sizes is None:
-            return HotKeys.of(self.rows, self.key).salts(self.key)
-        return HotKeys.from_sizes(self._sizes).salts(self.key)
+            return HotKeys.of(self.rows, self.key)
+        return HotKeys.from_sizes(self._sizes)
 
     def _salted(self) -> DataFrame:
         # The partition that a row comes from also tells exact copies apart.
         draw = F.xxhash64(F.spark_partition_id(), *_plain_columns(self.rows))
-        salt = F.when(self._salts > 1, F.pmod(draw, self._salts)).otherwise(0)
-        return self.rows.withColumn(self._salt, salt)
+        salts = self._hot_keys.salts(self.key)
+        return self.rows.withColumn(self._salt, F.when(salts > 1, F.pmod(draw, salts)).otherwise(0))
 
 
 class ReusedKeyedRows(KeyedRows):
@@ -93,6 +124,10 @@ class ReusedKeyedRows(KeyedRows):
         return self._kept
 
 
+def _key_type(rows: DataFrame, key: str) -> str:
+    return rows.select(key).dtypes[0][1]
+
+
 def _plain_columns(rows: DataFrame) -> list[Column]:
     """The numbers, texts and bytes among a frame's columns, if their names are unambiguous."""
     names = [name.lower() for name in rows.columns]
