@@ -103,6 +103,31 @@ def test_the_search_outlasts_chains_that_cannot_be_shortened(spark):
     assert values(found, "hops") == list(range(25))
 
 
+def test_a_long_search_does_not_keep_rewriting_its_old_labels(spark, monkeypatch):
+    written, step = [], search._Search.step
+
+    def counting(*args):
+        stepped = step(*args)
+        written.append(stepped.labels.size)
+        return stepped
+
+    monkeypatch.setattr(search._Search, "step", counting)
+    monkeypatch.setattr(search, "_MAX_PARTS_ASIDE", 1)
+    crowd = [(1, n, "50000", 90) for n in range(100, 200)]
+    chain = [(1, 2, "50000", 1), *[(n, n + 1, "1", n) for n in range(2, 9)]]
+    # The chain's end beats one label that was put aside long before, and fails to beat another.
+    ends = [(9, 100, "1", 50), (9, 101, "1", 95), (100, 10, "1", 60)]
+    pacing = Pacing(wide_steps=20, rewritten_labels=0)
+    found = reach.whale_fund_trace(payments(spark, crowd + chain + ends), pacing)
+    assert values(found, *found.columns) == [
+        *[(wallet(n), n - 1, n == 2) for n in range(2, 10)],
+        (wallet(10), 60, False),
+        (wallet(100), 50, False),
+        *[(wallet(n), 90, True) for n in range(101, 200)],
+    ]
+    assert len(written) == 10 and max(written[1:]) < 10
+
+
 def test_money_is_not_passed_on_in_the_block_it_arrives_in(spark, no_broadcast):
     edges = [(1, 2, "50000", 5), (2, 3, "1", 5), (2, 4, "1", 6), (9, 4, "50000", 6), (4, 1, "1", 7)]
     found = reach.whale_fund_trace(payments(spark, edges))

@@ -2,7 +2,8 @@
 
 import itertools
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,9 @@ from whalewake.runtime import CountedFrame, cached, materialize, materialize_mea
 
 # Shortening would go on for ever in a ring of wallets. The search itself has no such limit.
 _MAX_DOUBLINGS = 20
+# Labels are worth putting aside once they outnumber the frontier this many times.
+_IDLE_FACTOR = 4
+_MAX_PARTS_ASIDE = 8
 
 Rule = Callable[[Column, Column], Column]
 
@@ -36,11 +40,13 @@ class Pacing:
     """When the search changes its method. This affects only its speed, never its result.
 
     Payment graphs are shallow: ``wide_steps`` reach most wallets, and a search that also outlasts
-    ``narrow_steps`` is following long chains.
+    ``narrow_steps`` is following long chains. Up to ``rewritten_labels`` are cheaper to write anew
+    in every step than to look up.
     """
 
     wide_steps: int = 4
     narrow_steps: int = 16
+    rewritten_labels: int = 500_000
 
 
 DEFAULT_PACING = Pacing()
@@ -60,31 +66,35 @@ def least_labels(
     """
     offer = rules.extend(F.col("label"), F.col("leg"))
     start = _Search.of(seeds.withColumn("changed", F.lit(True)))
-    wide = start.advance(edges, offer, range(pacing.wide_steps))
+    wide = start.advance(edges, offer, range(pacing.wide_steps), pacing)
     if not wide.changed:
         return wide.labels.frame
 
     edges = _promising_edges(edges, wide.labels, rules)
     search = _Search(wide.frontier(), wide.changed)
-    search = search.advance(edges, offer, range(pacing.narrow_steps))
+    search = search.advance(edges, offer, range(pacing.narrow_steps), pacing)
     for _ in range(_MAX_DOUBLINGS):
         if not search.changed:
             break
         edges, shortened = _skip_relays(edges, search.labels.frame, rules)
         if not shortened:
             break
-        search = search.advance(edges, offer, range(1))
-    search = search.advance(edges, offer, itertools.count())
+        search = search.advance(edges, offer, range(1), pacing)
+    search = search.advance(edges, offer, itertools.count(), pacing)
     found = wide.labels.frame.unionByName(search.labels.frame)
     return found.groupBy("wallet_address").agg(F.min("label").alias("label"))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The best label of each wallet reached so far, and how many the last step has changed."""
+    """The best label of each wallet reached so far, and how many the last step has changed.
+
+    Labels that were put ``aside`` are not written again. A step reads those that get an offer.
+    """
 
     labels: CountedFrame
     changed: int
+    aside: tuple[DataFrame, ...] = ()
 
     @classmethod
     def of(cls, labels: DataFrame) -> Self:
@@ -94,24 +104,52 @@ class _Search:
     def frontier(self) -> CountedFrame:
         return CountedFrame(self.labels.frame.where("changed"), self.changed)
 
-    def advance(self, edges: DataFrame, offer: Column, steps: Iterable[int]) -> Self:
+    def advance(
+        self, edges: DataFrame, offer: Column, steps: Iterable[int], pacing: Pacing
+    ) -> Self:
+        """Take some steps, or fewer if nothing changes. The result has no labels aside."""
         search = self
         with ReusedKeyedRows(edges, "source") as outgoing:
-            for _ in steps:
+            for taken in steps:
                 if not search.changed:
                     break
+                affordable = max(pacing.rewritten_labels, _IDLE_FACTOR * search.changed)
+                if taken and search.labels.size > affordable:
+                    search = search.put_aside()
                 search = search.step(outgoing, offer)
-        return search
+        return self.of(_merged([search.labels.frame, *search.aside])) if search.aside else search
+
+    def put_aside(self) -> Self:
+        parts = (*self.aside, self.labels.frame.where("not changed"))
+        if len(parts) > _MAX_PARTS_ASIDE:
+            parts = (materialize(_merged(parts)),)
+        return replace(self, labels=self.frontier(), aside=parts)
 
     def step(self, outgoing: KeyedRows, offer: Column) -> Self:
         reached = outgoing.join(self.frontier().renamed("source", "label", "changed"), "inner")
         offers = reached.select("target", offer).toDF("wallet_address", "label")
-        return self.of(
-            self.labels.frame.selectExpr("wallet_address", "label", "label as held")
-            .unionByName(offers.where("label is not null"), allowMissingColumns=True)
+        offers, held = offers.where("label is not null"), self.labels.frame
+        if self.aside:
+            best = CountedFrame.of(offers.groupBy("wallet_address").agg(F.expr("min(label) label")))
+            offers, wallets = best.frame, best.select("wallet_address")
+            asked = join_lookup(_union(self.aside), wallets, "wallet_address", "left_semi")
+            held = held.unionByName(asked)
+        stepped = self.of(
+            held.selectExpr("wallet_address", "label", "label as held")
+            .unionByName(offers, allowMissingColumns=True)
             .groupBy("wallet_address")
             .agg(F.expr("min(label) as label"), F.expr("not min(label) <=> min(held) as changed"))
         )
+        return replace(stepped, aside=self.aside)
+
+
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right), parts)
+
+
+def _merged(parts: Iterable[DataFrame]) -> DataFrame:
+    by_wallet = _union(parts).groupBy("wallet_address")
+    return by_wallet.agg(F.min("label").alias("label"), F.max("changed").alias("changed"))
 
 
 def _promising_edges(edges: DataFrame, labels: CountedFrame, rules: PathRules) -> DataFrame:
