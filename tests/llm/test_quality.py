@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpus import frame, prose, words
 from whalewake.llm import quality
 from whalewake.llm.quality import QualityModel, Training, fit_quality_model, score_quality
+from whalewake.operators import joins
 
 DOCS, LABELS = "doc_id long, text string", "doc_id long, quality int"
 
@@ -54,6 +55,19 @@ def test_ratios_cover_all_labels_and_the_row_order_changes_nothing(docs, labels,
     assert np.count_nonzero(sampled.weights) < np.count_nonzero(model.weights)
 
 
+def test_every_label_that_is_not_held_back_is_counted(docs, labels):
+    features = quality.ngram_features(docs.toArrow()["text"].combine_chunks()[:300])
+    bad = np.bincount(np.concatenate(features[::4]), minlength=quality.N_FEATURES)
+    good = np.bincount(np.concatenate(features), minlength=quality.N_FEATURES) - bad
+    model = fit_quality_model(docs, labels, training=Training(max_held_back=0))
+    assert np.array_equal(model.ratios, quality.log_count_ratios(good, bad, Training.smoothing))
+
+
+def test_labels_too_many_to_broadcast_give_the_same_model(docs, labels, model, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 50)
+    assert np.array_equal(fit_quality_model(docs, labels).weights, model.weights)
+
+
 def test_odd_texts_get_a_score_from_a_reloaded_model(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model"))
     reloaded = QualityModel.load(spark, str(tmp_path / "model"))

@@ -5,7 +5,8 @@ it is in good texts than in bad ones (Wang and Manning, "Baselines and bigrams",
 model with hinge loss is fitted to those by dual coordinate descent (Hsieh et al., ICML 2008), and a
 sigmoid turns its margin into a probability (Platt, 1999).
 
-The ratios are counted by Spark over all labelled texts. The two small fits see a bounded sample.
+The two small fits see a bounded sample. The ratios are counted by Spark over all labelled texts but
+the few thousand held back for the sigmoid, whose margins must be those of unseen texts.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from whalewake.llm.texts import Words, list_array, ngram_hashes, text_or_empty, use_small_batches
-from whalewake.operators.joins import join_lookup
+from whalewake.operators.joins import join_lookup, likely_matches
 from whalewake.runtime import CountedFrame
 
 KEEP_SCORE = 0.3
@@ -42,12 +43,14 @@ class Training:
 
     The sample for the margin and the sigmoid is drawn by a hash of the id. It has at most
     ``max_texts`` texts, and fewer if they would have over about ``max_ngrams`` n-grams together.
+    At most ``max_held_back`` labelled texts are kept from the counts, for the sigmoid.
     """
 
     cost: float = 1.0
     smoothing: float = 2.0
     max_texts: int = 20_000
     max_ngrams: int = 10_000_000
+    max_held_back: int = 4_000
     max_epochs: int = 50
     tolerance: float = 0.05
     seed: int = 0
@@ -101,11 +104,21 @@ def fit_quality_model(
         .where("label in (0, 1)")
         .groupBy("id")
         .agg((F.min("label") == 1).alias("good"))
-        .withColumn("calibrates", F.pmod(draw, F.lit(_CALIBRATION_STRIDE)) == 0)
     )
     texts = docs.select(F.col(doc_id).alias("id"), text_or_empty(text).alias("text"))
-    labelled = join_lookup(texts, marks, "id", "inner")
-    good, bad, n_counted = _class_counts(labelled.where("not calibrates"))
+    # Most of a corpus has no label, and is not worth shuffling.
+    maybe_labelled = likely_matches(texts, marks, "id")
+    known = CountedFrame.of(
+        join_lookup(maybe_labelled.select("id"), marks, "id", "inner").distinct()
+    )
+    calibrating = CountedFrame.of(
+        known.frame.where(F.pmod(draw, F.lit(_CALIBRATION_STRIDE)) == 0)
+        .orderBy(draw, "id")
+        .limit(training.max_held_back)
+        .select("id", F.lit(True).alias("calibrates"))
+    )
+    labelled = join_lookup(maybe_labelled, known, "id", "inner")
+    good, bad, n_counted = _class_counts(join_lookup(labelled, calibrating, "id", "left_anti"))
     ratios = log_count_ratios(good, bad, training.smoothing)
 
     @F.arrow_udf("array<int>")
@@ -114,8 +127,8 @@ def fit_quality_model(
 
     ngrams_per_text = (good.sum() + bad.sum() + 1) / (n_counted + 1)
     size = min(training.max_texts, math.ceil(training.max_ngrams / ngrams_per_text))
-    known = join_lookup(texts.select("id"), marks, "id", "inner").distinct()
-    drawn = CountedFrame.of(known.orderBy(draw, "id").limit(size))
+    firsts = known.frame.orderBy(draw, "id").limit(size)
+    drawn = CountedFrame.of(join_lookup(firsts, calibrating, "id").fillna({"calibrates": False}))
     sample = (
         join_lookup(texts, drawn, "id", "inner")
         .withColumn("features", features("text"))
